@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from riskspark.schema import LABEL, PROBABILITY, RFM
 from riskspark.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
-TOLERANCE = 1e-12
+
+# A fit has converged when a step would lower the objective by less than this.
+TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,9 @@ class LogisticModel(Fitted):
             tol=TOLERANCE,
         )
         fitted = estimator.fit(weighted.select(feature_vector(features).alias("features"), LABEL, "count"))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        start = np.array([fitted.intercept, *fitted.coefficients])
+        intercept, *coefficients = _finish(customers, features, start, penalty).tolist()
+        return cls(intercept, dict(zip(features, coefficients)))
 
     @property
     def features(self) -> list[str]:
@@ -73,8 +78,9 @@ class LogisticModel(Fitted):
             for output, (name, weight) in zip(outputs, self.coefficients.items(), strict=True)
         }
         largest = F.array_max(F.array(*outputs))
-        reasons = (F.when((F.col(output) == largest) & (largest > 0), name) for output, name in zip(outputs, self.features))
-        return table.withColumns({"log_odds": self.log_odds(), **effects}).withColumn("top_reason", F.coalesce(*reasons))
+        reason = F.coalesce(*(F.when(F.col(output) == largest, name) for output, name in zip(outputs, self.features)))
+        explained = table.withColumns({"log_odds": self.log_odds(), **effects})
+        return explained.withColumn("top_reason", F.when(largest > 0, reason))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per ``term`` with its ``coefficient`` and ``odds_ratio``."""
@@ -104,3 +110,41 @@ class Scorecard(Fitted):
     def score(self, table: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of high risk."""
         return self.regression.score(self.encoder.transform(table), output).drop(*self.encoder.output_columns)
+
+
+def _finish(customers: DataFrame, features: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Confirm the optimum with a Newton step, and take more of them if it has not been reached.
+
+    MLlib scales each feature by its deviation. One reseller can inflate that so much that everyone
+    else looks alike, and the solver then stops early. Newton steps do not depend on scale.
+    """
+    ridge = np.diag([0.0, *[penalty] * len(features)])
+    least, step = math.inf, np.zeros_like(weights)
+    for _ in range(MAX_ITERATIONS):
+        trial = weights - step
+        loss, gradient, hessian = _log_loss(customers, features, trial)
+        objective = loss + trial @ ridge @ trial / 2
+        if objective > least * (1 + TOLERANCE):
+            step /= 2
+            continue
+        least, weights, gradient = objective, trial, gradient + ridge @ trial
+        step = np.linalg.solve(hessian + ridge, gradient)
+        if gradient @ step < TOLERANCE:
+            return weights - step
+    raise ArithmeticError(f"The logistic regression did not converge in {MAX_ITERATIONS} steps")
+
+
+def _log_loss(customers: DataFrame, features: Sequence[str], weights: np.ndarray) -> list[np.ndarray]:
+    """The summed log loss at these weights, its gradient and its Hessian, from one aggregation."""
+    inputs = {f"x{index}": value for index, value in enumerate([F.lit(1.0), *map(number, features)])}
+    log_odds = sum(weight * value for weight, value in zip(weights.tolist(), inputs.values()))
+    rows = customers.select(
+        *(value.alias(name) for name, value in inputs.items()), log_odds.alias("z"), F.col(LABEL).alias("y")
+    ).withColumn("p", 1 / (1 + F.exp(-F.col("z"))))
+
+    def per_input(factor: str) -> Column:
+        return F.array(*(F.expr(f"sum({factor} * {name})") for name in inputs))
+
+    loss = F.expr("sum(greatest(z, 0) - y * z + log1p(exp(-abs(z))))")
+    hessian = F.array(*(per_input(f"p * (1 - p) * {name}") for name in inputs))
+    return [np.array(total) for total in rows.agg(loss, per_input("(p - y)"), hessian).first()]

@@ -16,7 +16,7 @@ from riskspark.functions.times import parse_clock_time
 from riskspark.functions.values import parse_number
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
-from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field
+from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field, transaction_fields
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 REFUSALS = ("missing_columns", "bad_times")
@@ -112,6 +112,13 @@ def parse_transactions(
     return texts.withColumns({field.name: _typed(field) for field in fields if field.data_type != "string"})
 
 
+def fitting_fields(lines: DataFrame, checked: DataFrame) -> Sequence[Field]:
+    """The standard fields, but with customer ids as text if the files have ids and none is a number."""
+    ids = parse_transactions(lines, checked, [Field(CUSTOMER, HEADERS[CUSTOMER], "string")]).select(CUSTOMER).dropna()
+    has_number = not ids.where(parse_number(F.col(CUSTOMER), "bigint").isNotNull()).isEmpty()
+    return TRANSACTION_FIELDS if has_number or ids.isEmpty() else transaction_fields(customer_id="string")
+
+
 def summarise_files(transactions: DataFrame) -> DataFrame:
     """Control totals per loaded file, for reconciling with the branch that sent it."""
     return transactions.groupBy("file_name").agg(

@@ -14,6 +14,7 @@ deleted: ``Output.superseded`` names the editions that a retention policy may ex
 import copy
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskspark.sources import files
+from riskspark.sources.scratch import materialise
 
 _log = logging.getLogger(__name__)
 
@@ -54,6 +56,8 @@ class Output:
     @contextmanager
     def edition(self, tag: str = "run") -> Iterator["Edition"]:
         """Open the next edition. It is published when the block ends without an error."""
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"A tag becomes a folder name, so it cannot be {tag!r}")
         self._last_number += 1
         edition = Edition(self, f"{self.path}/{self._last_number:08d}-{tag}")
         yield edition
@@ -134,7 +138,7 @@ class Output:
 
 
 class Edition:
-    """An edition being written. Each table method returns the rows it wrote, read back."""
+    """An edition being written. Each table method returns the rows it was given, now stored."""
 
     def __init__(self, output: Output, path: str):
         self.output = output
@@ -154,9 +158,11 @@ class Edition:
 
         Now and then the whole table is written instead, which keeps reads to a few layers.
         """
-        if name in self.output and len(self.output._layers(name)) >= MAX_UPSERT_LAYERS:
-            return self.replace(name, _newest_per_key([rows, self.output.read(name)], keys))
-        return self._write(name, rows, mode="upsert", keys=list(keys))
+        if name not in self.output or len(self.output._layers(name)) < MAX_UPSERT_LAYERS:
+            return self._write(name, rows, mode="upsert", keys=list(keys))
+        changes = materialise(rows)
+        self.replace(name, _newest_per_key([changes, self.output.read(name)], keys))
+        return changes
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Write one folder per value of the column, in place of that value's earlier folder only."""

@@ -1,13 +1,15 @@
 """Small inputs, brute-force versions of the measures, and comparisons of results."""
 
+import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 
-from riskspark.schema import HEADERS, RFM, TIME, TRANSACTION_SCHEMA
+from riskspark.schema import HEADERS, REQUEST_SCHEMA, RFM, TIME, TRANSACTION_SCHEMA
 from riskspark.sources.tables import small_table
 
 LABELLED_SCHEMA = "customer_id bigint, recency bigint, frequency bigint, monetary_total double, is_high_risk int"
@@ -34,6 +36,33 @@ def labelled_customers(spark, count, seed=0):
     return small_table(spark, zip(*(column.tolist() for column in columns)), LABELLED_SCHEMA)
 
 
+def request_log(spark, *bodies, first_id=0, received_at="2024-04-01 10:00"):
+    """A request log; a dict stands for its JSON."""
+    texts = (json.dumps(body) if isinstance(body, dict) else body for body in bodies)
+    rows = [(number, datetime.fromisoformat(received_at), text) for number, text in enumerate(texts, start=first_id)]
+    return small_table(spark, rows, REQUEST_SCHEMA)
+
+
+def write_files(folder, contents):
+    """Write text files from their names and lines, and return the folder."""
+    for name, lines in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return folder
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def keyed(table, key="customer_id"):
     """The rows of a table by a key, which must be unique."""
     rows = table.collect()
