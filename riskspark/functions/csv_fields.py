@@ -15,6 +15,16 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
+def field_at(line: Column, position: Column) -> Column:
+    """One field of a line, counted from 1; empty or null if the line is shorter.
+
+    A line without quotes is not split, which is several times faster.
+    """
+    padded = F.concat(line, F.repeat(F.lit(","), position))
+    direct = F.substring_index(F.call_function("substring_index", padded, F.lit(","), position), ",", -1)
+    return F.when(line.contains('"'), F.try_element_at(split_fields(line), position)).otherwise(direct)
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing double quotes, and with doubled inner quotes made single."""
     inner = F.regexp_replace(field, r'\A"|"\z|"(")(?!\z)', "$1")

@@ -1,7 +1,7 @@
 """Missing values, numbers held as text, and bins."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
@@ -15,7 +15,7 @@ _DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
 def double(value: float | None) -> Column:
@@ -25,7 +25,7 @@ def double(value: float | None) -> Column:
 
 def number(name: str) -> Column:
     """A numeric column as a double, with NaN turned into null so that aggregates skip it."""
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({_quoted(name)}), null)")
 
 
 def present(table: DataFrame, name: str) -> Column:
@@ -39,6 +39,14 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*map(number, features)))
 
 
+def computed_once(values: Mapping[str, Column]) -> Column:
+    """Named values to select, which the optimiser will not copy into later filters and aggregates.
+
+    They come out of a generator, below which nothing that uses them can be pushed.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def any_null(values: Iterable[Column]) -> Column:
     """Whether at least one of the values is null."""
     return reduce(operator.or_, (value.isNull() for value in values))
@@ -80,3 +88,7 @@ def power_of_ten_below(value: Column) -> Column:
     exponent = F.floor(F.log10(value))
     power = F.pow(10.0, exponent)
     return F.when(value < 1, 0.0).when(power > value, F.pow(10.0, exponent - 1)).otherwise(power)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

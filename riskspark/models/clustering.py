@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,10 @@ CLUSTERS = 3
 STARTS = 10
 MAX_ITERATIONS = 300
 
-# A start has converged when no centre moves by more than this many standard deviations.
-TOLERANCE = 1e-3
+# A start stops when no centre moves by more than this many standard deviations. The looser limit
+# is enough to compare starts, so only the best one is run to the tighter one.
+COMPARISON_TOLERANCE = 1e-2
+FINAL_TOLERANCE = 1e-4
 
 _SCALED = tuple(f"_{name}_scaled" for name in RFM)
 _SAME_POINT = 1e-20
@@ -54,7 +57,7 @@ def cluster_customers(
     ``ValueError`` with fewer than ``at_least`` customers.
     """
     scaled, scaler = _standardised(customers, at_least)
-    assigned = scaled.withColumn("cluster", _nearest(_best_centres(scaled, [k], starts, seed)[k]))
+    assigned = scaled.withColumn("cluster", _nearest(_best_centres(scaled, [k], starts, seed, settle=True)[k]))
     profiles = segment_profiles(assigned, "cluster").drop("is_riskiest")
     by_risk = sorted(profiles.collect(), key=lambda row: (-row.risk_score, row.cluster))
     renumbered = (F.array_position(F.lit([row.cluster for row in by_risk]), F.col("cluster")) - 1).cast("int")
@@ -98,25 +101,29 @@ def _standardised(customers: DataFrame, at_least: int) -> tuple[DataFrame, Stand
     return stored.withColumns(dict(zip(_SCALED, map(scaler.scaled, RFM)))), scaler
 
 
-def _best_centres(scaled: DataFrame, counts: Sequence[int], starts: int, seed: int) -> dict[int, Centres]:
+def _best_centres(
+    scaled: DataFrame, counts: Sequence[int], starts: int, seed: int, settle: bool = False
+) -> dict[int, Centres]:
     """For each number of clusters, the centres of the start with the least sum of squares."""
+    spark = scaled.sparkSession
     vectors = scaled.select(feature_vector(_SCALED).alias("features")).persist()
+
+    def fit(k: int, start: int, tolerance: float = COMPARISON_TOLERANCE) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=tolerance).fit(vectors)
+
+    def centres(k: int) -> Centres:
+        best = min(range(starts), key=lambda start: models[k, start].summary.trainingCost)
+        return _occupied_centres(scaled, fit(k, best, FINAL_TOLERANCE) if settle else models[k, best], k)
+
     try:
         vectors.count()
-        attempts = [(k, seed + start) for k in counts for start in range(starts)]
-        models = side_by_side(scaled.sparkSession, [partial(_fit, vectors, *attempt) for attempt in attempts])
-        by_cost = sorted(zip(attempts, models), key=lambda pair: pair[1].summary.trainingCost, reverse=True)
-        best = {k: model for (k, _), model in by_cost}
-        centres = side_by_side(scaled.sparkSession, [partial(_occupied_centres, scaled, best[k], k) for k in counts])
-        return dict(zip(counts, centres))
+        attempts = list(product(counts, range(starts)))
+        models = dict(zip(attempts, side_by_side(spark, [partial(fit, *attempt) for attempt in attempts])))
+        return dict(zip(counts, side_by_side(spark, [partial(centres, k) for k in counts])))
     finally:
         vectors.unpersist()
 
 
-def _fit(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-
-
 def _occupied_centres(scaled: DataFrame, model: KMeansModel, k: int) -> Centres:
     """The model's centres that have members. MLlib may leave too few; the farthest points then make more."""
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]

@@ -1,6 +1,6 @@
 """Applying a random forest that is stored as a table of ``tree_id`` and ``nodes``."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,8 @@ from riskspark.sources.scratch import materialise
 # A node takes 40 bytes, so a broadcast stays within 160 MB.
 MAX_BROADCAST_NODES = 4_000_000
 
-Measure = Callable[[Trees, np.ndarray], np.ndarray]
+# What to add up over the leaves that a row reaches: one line of values per output, one value per node.
+NodeValues = Callable[[Trees], Sequence[np.ndarray]]
 
 
 class Forest:
@@ -42,7 +43,7 @@ class Forest:
 
     def score(self, table: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of high risk; null where a feature is missing."""
-        return self._mean_over_trees(table, Trees.probability_sums, [output])
+        return self._mean_over_trees(table, lambda trees: [trees.probability], [output])
 
     def explain(self, table: DataFrame, outputs: Sequence[str]) -> DataFrame:
         """Add ``base_rate``, one effect per feature, and ``probability``, which is their sum.
@@ -50,7 +51,8 @@ class Forest:
         Each step down a tree credits its change in probability to the feature that it tested.
         """
         base_rate = self.trees.agg(F.avg(F.col("nodes")[0]["probability"])).first()[0]
-        effects = self._mean_over_trees(table.withColumn("base_rate", F.lit(base_rate)), Trees.credit_sums, outputs)
+        credits = partial(Trees.credits, features=len(self.features))
+        effects = self._mean_over_trees(table.withColumn("base_rate", F.lit(base_rate)), credits, outputs)
         return effects.withColumn(PROBABILITY, sum(map(F.col, outputs), F.col("base_rate")))
 
     def impurity_importance(self, training: DataFrame) -> dict[str, float]:
@@ -59,17 +61,17 @@ class Forest:
         What a split removes is proportional to the squared changes in probability of the rows that pass it.
         """
         names = [f"_{name}_gain" for name in self.features]
-        gains = self._mean_over_trees(training, partial(Trees.credit_sums, power=2), names)
+        gains = self._mean_over_trees(training, partial(Trees.credits, features=len(names), power=2), names)
         totals = gains.agg(*map(F.sum, names)).first()
         return {name: gain / (sum(totals) or 1.0) for name, gain in zip(self.features, totals)}
 
-    def _mean_over_trees(self, table: DataFrame, measure: Measure, outputs: Sequence[str]) -> DataFrame:
+    def _mean_over_trees(self, table: DataFrame, node_values: NodeValues, outputs: Sequence[str]) -> DataFrame:
         require_columns(table, self.features)
         values = [number(name) for name in self.features]
         table = table.withColumns(dict.fromkeys(outputs, F.when(~any_null(values), 0.0)))
         for first, last in self._parts:
             part = self._whole or self._broadcast(self.trees.where(F.col("tree_id").between(first, last)))
-            summed = table.withColumn("_sums", _sums(part, measure, len(outputs), values))
+            summed = table.withColumn("_sums", _sums(part, node_values, len(outputs), values))
             table = summed.withColumns(
                 {name: F.col(name) + F.col(f"_sums.sum_{index}") for index, name in enumerate(outputs)}
             ).drop("_sums")
@@ -97,12 +99,15 @@ def _parts(sizes: Sequence[tuple[int, int]]) -> list[list[int]]:
     return parts
 
 
-def _sums(part: Broadcast, measure: Measure, width: int, values: Sequence[Column]) -> Column:
+def _sums(part: Broadcast, node_values: NodeValues, width: int, values: Sequence[Column]) -> Column:
     names = [f"sum_{index}" for index in range(width)]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def walk_trees(*columns: pa.Array) -> pa.Array:
-        sums = measure(Trees(**part.value), as_points(columns))
-        return pa.StructArray.from_arrays(list(sums.T), names)
+    def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        trees = Trees(**part.value)
+        lines = node_values(trees)
+        for columns in batches:
+            leaves = trees.leaves(as_points(columns if isinstance(columns, tuple) else [columns]))
+            yield pa.StructArray.from_arrays([line.take(leaves).sum(axis=0) for line in lines], names)
 
     return walk_trees(*values)

@@ -1,15 +1,8 @@
-"""Growing and tuning random forests, with Spark dividing the rows into regions of bounded size.
+"""Growing and tuning random forests.
 
 MLlib's forest has no minimum split size and stops at depth 30, so it cannot fit the tuning grid,
-and it is slow for deep trees. This follows Gieseke and Igel, *Training Big Random Forests with
-Little Resources* (2018):
-
-1. Customers with equal features are aggregated into one weighted point.
-2. A *trunk*, the top levels that a few trees share, is grown on a sample. It cuts the feature space
-   into regions that each hold a task's worth of points.
-3. All points are shuffled to their regions, where a task grows the rest of those trees from them.
-
-The sample only places the trunks' splits: every probability is computed from all the rows.
+and it needs a pass over all rows for every level. Here Spark shuffles the rows once, into the
+``Regions`` of the trees' shared top levels, and each task grows the branches of one region.
 """
 
 import itertools
@@ -20,13 +13,11 @@ from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import number
-from riskspark.models import forest
-from riskspark.models.forest import Forest
+from riskspark.models.forest import MAX_BROADCAST_NODES, Forest
+from riskspark.models.regions import Regions
 from riskspark.models.trees import LEAF, NODES_TYPE, GrownTrees, Trees, as_points, bootstrap, grow
 from riskspark.operators.metrics import evaluate_tallies
 from riskspark.operators.split import stratified_folds
@@ -39,9 +30,6 @@ UNLIMITED = 0
 CV_FOLDS = 3
 
 TREES_PER_TRUNK = 20
-REGION_POINTS = 50_000
-SAMPLE_PER_REGION = 64
-SAMPLE_POINTS = (20_000, 500_000)
 
 # Votes are summed as whole numbers of this unit, so that equal scores stay equal in any order.
 _VOTE_UNIT = 2.0**-32
@@ -99,7 +87,7 @@ def fit_forest(
     count_labels(customers, at_least=1)
     trees, min_split, min_leaf, max_depth = settings.trees, settings.min_split, settings.min_leaf, settings.depth_limit
     held_out = [_NO_FOLD] * math.ceil(trees / TREES_PER_TRUNK)
-    regions = _Regions(customers.withColumn("fold", F.lit(0)), features, held_out, seed)
+    regions = Regions(customers.withColumn("fold", F.lit(0)), features, held_out, seed)
     trunks = regions.trunks
 
     def grow_branches(trunk_no: int, region: int, table: pa.Table) -> pa.Table:
@@ -142,7 +130,7 @@ def cross_validate(
     candidates = [(each.trees, each.depth_limit, each.min_split, each.min_leaf) for each in grid]
     deepest, least_split = max(each.depth_limit for each in grid), min(each.min_split for each in grid)
     trunks_per_fold = math.ceil(max(each.trees for each in grid) / TREES_PER_TRUNK)
-    regions = _Regions(folded, features, [fold for fold in range(folds) for _ in range(trunks_per_fold)], seed)
+    regions = Regions(folded, features, [fold for fold in range(folds) for _ in range(trunks_per_fold)], seed)
     trunks = regions.trunks
     point_columns = ["point_id", "fold", "rows", "positives"]
     vote_columns = [f"votes_{index}" for index in range(len(grid))]
@@ -161,15 +149,15 @@ def cross_validate(
                 branches = grow(points[~is_held_out], *resample, random, deepest - depth, least_split, min_leaf)
                 grown[min_leaf] = branches, branches.leaves(points[is_held_out])
             branches, leaves = grown[min_leaf]
-            leaves = leaves[:, : max(0, trees - trunk_of_fold * TREES_PER_TRUNK)]
+            leaves = leaves[: max(0, trees - trunk_of_fold * TREES_PER_TRUNK)]
             if depth > max_depth or not leaves.size:
                 scores = np.full(leaves.shape, trunk.pruned_probability(max_depth)[region])
             else:
                 scores = branches.pruned_probability(max_depth - depth, min_split)[leaves]
-            votes = votes.append_column(name, [np.rint(scores.sum(axis=1) / _VOTE_UNIT).astype(np.int64)])
+            votes = votes.append_column(name, [np.rint(scores.sum(axis=0) / _VOTE_UNIT).astype(np.int64)])
         return votes
 
-    schema = ", ".join(f"{name} bigint" for name in point_columns + vote_columns)
+    schema = ", ".join(f"{name} {'int' if name == 'fold' else 'bigint'}" for name in point_columns + vote_columns)
     shares = F.array(*(F.sum(name) * _VOTE_UNIT / each.trees for name, each in zip(vote_columns, grid)))
     scored = materialise(regions.apply(vote, schema).groupBy(*point_columns).agg(shares.alias("shares")))
     tallies = scored.select(
@@ -183,90 +171,9 @@ def cross_validate(
     return Tuning({each: [auc[index, fold] for fold in range(folds)] for index, each in enumerate(grid)})
 
 
-class _Regions:
-    """The distinct points of some customers, each placed in one region of every trunk.
-
-    ``held_out`` gives, for each trunk, the fold that it must not learn from.
-    """
-
-    def __init__(self, customers: DataFrame, features: list[str], held_out: Sequence[int], seed: int):
-        self._features = features
-        keys = [*(number(name).alias(name) for name in features), F.col("fold").cast("bigint").alias("fold")]
-        weighted = customers.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
-        points = materialise(weighted.withColumn("point_id", F.monotonically_increasing_id()))
-        context = points.sparkSession.sparkContext
-        size = points.count()
-        self.are_divided = size > REGION_POINTS
-        if self.are_divided:
-            trunks = self._grow_trunks(points, size, held_out, seed)
-            self._placed = self._place(points, context.broadcast([vars(trunk) for trunk in trunks]))
-            self._recount(trunks, held_out)
-        else:
-            one = np.ones((1, 1))
-            trunks = [grow(one, one, one, np.random.default_rng(seed), max_depth=0)] * len(held_out)
-            roots = F.array_repeat(F.lit(0), len(held_out))
-            self._placed = points.select("*", F.posexplode(roots).alias("trunk_no", "region"))
-        self.trunks = context.broadcast([vars(trunk) for trunk in trunks])
-        self._count = sum(int((trunk.feature == LEAF).sum()) for trunk in trunks)
-
-    def apply(self, work: Callable[[int, int, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``work(trunk_no, region, points)`` once for each region, with the points in a fixed order."""
-        order = [(name, "ascending") for name in (*self._features, "fold")]
-
-        def in_region(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-            return work(key[0].as_py(), key[1].as_py(), table.sort_by(order))
-
-        # The work is far heavier than its bytes suggest, so it gets about a partition per region.
-        spread = self._placed.repartition(min(self._count, _max_tasks(self._placed)), "trunk_no", "region")
-        return spread.groupBy("trunk_no", "region").applyInArrow(in_region, schema)
-
-    def _grow_trunks(self, points: DataFrame, size: int, held_out: Sequence[int], seed: int) -> list[GrownTrees]:
-        """Split a bounded sample until each leaf stands for at most a region's worth of points."""
-        fewest, most = SAMPLE_POINTS
-        rate = min(1.0, min(most, max(fewest, SAMPLE_PER_REGION * size / REGION_POINTS)) / size)
-        columns = [*self._features, "fold"]
-        is_drawn = F.xxhash64(F.lit(seed), *columns) / 2.0**64 + 0.5 <= rate
-        sample = points.where(is_drawn).toArrow().sort_by([(name, "ascending") for name in columns])
-        per_region = max(SAMPLE_PER_REGION, REGION_POINTS * rate)
-        trunks = []
-        for trunk_no, fold in enumerate(held_out):
-            seen = sample.filter(sample["fold"].to_numpy() != fold)
-            rates = (seen["positives"].to_numpy() / seen["rows"].to_numpy())[None, :]
-            limits = {"min_split": per_region, "min_leaf": per_region / 4, "split_pure": True}
-            random = np.random.default_rng([seed, trunk_no])
-            trunks.append(grow(as_points(seen.select(self._features).columns), np.ones_like(rates), rates, random, **limits))
-        return trunks
-
-    def _place(self, points: DataFrame, trunks: Broadcast) -> DataFrame:
-        @F.arrow_udf("array<int>")
-        def regions_of(*columns: pa.Array) -> pa.Array:
-            values = as_points(columns)
-            leaves = np.hstack([GrownTrees(**trunk).leaves(values) for trunk in trunks.value]).astype(np.int32)
-            return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * leaves.shape[1], leaves.ravel())
-
-        return points.select("*", F.posexplode(regions_of(*self._features)).alias("trunk_no", "region"))
-
-    def _recount(self, trunks: Sequence[GrownTrees], held_out: Sequence[int]) -> None:
-        """Replace the sample's rates in the trunks by those of all the rows that each may learn from."""
-        counts = (
-            self._placed.where(F.col("fold") != F.lit(list(held_out))[F.col("trunk_no")])
-            .groupBy("trunk_no", "region")
-            .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-            .toArrow()
-        )
-        for trunk_no, trunk in enumerate(trunks):
-            own = counts.filter(counts["trunk_no"].to_numpy() == trunk_no)
-            trunk.recount(*(own[name].to_numpy() for name in ("region", "rows", "positives")))
-
-
-def _max_tasks(table: DataFrame) -> int:
-    spark = table.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * spark.sparkContext.defaultParallelism)
-
-
 def _require_storable(branches: DataFrame) -> None:
     """A whole tree is one row, so check the size of each before bringing its branches together."""
     sizes = branches.groupBy("tree_id").agg(F.sum(F.size("nodes")).alias("nodes"))
     (largest,) = sizes.agg(F.max("nodes")).first()
-    if largest > forest.MAX_BROADCAST_NODES:
+    if largest > MAX_BROADCAST_NODES:
         raise ValueError(f"A tree would have {largest} nodes, too many to serve; limit max_depth or raise min_leaf")

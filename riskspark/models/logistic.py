@@ -10,11 +10,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import double, feature_vector, number
+from riskspark.functions.values import computed_once, double, feature_vector, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.validation import complete_rows, count_labels, require_columns
 from riskspark.operators.woe import WoeEncoder
 from riskspark.schema import LABEL, PROBABILITY, RFM
+from riskspark.sources.scratch import materialise
 from riskspark.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
@@ -40,7 +41,7 @@ class LogisticModel(Fitted):
         """
         customers = complete_rows(customers, features)
         rows = sum(count_labels(customers, at_least=1))
-        weighted = customers.groupBy(*features, LABEL).count()
+        weighted = materialise(customers.groupBy(*features, LABEL).count())
         # MLlib averages the loss, and by default penalises the coefficients of scaled features.
         estimator = LogisticRegression(
             labelCol=LABEL,
@@ -52,7 +53,7 @@ class LogisticModel(Fitted):
         )
         fitted = estimator.fit(weighted.select(feature_vector(features).alias("features"), LABEL, "count"))
         start = np.array([fitted.intercept, *fitted.coefficients])
-        intercept, *coefficients = _finish(customers, features, start, penalty).tolist()
+        intercept, *coefficients = _finish(weighted, features, start, penalty).tolist()
         return cls(intercept, dict(zip(features, coefficients)))
 
     @property
@@ -101,7 +102,8 @@ class Scorecard(Fitted):
     @classmethod
     def fit(cls, customers: DataFrame, features: Sequence[str] = RFM) -> Self:
         encoder = WoeEncoder.fit(customers, features)
-        return cls(encoder, LogisticModel.fit(encoder.transform(customers), encoder.output_columns))
+        encoded = customers.select(LABEL, computed_once(encoder.weights()))
+        return cls(encoder, LogisticModel.fit(encoded, encoder.output_columns))
 
     @property
     def features(self) -> list[str]:
@@ -112,7 +114,7 @@ class Scorecard(Fitted):
         return self.regression.score(self.encoder.transform(table), output).drop(*self.encoder.output_columns)
 
 
-def _finish(customers: DataFrame, features: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
+def _finish(weighted: DataFrame, features: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
     """Confirm the optimum with a Newton step, and take more of them if it has not been reached.
 
     MLlib scales each feature by its deviation. One reseller can inflate that so much that everyone
@@ -122,7 +124,7 @@ def _finish(customers: DataFrame, features: Sequence[str], weights: np.ndarray,
     least, step = math.inf, np.zeros_like(weights)
     for _ in range(MAX_ITERATIONS):
         trial = weights - step
-        loss, gradient, hessian = _log_loss(customers, features, trial)
+        loss, gradient, hessian = _log_loss(weighted, features, trial)
         objective = loss + trial @ ridge @ trial / 2
         if objective > least * (1 + TOLERANCE):
             step /= 2
@@ -134,17 +136,18 @@ def _finish(customers: DataFrame, features: Sequence[str], weights: np.ndarray,
     raise ArithmeticError(f"The logistic regression did not converge in {MAX_ITERATIONS} steps")
 
 
-def _log_loss(customers: DataFrame, features: Sequence[str], weights: np.ndarray) -> list[np.ndarray]:
+def _log_loss(weighted: DataFrame, features: Sequence[str], weights: np.ndarray) -> list[np.ndarray]:
     """The summed log loss at these weights, its gradient and its Hessian, from one aggregation."""
     inputs = {f"x{index}": value for index, value in enumerate([F.lit(1.0), *map(number, features)])}
     log_odds = sum(weight * value for weight, value in zip(weights.tolist(), inputs.values()))
-    rows = customers.select(
-        *(value.alias(name) for name, value in inputs.items()), log_odds.alias("z"), F.col(LABEL).alias("y")
-    ).withColumn("p", 1 / (1 + F.exp(-F.col("z"))))
+    rows = weighted.select(*(value.alias(name) for name, value in inputs.items()), log_odds.alias("z"), LABEL, "count")
 
     def per_input(factor: str) -> Column:
-        return F.array(*(F.expr(f"sum({factor} * {name})") for name in inputs))
-
-    loss = F.expr("sum(greatest(z, 0) - y * z + log1p(exp(-abs(z))))")
-    hessian = F.array(*(per_input(f"p * (1 - p) * {name}") for name in inputs))
-    return [np.array(total) for total in rows.agg(loss, per_input("(p - y)"), hessian).first()]
+        return F.array(*(F.expr(f"sum(count * {factor} * {name})") for name in inputs))
+
+    totals = rows.withColumn("p", F.expr("1 / (1 + exp(-z))")).agg(
+        F.expr(f"sum(count * (greatest(z, 0) - {LABEL} * z + log1p(exp(-abs(z)))))"),
+        per_input(f"(p - {LABEL})"),
+        F.array(*(per_input(f"p * (1 - p) * {name}") for name in inputs)),
+    )
+    return [np.array(total) for total in totals.first()]

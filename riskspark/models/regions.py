@@ -1,0 +1,121 @@
+"""Dividing a training set into regions of the feature space that each fit one task.
+
+This follows Gieseke and Igel, *Training Big Random Forests with Little Resources* (2018):
+
+1. Customers with equal features are aggregated into one weighted point, so copies cannot skew it.
+2. A *trunk*, the top levels that a few trees share, is grown on a bounded sample until each of its
+   leaves stands for a task's worth of points.
+3. All points are shuffled to their leaf of each trunk, where the rest of its trees can be grown.
+
+The sample only places the trunks' splits: every probability is computed from all the rows.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskspark.functions.values import number
+from riskspark.models.trees import LEAF, GrownTrees, as_points, grow
+from riskspark.schema import LABEL
+from riskspark.sources.scratch import materialise
+
+REGION_POINTS = 50_000
+
+# A region is judged from this many sampled points. Once that would take more than the largest
+# sample, at about 400 million distinct points, the regions grow instead.
+SAMPLE_PER_REGION = 64
+SAMPLE_POINTS = (20_000, 500_000)
+
+MAX_TASKS = 20_000
+
+
+class Regions:
+    """The distinct points of customers who have a ``fold``, each placed in one region of every trunk.
+
+    ``held_out`` gives, for each trunk, the fold that it must not learn from. A point has its
+    features, ``fold``, ``rows``, ``positives`` and a ``point_id``.
+    """
+
+    def __init__(self, customers: DataFrame, features: Sequence[str], held_out: Sequence[int], seed: int):
+        self._features, self._held_out, self._seed = list(features), list(held_out), seed
+        self._order = [(name, "ascending") for name in (*features, "fold")]
+        self._points = materialise(
+            customers.groupBy(*(number(name).alias(name) for name in features), "fold")
+            .agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
+            .withColumn("point_id", F.monotonically_increasing_id())
+        )
+        size = self._points.count()
+        self.are_divided = size > REGION_POINTS
+        trunks = self._grow_trunks(size) if self.are_divided else [_bare_root()] * len(held_out)
+        self.trunks = self._broadcast(trunks)
+        self._count = sum(np.count_nonzero(trunk.feature == LEAF) for trunk in trunks)
+
+    def apply(self, work: Callable[[int, int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``work(trunk_no, region, points)`` once for each region, with the points in a fixed order."""
+        order = self._order
+
+        def in_region(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            return work(key[0].as_py(), key[1].as_py(), table.sort_by(order))
+
+        # The work is far heavier than its bytes suggest, so it gets about a partition per region.
+        spread = self._placed(self.trunks).repartition(int(min(self._count, MAX_TASKS)), "trunk_no", "region")
+        return spread.groupBy("trunk_no", "region").applyInArrow(in_region, schema)
+
+    def _grow_trunks(self, size: int) -> list[GrownTrees]:
+        fewest, most = SAMPLE_POINTS
+        rate = min(size, most, max(fewest, SAMPLE_PER_REGION * size / REGION_POINTS)) / size
+        is_drawn = F.xxhash64(F.lit(self._seed), *self._features, "fold") / 2.0**64 + 0.5 <= rate
+        sample = self._points.where(is_drawn).toArrow().sort_by(self._order)
+        per_region = max(SAMPLE_PER_REGION, REGION_POINTS * rate)
+        limits = {"min_split": per_region, "min_leaf": per_region / 4, "split_pure": True}
+        trunks = []
+        for trunk_no, fold in enumerate(self._held_out):
+            seen = sample.filter(sample["fold"].to_numpy() != fold)
+            points = as_points(seen.select(self._features).columns)
+            rates = np.atleast_2d(seen["positives"].to_numpy() / seen["rows"].to_numpy())
+            random = np.random.default_rng([self._seed, trunk_no])
+            trunks.append(grow(points, np.ones_like(rates), rates, random, **limits))
+        self._recount(trunks)
+        return trunks
+
+    def _recount(self, trunks: Sequence[GrownTrees]) -> None:
+        """Replace the sample's rates in the trunks by those of all the rows that each may learn from."""
+        counts = (
+            self._placed(self._broadcast(trunks))
+            .where(F.col("fold") != F.lit(self._held_out)[F.col("trunk_no")])
+            .groupBy("trunk_no", "region")
+            .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
+            .toArrow()
+        )
+        for trunk_no, trunk in enumerate(trunks):
+            own = counts.filter(counts["trunk_no"].to_numpy() == trunk_no)
+            trunk.recount(*(own[name].to_numpy() for name in ("region", "rows", "positives")))
+
+    def _placed(self, trunks: Broadcast) -> DataFrame:
+        """Every point once per trunk, with its ``trunk_no`` and ``region``."""
+        roots = F.array_repeat(F.lit(0), len(self._held_out))
+        leaves = _leaves_of(trunks, self._features) if self.are_divided else roots
+        return self._points.select("*", F.posexplode(leaves).alias("trunk_no", "region"))
+
+    def _broadcast(self, trunks: Sequence[GrownTrees]) -> Broadcast:
+        """The size of the sample bounds that of the trunks."""
+        return self._points.sparkSession.sparkContext.broadcast([vars(trunk) for trunk in trunks])
+
+
+def _bare_root() -> GrownTrees:
+    one = np.ones((1, 1))
+    return grow(one, one, one, np.random.default_rng(0), max_depth=0)
+
+
+def _leaves_of(trunks: Broadcast, features: Sequence[str]) -> Column:
+    @F.arrow_udf("array<int>")
+    def walk_trunks(*columns: pa.Array) -> pa.Array:
+        points = as_points(columns)
+        leaves = np.vstack([GrownTrees(**trunk).leaves(points) for trunk in trunks.value]).astype(np.int32)
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * len(leaves), leaves.T.ravel())
+
+    return walk_trunks(*features)

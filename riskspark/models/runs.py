@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.values import double
@@ -15,8 +15,9 @@ from riskspark.models.forest_training import Tuning
 from riskspark.models.logistic import LogisticModel, Scorecard
 from riskspark.models.registry import COEFFICIENT_COLUMNS, NoModelError, Registry
 from riskspark.operators.metrics import METRICS, evaluate
+from riskspark.sources import files
 from riskspark.sources.outputs import Edition, Output
-from riskspark.sources.tables import small_table
+from riskspark.sources.tables import read_table, small_table, table_path
 
 EXPERIMENT = "credit_risk"
 COMPARISON_PLACES = 3
@@ -66,15 +67,10 @@ class RunStore(Output):
         described = [name for name in records.columns if name not in measures]
         return edition.upsert("model_runs", records.withColumns(blanks).select(*described, *measures), ["run_id"])
 
-    def save(
-        self,
-        edition: Edition,
-        trials: Mapping[int, Trial],
-        started_at: datetime,
-        scores: DataFrame | None = None,
-        experiment: str = EXPERIMENT,
+    def save_models(
+        self, edition: Edition, trials: Mapping[int, Trial], started_at: datetime, experiment: str = EXPERIMENT
     ) -> DataFrame:
-        """Save the models of one session under their run ids, and return their records."""
+        """Save the models of one session under their run ids, and return the runs for ``record``."""
         forests = {run_id: trial.model for run_id, trial in trials.items() if isinstance(trial.model, Forest)}
         if forests:
             edition.append("forest_trees", _numbered_trees(forests, self.next_id("forest_trees", "tree_id")))
@@ -89,8 +85,7 @@ class RunStore(Output):
                 edition.replace(f"tuning-{run_id}", trial.tuning.table(self.spark))
             identity = (run_id, session_id, experiment, trial.run_name, trial.model.model_type)
             rows.append((*identity, started_at, now(), *_particulars(trial)))
-        records = self.record(edition, small_table(self.spark, rows, RUN_SCHEMA), scores)
-        return records.where(F.col("session_id") == session_id)
+        return small_table(self.spark, rows, RUN_SCHEMA)
 
     def load_model(self, run_id: int) -> Model:
         """The model of any saved run, including the kinds that are kept for comparison and never served."""
@@ -102,6 +97,13 @@ class RunStore(Output):
         return Registry(registry.runs.where(F.col("run_id") == run_id), registry.trees).load().model
 
 
+def open_registry(spark: SparkSession, path: str) -> Registry:
+    """The models of a run store, or of a data folder with the tables ``model_runs`` and ``forest_trees``."""
+    if files.exists(spark, table_path(path, "model_runs")):
+        return Registry(read_table(spark, path, "model_runs"), read_table(spark, path, "forest_trees"))
+    return RunStore(spark, path).registry()
+
+
 def now() -> datetime:
     """The time for a run record: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

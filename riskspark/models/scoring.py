@@ -9,6 +9,7 @@ from riskspark.functions.risk import DECISION_THRESHOLD, decision, is_flagged
 from riskspark.models.forest import Forest
 from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import SavedModel
+from riskspark.operators.concurrency import over_all_cores
 from riskspark.operators.metrics import ACTUAL, evaluate, roc_auc
 from riskspark.operators.validation import complete_rows
 from riskspark.schema import CUSTOMER, LABEL, PROBABILITY, RFM, SEED
@@ -33,7 +34,7 @@ def decide(table: DataFrame, saved: SavedModel, threshold: float = DECISION_THRE
 
 def backtest(customers: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
     """Evaluate every model on the same labelled customers, who are read and scored in one pass."""
-    scored = complete_rows(customers).select(*RFM, F.col(LABEL).alias(ACTUAL))
+    scored = over_all_cores(complete_rows(customers).select(*RFM, F.col(LABEL).alias(ACTUAL)))
     for saved in models:
         scored = saved.model.score(scored, f"run {saved.run_id}")
     scale = 10.0**BACKTEST_PLACES
@@ -45,8 +46,8 @@ def backtest(customers: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
         [(index, saved.run_id, saved.model.model_type) for index, saved in enumerate(models)],
         "index int, run_id bigint, model_type string",
     )
-    size = F.col("positives") + F.col("negatives")
-    return results.join(F.broadcast(runs), "index").withColumn("customers", size).drop("index")
+    size = F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0))
+    return runs.join(results, "index", "left").withColumn("customers", size).drop("index")
 
 
 def disagreement(requests: DataFrame, forest: Forest, logistic: LogisticModel) -> DataFrame:

@@ -21,8 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAF = -1
 NODES_TYPE = "array<struct<feature: string, threshold: double, left_node: int, right_node: int, probability: double>>"
 
-# Rows are walked in chunks of about this many (row, tree) pairs, which fit a processor cache.
+# This many (point, tree) walks fit a processor cache. Finished ones are dropped every few steps.
 WALKS_PER_CHUNK = 32_768
+STEPS_PER_CHECK = 3
 
 
 def as_points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -32,7 +33,10 @@ def as_points(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
 
 @dataclass
 class Trees:
-    """The nodes of some trees. A value at or below a node's threshold goes to its first child."""
+    """The nodes of some trees.
+
+    A value at or below a node's threshold goes to its first child. A leaf is its own two children.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -44,26 +48,26 @@ class Trees:
     def from_arrow(trees: pa.ChunkedArray, features: Sequence[str]) -> "Trees":
         """Read a column of ``NODES_TYPE``."""
         sizes = pc.list_value_length(trees).to_numpy().astype(np.intp)
-        roots = np.cumsum(sizes) - sizes
+        ends = np.cumsum(sizes)
+        roots = ends - sizes
         name, threshold, left, right, probability = pc.list_flatten(trees).combine_chunks().flatten()
         index = pc.index_in(name, pa.array(features, name.type))
         feature = index.fill_null(LEAF).to_numpy().astype(np.intp)
-        children = as_points([left.fill_null(0), right.fill_null(0)]) + np.repeat(roots, sizes)[:, None]
-        follows = (children > np.arange(len(feature))[:, None]) & (children < np.repeat(roots + sizes, sizes)[:, None])
-        if index.null_count > name.null_count or not follows[feature != LEAF].all() or not sizes.all():
+        own, root, end = (ids[:, None] for ids in (np.arange(len(name)), roots.repeat(sizes), ends.repeat(sizes)))
+        children = np.where(feature[:, None] == LEAF, own, as_points([left.fill_null(0), right.fill_null(0)]) + root)
+        in_place = ((children > own) & (children < end))[feature != LEAF]
+        if index.null_count > name.null_count or not in_place.all() or not sizes.all():
             raise ValueError("A saved tree is empty, splits on an unknown feature or has a misplaced child")
         return Trees(roots, feature, threshold.fill_null(0).to_numpy(), children, as_points([probability]).ravel())
 
     def to_arrow(self, features: Sequence[str]) -> pa.ListArray:
         """One value of ``NODES_TYPE`` per tree, holding the nodes that can be reached from its root."""
-        levels = [(self.roots, np.arange(len(self.roots)))]
-        while len(levels[-1][0]):
-            nodes, trees = levels[-1]
-            splits = self.feature[nodes] != LEAF
-            levels.append((self.children[nodes[splits]].ravel(), np.repeat(trees[splits], 2)))
-        nodes, trees = map(np.concatenate, zip(*levels))
-        order = np.argsort(trees, kind="stable")
-        nodes, trees = nodes[order], trees[order]
+        owner = np.full(len(self.feature), -1)
+        owner[self.roots] = np.arange(len(self.roots))
+        for parents in self.splits_by_level():
+            owner[self.children[parents]] = owner[parents, None]
+        nodes = np.argsort(owner, kind="stable")[np.count_nonzero(owner < 0) :]
+        trees = owner[nodes]
         starts = np.searchsorted(trees, np.arange(len(self.roots) + 1))
         position = np.zeros(len(self.feature), np.int32)
         position[nodes] = np.arange(len(nodes)) - starts[trees]
@@ -92,43 +96,36 @@ class Trees:
         )
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point reaches in each tree, as one row per point."""
-        reached = np.tile(self.roots, len(points))
-        for walk, _, child in self._steps(points):
-            reached[walk] = child
-        return reached.reshape(len(points), len(self.roots))
-
-    def probability_sums(self, points: np.ndarray) -> np.ndarray:
-        """One column: each point's leaf probabilities, summed over the trees."""
-        return self.probability[self.leaves(points)].sum(axis=1, keepdims=True)
-
-    def credit_sums(self, points: np.ndarray, power: int = 1) -> np.ndarray:
-        """One column per feature: the changes in probability at its splits along each point's paths."""
-        credits = np.zeros(points.size)
-        for walk, parent, child in self._steps(points):
-            cell = walk // len(self.roots) * points.shape[1] + self.feature[parent]
-            np.add.at(credits, cell, (self.probability[child] - self.probability[parent]) ** power)
-        return credits.reshape(points.shape)
-
-    def _steps(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Every step of every walk as (walk, parent, child), where walk is ``point * trees + tree``."""
-        trees, width = len(self.roots), points.shape[1]
+        """The leaf that each point reaches, as one line per tree."""
         values, children = points.ravel(), self.children.ravel()
-        chunk = max(1, WALKS_PER_CHUNK // trees)
-        for first in range(0, len(points), chunk):
-            rows = np.arange(first, min(first + chunk, len(points)))
-            walk = np.arange(first * trees, (first + len(rows)) * trees)
-            node, row_start = np.tile(self.roots, len(rows)), np.repeat(rows * width, trees)
-            while True:
-                feature = self.feature.take(node)
-                going = np.flatnonzero(feature != LEAF)
-                if not len(going):
-                    break
-                if len(going) < len(node):
-                    walk, node, row_start, feature = (part.take(going) for part in (walk, node, row_start, feature))
-                child = children.take(2 * node + (values.take(row_start + feature) > self.threshold.take(node)))
-                yield walk, node, child
-                node = child
+        reached = np.repeat(self.roots, len(points))
+        starts = np.tile(np.arange(len(points)) * points.shape[1], len(self.roots))
+        for first in range(0, len(reached), WALKS_PER_CHUNK):
+            walk = np.arange(first, min(first + WALKS_PER_CHUNK, len(reached)))
+            while len(walk):
+                node, start = reached.take(walk), starts.take(walk)
+                for _ in range(STEPS_PER_CHECK):
+                    goes_right = values.take(start + self.feature.take(node)) > self.threshold.take(node)
+                    node = children.take(2 * node + goes_right)
+                reached[walk] = node
+                walk = walk.take(np.flatnonzero(self.feature.take(node) != LEAF))
+        return reached.reshape(len(self.roots), len(points))
+
+    def credits(self, features: int, power: int = 1) -> np.ndarray:
+        """One line per feature: for each node, the changes in probability at that feature's splits above it."""
+        credits = np.zeros((features, len(self.feature)))
+        for parents in self.splits_by_level():
+            for child in self.children[parents].T:
+                credits[:, child] = credits[:, parents]
+                credits[self.feature[parents], child] += (self.probability[child] - self.probability[parents]) ** power
+        return credits
+
+    def splits_by_level(self) -> Iterator[np.ndarray]:
+        """The nodes that split, level by level from the roots."""
+        nodes = self.roots
+        while len(parents := nodes[self.feature[nodes] != LEAF]):
+            yield parents
+            nodes = self.children[parents].ravel()
 
 
 @dataclass
@@ -144,7 +141,7 @@ class GrownTrees(Trees):
         Splits do not depend on the limits, so one set of trees stands in for all its prunings.
         """
         probability = self.probability.copy()
-        for parents in self._splits_by_level():
+        for parents in self.splits_by_level():
             stopped = parents[(self.depth[parents] >= max_depth) | (self.rows[parents] < min_split)]
             probability[self.children[stopped]] = probability[stopped, None]
         return probability
@@ -153,14 +150,10 @@ class GrownTrees(Trees):
         """Base every node's rows and probability on new counts for the leaves."""
         counts = np.zeros((len(self.feature), 2))
         counts[leaves] = np.column_stack([rows, positives])
-        for parents in reversed(self._splits_by_level()):
+        for parents in reversed(list(self.splits_by_level())):
             counts[parents] = counts[self.children[parents]].sum(axis=1)
         self.rows, self.probability = counts[:, 0], counts[:, 1] / counts[:, 0]
 
-    def _splits_by_level(self) -> list[np.ndarray]:
-        parents = np.flatnonzero(self.feature != LEAF)
-        return np.split(parents, np.flatnonzero(np.diff(self.depth[parents])) + 1)
-
 
 def bootstrap(
     rows: np.ndarray, positives: np.ndarray, trees: int, random: np.random.Generator
@@ -218,8 +211,8 @@ def grow(
             feature[owner], threshold[owner] = drawn[owner], np.where(midway < above, midway, below)
 
         splits = feature != LEAF
-        first_child = 2 * (np.cumsum(splits) - 1)
-        children = np.where(splits[:, None], next_id + first_child[:, None] + [0, 1], 0)
+        first_child, own_ids = 2 * (np.cumsum(splits) - 1), np.arange(next_id - nodes, next_id)
+        children = np.where(splits[:, None], next_id + first_child[:, None] + [0, 1], own_ids[:, None])
         levels.append((feature, threshold, children, node_hits / size, np.full(nodes, depth), size))
         nodes = 2 * int(splits.sum())
         if not nodes:

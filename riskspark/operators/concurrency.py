@@ -1,11 +1,11 @@
-"""Submitting independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy when jobs or inputs are small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -17,3 +17,9 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """A scan with a partition per core, for work that is heavy per row. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.times import calendar_parts, whole_days
-from riskspark.functions.values import present, ratio_or_zero, total
+from riskspark.functions.values import present, total
 from riskspark.operators.validation import require_columns, require_rows
 from riskspark.schema import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, FRAUD, PRODUCT, REQUIRED_COLUMNS, RFM, TIME
 
@@ -126,27 +126,22 @@ def add_totals(new: DataFrame, stored: DataFrame) -> DataFrame:
     Squared deviations combine as in Chan, Golub and LeVeque (1979), which stays accurate for large
     amounts that hardly differ.
     """
-    earlier = stored.select(F.col(CUSTOMER).alias("_key"), F.struct("*").alias("_stored"))
-
-    def old(name: str) -> Column:
-        return F.col(f"_stored.{name}")
-
-    def added(name: str) -> Column:
-        return F.col(name) + F.coalesce(old(name), F.lit(0))
-
-    count, old_count = F.col("transaction_count"), old("transaction_count")
-    shift = F.try_divide("total_amount", count) - F.try_divide(old("total_amount"), old_count)
-    between = ratio_or_zero(shift * shift * count * old_count, count + old_count)
-    merged = {
-        "last_time": F.greatest("last_time", old("last_time")),
-        "frequency": added("frequency"),
-        "total_amount": added("total_amount"),
-        "transaction_count": added("transaction_count"),
-        "squared_deviations": added("squared_deviations") + between,
-        "least_amount": F.least("least_amount", old("least_amount")),
-        "greatest_amount": F.greatest("greatest_amount", old("greatest_amount")),
-    }
-    return new.join(earlier, F.col(CUSTOMER).eqNullSafe(F.col("_key")), "left").withColumns(merged).select(new.columns)
+    paired = new.alias("new").join(stored.alias("old"), F.expr(f"new.{CUSTOMER} <=> old.{CUSTOMER}"), "left")
+    return paired.selectExpr(
+        f"new.{CUSTOMER}",
+        "greatest(new.last_time, old.last_time) AS last_time",
+        "new.frequency + coalesce(old.frequency, 0) AS frequency",
+        "new.total_amount + coalesce(old.total_amount, 0) AS total_amount",
+        "new.transaction_count + coalesce(old.transaction_count, 0) AS transaction_count",
+        """new.squared_deviations + coalesce(old.squared_deviations, 0) + coalesce(try_divide(
+               pow(try_divide(new.total_amount, new.transaction_count)
+                   - try_divide(old.total_amount, old.transaction_count), 2)
+               * new.transaction_count * old.transaction_count,
+               new.transaction_count + old.transaction_count
+           ), 0) AS squared_deviations""",
+        "least(new.least_amount, old.least_amount) AS least_amount",
+        "greatest(new.greatest_amount, old.greatest_amount) AS greatest_amount",
+    )
 
 
 def features_from_totals(totals: DataFrame, snapshot: Snapshot = None) -> DataFrame:

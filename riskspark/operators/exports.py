@@ -6,22 +6,48 @@ read. These operators therefore work on a *line table* of ``file_name``, ``line_
 any number of partitions, so a huge file is checked and parsed in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.csv_fields import split_fields, unless_missing, unquote
+from riskspark.functions.csv_fields import field_at, split_fields, unless_missing, unquote
 from riskspark.functions.times import parse_clock_time
 from riskspark.functions.values import parse_number
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
-from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field, transaction_fields
+from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 REFUSALS = ("missing_columns", "bad_times")
 
 
+@dataclass(frozen=True)
+class CsvStyle:
+    """How a source departs from numeric customer ids and ISO times.
+
+    ``time_format`` is a Spark datetime pattern, such as ``dd/MM/yyyy HH:mm``.
+    """
+
+    text_ids: bool = False
+    time_format: str | None = None
+
+    def parse_time(self, text: Column) -> Column:
+        if self.time_format is None:
+            return parse_clock_time(text)
+        # The pattern is tried first because a zoneless parse raises on malformed text.
+        pattern = F.lit(self.time_format)
+        return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
+
+    def parse(self, field: Field) -> Column:
+        """A column of text as the type of its field; null where it cannot be read."""
+        text = F.col(field.name)
+        if field.data_type == "string" or (field.name == CUSTOMER and self.text_ids):
+            return text
+        return self.parse_time(text) if field.name == TIME else parse_number(text, field.data_type)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` of each file that has a first line, as an array of column names."""
     require_columns(lines, LINE_COLUMNS)
@@ -29,17 +55,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("header"))
 
 
-def parse_times(lines: DataFrame) -> DataFrame:
+def parse_times(lines: DataFrame, style: CsvStyle = CsvStyle()) -> DataFrame:
     """The data lines of the files that have a time column, with the time and its ``outcome``.
 
     The outcome is parsed, missing or bad. One bad line makes a load refuse the whole file.
     """
     timed_files = file_headers(lines).select("file_name", _position(HEADERS[TIME]).alias("_time_at")).dropna()
-    timed = _with_time(lookup_join(lines.where(_is_data()), timed_files, "file_name", "inner"))
+    timed = _with_time(lookup_join(lines.where(_is_data()), timed_files, "file_name", "inner"), style)
     return timed.select(*lines.columns, TIME, "outcome")
 
 
-def check_files(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def check_files(
+    lines: DataFrame, style: CsvStyle = CsvStyle(), required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
     """One row per file with its ``verdict``: missing_columns, bad_times, empty or ok.
 
     The row also has the evidence, the file's ``header``, and a ``fingerprint`` that changes when
@@ -48,7 +76,7 @@ def check_files(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
     layouts = file_headers(lines).withColumn("_time_at", _position(HEADERS[TIME]))
     is_bad = _is_data() & (F.col("outcome") == "bad")
     tallies = (
-        _with_time(lookup_join(lines, layouts.drop("header"), "file_name"))
+        _with_time(lookup_join(lines, layouts.drop("header"), "file_name"), style)
         .groupBy("file_name")
         .agg(
             F.count_if(_is_data()).alias("data_rows"),
@@ -85,13 +113,14 @@ def is_refused() -> Column:
 
 
 def parse_transactions(
-    lines: DataFrame, checked: DataFrame, fields: Sequence[Field] = TRANSACTION_FIELDS
+    lines: DataFrame, checked: DataFrame, style: CsvStyle = CsvStyle(), columns: Collection[str] = HEADERS
 ) -> DataFrame:
     """One typed row per data line of the files that ``check_files`` did not refuse.
 
-    Text is kept untrimmed, and a number that cannot be read is null. Columns beyond ``fields`` go
-    into the map ``extra_columns``, so that the table keeps one schema whatever branches add.
+    Text is kept untrimmed, and a number that cannot be read is null. All but the standard ``columns``
+    go into the map ``extra_columns``, so that the table keeps one schema whatever branches add.
     """
+    fields = [field for field in TRANSACTION_FIELDS if field.name in columns]
     extra_names = F.array_except("header", F.lit([field.header for field in fields]))
     layouts = checked.where(~is_refused()).select(
         "file_name",
@@ -109,14 +138,14 @@ def parse_transactions(
             F.map_from_arrays("_extra_names", F.transform("_extra_at", _text_at)).alias("extra_columns"),
         )
     )
-    return texts.withColumns({field.name: _typed(field) for field in fields if field.data_type != "string"})
+    return texts.withColumns({field.name: style.parse(field) for field in fields})
 
 
-def fitting_fields(lines: DataFrame, checked: DataFrame) -> Sequence[Field]:
-    """The standard fields, but with customer ids as text if the files have ids and none is a number."""
-    ids = parse_transactions(lines, checked, [Field(CUSTOMER, HEADERS[CUSTOMER], "string")]).select(CUSTOMER).dropna()
-    has_number = not ids.where(parse_number(F.col(CUSTOMER), "bigint").isNotNull()).isEmpty()
-    return TRANSACTION_FIELDS if has_number or ids.isEmpty() else transaction_fields(customer_id="string")
+def detect_style(lines: DataFrame, checked: DataFrame) -> CsvStyle:
+    """The standard style, but with customer ids as text if the files have ids and none is a number."""
+    ids = parse_transactions(lines, checked, CsvStyle(text_ids=True), [CUSTOMER]).select(CUSTOMER).dropna()
+    numbers = ids.where(parse_number(F.col(CUSTOMER), "bigint").isNotNull())
+    return CsvStyle(text_ids=numbers.isEmpty() and not ids.isEmpty())
 
 
 def summarise_files(transactions: DataFrame) -> DataFrame:
@@ -143,18 +172,13 @@ def _text_at(position: Column) -> Column:
     return unless_missing(unquote(F.try_element_at("_fields", position)))
 
 
-def _typed(field: Field) -> Column:
-    text = F.col(field.name)
-    return parse_clock_time(text) if field.data_type == "timestamp_ntz" else parse_number(text, field.data_type)
-
-
-def _with_time(lines: DataFrame) -> DataFrame:
+def _with_time(lines: DataFrame, style: CsvStyle) -> DataFrame:
     """Add the time that stands at ``_time_at`` in each line, and its outcome."""
     text = F.col("_time_text")
     outcome = F.when(text.isNull(), "missing").when(F.col(TIME).isNull(), "bad").otherwise("parsed")
     return (
-        lines.withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumn("_time_text", _text_at(F.col("_time_at")))
-        .withColumn(TIME, parse_clock_time(text))
+        lines.withColumn("_time_text", field_at(F.col("line_text"), F.col("_time_at")))
+        .withColumn("_time_text", unless_missing(unquote(text)))
+        .withColumn(TIME, style.parse_time(text))
         .withColumn("outcome", outcome)
     )

@@ -7,7 +7,7 @@ all the rows of a run in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskspark.functions.risk import DECISION_THRESHOLD, is_flagged
@@ -65,9 +65,9 @@ def evaluate_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         )
         .withColumn("wins", F.col("wins") + _twice_wins(Window.partitionBy(*by).orderBy(SLICE), ties=False))
     )
-    sums = (F.sum(name).alias(name) for name in by_slice.columns if name not in (*by, SLICE))
+    sums = by_slice.groupBy(*by).agg(*(F.sum(name).alias(name) for name in by_slice.drop(*by, SLICE).columns))
     measures = {"mean_probability": F.col("probability_sum") / rows, "roc_auc": _share_of_pairs("wins")}
-    return by_slice.groupBy(*by).agg(*sums).withColumns(_confusion_measures() | measures).drop("wins", "probability_sum")
+    return sums.withColumns(_confusion_measures() | measures).drop("wins", "probability_sum")
 
 
 def approximate_roc_auc(predictions: DataFrame, by: Sequence[str] = RUN, tolerance: float = 0.005) -> DataFrame:
@@ -192,7 +192,7 @@ def _wide(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(18, 0)")
 
 
-def _twice_wins(ascending: Window, ties: bool) -> Column:
+def _twice_wins(ascending: WindowSpec, ties: bool) -> Column:
     """Two for each negative that a row's positives outrank, and with ``ties`` one for each they equal."""
     below = F.sum("negatives").over(ascending) - F.col("negatives")
     return _wide("positives") * _wide(2 * below + (F.col("negatives") if ties else 0))

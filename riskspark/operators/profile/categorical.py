@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import column
+from riskspark.functions.values import column, computed_once
 from riskspark.operators.profile.columns import per_column, text_columns
 from riskspark.operators.ranking import running_totals, slice_by_order
 from riskspark.operators.validation import require_columns
@@ -48,14 +48,15 @@ def cardinality(table: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def approximate_cardinality(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each column's exact ``present_count`` and its ``distinct_estimate``, shuffling only sketches."""
+    columns = columns or text_columns(table)
+    # A sketch passes over empty text, which the hash turns into a value like any other.
+    hashes = {name: F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in columns}
 
     def estimate(name: str) -> dict[str, Column]:
-        # The sketch would pass over empty text, which the hash turns into a value like any other.
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
+        sketch = F.hll_sketch_agg(column(name), SKETCH_BITS)
         return {"present_count": F.count(column(name)), "distinct_estimate": F.hll_sketch_estimate(sketch)}
 
-    return per_column(table, columns or text_columns(table), estimate)
+    return per_column(table.select(computed_once(hashes)), list(hashes), estimate)
 
 
 def value_counts(

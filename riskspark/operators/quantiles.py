@@ -24,8 +24,8 @@ from riskspark.sources.tables import small_table
 CELLS_PER_SCAN = 65_536
 MIN_CELLS_PER_RANGE = 16
 
-# Natural logarithms of doubles lie above -750, so there are under 50,000 bands.
-_LOG_FLOOR = -750
+# Natural logarithms of finite doubles lie within 750 of zero, so there are under 50,000 bands.
+_LOG_LIMIT = 750
 _BANDS_PER_LOG_UNIT = 16
 
 
@@ -59,23 +59,15 @@ def order_statistics(
     """
     if not columns:
         return {}
-    values = (
-        table.select(
-            F.posexplode(F.array(*map(number, columns))).alias("column_no", "value"),
-            (F.col(weight) if weight else F.lit(1)).alias("weight"),
-        )
-        .where(F.col("value").isNotNull())
-        .withColumn("band", _band(F.col("value")))
-    )
     sizes, holders = {}, {}
-    for column_no, cells in _histogram(values, "column_no", F.col("band")).items():
+    for column_no, cells in _histogram(_values(table, columns, weight), "column_no", F.lit(0)).items():
         sizes[column_no] = sum(cell.size for cell in cells)
         ranges = _ranges(cells, column_no, start=0)
         for position in positions(sizes[column_no]):
             holders[column_no, position] = _holder(ranges, position)
 
     while unsettled := sorted({held for held in holders.values() if held.low < held.high}):
-        parts = _split(values, unsettled)
+        parts = _split(table, columns, weight, unsettled)
         for (column_no, position), held in holders.items():
             if held in parts:
                 holders[column_no, position] = _holder(parts[held], position)
@@ -131,10 +123,14 @@ def equal_frequency_cuts(
     }
 
 
-def _band(value: Column) -> Column:
-    """A whole number that rises with the value, on a logarithmic scale either side of zero."""
-    magnitude = (F.log(F.abs(value)) - _LOG_FLOOR) * _BANDS_PER_LOG_UNIT
-    return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
+def _values(table: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
+    """The columns' values, stacked. A value's band rises with it, logarithmically either side of zero."""
+    stacked = table.select(
+        F.posexplode(F.array(*map(number, columns))).alias("column_no", "value"),
+        (F.col(weight) if weight else F.lit(1)).alias("weight"),
+    )
+    magnitude = f"(least(ln(abs(value)), {_LOG_LIMIT}) + {_LOG_LIMIT}) * {_BANDS_PER_LOG_UNIT}"
+    return stacked.where("value IS NOT NULL").withColumn("band", F.expr(f"int(floor(signum(value) * {magnitude}))"))
 
 
 def _histogram(values: DataFrame, group: str, cell: Column) -> dict[int, list[Row]]:
@@ -148,18 +144,24 @@ def _histogram(values: DataFrame, group: str, cell: Column) -> dict[int, list[Ro
     return by_group
 
 
-def _split(values: DataFrame, ranges: Sequence[_Range]) -> dict[_Range, list[_Range]]:
-    """Divide each range into narrower ones, in one scan. There is at most one per wanted position."""
+def _split(
+    table: DataFrame, columns: Sequence[str], weight: str | None, ranges: Sequence[_Range]
+) -> dict[_Range, list[_Range]]:
+    """Divide the ranges, at most one per wanted position, in one scan of just their columns."""
     cells = max(MIN_CELLS_PER_RANGE, CELLS_PER_SCAN // len(ranges))
+    scanned = sorted({columns[held.column_no] for held in ranges})
     bounds = small_table(
-        values.sparkSession,
-        [(range_no, *held) for range_no, held in enumerate(ranges)],
-        "range_no int, column_no int, band bigint, low double, high double, start bigint, size bigint",
+        table.sparkSession,
+        [
+            (range_no, scanned.index(columns[held.column_no]), held.band, held.low, held.high, held.size)
+            for range_no, held in enumerate(ranges)
+        ],
+        "range_no int, column_no int, band int, low double, high double, size bigint",
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = values.join(F.broadcast(bounds), ["column_no", "band"]).where(value.between(low, high))
+    in_band = _values(table, scanned, weight).join(F.broadcast(bounds), ["column_no", "band"])
     cell = F.when(F.col("size") <= cells, value).otherwise(F.floor((value - low) / (high - low) * cells))
-    histogram = _histogram(inside, "range_no", cell)
+    histogram = _histogram(in_band.where(value.between(low, high)), "range_no", cell)
     return {held: _ranges(histogram[range_no], held.column_no, held.start) for range_no, held in enumerate(ranges)}
 
 

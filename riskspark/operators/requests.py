@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import any_null, parse_number
+from riskspark.functions.values import any_null, computed_once, parse_number
 from riskspark.operators.validation import require_columns
 from riskspark.schema import CUSTOMER, RFM
 
@@ -26,13 +26,12 @@ def parse_requests(log: DataFrame, default_customer: str | None = DEFAULT_CUSTOM
     require_columns(log, ["body"])
     request = F.col("_request")
     absent = any_null(request[name] for name in RFM)
-    reading = F.struct(
-        request[CUSTOMER].alias(CUSTOMER),
-        *(parse_number(request[name]).alias(name) for name in RFM),
-        F.when(request.isNull(), "malformed").when(absent, "missing_field").alias("error"),
-    )
-    # A generator keeps later filters from being pushed down, where each would parse the body again.
-    read = _with_request(log).select(*log.columns, F.inline(F.array(reading)))
+    reading = {
+        CUSTOMER: request[CUSTOMER],
+        **{name: parse_number(request[name]) for name in RFM},
+        "error": F.when(request.isNull(), "malformed").when(absent, "missing_field"),
+    }
+    read = _with_request(log).select(*log.columns, computed_once(reading))
     is_unreadable = any_null(map(F.col, RFM))
     judged = read.withColumn("error", F.coalesce("error", F.when(is_unreadable, "bad_number")))
     values = {CUSTOMER: F.coalesce(CUSTOMER, F.lit(default_customer)), **{name: F.col(name) for name in RFM}}

@@ -63,10 +63,14 @@ class WoeEncoder(Fitted):
     def output_columns(self) -> list[str]:
         return [f"{name}_woe" for name in self.bins]
 
+    def weights(self) -> dict[str, Column]:
+        """Each feature's weight, by output column. A value whose bin was empty at fitting gets the neutral 0."""
+        return dict(zip(self.output_columns, map(self._weight, self.bins)))
+
     def transform(self, customers: DataFrame) -> DataFrame:
-        """Add ``<feature>_woe``. A value whose bin was empty at fitting gets the neutral weight 0."""
+        """Add ``<feature>_woe`` for each feature."""
         require_columns(customers, self.bins)
-        return customers.withColumns(dict(zip(self.output_columns, map(self._weight, self.bins))))
+        return customers.withColumns(self.weights())
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature and bin, with its bounds, counts, weight and information value."""

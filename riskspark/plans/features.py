@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import exports
 from riskspark.operators.customers import Snapshot, add_totals, customer_totals, features_from_totals
+from riskspark.operators.exports import CsvStyle
 from riskspark.operators.feature_matrix import MATRIX_COLUMNS, MatrixEncoder, stored_totals
 from riskspark.operators.history import rfm_history
 from riskspark.operators.validation import require_columns, require_rows
 from riskspark.operators.woe import WoeEncoder
-from riskspark.schema import CUSTOMER, REQUIRED_COLUMNS, TRANSACTION_FIELDS, Field
+from riskspark.schema import CUSTOMER, REQUIRED_COLUMNS
 from riskspark.sources.lines import read_lines
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
@@ -24,23 +25,20 @@ LOAD_DATE = "load_date"
 
 
 def prepare_features(
-    spark: SparkSession,
-    source: str,
-    output_path: str,
-    snapshot: Snapshot = None,
-    fields: Sequence[Field] = TRANSACTION_FIELDS,
+    spark: SparkSession, source: str, output_path: str, snapshot: Snapshot = None, style: CsvStyle | None = None
 ) -> Output:
     """Turn raw CSV files into ``customer_features``, listing the ``refused`` files with the reason.
 
-    Raises ``ValueError`` if no transaction remains.
+    Without a ``style``, customer ids are read as text only if none is a number. Raises
+    ``ValueError`` if no transaction remains.
     """
     lines = read_lines(spark, source)
-    checked = materialise(exports.check_files(lines))
-    needed = [field for field in fields if field.name in REQUIRED_COLUMNS]
+    checked = materialise(exports.check_files(lines, style or CsvStyle()))
+    style = style or exports.detect_style(lines, checked)
     output = Output(spark, output_path)
     with output.edition("check") as edition:
         edition.replace("refused", exports.refusals(checked))
-    totals = materialise(customer_totals(exports.parse_transactions(lines, checked, needed)))
+    totals = materialise(customer_totals(exports.parse_transactions(lines, checked, style, REQUIRED_COLUMNS)))
     require_rows(totals, f"transactions that could be loaded; see {output.location('refused')}")
     with output.edition("features") as edition:
         edition.replace("customer_features", features_from_totals(totals, snapshot))

@@ -1,22 +1,18 @@
 """Loading delivered CSV files into one typed table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators import exports
 from riskspark.operators.concurrency import side_by_side
+from riskspark.operators.exports import CsvStyle
 from riskspark.operators.skew import lookup_join
-from riskspark.schema import TRANSACTION_FIELDS, Field
 from riskspark.sources.lines import read_lines
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
 
 
-def load_exports(
-    spark: SparkSession, source: str, output_path: str, fields: Sequence[Field] = TRANSACTION_FIELDS
-) -> Output:
+def load_exports(spark: SparkSession, source: str, output_path: str, style: CsvStyle = CsvStyle()) -> Output:
     """Load the files at ``source`` that this output has not loaded yet.
 
     The output holds ``transactions``, the verdict on each of the ``files``, and the lines of
@@ -27,13 +23,13 @@ def load_exports(
     loaded = output.read("files").where(F.col("verdict") == "ok") if "files" in output else None
     lines = read_lines(spark, source, skip=loaded)
     with output.edition("load") as edition:
-        load_lines(lines, edition, fields)
+        load_lines(lines, edition, style)
     return output
 
 
-def load_lines(lines: DataFrame, edition: Edition, fields: Sequence[Field] = TRANSACTION_FIELDS) -> None:
+def load_lines(lines: DataFrame, edition: Edition, style: CsvStyle = CsvStyle()) -> None:
     """Load whole files from a line table. Rows and verdicts share an edition, so no file loads twice."""
-    checked = exports.check_files(lines)
+    checked = exports.check_files(lines, style)
     if "files" in edition.output:
         seen = edition.output.read("files").select(F.struct("*").alias("seen"))
         is_settled = (F.col("seen.verdict") == "ok") | (F.col("seen.fingerprint") == F.col("fingerprint"))
@@ -42,7 +38,7 @@ def load_lines(lines: DataFrame, edition: Edition, fields: Sequence[Field] = TRA
     side_by_side(
         lines.sparkSession,
         [
-            lambda: edition.append("transactions", exports.parse_transactions(lines, checked, fields)),
+            lambda: edition.append("transactions", exports.parse_transactions(lines, checked, style)),
             lambda: edition.append("refused", lookup_join(lines, exports.refusals(checked), "file_name", "inner")),
             lambda: edition.upsert("files", checked, ["file_name"]),
         ],

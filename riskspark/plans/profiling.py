@@ -12,7 +12,7 @@ from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
 from riskspark.sources.transactions import read_transactions
 
-CONCENTRATION_COLUMNS = (PROVIDER, CHANNEL, CATEGORY)
+SHARE_COLUMNS = (PROVIDER, CHANNEL, CATEGORY)
 SUMMARY_STATISTICS = ("mean", "std", *numeric.FIVE_NUMBERS, "outlier_count")
 LEADING_VALUES = 2
 
@@ -24,7 +24,7 @@ def write_profile(spark: SparkSession, source: str, output_path: str) -> Output:
     included), ``histograms``, ``outliers``, ``missing``, ``top_values``, ``concentration``,
     ``correlations``, ``strong_pairs`` and ``headline``. ``summary.txt`` gives the findings in words.
     """
-    transactions = read_transactions(spark, source, (*REQUIRED_COLUMNS, FRAUD, *CONCENTRATION_COLUMNS))
+    transactions = read_transactions(spark, source, (*REQUIRED_COLUMNS, FRAUD, *SHARE_COLUMNS))
     output = Output(spark, output_path)
     with output.edition("profile") as edition:
         statistics, fill, distinct, matrix, shares, headline, _, _ = side_by_side(
@@ -34,7 +34,7 @@ def write_profile(spark: SparkSession, source: str, output_path: str) -> Output:
                 lambda: materialise(columns.fill_counts(transactions)),
                 lambda: materialise(categorical.cardinality(transactions)),
                 lambda: edition.replace("correlations", correlation.correlation_matrix(transactions)),
-                lambda: edition.replace("concentration", categorical.concentration(transactions, CONCENTRATION_COLUMNS)),
+                lambda: edition.replace("concentration", categorical.concentration(transactions, SHARE_COLUMNS)),
                 lambda: edition.replace("headline", fraud.headline(transactions)),
                 lambda: edition.replace("histograms", numeric.histogram(transactions)),
                 lambda: edition.replace("top_values", categorical.top_categories(transactions)),
@@ -84,7 +84,7 @@ def _headline_lines(figures: Row) -> list[str]:
 
 def _concentration_lines(leaders: Sequence[Row]) -> list[str]:
     lines = []
-    for name in CONCENTRATION_COLUMNS:
+    for name in SHARE_COLUMNS:
         if own := [row for row in leaders if row.column_name == name]:
             values = " and ".join(f"{row.category!r} ({row.share:.1%})" for row in own)
             lines.append(f"Concentration: {own[-1].cumulative_share:.1%} of {name} is {values}")

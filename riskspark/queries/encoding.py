@@ -44,7 +44,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's categories, with the most frequent value where one is missing."""
     payments = read_table(spark, data_dir, "payments")
-    return _saved(spark, ModeImputer.fit(payments, CATEGORIES)).transform(payments).select("transaction_id", *CATEGORIES)
+    imputer = _saved(spark, ModeImputer.fit(payments, CATEGORIES))
+    return imputer.transform(payments).select("transaction_id", *CATEGORIES)
 
 
 def one_hot(spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:

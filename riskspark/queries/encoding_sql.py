@@ -73,7 +73,7 @@ FROM filled
 # For each feature and number of bins k, the list of its cuts.
 CANDIDATE_CUTS = f"""
 observed AS ({feature_values(LABELLED_FEATURES)}),
-sorted AS (SELECT feature, coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS xs FROM observed GROUP BY feature),
+sorted AS (SELECT feature, coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS xs FROM observed GROUP BY ALL),
 candidates AS (
     SELECT feature, k, list_sort(list_distinct(list_filter(
         list_transform(range(1, k), lambda j: xs[j * (len(xs) - 1) // k + 1]), lambda cut: cut < xs[-1]
@@ -119,7 +119,8 @@ FROM bins
 
 WOE_TABLE = f"""
 WITH {_BINS}
-SELECT feature, bin_no, high_risk, low_risk, woe, bin_iv, sum(bin_iv) OVER (PARTITION BY feature) AS feature_iv FROM bins
+SELECT feature, bin_no, high_risk, low_risk, woe, bin_iv, sum(bin_iv) OVER (PARTITION BY feature) AS feature_iv
+FROM bins
 """
 
 

@@ -35,9 +35,12 @@ FROM ({_SCORES}) GROUP BY run_id
 """
 
 ROC_CURVE = f"""
-SELECT run_id, probability AS threshold, (sum(ones) OVER falling)::BIGINT AS tp, (sum(zeros) OVER falling)::BIGINT AS fp,
+SELECT run_id, probability AS threshold,
+       (sum(ones) OVER falling)::BIGINT AS tp, (sum(zeros) OVER falling)::BIGINT AS fp,
        tp / nullif(sum(ones) OVER run, 0) AS tpr, fp / nullif(sum(zeros) OVER run, 0) AS fpr
-FROM (SELECT run_id, probability, sum(actual_label) AS ones, sum(1 - actual_label) AS zeros FROM ({_SCORES}) GROUP BY ALL)
+FROM (
+    SELECT run_id, probability, sum(actual_label) AS ones, sum(1 - actual_label) AS zeros FROM ({_SCORES}) GROUP BY ALL
+)
 WINDOW run AS (PARTITION BY run_id), falling AS (PARTITION BY run_id ORDER BY probability DESC)
 """
 

@@ -17,8 +17,8 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job: one row of features per customer of the files that pass their checks."""
-    output = features.prepare_features(spark, table_path(data_dir, "export_lines"), new_folder(spark, "features"))
-    return output.read("customer_features")
+    source, folder = table_path(data_dir, "export_lines"), new_folder(spark, "features")
+    return features.prepare_features(spark, source, folder, style=exports.CsvStyle()).read("customer_features")
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each text column, and of customers."""
     payments = _payments(spark, data_dir)
-    return categorical.approximate_cardinality(payments, list(dict.fromkeys([*columns.text_columns(payments), CUSTOMER])))
+    return categorical.approximate_cardinality(payments, [*columns.text_columns(payments), CUSTOMER])
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far transactions crowd onto a few providers, channels and categories."""
-    return categorical.concentration(_payments(spark, data_dir), profiling.CONCENTRATION_COLUMNS)
+    return categorical.concentration(_payments(spark, data_dir), profiling.SHARE_COLUMNS)
 
 
 def profile_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

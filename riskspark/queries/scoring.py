@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskspark.models.forest import Forest
 from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import Registry
+from riskspark.models.runs import open_registry
 from riskspark.models.scoring import EFFECT_COLUMNS, backtest, disagreement
 from riskspark.operators.drift import population_stability
 from riskspark.operators.requests import valid_requests
@@ -15,14 +16,9 @@ from riskspark.sources.scratch import new_folder
 from riskspark.sources.tables import read_table, table_path
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> Registry:
-    """The models that a data folder holds."""
-    return Registry(read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "forest_trees"))
-
-
 def latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model serves, on which features and at which threshold."""
-    return saved_models(spark, data_dir).describe()
+    return open_registry(spark, data_dir).describe()
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +29,19 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job: the serving model's answer to each valid request."""
-    source, registry = table_path(data_dir, "score_requests"), saved_models(spark, data_dir)
+    source, registry = table_path(data_dir, "score_requests"), open_registry(spark, data_dir)
     return scoring.score_requests(spark, source, registry, new_folder(spark, "responses")).read("responses")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving model's decision on every customer of the log."""
-    source, registry = table_path(data_dir, "payments"), saved_models(spark, data_dir)
+    source, registry = table_path(data_dir, "payments"), open_registry(spark, data_dir)
     return scoring.score_customers(spark, source, registry, new_folder(spark, "scores")).read("scores")
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model on the same labelled customers, so that sessions can be compared."""
-    results = backtest(read_table(spark, data_dir, "labelled_customers"), saved_models(spark, data_dir).load_all())
+    results = backtest(read_table(spark, data_dir, "labelled_customers"), open_registry(spark, data_dir).load_all())
     return results.select("run_id", "model_type", "customers", "mean_probability", "accuracy", "roc_auc")
 
 
@@ -59,14 +55,14 @@ def logistic_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's probability for each labelled customer, as a base rate and three effects."""
-    forest = saved_models(spark, data_dir).load(Forest.model_type).model
+    forest = open_registry(spark, data_dir).load(Forest.model_type).model
     explained = forest.explain(complete_rows(read_table(spark, data_dir, "labelled_customers")), EFFECT_COLUMNS)
     return explained.select(CUSTOMER, "base_rate", *EFFECT_COLUMNS, PROBABILITY)
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many answers would change between the latest forest and the latest logistic model."""
-    registry = saved_models(spark, data_dir)
+    registry = open_registry(spark, data_dir)
     forest, logistic = (registry.load(kind.model_type).model for kind in (Forest, LogisticModel))
     return disagreement(_requests(spark, data_dir), forest, logistic)
 

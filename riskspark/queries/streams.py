@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskspark.queries.scoring import saved_models
+from riskspark.models.runs import open_registry
 from riskspark.sources.outputs import Output
 from riskspark.sources.scratch import new_folder
 from riskspark.sources.tables import table_path
@@ -44,12 +44,12 @@ def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _over_payments(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Output:
-    folder = new_folder(spark, "stream")
-    job(spark, Landing(table_path(data_dir, "payments")), folder).awaitTermination()
+    landing, folder = Landing(table_path(data_dir, "payments")), new_folder(spark, "stream")
+    job(spark, landing, folder).awaitTermination()
     return Output(spark, folder)
 
 
 def _over_requests(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Output:
-    folder = new_folder(spark, "stream")
-    job(spark, Landing(table_path(data_dir, "score_requests")), saved_models(spark, data_dir), folder).awaitTermination()
+    landing, folder = Landing(table_path(data_dir, "score_requests")), new_folder(spark, "stream")
+    job(spark, landing, open_registry(spark, data_dir), folder).awaitTermination()
     return Output(spark, folder)

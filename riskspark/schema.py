@@ -49,8 +49,3 @@ IDENTIFIERS = ("transaction_id", "batch_id", "account_id", "subscription_id", CU
 
 TRANSACTION_SCHEMA = ", ".join(f"{field.name} {field.data_type}" for field in TRANSACTION_FIELDS)
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
-
-
-def transaction_fields(**types: str) -> tuple[Field, ...]:
-    """The transaction fields with some types changed, as in ``customer_id="string"``."""
-    return tuple(field._replace(data_type=types.get(field.name, field.data_type)) for field in TRANSACTION_FIELDS)

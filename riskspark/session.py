@@ -1,11 +1,19 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line. The library itself works in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Lets Spark drop this run's own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(name: str = "riskspark", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Open a UTC session. The master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """Open a session. The master and resources come from ``spark-submit`` or from ``settings``."""
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -33,12 +33,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, path)
-    if not system.isDirectory(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a wildcard pattern; none if there is no such folder."""
+    system, location = _locate(spark, f"{literal_pattern(path)}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:

@@ -29,6 +29,7 @@ from riskspark.sources.scratch import materialise
 _log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+_DIGITS = 8
 
 # An upsert writes only its changed rows, until a reader would have to merge this many editions.
 MAX_UPSERT_LAYERS = 16
@@ -45,13 +46,11 @@ class Output:
         self.path = str(path).rstrip("/")
         self._manifests: dict[str, dict] = {}
         self._last_number = 0
-        for name in files.child_names(spark, self.path):
-            number, _, tag = name.partition("-")
-            if number.isdecimal() and tag:
-                self._last_number = max(self._last_number, int(number))
-                manifest = f"{self.path}/{name}/{MANIFEST}"
-                if files.exists(spark, manifest):
-                    self._manifests[f"{self.path}/{name}"] = json.loads(files.read_text(spark, manifest))
+        for name in files.child_names(spark, self.path, "[0-9]" * _DIGITS + "-*"):
+            self._last_number = int(name[:_DIGITS])
+            manifest = f"{self.path}/{name}/{MANIFEST}"
+            if files.exists(spark, manifest):
+                self._manifests[f"{self.path}/{name}"] = json.loads(files.read_text(spark, manifest))
 
     @contextmanager
     def edition(self, tag: str = "run") -> Iterator["Edition"]:
@@ -59,7 +58,7 @@ class Output:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag becomes a folder name, so it cannot be {tag!r}")
         self._last_number += 1
-        edition = Edition(self, f"{self.path}/{self._last_number:08d}-{tag}")
+        edition = Edition(self, f"{self.path}/{self._last_number:0{_DIGITS}d}-{tag}")
         yield edition
         manifest = {"tag": tag, "contents": edition.contents}
         files.write_text(self.spark, f"{edition.path}/{MANIFEST}", json.dumps(manifest))
@@ -167,8 +166,7 @@ class Edition:
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Write one folder per value of the column, in place of that value's earlier folder only."""
         written = self._write(name, rows, [column], mode="partitions")
-        children = files.child_names(self.output.spark, f"{self.path}/{name}")
-        self.contents[name]["folders"] = [child for child in children if child.startswith(f"{column}=")]
+        self.contents[name]["folders"] = files.child_names(self.output.spark, f"{self.path}/{name}", f"{column}=*")
         return written
 
     def read(self, name: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riskspark.functions.csv_fields import unless_missing
 from riskspark.functions.times import parse_clock_time
 from riskspark.operators import exports
+from riskspark.operators.exports import CsvStyle
 from riskspark.operators.validation import require_columns
-from riskspark.schema import HEADERS, REQUIRED_COLUMNS, TIME, Field
+from riskspark.schema import HEADERS, REQUIRED_COLUMNS, TIME
 from riskspark.sources import files
 from riskspark.sources.lines import read_lines
 from riskspark.sources.outputs import Output
@@ -17,16 +18,13 @@ from riskspark.sources.scratch import materialise
 
 
 def read_transactions(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = REQUIRED_COLUMNS,
-    fields: Sequence[Field] | None = None,
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS, style: CsvStyle | None = None
 ) -> DataFrame:
     """Read CSV files, Parquet, or the output folder of the load job, with the standard column names.
 
     This is the strict way in: it raises ``FileNotFoundError`` for a missing path, and ``ValueError``
     if a required column is absent or a time is malformed. The load job sets such files aside instead.
-    ``fields`` gives the types of CSV columns; by default customer ids are text only if none is a number.
+    Without a ``style``, the customer ids of CSV files are read as text only if none is a number.
     """
     files.require_path(spark, path)
     loaded = Output(spark, path)
@@ -36,18 +34,19 @@ def read_transactions(
         stored = spark.read.parquet(files.literal_pattern(path))
         transactions = _with_parsed_time(stored.withColumnsRenamed({header: name for name, header in HEADERS.items()}))
     else:
-        transactions = _read_csv(spark, path, required, fields)
+        transactions = _read_csv(spark, path, required, style)
     require_columns(transactions, required)
     return transactions
 
 
-def _read_csv(spark: SparkSession, path: str, required: Sequence[str], fields: Sequence[Field] | None) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, required: Sequence[str], style: CsvStyle | None) -> DataFrame:
     lines = read_lines(spark, path)
-    checked = materialise(exports.check_files(lines, [name for name in required if name in HEADERS]))
+    in_header = [name for name in required if name in HEADERS]
+    checked = materialise(exports.check_files(lines, style or CsvStyle(), in_header))
     refused, first = exports.refusals(checked).agg(F.count("*"), F.min(F.struct("file_name", "reason"))).first()
     if refused:
         raise ValueError(f"{refused} file(s) cannot be read, such as {first.file_name} with {first.reason}")
-    return exports.parse_transactions(lines, checked, fields or exports.fitting_fields(lines, checked)).drop("line_no")
+    return exports.parse_transactions(lines, checked, style or exports.detect_style(lines, checked)).drop("line_no")
 
 
 def _with_parsed_time(transactions: DataFrame) -> DataFrame:

@@ -1,20 +1,19 @@
 """Loading CSV files as they arrive."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskspark.operators.exports import CsvStyle
 from riskspark.plans.ingest import load_lines
-from riskspark.schema import TRANSACTION_FIELDS, Field
 from riskspark.sources.lines import number_lines, with_origin
 from riskspark.sources.outputs import Edition
 from riskspark.streaming.runner import Landing, publish
 
 
 def follow_exports(
-    spark: SparkSession, landing: Landing, output_path: str, fields: Sequence[Field] = TRANSACTION_FIELDS
+    spark: SparkSession, landing: Landing, output_path: str, style: CsvStyle = CsvStyle()
 ) -> StreamingQuery:
     """Check and load each arriving file once, into the same tables as the batch load.
 
@@ -22,7 +21,7 @@ def follow_exports(
     """
 
     def load(scanned: DataFrame, edition: Edition) -> None:
-        load_lines(number_lines(scanned), edition, fields)
+        load_lines(number_lines(scanned), edition, style)
 
     text = replace(landing, file_format="text").read(spark, "value string")
     return publish(with_origin(text), landing, output_path, load, "append")

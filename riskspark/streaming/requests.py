@@ -43,7 +43,8 @@ def follow_decisions(spark: SparkSession, landing: Landing, registry: Registry,
 
     def upsert(changed: DataFrame, edition: Edition) -> None:
         decided = decide(changed.select(CUSTOMER, "request.*"), saved)
-        edition.upsert("decisions", decided.select(CUSTOMER, "request_id", "received_at", *RESPONSE_COLUMNS), [CUSTOMER])
+        decisions = decided.select(CUSTOMER, "request_id", "received_at", *RESPONSE_COLUMNS)
+        edition.upsert("decisions", decisions, [CUSTOMER])
 
     return publish(latest, landing, output_path, upsert)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.models import forest as forests
-from riskspark.models import forest_training
+from riskspark.models import regions
 from riskspark.models.forest import Forest
 from riskspark.models.forest_training import UNLIMITED, ForestSettings, cross_validate, fit_forest
 from riskspark.models.scoring import EFFECT_COLUMNS, feature_importance
@@ -74,13 +74,13 @@ def test_trees_survive_storage(sample):
     points, rows, positives = sample
     trees = grow(points, rows, positives, np.random.default_rng(0))
     stored = Trees.from_arrow(pa.chunked_array([trees.to_arrow(RFM)]), RFM)
-    np.testing.assert_allclose(stored.probability_sums(points), trees.probability_sums(points), rtol=1e-12)
+    np.testing.assert_array_equal(stored.probability[stored.leaves(points)], trees.probability[trees.leaves(points)])
 
 
 def test_adjacent_doubles_are_told_apart():
     points = np.array([[np.nextafter(1.0, 0)], [1.0]])
     trees = grow(points, np.ones((1, 2)), np.array([[0.0, 1.0]]), np.random.default_rng(0))
-    assert trees.probability_sums(points).ravel().tolist() == [0, 1]
+    assert trees.probability[trees.leaves(points)].tolist() == [[0, 1]]
 
 
 # Deliberately corrupted trees, made up for the test.
@@ -130,8 +130,8 @@ def test_trees_grown_in_many_regions_keep_their_depth_and_accuracy(spark, monkey
     train, test = labelled_customers(spark, 4000), labelled_customers(spark, 2000, seed=1)
     settings = ForestSettings(trees=100, max_depth=max_depth)
     whole = fit_forest(train, settings)
-    monkeypatch.setattr(forest_training, "REGION_POINTS", 400)
-    monkeypatch.setattr(forest_training, "SAMPLE_POINTS", (1000, 2000))
+    monkeypatch.setattr(regions, "REGION_POINTS", 400)
+    monkeypatch.setattr(regions, "SAMPLE_POINTS", (1000, 2000))
     divided = fit_forest(train, settings)
 
     trees, rows = [row.nodes for row in divided.trees.collect()], train.collect()
@@ -142,9 +142,9 @@ def test_trees_grown_in_many_regions_keep_their_depth_and_accuracy(spark, monkey
     assert pairwise_auc(scored.divided, scored.is_high_risk) > pairwise_auc(scored.whole, scored.is_high_risk) - 0.02
 
 
-@pytest.mark.parametrize("region_points", [forest_training.REGION_POINTS, 500])
+@pytest.mark.parametrize("region_points", [regions.REGION_POINTS, 500])
 def test_cross_validation_agrees_with_fitting_each_candidate_alone(spark, monkeypatch, region_points):
-    monkeypatch.setattr(forest_training, "REGION_POINTS", region_points)
+    monkeypatch.setattr(regions, "REGION_POINTS", region_points)
     customers = labelled_customers(spark, 3000)
     grid = [ForestSettings(5, UNLIMITED), ForestSettings(100, 2), ForestSettings(100, 6, min_split=20, min_leaf=5)]
     tuning = cross_validate(customers, grid)
@@ -157,7 +157,7 @@ def test_cross_validation_agrees_with_fitting_each_candidate_alone(spark, monkey
 
 
 def test_held_out_labels_do_not_leak_into_cross_validation(spark, monkeypatch):
-    monkeypatch.setattr(forest_training, "REGION_POINTS", 500)
+    monkeypatch.setattr(regions, "REGION_POINTS", 500)
     noise = labelled_customers(spark, 3000).withColumn("is_high_risk", F.pmod(F.hash("customer_id"), F.lit(2)))
     tuning = cross_validate(noise, [ForestSettings(20, UNLIMITED)])
     assert tuning.cv_auc(tuning.best) == pytest.approx(0.5, abs=0.04)

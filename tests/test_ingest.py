@@ -18,7 +18,7 @@ from riskspark.plans.features import prepare_features
 from riskspark.plans.ingest import load_exports
 from riskspark.plans.labelling import label_by_behaviour
 from riskspark.queries import ingest
-from riskspark.schema import HEADERS, TIME, transaction_fields
+from riskspark.schema import HEADERS, TIME
 from riskspark.sources.lines import LINE_SCHEMA, read_lines
 from riskspark.sources.tables import read_table, small_table
 from riskspark.sources.transactions import read_transactions
@@ -102,7 +102,7 @@ def test_load_follows_each_files_own_layout_and_keeps_extra_columns(spark, tmp_p
         tmp_path / "in [1]",
         {
             "a b.csv": [f"{HEADER},Note", '1,5.5,2024-01-01,"late, ""urgent""",surplus', "2,pending"],
-            "b.csv": ['﻿"TransactionStartTime","ChannelId","Amount","CustomerId"\r', "2024-01-02, web ,-3,3\r"],
+            "b.csv": ['\ufeff"TransactionStartTime","ChannelId","Amount","CustomerId"\r', "2024-01-02, web ,-3,3\r"],
             "c.csv": [HEADER, "4,1,2024-01-01", "5,1,2024-02-30"],
         },
     )
@@ -150,16 +150,24 @@ def test_a_line_table_is_not_loaded_twice(spark, tmp_path):
 
 def test_customer_ids_may_be_text(spark, tmp_path):
     source = write_files(tmp_path, {"a.csv": [HEADER, "C1,100.0,2023-01-01 10:00:00", "C2,-50.0,2023-01-02"]})
-    for fields in (None, transaction_fields(customer_id="string")):
-        table = read_transactions(spark, source / "a.csv", fields=fields)
+    for style in (None, exports.CsvStyle(text_ids=True)):
+        table = read_transactions(spark, source / "a.csv", style=style)
         assert dict(table.dtypes)[TIME] == "timestamp_ntz"
         assert {key: row.amount for key, row in keyed(table).items()} == {"C1": 100.0, "C2": -50.0}
 
 
+def test_times_may_follow_a_given_format(spark, tmp_path):
+    contents = {"a.csv": [HEADER, "1,1,01/02/2024 09:30"], "b.csv": [HEADER, "2,1,2024-02-01"]}
+    style = exports.CsvStyle(time_format="dd/MM/yyyy HH:mm")
+    loaded = load_exports(spark, write_files(tmp_path / "in", contents), tmp_path / "out", style).read("transactions")
+    assert_same_rows(loaded.select("customer_id", TIME).collect(), [(1, datetime(2024, 2, 1, 9, 30))])
+
+
 def test_parquet_may_use_the_csv_headers_and_text_times(spark, tmp_path):
     schema = "CustomerId bigint, Amount bigint, TransactionStartTime string"
     small_table(spark, [(1, 100, "2024-01-01"), (2, 200, "NA")], schema).write.parquet(str(tmp_path / "good"))
-    assert_same_rows(read_transactions(spark, tmp_path / "good").collect(), [(1, 100, datetime(2024, 1, 1)), (2, 200, None)])
+    expected = [(1, 100, datetime(2024, 1, 1)), (2, 200, None)]
+    assert_same_rows(read_transactions(spark, tmp_path / "good").collect(), expected)
     small_table(spark, [(1, 100, "junk")], schema).write.parquet(str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="junk"):
         read_transactions(spark, tmp_path / "bad")

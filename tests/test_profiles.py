@@ -15,24 +15,31 @@ NAN = float("nan")
 
 @pytest.fixture(scope="module")
 def awkward(spark):
-    rows = [(1.0, 0.1, None, 4, ""), (2.0, 0.1, NAN, None, None), (3.0, 0.1, None, None, "a"), (10.0, 0.1, NAN, None, "A")]
+    rows = [
+        (1.0, 0.1, None, 4, ""),
+        (2.0, 0.1, NAN, None, None),
+        (3.0, 0.1, None, None, "a"),
+        (10.0, 0.1, NAN, None, "A"),
+        (NAN, 0.1, None, None, "a"),
+    ]
     schema = "`x.y` double, constant double, nothing double, single int, text string"
-    return small_table(spark, [*rows, (NAN, 0.1, None, None, "a")], schema).repartition(3)
+    return small_table(spark, rows, schema).repartition(3)
 
 
 def test_statistics_of_ordinary_constant_empty_and_single_columns(awkward):
-    found = {name: row.asDict() for name, row in keyed(numeric.describe(awkward, list(numeric.STATISTICS)), "column_name").items()}
+    found = keyed(numeric.describe(awkward, list(numeric.STATISTICS)), "column_name")
     assert [found["x.y"][name] for name in numeric.BOX_PLOT] == [1.75, 2.5, 4.75, 1.0, 4.75, 1]
     assert found["x.y"]["skew"] == pytest.approx(1.763633)
     assert found["x.y"]["outlier_percent"] == 20.0
     assert (found["constant"]["std"], found["constant"]["skew"], found["constant"]["outlier_count"]) == (0.0, 0.0, 0)
     assert (found["single"]["median"], found["single"]["std"], found["single"]["skew"]) == (4.0, None, None)
-    filled = {name: value for name, value in found["nothing"].items() if value is not None}
+    filled = {name: value for name, value in found["nothing"].asDict().items() if value is not None}
     assert filled == {"column_name": "nothing", "present_count": 0, "outlier_count": 0, "outlier_percent": 0.0}
 
 
 def test_outliers_lie_strictly_beyond_a_fence(spark):
-    table = small_table(spark, [(x,) for x in (-3.0, -2.0, 1.0, 1.0, 2.0, 2.0, 2.0, 3.0, 3.0, 3.0, 7.0, 7.0, NAN)], "x double")
+    values = (-3.0, -2.0, 1.0, 1.0, 2.0, 2.0, 2.0, 3.0, 3.0, 3.0, 7.0, 7.0, NAN)
+    table = small_table(spark, [(x,) for x in values], "x double")
     expected = [(-3.0, "low", -2.0), (7.0, "high", 6.0), (7.0, "high", 6.0)]
     assert_same_rows(numeric.outlier_rows(table, "x").collect(), expected)
 
@@ -80,7 +87,8 @@ def test_amount_bands_are_exact_at_powers_of_ten(spark):
     amounts = (0.0, -0.99, 1.0, 999.9999999999999, -1000.0, 1e15, NAN)
     log = transactions(spark, *((1, amount, None, {"fraud_result": 0}) for amount in amounts), (1, 50.0, None))
     bands = fraud.fraud_by_amount_band(log).select("band_low", "row_count", "fraud_share")
-    assert_same_rows(bands.collect(), [(0.0, 2, None), (1.0, 1, None), (100.0, 1, None), (1e3, 1, None), (1e15, 1, None)])
+    expected = [(0.0, 2, None), (1.0, 1, None), (100.0, 1, None), (1e3, 1, None), (1e15, 1, None)]
+    assert_same_rows(bands.collect(), expected)
 
 
 def test_estimated_quartiles_have_nearly_the_right_rank(spark, data_dir):

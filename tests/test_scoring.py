@@ -30,10 +30,9 @@ def registry(spark, *runs, forests=()):
     )
     rows = [(run, kind, day and datetime(2024, 1, day), intercept, 0.0, 0.0, 0.0) for run, kind, day, intercept in runs]
     stump = [("recency", 30.0, 1, 2, 0.5), (None, None, None, None, 0.25), (None, None, None, None, 0.75)]
-    trees = [(run_id, run_id, stump) for run_id in forests]
-    return Registry(
-        small_table(spark, rows, schema), small_table(spark, trees, f"tree_id bigint, run_id bigint, nodes {NODES_TYPE}")
-    )
+    tree_schema = f"tree_id bigint, run_id bigint, nodes {NODES_TYPE}"
+    trees = small_table(spark, [(run_id, run_id, stump) for run_id in forests], tree_schema)
+    return Registry(small_table(spark, rows, schema), trees)
 
 
 def errors(spark, bodies):
@@ -139,7 +138,8 @@ def test_a_json_lines_log_is_answered_and_its_rejections_kept(spark, tmp_path):
 
 
 def test_rescoring_updates_customers_and_keeps_the_others(spark, tmp_path):
-    transactions(spark, (1, 1.0, "2024-01-01"), (2, 1.0, "2024-01-01"), (3, 1.0, None)).write.parquet(str(tmp_path / "a"))
+    everyone = transactions(spark, (1, 1.0, "2024-01-01"), (2, 1.0, "2024-01-01"), (3, 1.0, None))
+    everyone.write.parquet(str(tmp_path / "a"))
     transactions(spark, (2, 1.0, "2024-01-01")).write.parquet(str(tmp_path / "b"))
     old, new = (registry(spark, (run_id, "logistic_regression", 1, 0.0)) for run_id in (1, 2))
     first = scoring.score_customers(spark, tmp_path / "a", old, tmp_path / "out")

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskspark.models.runs import open_registry
 from riskspark.queries import features_sql, labels_sql, scoring_sql, streams_sql
-from riskspark.queries.scoring import saved_models
 from riskspark.sources.outputs import Output
 from riskspark.sources.tables import read_table
 from riskspark.streaming import ingest, requests, transactions
@@ -67,20 +67,20 @@ def test_transaction_streams_survive_stops(spark, small_data_dir, tmp_path, monk
     ids=["answers", "decisions", "health"],
 )
 def test_request_streams_survive_stops(spark, small_data_dir, tmp_path, monkeypatch, job, table, sql):
-    log, models = read_table(spark, small_data_dir, "score_requests"), saved_models(spark, small_data_dir)
+    log, models = read_table(spark, small_data_dir, "score_requests"), open_registry(spark, small_data_dir)
     run_with_stops(lambda landing: job(spark, landing, models, tmp_path / "out"), log, tmp_path / "in", monkeypatch)
     assert_matches_sql(Output(spark, tmp_path / "out").read(table), sql, small_data_dir)
 
 
 def test_a_late_older_request_does_not_replace_a_newer_one(spark, small_data_dir, tmp_path):
     body = {"recency": 1, "frequency": 1, "monetary_total": 1, "customer_id": ""}
-    landing = Landing(str(tmp_path / "in"), "json")
+    landing, models = Landing(str(tmp_path / "in"), "json"), open_registry(spark, small_data_dir)
     for log in (
         request_log(spark, body, body, {**body, "customer_id": None}, first_id=1, received_at="2024-04-02"),
         request_log(spark, body, first_id=9, received_at="2024-04-01"),
     ):
         log.write.mode("append").json(landing.path)
-        requests.follow_decisions(spark, landing, saved_models(spark, small_data_dir), tmp_path / "out").awaitTermination()
+        requests.follow_decisions(spark, landing, models, tmp_path / "out").awaitTermination()
     decisions = Output(spark, tmp_path / "out").read("decisions").collect()
     assert [(row.customer_id, row.request_id) for row in decisions] == [("", 2)]
 
@@ -88,6 +88,7 @@ def test_a_late_older_request_does_not_replace_a_newer_one(spark, small_data_dir
 def test_arriving_files_load_once_and_a_refused_one_does_not_stop_the_stream(spark, tmp_path, monkeypatch):
     header = "CustomerId,Amount,TransactionStartTime"
     landing = Landing(str(tmp_path / "in"), files_per_batch=2)
+    # Made-up files; the second has a deliberately bad time.
     write_files(tmp_path / "in", {"a.csv": [header, "1,1,2024-01-01"], "b.csv": [header, "2,1,2024-01-01", "2,1,soon"]})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         stop_at_batch(patch, 0, published=True)

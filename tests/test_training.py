@@ -32,6 +32,7 @@ from tests.support import (
 )
 
 small_forest = partial(training.forest, settings=ForestSettings(trees=10, max_depth=4))
+EVERY_KIND = (training.logistic_baseline, small_forest, training.scorecard, training.boosted_trees)
 
 
 def interrupt(*_):
@@ -148,8 +149,7 @@ def test_every_row_names_the_model_with_the_higher_test_area(spark, small_data_d
 
 
 def test_every_kind_of_model_predicts_alike_after_reloading(spark, tmp_path):
-    trainers = [training.logistic_baseline, small_forest, training.scorecard, training.boosted_trees]
-    training.train_and_test(labelled_customers(spark, 400), tmp_path, trainers)
+    training.train_and_test(labelled_customers(spark, 400), tmp_path, EVERY_KIND)
     store = RunStore(spark, tmp_path)
     for run in store.read("model_runs").collect():
         rows = store.load_model(run.run_id).score(store.read("predictions")).toPandas()
@@ -181,7 +181,7 @@ def test_a_stopped_session_leaves_the_earlier_model_serving(spark, tmp_path, mon
     assert len(keyed(store.read("forest_trees"), "tree_id")) == 20
 
 
-@pytest.mark.parametrize("trainer", [training.logistic_baseline, small_forest, training.scorecard, training.boosted_trees])
+@pytest.mark.parametrize("trainer", EVERY_KIND)
 def test_training_needs_both_labels(spark, tmp_path, trainer):
     with pytest.raises(ValueError, match="Both labels"):
         training.train_on_all(labelled_customers(spark, 50).where("is_high_risk = 0"), tmp_path, [trainer])
@@ -196,7 +196,7 @@ def test_tuning_needs_enough_of_each_label(spark, tmp_path):
         training.train_and_test(four, tmp_path, training.STANDARD_TRAINERS, training.MIN_CUSTOMERS_TO_TUNE)
 
 
-def test_a_refresh_resumes_without_retraining_and_the_next_one_adds_new_files(spark, small_data_dir, tmp_path, monkeypatch):
+def test_a_refresh_resumes_without_retraining_and_the_next_adds_files(spark, small_data_dir, tmp_path, monkeypatch):
     header = "CustomerId,Amount,TransactionStartTime,ProductId"
     exports = write_files(tmp_path / "exports", {"a.csv": [header, "1,10,2024-04-01,p", "2,10,,p"]})
     past_runs = read_table(spark, small_data_dir, "model_runs")
