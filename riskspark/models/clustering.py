@@ -49,7 +49,7 @@ class Clustering:
 
 
 def cluster_customers(
-    customers: DataFrame, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, at_least: int = 1
+    customers: DataFrame, k: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, at_least: int = 0
 ) -> Clustering:
     """Cluster the customers that have every feature, keeping the best of several starts.
 
@@ -60,7 +60,8 @@ def cluster_customers(
     assigned = scaled.withColumn("cluster", _nearest(_best_centres(scaled, [k], starts, seed, settle=True)[k]))
     profiles = segment_profiles(assigned, "cluster").drop("is_riskiest")
     by_risk = sorted(profiles.collect(), key=lambda row: (-row.risk_score, row.cluster))
-    renumbered = (F.array_position(F.lit([row.cluster for row in by_risk]), F.col("cluster")) - 1).cast("int")
+    in_order = F.lit([row.cluster for row in by_risk]).cast("array<int>")
+    renumbered = (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
     means = [[scaler.scale(name, row[mean]) for name, mean in zip(RFM, MEANS)] for row in by_risk]
     distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
     return Clustering(
@@ -73,7 +74,7 @@ def sweep_cluster_counts(
     customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = 4, seed: int = SEED
 ) -> DataFrame:
     """How much of the spread each number of clusters explains. Counts above the distinct points are left out."""
-    scaled, scaler = _standardised(customers, at_least=1)
+    scaled, scaler = _standardised(customers)
     found = {k: centres for k, centres in _best_centres(scaled, counts, starts, seed).items() if len(centres) == k}
     memberships = F.array(*(F.struct(F.lit(k), _nearest(centres)) for k, centres in found.items()))
     clusters = (
@@ -93,9 +94,9 @@ def sweep_cluster_counts(
     )
 
 
-def _standardised(customers: DataFrame, at_least: int) -> tuple[DataFrame, Standardiser]:
+def _standardised(customers: DataFrame, at_least: int = 0) -> tuple[DataFrame, Standardiser]:
     stored = materialise(complete_rows(customers))
-    if len(stored.take(at_least)) < at_least:
+    if at_least and stored.count() < at_least:
         raise ValueError(f"Clustering needs {at_least} or more customers that have every feature")
     scaler = Standardiser.fit(stored, RFM)
     return stored.withColumns(dict(zip(_SCALED, map(scaler.scaled, RFM)))), scaler
@@ -116,7 +117,8 @@ def _best_centres(
         return _occupied_centres(scaled, fit(k, best, FINAL_TOLERANCE) if settle else models[k, best], k)
 
     try:
-        vectors.count()
+        if not vectors.count():
+            return {k: [] for k in counts}
         attempts = list(product(counts, range(starts)))
         models = dict(zip(attempts, side_by_side(spark, [partial(fit, *attempt) for attempt in attempts])))
         return dict(zip(counts, side_by_side(spark, [partial(centres, k) for k in counts])))
@@ -137,7 +139,7 @@ def _occupied_centres(scaled: DataFrame, model: KMeansModel, k: int) -> Centres:
 
 def _squared_distances(centres: Centres) -> Column:
     sums = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(_SCALED, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(sums)})")
+    return F.array(*map(F.expr, sums)).cast("array<double>")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -18,6 +18,7 @@ from riskspark.functions.values import parse_number
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
 from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field
+from riskspark.sources.scratch import materialise
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 REFUSALS = ("missing_columns", "bad_times")
@@ -49,10 +50,10 @@ class CsvStyle:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """The ``header`` of each file that has a first line, as an array of column names."""
+    """The ``header`` of each file that has a first line, as an array of column names, found in one scan."""
     require_columns(lines, LINE_COLUMNS)
     names = F.transform(split_fields(F.col("line_text")), unquote)
-    return lines.where(F.col("line_no") == 1).select("file_name", names.alias("header"))
+    return materialise(lines.where(F.col("line_no") == 1).select("file_name", names.alias("header")))
 
 
 def parse_times(lines: DataFrame, style: CsvStyle = CsvStyle()) -> DataFrame:

@@ -13,6 +13,7 @@ from riskspark.functions.values import column, computed_once
 from riskspark.operators.profile.columns import per_column, text_columns
 from riskspark.operators.ranking import running_totals, slice_by_order
 from riskspark.operators.validation import require_columns
+from riskspark.sources.scratch import materialise
 from riskspark.sources.tables import small_table
 
 # A full frequency table is given up to 10 values, and the top 10 values up to 20.
@@ -59,31 +60,24 @@ def approximate_cardinality(table: DataFrame, columns: Sequence[str] | None = No
     return per_column(table.select(computed_once(hashes)), list(hashes), estimate)
 
 
-def value_counts(
-    table: DataFrame, columns: Sequence[str] | None = None, max_values: int = MAX_LISTED_VALUES
-) -> DataFrame:
-    """The full frequency table of each column that has at most ``max_values`` distinct values."""
-    counts = category_counts(table, _possibly_few_valued(table, columns or text_columns(table), max_values))
+def few_valued_counts(table: DataFrame, max_values: int, columns: Sequence[str] | None = None) -> DataFrame:
+    """The ``category_counts`` of just the columns that have at most ``max_values`` distinct values."""
+    candidates = _possibly_few_valued(table, columns or text_columns(table), max_values)
+    counts = materialise(category_counts(table, candidates))
     few_valued = counts.groupBy("column_name").count().where(F.col("count") <= max_values)
     return counts.join(F.broadcast(few_valued), "column_name", "left_semi")
 
 
-def top_categories(
-    table: DataFrame,
-    columns: Sequence[str] | None = None,
-    max_values: int = MAX_RANKED_VALUES,
-    top: int = TOP_VALUES,
-) -> DataFrame:
-    """The ``top`` most frequent values of each column that has at most ``max_values``."""
+def top_categories(counts: DataFrame, top: int = TOP_VALUES) -> DataFrame:
+    """From ``category_counts``, each column's ``top`` most frequent values with their ``place``."""
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(*_most_frequent_first()))
-    ranked = value_counts(table, columns, max_values).withColumn("place", place)
-    return ranked.where(F.col("place") <= top).select("column_name", "place", "category", "row_count")
+    return counts.select("column_name", place.alias("place"), "category", "row_count").where(F.col("place") <= top)
 
 
-def concentration(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every value's share of its column, its place, and the joint share of the values up to it."""
+def concentration(counts: DataFrame) -> DataFrame:
+    """From ``category_counts``, each value's share of its column, its place, and the joint share up to it."""
     order = _most_frequent_first()
-    sliced = slice_by_order(category_counts(table, columns), ["column_name"], order)
+    sliced = slice_by_order(counts, ["column_name"], order)
     ranked = running_totals(sliced, ["column_name"], order, {"place": F.lit(1), "rows": F.col("row_count")})
     return ranked.select(
         "column_name",

@@ -10,10 +10,14 @@ from riskspark.operators.validation import require_columns
 from riskspark.schema import AMOUNT, CUSTOMER, FRAUD, PROVIDER, TIME
 
 
-def headline(transactions: DataFrame) -> DataFrame:
-    """One row: the size of the log, its fraud, and the centre and skew of its amounts."""
+def headline(transactions: DataFrame, median: float | None = None) -> DataFrame:
+    """One row: the size of the log, its fraud, and the centre and skew of its amounts.
+
+    A caller that knows the ``median`` amount saves the scans for it.
+    """
     require_columns(transactions, [CUSTOMER, AMOUNT, FRAUD])
-    (median,) = exact_quantiles(transactions, [AMOUNT], [0.5])[AMOUNT]
+    if median is None:
+        (median,) = exact_quantiles(transactions, [AMOUNT], [0.5])[AMOUNT]
     amount = number(AMOUNT)
     return transactions.agg(
         F.count("*").alias("total_rows"),

@@ -104,18 +104,26 @@ def outlier_rows(table: DataFrame, column: str) -> DataFrame:
     return table.where(box.is_outlier).withColumns(crossing)
 
 
-def histogram(table: DataFrame, columns: Sequence[str] | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def extremes(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each numeric column's ``minimum`` and ``maximum``."""
+
+    def ends(name: str) -> dict[str, Column]:
+        return {"minimum": F.min(number(name)), "maximum": F.max(number(name))}
+
+    return per_column(table, columns or numeric_columns(table), ends)
+
+
+def histogram(table: DataFrame, ranges: DataFrame | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each column's counts in equal-width bins from its minimum to its maximum, empty bins included.
 
-    The last bin includes the maximum. A constant column spans half a unit either side of its value,
+    The columns and their ends come from ``ranges``, a result of ``extremes`` or ``describe``. The
+    last bin includes the maximum. A constant column spans half a unit either side of its value,
     and a column without values has no rows.
     """
-    extremes = per_column(
-        table, columns or numeric_columns(table), lambda name: {"low": F.min(number(name)), "high": F.max(number(name))}
-    )
+    ranges = extremes(table) if ranges is None else ranges
     spans = {
         name: (low, high) if low < high else (low - 0.5, high + 0.5)
-        for name, low, high in extremes.collect()
+        for name, low, high in ranges.select("column_name", "minimum", "maximum").collect()
         if low is not None
     }
     edges = small_table(

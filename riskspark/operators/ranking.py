@@ -16,6 +16,7 @@ from riskspark.sources.scratch import materialise
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 4096
 
 
 def with_bin_index(table: DataFrame, column: str, cuts: Sequence[float], output: str) -> DataFrame:
@@ -32,7 +33,7 @@ def slice_by_value(table: DataFrame, column: str) -> DataFrame:
 
     Equal values share a slice, so aggregate them before ranking. This costs one scan.
     """
-    slices = SLICES_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     edges = table.approxQuantile(column, [step / slices for step in range(1, slices)], 0.25 / slices)
     return with_bin_index(table, column, sorted(set(filter(math.isfinite, edges))), SLICE)
 

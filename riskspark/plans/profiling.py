@@ -1,13 +1,13 @@
 """The exploration report on a transaction log."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.profile import categorical, columns, correlation, fraud, numeric
-from riskspark.schema import CATEGORY, CHANNEL, FRAUD, PROVIDER, REQUIRED_COLUMNS
+from riskspark.schema import AMOUNT, CATEGORY, CHANNEL, FRAUD, PROVIDER, REQUIRED_COLUMNS
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
 from riskspark.sources.transactions import read_transactions
@@ -27,32 +27,14 @@ def write_profile(spark: SparkSession, source: str, output_path: str) -> Output:
     transactions = read_transactions(spark, source, (*REQUIRED_COLUMNS, FRAUD, *SHARE_COLUMNS))
     output = Output(spark, output_path)
     with output.edition("profile") as edition:
-        statistics, fill, distinct, matrix, shares, headline, _, _ = side_by_side(
-            spark,
-            [
-                lambda: edition.replace("numeric", numeric.describe(transactions, list(numeric.STATISTICS))),
-                lambda: materialise(columns.fill_counts(transactions)),
-                lambda: materialise(categorical.cardinality(transactions)),
-                lambda: edition.replace("correlations", correlation.correlation_matrix(transactions)),
-                lambda: edition.replace("concentration", categorical.concentration(transactions, SHARE_COLUMNS)),
-                lambda: edition.replace("headline", fraud.headline(transactions)),
-                lambda: edition.replace("histograms", numeric.histogram(transactions)),
-                lambda: edition.replace("top_values", categorical.top_categories(transactions)),
-            ],
+        (statistics, headline), (distinct, shares), fill, _ = side_by_side(
+            spark, [partial(part, transactions, edition) for part in (_numbers, _text, _fill, _correlations)]
         )
         summary = fill.join(distinct, "column_name", "left").join(
             statistics.select("column_name", *SUMMARY_STATISTICS), "column_name", "left"
         )
-        side_by_side(
-            spark,
-            [
-                lambda: edition.replace("columns", summary),
-                lambda: edition.replace("missing", columns.rank_missing(fill)),
-                lambda: edition.replace("outliers", statistics.select("column_name", *numeric.OUTLIERS)),
-                lambda: edition.replace("strong_pairs", correlation.strong_pairs(matrix)),
-                lambda: _write_summary(edition, headline, shares),
-            ],
-        )
+        edition.replace("columns", summary)
+        edition.report("summary.txt", [*_headline_lines(headline.first()), *_concentration_lines(shares)])
     return output
 
 
@@ -65,9 +47,40 @@ def write_headline(spark: SparkSession, source: str, output_path: str) -> Output
     return output
 
 
-def _write_summary(edition: Edition, headline: DataFrame, shares: DataFrame) -> None:
-    leaders = sorted(shares.where(F.col("place") <= LEADING_VALUES).collect(), key=lambda row: row.place)
-    edition.report("summary.txt", [*_headline_lines(headline.first()), *_concentration_lines(leaders)])
+def _numbers(transactions: DataFrame, edition: Edition) -> tuple[DataFrame, DataFrame]:
+    """Write the tables on numeric columns, which share one search for the quartiles."""
+    statistics = edition.replace("numeric", numeric.describe(transactions, list(numeric.STATISTICS)))
+    median = statistics.where(F.col("column_name") == AMOUNT).first()["median"]
+    headline, *_ = side_by_side(
+        transactions.sparkSession,
+        [
+            lambda: edition.replace("headline", fraud.headline(transactions, median)),
+            lambda: edition.replace("histograms", numeric.histogram(transactions, statistics)),
+            lambda: edition.replace("outliers", statistics.select("column_name", *numeric.OUTLIERS)),
+        ],
+    )
+    return statistics, headline
+
+
+def _text(transactions: DataFrame, edition: Edition) -> tuple[DataFrame, DataFrame]:
+    """Write the tables on text columns. The distinct counts tell which columns are worth counting again."""
+    distinct = materialise(categorical.cardinality(transactions))
+    few_valued = [name for name, values in distinct.collect() if values <= categorical.MAX_RANKED_VALUES]
+    counts = materialise(categorical.category_counts(transactions, sorted({*few_valued, *SHARE_COLUMNS})))
+    edition.replace("top_values", categorical.top_categories(counts.where(F.col("column_name").isin(few_valued))))
+    shares = categorical.concentration(counts.where(F.col("column_name").isin(*SHARE_COLUMNS)))
+    return distinct, edition.replace("concentration", shares)
+
+
+def _fill(transactions: DataFrame, edition: Edition) -> DataFrame:
+    fill = materialise(columns.fill_counts(transactions))
+    edition.replace("missing", columns.rank_missing(fill))
+    return fill
+
+
+def _correlations(transactions: DataFrame, edition: Edition) -> None:
+    matrix = edition.replace("correlations", correlation.correlation_matrix(transactions))
+    edition.replace("strong_pairs", correlation.strong_pairs(matrix))
 
 
 def _headline_lines(figures: Row) -> list[str]:
@@ -82,7 +95,8 @@ def _headline_lines(figures: Row) -> list[str]:
     ]
 
 
-def _concentration_lines(leaders: Sequence[Row]) -> list[str]:
+def _concentration_lines(shares: DataFrame) -> list[str]:
+    leaders = sorted(shares.where(F.col("place") <= LEADING_VALUES).collect(), key=lambda row: row.place)
     lines = []
     for name in SHARE_COLUMNS:
         if own := [row for row in leaders if row.column_name == name]:

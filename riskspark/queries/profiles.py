@@ -79,17 +79,18 @@ def profile_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency table of each text column with up to ten values."""
-    return categorical.value_counts(_payments(spark, data_dir))
+    return categorical.few_valued_counts(_payments(spark, data_dir), categorical.MAX_LISTED_VALUES)
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent values of each text column with up to twenty."""
-    return categorical.top_categories(_payments(spark, data_dir))
+    counts = categorical.few_valued_counts(_payments(spark, data_dir), categorical.MAX_RANKED_VALUES)
+    return categorical.top_categories(counts)
 
 
 def profile_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far transactions crowd onto a few providers, channels and categories."""
-    return categorical.concentration(_payments(spark, data_dir), profiling.SHARE_COLUMNS)
+    return categorical.concentration(categorical.category_counts(_payments(spark, data_dir), profiling.SHARE_COLUMNS))
 
 
 def profile_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

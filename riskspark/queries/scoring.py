@@ -7,6 +7,7 @@ from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import Registry
 from riskspark.models.runs import open_registry
 from riskspark.models.scoring import EFFECT_COLUMNS, backtest, disagreement
+from riskspark.operators.concurrency import over_all_cores
 from riskspark.operators.drift import population_stability
 from riskspark.operators.requests import valid_requests
 from riskspark.operators.validation import complete_rows
@@ -56,8 +57,8 @@ def logistic_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest forest's probability for each labelled customer, as a base rate and three effects."""
     forest = open_registry(spark, data_dir).load(Forest.model_type).model
-    explained = forest.explain(complete_rows(read_table(spark, data_dir, "labelled_customers")), EFFECT_COLUMNS)
-    return explained.select(CUSTOMER, "base_rate", *EFFECT_COLUMNS, PROBABILITY)
+    customers = over_all_cores(complete_rows(read_table(spark, data_dir, "labelled_customers")))
+    return forest.explain(customers, EFFECT_COLUMNS).select(CUSTOMER, "base_rate", *EFFECT_COLUMNS, PROBABILITY)
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

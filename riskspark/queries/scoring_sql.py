@@ -104,12 +104,12 @@ FROM ({scored(f"SELECT * FROM ({RFM}) WHERE recency IS NOT NULL")})
 
 BACKTEST = f"""
 WITH predicted AS MATERIALIZED (
-    SELECT run_id, model_type, round(p, 9) AS probability, is_high_risk AS actual_label
-    FROM ({scored(_COMPLETE, _SERVABLE)})
+    SELECT run_id, round(p, 9) AS probability, is_high_risk AS actual_label FROM ({scored(_COMPLETE, _SERVABLE)})
 )
-SELECT run_id, model_type, count(*) AS customers, avg(probability) AS mean_probability,
+SELECT run_id, model_type, count(probability) AS customers, avg(probability) AS mean_probability,
        avg(((probability > 0.5)::INT = actual_label)::INT) AS accuracy, roc_auc
-FROM predicted JOIN ({roc_auc_of("SELECT * FROM predicted")}) USING (run_id) GROUP BY ALL
+FROM predicted JOIN ({roc_auc_of("SELECT * FROM predicted")}) USING (run_id)
+RIGHT JOIN ({_SERVABLE}) USING (run_id) GROUP BY ALL
 """
 
 _LOGISTIC_EFFECTS = f"""

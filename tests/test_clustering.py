@@ -67,6 +67,8 @@ def test_there_is_one_cluster_per_distinct_point_when_those_are_few(spark):
     sweep = sweep_cluster_counts(two_points, [2, 3], starts=1)
     assert_same_rows(sweep.collect(), [(2, 9, 18.0, 0.0, 1.0, [7, 2])])
     assert sweep_cluster_counts(two_points.where("recency = 1"), [2], starts=1).isEmpty()
+    nobody = cluster_customers(two_points.limit(0))
+    assert nobody.customers.isEmpty() and nobody.profiles.isEmpty()
 
 
 def test_the_cluster_label_flags_the_least_engaged_cluster(spark, data_dir):

@@ -50,7 +50,7 @@ def test_histograms_keep_the_maximum_and_widen_a_constant(awkward):
     assert bins.groupby("column_name").row_count.sum().to_dict() == {"x.y": 4, "constant": 5, "single": 1}
     filled = bins[bins.row_count > 0].groupby("column_name").bin_no.agg(sorted)
     assert (filled["x.y"], filled["single"]) == ([1, 4, 7, 30], [16])
-    assert numeric.histogram(awkward, ["nothing"]).isEmpty()
+    assert numeric.histogram(awkward, numeric.extremes(awkward, ["nothing"])).isEmpty()
 
 
 def test_nan_is_missing_and_empty_text_is_not(awkward):
@@ -75,12 +75,13 @@ def test_value_tables_stop_exactly_at_their_limits(spark):
     sizes = (10, 11, 20, 21, 500)
     table = spark.range(1000).select(*((F.col("id") % size).cast("string").alias(f"c{size}") for size in sizes))
     table = table.withColumn("nothing", F.lit(None).cast("string"))
-    assert {row.column_name for row in categorical.value_counts(table).collect()} == {"c10"}
-    top = categorical.top_categories(table).orderBy("place").toPandas().groupby("column_name").category.agg(list)
+    assert {row.column_name for row in categorical.few_valued_counts(table, 10).collect()} == {"c10"}
+    ranked = categorical.top_categories(categorical.few_valued_counts(table, 20))
+    top = ranked.orderBy("place").toPandas().groupby("column_name").category.agg(list)
     assert set(top.index) == {"c10", "c11", "c20"}
     assert top["c20"] == sorted(map(str, range(20)))[:10]
     assert dict(categorical.cardinality(table).collect()) == {**{f"c{size}": size for size in sizes}, "nothing": 0}
-    assert categorical.value_counts(table, ["c500"]).isEmpty()
+    assert categorical.few_valued_counts(table, 10, ["c500"]).isEmpty()
 
 
 def test_amount_bands_are_exact_at_powers_of_ten(spark):
