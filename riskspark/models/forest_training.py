@@ -1,38 +1,34 @@
-"""Growing and tuning random forests.
+"""Growing a random forest.
 
-MLlib's forest has no minimum split size and stops at depth 30, so it cannot fit the tuning grid,
-and it needs a pass over all rows for every level. Here Spark shuffles the rows once, into the
-``Regions`` of the trees' shared top levels, and each task grows the branches of one region.
+MLlib's forest has no minimum split size, stops at depth 30, and gets very slow long before that,
+because all its nodes pass through one process. So Spark shuffles the rows once, into the
+``Regions`` of the top levels that a few trees share, and each task grows the branches of one region.
+MLlib takes over for shallow trees on very many rows, which would be little but shared top levels.
 """
 
-import itertools
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
-from statistics import fmean
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.values import feature_vector
 from riskspark.models.forest import MAX_BROADCAST_NODES, Forest
-from riskspark.models.regions import Regions
-from riskspark.models.trees import LEAF, NODES_TYPE, GrownTrees, Trees, as_points, bootstrap, grow
-from riskspark.operators.metrics import evaluate_tallies
-from riskspark.operators.split import stratified_folds
+from riskspark.models.growth import GrownTrees, bootstrap, grow
+from riskspark.models.regions import REGION_POINTS, Regions
+from riskspark.models.trees import LEAF, NODES_TYPE, Trees, as_points
 from riskspark.operators.validation import complete_rows, count_labels
-from riskspark.schema import CUSTOMER, LABEL, PROBABILITY, RFM, SEED
-from riskspark.sources.scratch import materialise
-from riskspark.sources.tables import small_table
+from riskspark.schema import LABEL, RFM, SEED
+from riskspark.sources.scratch import materialise, new_folder
 
 UNLIMITED = 0
-CV_FOLDS = 3
-
 TREES_PER_TRUNK = 20
+MAX_MLLIB_DEPTH = 12
 
-# Votes are summed as whole numbers of this unit, so that equal scores stay equal in any order.
-_VOTE_UNIT = 2.0**-32
 _NO_FOLD = -1
 
 
@@ -54,38 +50,19 @@ class ForestSettings:
         return math.inf if self.max_depth == UNLIMITED else self.max_depth
 
 
-# The candidates that tuning compares: trees, depth, rows to split a node, and rows per leaf.
-GRID = tuple(itertools.starmap(ForestSettings, itertools.product((100, 200), (10, 20, UNLIMITED), (2, 5), (1, 2))))
-
-
-@dataclass(frozen=True)
-class Tuning:
-    """Each candidate's ROC-AUC on every fold."""
-
-    fold_aucs: dict[ForestSettings, list[float]]
-
-    def cv_auc(self, settings: ForestSettings) -> float:
-        return fmean(self.fold_aucs[settings])
-
-    @property
-    def best(self) -> ForestSettings:
-        """The candidate with the highest mean; the earlier one in the grid wins a tie."""
-        return max(self.fold_aucs, key=self.cv_auc)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(*astuple(each), aucs, self.cv_auc(each), each == self.best) for each, aucs in self.fold_aucs.items()]
-        settings = "trees int, max_depth int, min_split int, min_leaf int"
-        return small_table(spark, rows, f"{settings}, fold_aucs array<double>, cv_auc double, is_best boolean")
-
-
 def fit_forest(
     customers: DataFrame, settings: ForestSettings = ForestSettings(), features: Sequence[str] = RFM, seed: int = SEED
 ) -> Forest:
-    """Grow a forest on the customers that have every feature. It does not depend on their order."""
-    features = list(features)
+    """Grow a forest on all the customers that have every feature."""
     customers = complete_rows(customers, features)
-    count_labels(customers, at_least=1)
-    trees, min_split, min_leaf, max_depth = settings.trees, settings.min_split, settings.min_leaf, settings.depth_limit
+    trunk_depth = math.log2(sum(count_labels(customers, at_least=1)) / REGION_POINTS)
+    is_mostly_trunk = settings.depth_limit <= min(MAX_MLLIB_DEPTH, 2 * trunk_depth)
+    grow_trees = _grow_with_mllib if is_mostly_trunk else _grow_in_regions
+    return Forest(grow_trees(customers, settings, list(features), seed), features)
+
+
+def _grow_in_regions(customers: DataFrame, settings: ForestSettings, features: list[str], seed: int) -> DataFrame:
+    trees, max_depth, min_split, min_leaf = settings.trees, settings.depth_limit, settings.min_split, settings.min_leaf
     held_out = [_NO_FOLD] * math.ceil(trees / TREES_PER_TRUNK)
     regions = Regions(customers.withColumn("fold", F.lit(0)), features, held_out, seed)
     trunks = regions.trunks
@@ -93,82 +70,23 @@ def fit_forest(
     def grow_branches(trunk_no: int, region: int, table: pa.Table) -> pa.Table:
         tree_ids = np.arange(trunk_no * TREES_PER_TRUNK, min(trees, (trunk_no + 1) * TREES_PER_TRUNK))
         random = np.random.default_rng([seed, trunk_no, region])
-        resample = bootstrap(table["rows"].to_numpy(), table["positives"].to_numpy(), len(tree_ids), random)
+        resample = bootstrap(table, len(tree_ids), random)
         depth_left = max_depth - trunks.value[trunk_no]["depth"][region]
         branches = grow(as_points(table.select(features).columns), *resample, random, depth_left, min_split, min_leaf)
         return pa.table({"tree_id": tree_ids, "region": [region] * len(tree_ids), "nodes": branches.to_arrow(features)})
 
-    def graft(table: pa.Table) -> pa.Table:
-        tree_id = table["tree_id"][0].as_py()
+    def graft(branches: pa.Table) -> pa.Table:
+        tree_id = branches["tree_id"][0].as_py()
         trunk = GrownTrees(**trunks.value[tree_id // TREES_PER_TRUNK])
         trunk.feature = np.where(trunk.depth < max_depth, trunk.feature, LEAF)
-        tree = trunk.grafted(table["region"].to_numpy(), Trees.from_arrow(table["nodes"], features))
+        tree = trunk.grafted(branches["region"].to_numpy(), Trees.from_arrow(branches["nodes"], features))
         return pa.table({"tree_id": [tree_id], "nodes": tree.to_arrow(features)})
 
     grown = materialise(regions.apply(grow_branches, f"tree_id bigint, region bigint, nodes {NODES_TYPE}"))
-    if regions.are_divided:
-        _require_storable(grown)
-        grown = materialise(grown.groupBy("tree_id").applyInArrow(graft, f"tree_id bigint, nodes {NODES_TYPE}"))
-    return Forest(grown, features)
-
-
-def cross_validate(
-    customers: DataFrame,
-    grid: Sequence[ForestSettings] = GRID,
-    folds: int = CV_FOLDS,
-    features: Sequence[str] = RFM,
-    seed: int = SEED,
-) -> Tuning:
-    """Score every candidate on the same stratified folds, in a single pass of growth.
-
-    A smaller forest is the first trees of a larger one, and a stricter depth or split limit is a
-    pruning, so only one forest per fold and leaf size is grown: 6 rather than 72 for the standard
-    grid. Held-out points travel to the same regions and are scored there, so no tree leaves its task.
-    """
-    features = list(features)
-    folded = stratified_folds(complete_rows(customers, features).select(CUSTOMER, *features, LABEL), folds, seed)
-    candidates = [(each.trees, each.depth_limit, each.min_split, each.min_leaf) for each in grid]
-    deepest, least_split = max(each.depth_limit for each in grid), min(each.min_split for each in grid)
-    trunks_per_fold = math.ceil(max(each.trees for each in grid) / TREES_PER_TRUNK)
-    regions = Regions(folded, features, [fold for fold in range(folds) for _ in range(trunks_per_fold)], seed)
-    trunks = regions.trunks
-    point_columns = ["point_id", "fold", "rows", "positives"]
-    vote_columns = [f"votes_{index}" for index in range(len(grid))]
-
-    def vote(trunk_no: int, region: int, table: pa.Table) -> pa.Table:
-        fold, trunk_of_fold = divmod(trunk_no, trunks_per_fold)
-        trunk = GrownTrees(**trunks.value[trunk_no])
-        depth = trunk.depth[region]
-        points, is_held_out = as_points(table.select(features).columns), table["fold"].to_numpy() == fold
-        training = table.filter(~is_held_out)
-        random = np.random.default_rng([seed, trunk_no, region])
-        resample = bootstrap(training["rows"].to_numpy(), training["positives"].to_numpy(), TREES_PER_TRUNK, random)
-        votes, grown = table.filter(is_held_out).select(point_columns), {}
-        for name, (trees, max_depth, min_split, min_leaf) in zip(vote_columns, candidates):
-            if min_leaf not in grown:
-                branches = grow(points[~is_held_out], *resample, random, deepest - depth, least_split, min_leaf)
-                grown[min_leaf] = branches, branches.leaves(points[is_held_out])
-            branches, leaves = grown[min_leaf]
-            leaves = leaves[: max(0, trees - trunk_of_fold * TREES_PER_TRUNK)]
-            if depth > max_depth or not leaves.size:
-                scores = np.full(leaves.shape, trunk.pruned_probability(max_depth)[region])
-            else:
-                scores = branches.pruned_probability(max_depth - depth, min_split)[leaves]
-            votes = votes.append_column(name, [np.rint(scores.sum(axis=0) / _VOTE_UNIT).astype(np.int64)])
-        return votes
-
-    schema = ", ".join(f"{name} {'int' if name == 'fold' else 'bigint'}" for name in point_columns + vote_columns)
-    shares = F.array(*(F.sum(name) * _VOTE_UNIT / each.trees for name, each in zip(vote_columns, grid)))
-    scored = materialise(regions.apply(vote, schema).groupBy(*point_columns).agg(shares.alias("shares")))
-    tallies = scored.select(
-        "fold",
-        "positives",
-        (F.col("rows") - F.col("positives")).alias("negatives"),
-        F.posexplode("shares").alias("candidate", PROBABILITY),
-    )
-    results = evaluate_tallies(tallies, ["candidate", "fold"]).select("candidate", "fold", "roc_auc").collect()
-    auc = {(row.candidate, row.fold): row.roc_auc for row in results}
-    return Tuning({each: [auc[index, fold] for fold in range(folds)] for index, each in enumerate(grid)})
+    if not regions.are_divided:
+        return grown
+    _require_storable(grown)
+    return materialise(grown.groupBy("tree_id").applyInArrow(graft, f"tree_id bigint, nodes {NODES_TYPE}"))
 
 
 def _require_storable(branches: DataFrame) -> None:
@@ -177,3 +95,31 @@ def _require_storable(branches: DataFrame) -> None:
     (largest,) = sizes.agg(F.max("nodes")).first()
     if largest > MAX_BROADCAST_NODES:
         raise ValueError(f"A tree would have {largest} nodes, too many to serve; limit max_depth or raise min_leaf")
+
+
+def _grow_with_mllib(customers: DataFrame, settings: ForestSettings, features: list[str], seed: int) -> DataFrame:
+    """Fit MLlib's forest and read the nodes from its saved form, applying ``min_split`` as a pruning."""
+    estimator = RandomForestClassifier(
+        labelCol=LABEL,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=str(math.isqrt(len(features))),
+        maxBins=256,
+        seed=seed,
+    )
+    path = new_folder(customers.sparkSession, "forest")
+    estimator.fit(customers.select(feature_vector(features).alias("features"), LABEL)).save(path)
+    nodes = customers.sparkSession.read.parquet(f"{path}/data").selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
+
+    negatives, positives = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    splits = (F.col("leftChild") >= 0) & (negatives + positives >= settings.min_split)
+    node = F.struct(
+        F.when(splits, F.lit(features)[F.col("split.featureIndex")]).alias("feature"),
+        F.when(splits, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        F.when(splits, F.col("leftChild")).alias("left_node"),
+        F.when(splits, F.col("rightChild")).alias("right_node"),
+        (positives / (negatives + positives)).alias("probability"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
+    return materialise(nodes.groupBy("tree_id").agg(in_order.alias("nodes")))

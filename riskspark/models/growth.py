@@ -1,0 +1,158 @@
+"""Growing a few trees on the points of one task, all of them together and a level at a time."""
+
+import itertools
+import math
+import sys
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from riskspark.models.trees import LEAF, Trees
+
+# Tasks carry this module with them, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@dataclass
+class GrownTrees(Trees):
+    """Trees that still know each node's depth and how many rows reached it."""
+
+    depth: np.ndarray
+    rows: np.ndarray
+
+    def pruned_probability(self, max_depth: float, min_split: int = 0) -> np.ndarray:
+        """What a point that passes each node would score, had growth stopped at these stricter limits.
+
+        Splits do not depend on the limits, so one set of trees stands in for all its prunings.
+        """
+        probability = self.probability.copy()
+        for parents in self.splits_by_level():
+            stopped = parents[(self.depth[parents] >= max_depth) | (self.rows[parents] < min_split)]
+            probability[self.children[stopped]] = probability[stopped, None]
+        return probability
+
+    def recount(self, leaves: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> None:
+        """Base every node's rows and probability on new counts for the leaves."""
+        counts = np.zeros((len(self.feature), 2))
+        counts[leaves] = np.column_stack([rows, positives])
+        for parents in reversed(list(self.splits_by_level())):
+            counts[parents] = counts[self.children[parents]].sum(axis=1)
+        self.rows, self.probability = counts[:, 0], counts[:, 1] / counts[:, 0]
+
+
+class _Members(NamedTuple):
+    """The points in the nodes of one level: an entry per tree and point, with its weight in that tree."""
+
+    node: np.ndarray
+    point: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+
+    def take(self, entries: np.ndarray) -> "_Members":
+        return _Members(*(column.take(entries) for column in self))
+
+    def in_nodes(self, chosen: np.ndarray) -> "_Members":
+        return self if chosen.all() else self.take(np.flatnonzero(chosen.take(self.node)))
+
+    def totals(self, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's rows and positives."""
+        return np.bincount(self.node, self.rows, nodes), np.bincount(self.node, self.positives, nodes)
+
+    def look_up(self, table: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """From a table of points by features, each entry's value for its own node's feature."""
+        return table.take(self.point * table.shape[1] + feature.take(self.node))
+
+
+def bootstrap(points: pa.Table, trees: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """For each tree, each point's ``rows`` and ``positives`` in a resample of all rows with replacement."""
+    rows, positives = points["rows"].to_numpy(), points["positives"].to_numpy()
+    counts = np.concatenate([positives, rows - positives])
+    occupied = np.flatnonzero(counts)
+    drawn = np.zeros((trees, len(counts)))
+    drawn[:, occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum(), trees)
+    drawn_positives, drawn_negatives = np.hsplit(drawn, 2)
+    return drawn_positives + drawn_negatives, drawn_positives
+
+
+def grow(
+    points: np.ndarray,
+    rows: np.ndarray,
+    positives: np.ndarray,
+    random: np.random.Generator,
+    max_depth: float = math.inf,
+    min_split: float = 2,
+    min_leaf: float = 1,
+    split_pure: bool = False,
+) -> GrownTrees:
+    """Grow one tree per line of ``rows`` and ``positives``, which weigh the points (Breiman, 2001)."""
+    ranks = np.column_stack([np.unique(values, return_inverse=True)[1] for values in points.T])
+    tree, point = np.nonzero(rows)
+    members = _Members(tree, point, rows[tree, point], positives[tree, point])
+    levels, ids = [], np.arange(len(rows))
+    for depth in itertools.count():
+        size, hits = members.totals(len(ids))
+        may_split = (depth < max_depth) & (size >= min_split) & (split_pure | ((hits > 0) & (hits < size)))
+        feature, threshold = _best_splits(members, points, ranks, may_split, min_leaf, random)
+
+        splits = feature != LEAF
+        left_in_level = 2 * (np.cumsum(splits) - 1)
+        children = np.where(splits[:, None], ids[-1] + left_in_level[:, None] + [1, 2], ids[:, None])
+        levels.append((feature, threshold, children, hits / size, np.full(len(ids), depth), size))
+        if not splits.any():
+            break
+        members = members.in_nodes(splits)
+        goes_right = members.look_up(points, feature) > threshold.take(members.node)
+        members = members._replace(node=left_in_level.take(members.node) + goes_right)
+        ids = children[splits].ravel()
+    return GrownTrees(np.arange(len(rows)), *map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(
+    members: _Members,
+    points: np.ndarray,
+    ranks: np.ndarray,
+    may_split: np.ndarray,
+    min_leaf: float,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best feature and threshold, among the square root of the number of features.
+
+    The features are drawn at random, and one that cannot split the node does not use up a draw.
+    """
+    nodes, width = len(may_split), points.shape[1]
+    feature, threshold, best_gain = np.full(nodes, LEAF), np.zeros(nodes), np.full(nodes, -np.inf)
+    draws_left = may_split * math.isqrt(width)
+    for drawn in random.permuted(np.tile(np.arange(width), (nodes, 1)), axis=1).T:
+        if not draws_left.any():
+            break
+        members = members.in_nodes(draws_left > 0)
+        key = members.node * len(points) + members.look_up(ranks, drawn)
+        order = np.argsort(key)
+        members, key = members.take(order), key.take(order)
+        cuts, node, gain = _gains(members, np.flatnonzero(key[:-1] != key[1:]), nodes, min_leaf)
+        draws_left[node] -= 1
+
+        np.maximum.at(best_gain, node, gain)
+        wins = np.flatnonzero(gain == best_gain.take(node))
+        below, above = (members.take(cuts[wins] + side).look_up(points, drawn) for side in (0, 1))
+        midway = below / 2 + above / 2
+        feature[node[wins]] = drawn[node[wins]]
+        threshold[node[wins]] = np.where(midway < above, midway, below)
+    return feature, threshold
+
+
+def _gains(members: _Members, cuts: np.ndarray, nodes: int, min_leaf: float) -> tuple[np.ndarray, ...]:
+    """Of the cuts after these sorted entries: those that leave both sides enough rows, their nodes and Gini gains."""
+    size, hits = members.totals(nodes)
+    node = members.node.take(cuts)
+    right = np.cumsum(size).take(node) - np.cumsum(members.rows).take(cuts)
+    left = size.take(node) - right
+    allowed = np.flatnonzero(np.minimum(left, right) >= min_leaf)
+    cuts, node, left, right = (values.take(allowed) for values in (cuts, node, left, right))
+    right_hits = np.cumsum(hits).take(node) - np.cumsum(members.positives).take(cuts)
+    left_hits = hits.take(node) - right_hits
+    # The last term settles ties in favour of the more even cut, which keeps trees shallow.
+    return cuts, node, left_hits**2 / left + right_hits**2 / right + 1e-9 * np.minimum(left, right)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.values import number
-from riskspark.models.trees import LEAF, GrownTrees, as_points, grow
+from riskspark.models.growth import GrownTrees, grow
+from riskspark.models.trees import LEAF, as_points
 from riskspark.schema import LABEL
 from riskspark.sources.scratch import materialise
 

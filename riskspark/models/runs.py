@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from riskspark.functions.values import double
 from riskspark.models.boosting import BoostedModel
 from riskspark.models.forest import Forest
-from riskspark.models.forest_training import Tuning
 from riskspark.models.logistic import LogisticModel, Scorecard
 from riskspark.models.registry import COEFFICIENT_COLUMNS, NoModelError, Registry
+from riskspark.models.tuning import Tuning
 from riskspark.operators.metrics import METRICS, evaluate
 from riskspark.sources import files
 from riskspark.sources.outputs import Edition, Output
@@ -82,7 +82,7 @@ class RunStore(Output):
             elif isinstance(trial.model, Scorecard):
                 edition.write_text(f"model-{run_id}.json", trial.model.to_json())
             if trial.tuning:
-                edition.replace(f"tuning-{run_id}", trial.tuning.table(self.spark))
+                edition.replace(f"tuning-{run_id}", trial.tuning.table(self.spark).coalesce(1))
             identity = (run_id, session_id, experiment, trial.run_name, trial.model.model_type)
             rows.append((*identity, started_at, now(), *_particulars(trial)))
         return small_table(self.spark, rows, RUN_SCHEMA)

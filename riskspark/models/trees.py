@@ -1,11 +1,5 @@
-"""Decision trees as flat arrays: the part of a forest that runs inside a task.
+"""Decision trees as flat arrays, so that a task can walk many trees with many rows at once."""
 
-Trees are walked and grown a level at a time, several trees together, so that every step is one
-vectorised operation.
-"""
-
-import itertools
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -126,115 +120,3 @@ class Trees:
         while len(parents := nodes[self.feature[nodes] != LEAF]):
             yield parents
             nodes = self.children[parents].ravel()
-
-
-@dataclass
-class GrownTrees(Trees):
-    """Trees in level order that still know each node's depth and how many rows reached it."""
-
-    depth: np.ndarray
-    rows: np.ndarray
-
-    def pruned_probability(self, max_depth: float, min_split: int = 0) -> np.ndarray:
-        """What a point that passes each node would score, had growth stopped at these stricter limits.
-
-        Splits do not depend on the limits, so one set of trees stands in for all its prunings.
-        """
-        probability = self.probability.copy()
-        for parents in self.splits_by_level():
-            stopped = parents[(self.depth[parents] >= max_depth) | (self.rows[parents] < min_split)]
-            probability[self.children[stopped]] = probability[stopped, None]
-        return probability
-
-    def recount(self, leaves: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> None:
-        """Base every node's rows and probability on new counts for the leaves."""
-        counts = np.zeros((len(self.feature), 2))
-        counts[leaves] = np.column_stack([rows, positives])
-        for parents in reversed(list(self.splits_by_level())):
-            counts[parents] = counts[self.children[parents]].sum(axis=1)
-        self.rows, self.probability = counts[:, 0], counts[:, 1] / counts[:, 0]
-
-
-def bootstrap(
-    rows: np.ndarray, positives: np.ndarray, trees: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree, each point's rows and positives in a resample of all rows with replacement."""
-    counts = np.concatenate([positives, rows - positives])
-    occupied = np.flatnonzero(counts)
-    drawn = np.zeros((trees, len(counts)))
-    drawn[:, occupied] = random.multinomial(counts.sum(), counts[occupied] / counts.sum(), trees)
-    drawn_positives, drawn_negatives = np.hsplit(drawn, 2)
-    return drawn_positives + drawn_negatives, drawn_positives
-
-
-def grow(
-    points: np.ndarray,
-    rows: np.ndarray,
-    positives: np.ndarray,
-    random: np.random.Generator,
-    max_depth: float = math.inf,
-    min_split: float = 2,
-    min_leaf: float = 1,
-    split_pure: bool = False,
-) -> GrownTrees:
-    """Grow one tree per line of ``rows`` and ``positives``, which weigh the points.
-
-    Each node takes the best Gini split among the square root of the number of features, drawn at
-    random; a feature that cannot split the node does not count as a draw (Breiman, 2001).
-    """
-    width = points.shape[1]
-    ranks = np.column_stack([np.unique(values, return_inverse=True)[1] for values in points.T]).ravel()
-    values = points.ravel()
-    node, point = np.nonzero(rows)
-    weight, hits, start = rows[node, point], positives[node, point], point * width
-    levels, nodes, next_id = [], len(rows), len(rows)
-    for depth in itertools.count():
-        size, node_hits = np.bincount(node, weight, nodes), np.bincount(node, hits, nodes)
-        may_split = (size >= min_split) & (depth < max_depth) & (split_pure | ((node_hits > 0) & (node_hits < size)))
-        draws_left = may_split * math.isqrt(width)
-        feature, threshold, best = np.full(nodes, LEAF), np.zeros(nodes), np.full(nodes, -np.inf)
-        for drawn in random.permuted(np.tile(np.arange(width), (nodes, 1)), axis=1).T:
-            entry = np.flatnonzero((draws_left > 0)[node])
-            if not len(entry):
-                break
-            owner = node[entry]
-            key = owner * len(points) + ranks[start[entry] + drawn[owner]]
-            order = np.argsort(key)
-            entry = entry[order]
-            cut, owner, gain = _candidate_cuts(node[entry], key[order], weight[entry], hits[entry], nodes, min_leaf)
-            np.maximum.at(best, owner, gain)
-            draws_left[owner] -= 1
-            wins = np.flatnonzero(gain == best[owner])
-            cut, owner = cut[wins], owner[wins]
-            below, above = (values[start[entry[side]] + drawn[owner]] for side in (cut, cut + 1))
-            midway = below / 2 + above / 2
-            feature[owner], threshold[owner] = drawn[owner], np.where(midway < above, midway, below)
-
-        splits = feature != LEAF
-        first_child, own_ids = 2 * (np.cumsum(splits) - 1), np.arange(next_id - nodes, next_id)
-        children = np.where(splits[:, None], next_id + first_child[:, None] + [0, 1], own_ids[:, None])
-        levels.append((feature, threshold, children, node_hits / size, np.full(nodes, depth), size))
-        nodes = 2 * int(splits.sum())
-        if not nodes:
-            return GrownTrees(np.arange(len(rows)), *map(np.concatenate, zip(*levels)))
-        next_id += nodes
-        going = np.flatnonzero(splits[node])
-        node, start, weight, hits = node[going], start[going], weight[going], hits[going]
-        node = first_child[node] + (values[start + feature[node]] > threshold[node])
-
-
-def _candidate_cuts(
-    owner: np.ndarray, key: np.ndarray, weight: np.ndarray, hits: np.ndarray, nodes: int, min_leaf: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For entries sorted by node and value: the entries after which a node may be cut, and the gains."""
-    size, node_hits = np.bincount(owner, weight, nodes), np.bincount(owner, hits, nodes)
-    cut = np.flatnonzero(key[:-1] != key[1:])
-    owner = owner[cut]
-    right = np.cumsum(size)[owner] - np.cumsum(weight)[cut]
-    left = size[owner] - right
-    allowed = np.flatnonzero(np.minimum(left, right) >= min_leaf)
-    cut, owner, left, right = cut[allowed], owner[allowed], left[allowed], right[allowed]
-    right_hits = np.cumsum(node_hits)[owner] - np.cumsum(hits)[cut]
-    left_hits = node_hits[owner] - right_hits
-    # The last term settles ties in favour of the more even cut, which keeps trees shallow.
-    return cut, owner, left_hits**2 / left + right_hits**2 / right + 1e-9 * np.minimum(left, right)

@@ -5,14 +5,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from riskspark.functions.values import feature_vector
 from riskspark.models import forest as forests
-from riskspark.models import regions
+from riskspark.models import forest_training, regions
 from riskspark.models.forest import Forest
-from riskspark.models.forest_training import UNLIMITED, ForestSettings, cross_validate, fit_forest
+from riskspark.models.forest_training import UNLIMITED, ForestSettings, fit_forest
+from riskspark.models.growth import bootstrap, grow
 from riskspark.models.scoring import EFFECT_COLUMNS, feature_importance
-from riskspark.models.trees import LEAF, NODES_TYPE, Trees, bootstrap, grow
+from riskspark.models.trees import LEAF, NODES_TYPE, Trees
+from riskspark.models.tuning import cross_validate
 from riskspark.operators.split import stratified_folds
 from riskspark.schema import RFM
 from riskspark.sources.tables import small_table
@@ -24,7 +28,8 @@ def sample():
     random = np.random.default_rng(5)
     points = np.column_stack([random.integers(0, 40, 300), random.integers(0, 3, 300), random.random(300)])
     rows = random.integers(1, 4, 300)
-    return points, *bootstrap(rows, random.binomial(rows, points[:, 0] / 40), 4, random)
+    weights = pa.table({"rows": rows, "positives": random.binomial(rows, points[:, 0] / 40)})
+    return points, *bootstrap(weights, 4, random)
 
 
 def path(nodes, row):
@@ -142,6 +147,45 @@ def test_trees_grown_in_many_regions_keep_their_depth_and_accuracy(spark, monkey
     assert pairwise_auc(scored.divided, scored.is_high_risk) > pairwise_auc(scored.whole, scored.is_high_risk) - 0.02
 
 
+def test_shallow_trees_on_many_rows_come_from_mllib_and_score_as_it_does(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+
+    def remembering_fit(estimator, rows):
+        fitted.append(fit(estimator, rows))
+        return fitted[-1]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", remembering_fit)
+    monkeypatch.setattr(forest_training, "REGION_POINTS", 10)
+    customers = labelled_customers(spark, 1000)
+    scored = fit_forest(customers, ForestSettings(trees=10, max_depth=4)).score(customers, "stored")
+    for row in fitted[0].transform(scored.withColumn("features", feature_vector(RFM))).collect():
+        assert row.stored == pytest.approx(row.probability[1])
+    unsplit = fit_forest(customers, ForestSettings(trees=3, max_depth=2, min_split=2000))
+    assert unsplit.score(customers).select("probability").distinct().count() == 1
+
+
+def test_a_tree_too_large_to_store_is_refused_before_it_is_gathered(spark, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_POINTS", 200)
+    monkeypatch.setattr(forest_training, "MAX_BROADCAST_NODES", 50)
+    with pytest.raises(ValueError, match="limit max_depth"):
+        fit_forest(labelled_customers(spark, 600), ForestSettings(trees=2, max_depth=UNLIMITED))
+
+
+def test_regions_stay_small_when_a_third_of_the_rows_are_copies(spark, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_POINTS", 500)
+    monkeypatch.setattr(regions, "SAMPLE_POINTS", (500, 2000))
+    copies = {name: F.when(F.col("customer_id") % 3 == 0, 1).otherwise(F.col(name)) for name in RFM}
+    customers = labelled_customers(spark, 9000).withColumns({**copies, "fold": F.lit(0)})
+
+    def measure(trunk_no, region, table):
+        return pa.table({"trunk_no": [trunk_no], "points": [len(table)], "rows": [table["rows"].to_numpy().sum()]})
+
+    divided = regions.Regions(customers, RFM, held_out=[-1, -1], seed=0)
+    sizes = divided.apply(measure, "trunk_no bigint, points bigint, rows bigint").toPandas()
+    assert sizes.groupby("trunk_no").rows.sum().tolist() == [9000, 9000]
+    assert sizes.points.max() < 750
+
+
 @pytest.mark.parametrize("region_points", [regions.REGION_POINTS, 500])
 def test_cross_validation_agrees_with_fitting_each_candidate_alone(spark, monkeypatch, region_points):
     monkeypatch.setattr(regions, "REGION_POINTS", region_points)

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.models.forest_training import GRID, ForestSettings
+from riskspark.models.forest_training import ForestSettings
 from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import NoModelError
 from riskspark.models.runs import RunStore
+from riskspark.models.tuning import GRID
 from riskspark.operators.customers import rfm
 from riskspark.operators.requests import valid_requests
 from riskspark.operators.split import holdout_quotas, stratified_folds
