@@ -63,7 +63,8 @@ ARGUMENTS: dict[str, dict[str, dict]] = {
     "landing": {
         "path": {"help": "folder in which files arrive"},
         "--file-format": {"choices": ["parquet", "json"], "help": "format of transaction and request files"},
-        "--files-per-batch": {"type": int},
+        "--schema": {"help": "columns of those files as DDL, if they differ from the standard ones"},
+        "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
         "--interval": {"help": "such as '1 minute'; without it the stream catches up and stops"},
     },
     "style": {

@@ -22,7 +22,7 @@ CUSTOMER_NUMBERS = ("recency", "frequency", "total_amount", "avg_amount", "std_a
 CALENDAR_NUMBERS = ("transaction_hour", "transaction_day")
 CATEGORIES = (CATEGORY, CHANNEL, PROVIDER)
 
-MATRIX_COLUMNS = (*REQUIRED_COLUMNS, *CATEGORIES)
+MATRIX_COLUMNS = ("transaction_id", *REQUIRED_COLUMNS, *CATEGORIES)
 
 
 def stored_totals(transactions: DataFrame) -> DataFrame:

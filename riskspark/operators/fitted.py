@@ -4,6 +4,10 @@ import json
 from dataclasses import asdict, fields, is_dataclass
 from typing import Self
 
+from pyspark.sql import SparkSession
+
+from riskspark.sources.outputs import Output
+
 
 class Fitted:
     """Base of frozen dataclasses whose fields are JSON values or other fitted objects.
@@ -12,6 +16,21 @@ class Fitted:
     so it works on streams as well as tables. The JSON form is meant to be read by auditors too.
     """
 
+    @classmethod
+    def file_name(cls) -> str:
+        return f"{cls.__name__}.json"
+
+    def save(self, spark: SparkSession, output_path: str) -> Self:
+        """Publish the fit in an output folder, and return it."""
+        with Output(spark, output_path).edition("fit") as edition:
+            edition.write_text(self.file_name(), self.to_json())
+        return self
+
+    @classmethod
+    def load(cls, spark: SparkSession, output_path: str) -> Self:
+        """The newest fit of this kind in an output folder."""
+        return cls.from_json(Output(spark, output_path).read_text(cls.file_name()))
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2, ensure_ascii=False)
 

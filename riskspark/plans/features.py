@@ -90,41 +90,26 @@ def backfill_rfm(spark: SparkSession, source: str, output_path: str, snapshots:
     return output
 
 
-def build_feature_matrix(
-    spark: SparkSession, source: str, output_path: str, encoder_path: str | None = None
-) -> Output:
-    """Write the ``matrix`` of model inputs with its ``feature_names.json`` and ``encoder.json``.
+def build_feature_matrix(spark: SparkSession, source: str, output_path: str, encoder_path: str | None = None) -> Output:
+    """Write the ``matrix`` of model inputs, with its ``feature_names.json`` and the fitted encoder.
 
     With ``encoder_path``, the output folder of an earlier run, that run's encoder is reused.
     """
     transactions = read_transactions(spark, source, MATRIX_COLUMNS)
     totals = stored_totals(transactions)
-    if encoder_path:
-        encoder = MatrixEncoder.from_json(Output(spark, encoder_path).read_text("encoder.json"))
-    else:
-        encoder = MatrixEncoder.fit(transactions, totals)
+    encoder = MatrixEncoder.load(spark, encoder_path) if encoder_path else MatrixEncoder.fit(transactions, totals)
     output = Output(spark, output_path)
     with output.edition("matrix") as edition:
-        edition.write_text("encoder.json", encoder.to_json())
+        edition.write_text(encoder.file_name(), encoder.to_json())
         edition.write_text("feature_names.json", json.dumps(encoder.feature_names, indent=2, ensure_ascii=False))
         edition.replace("matrix", encoder.transform(transactions, totals))
     return output
 
 
-def fit_woe(customers: DataFrame, output_path: str) -> Output:
-    """Fit bins and weights of evidence on labelled customers, and save them as ``woe.json``."""
-    encoder = WoeEncoder.fit(customers)
+def write_woe_features(customers: DataFrame, encoder_path: str, output_path: str) -> Output:
+    """Write the customers as ``encoded``, with their own columns and the weights of a saved ``WoeEncoder``."""
+    encoder = WoeEncoder.load(customers.sparkSession, encoder_path)
     output = Output(customers.sparkSession, output_path)
-    with output.edition("fit") as edition:
-        edition.write_text("woe.json", encoder.to_json())
-    return output
-
-
-def apply_woe(customers: DataFrame, fit_path: str, output_path: str) -> Output:
-    """Write the customers as ``encoded``, with their own columns and the weights of a saved fit."""
-    spark = customers.sparkSession
-    encoder = WoeEncoder.from_json(Output(spark, fit_path).read_text("woe.json"))
-    output = Output(spark, output_path)
     with output.edition("encode") as edition:
         edition.replace("encoded", encoder.transform(customers))
     return output

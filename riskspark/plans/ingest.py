@@ -15,9 +15,9 @@ from riskspark.sources.scratch import materialise
 def load_exports(spark: SparkSession, source: str, output_path: str, style: CsvStyle = CsvStyle()) -> Output:
     """Load the files at ``source`` that this output has not loaded yet.
 
-    The output holds ``transactions``, the verdict on each of the ``files``, and the lines of
-    ``refused`` files with the reason. A file is refused whole if it lacks a required column or holds
-    a malformed time; it is looked at again once it is delivered with other contents.
+    The output holds ``transactions``, the verdict on each of the ``files``, the lines of ``refused``
+    files with the reason, and the totals in ``load.txt``. A file is refused whole if it lacks a
+    required column or holds a malformed time; it is looked at again once its contents change.
     """
     output = Output(spark, output_path)
     loaded = output.read("files").where(F.col("verdict") == "ok") if "files" in output else None
@@ -41,5 +41,11 @@ def load_lines(lines: DataFrame, edition: Edition, style: CsvStyle = CsvStyle())
             lambda: edition.append("transactions", exports.parse_transactions(lines, checked, style)),
             lambda: edition.append("refused", lookup_join(lines, exports.refusals(checked), "file_name", "inner")),
             lambda: edition.upsert("files", checked, ["file_name"]),
+            lambda: edition.report("load.txt", _verdict_lines(checked)),
         ],
     )
+
+
+def _verdict_lines(checked: DataFrame) -> list[str]:
+    totals = checked.groupBy("verdict").agg(F.count("*"), F.sum("data_rows")).collect()
+    return [f"{verdict}: {files:,} files, {rows:,} rows" for verdict, files, rows in sorted(totals)] or ["No new files"]

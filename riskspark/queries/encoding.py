@@ -1,27 +1,22 @@
 """Model inputs: imputed, scaled, one-hot and weight-of-evidence encoded."""
 
 from datetime import date
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators.customers import rfm
 from riskspark.operators.feature_matrix import CATEGORIES
-from riskspark.operators.fitted import Fitted
 from riskspark.operators.preprocessing import MedianImputer, ModeImputer, OneHotEncoder, Standardiser
 from riskspark.operators.woe import WoeEncoder
 from riskspark.plans import features
 from riskspark.schema import CATEGORY, CHANNEL, CUSTOMER, LABEL, PROVIDER, RFM
-from riskspark.sources.outputs import Output
 from riskspark.sources.scratch import new_folder
 from riskspark.sources.tables import read_table, table_path
 
 DEFAULT_CUT_OFF = date(2024, 4, 1)
 WEIGHTS = tuple(f"{name}_woe" for name in RFM)
 
-Fit = TypeVar("Fit", bound=Fitted)
-
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preprocessing job: standardised numbers and one-hot categories for every transaction."""
@@ -32,26 +27,29 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers' features, with the median where one is missing."""
     customers = read_table(spark, data_dir, "labelled_customers")
-    return _saved(spark, MedianImputer.fit(customers, RFM)).transform(customers).select(CUSTOMER, *RFM)
+    imputer = MedianImputer.fit(customers, RFM).save(spark, new_folder(spark, "medians"))
+    return imputer.transform(customers).select(CUSTOMER, *RFM)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers' features, in standard deviations from the mean."""
     customers = read_table(spark, data_dir, "labelled_customers")
-    return _saved(spark, Standardiser.fit(customers, RFM)).transform(customers).select(CUSTOMER, *RFM)
+    scaler = Standardiser.fit(customers, RFM).save(spark, new_folder(spark, "scales"))
+    return scaler.transform(customers).select(CUSTOMER, *RFM)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's categories, with the most frequent value where one is missing."""
     payments = read_table(spark, data_dir, "payments")
-    imputer = _saved(spark, ModeImputer.fit(payments, CATEGORIES))
+    imputer = ModeImputer.fit(payments, CATEGORIES).save(spark, new_folder(spark, "modes"))
     return imputer.transform(payments).select("transaction_id", *CATEGORIES)
 
 
 def one_hot(spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF) -> DataFrame:
     """Every transaction, encoded with the categories that had been loaded before the cut-off."""
     payments = read_table(spark, data_dir, "payments")
-    encoder = _saved(spark, OneHotEncoder.fit(payments.where(F.col(features.LOAD_DATE) < cut_off), CATEGORIES))
+    earlier = payments.where(F.col(features.LOAD_DATE) < cut_off)
+    encoder = OneHotEncoder.fit(earlier, CATEGORIES).save(spark, new_folder(spark, "categories"))
     return payments.select(
         "transaction_id",
         encoder.flags(CATEGORY).alias("category_flags"),
@@ -85,12 +83,6 @@ def woe_encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded(customers: DataFrame, training: DataFrame) -> DataFrame:
-    fit = features.fit_woe(training, new_folder(training.sparkSession, "woe"))
-    return features.apply_woe(customers, fit.path, fit.path).read("encoded")
-
-
-def _saved(spark: SparkSession, fitted: Fit) -> Fit:
-    """Keep fitted values for reuse on other rows."""
-    with Output(spark, new_folder(spark, "fitted")).edition("fit") as edition:
-        edition.write_text(f"{type(fitted).__name__}.json", fitted.to_json())
-    return fitted
+    folder = new_folder(training.sparkSession, "woe")
+    WoeEncoder.fit(training).save(training.sparkSession, folder)
+    return features.write_woe_features(customers, folder, folder).read("encoded")

@@ -1,6 +1,7 @@
 """The two stand-in labels, segments, and the split for training."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.models import clustering
 from riskspark.operators import customers, labels
@@ -87,6 +88,18 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_customers(read_table(spark, data_dir, "labelled_customers")).profiles
 
 
+def cluster_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of today's customers with the means and risk scores behind the cluster label."""
+    return clustering.cluster_customers(customers.rfm(read_table(spark, data_dir, "payments"))).profiles
+
+
+def riskiest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster that the cluster label flags, and its ``share`` of the clustered customers."""
+    profiles = cluster_risk_scores(spark, data_dir)
+    share = F.col("customers") / profiles.agg(F.sum("customers")).scalar()
+    return profiles.withColumn("share", share).where("is_riskiest").drop("is_riskiest")
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fit of two to eight clusters, to judge whether three is a good choice."""
+    """The fit of two to eight clusters, to check whether three is a good choice."""
     return clustering.sweep_cluster_counts(read_table(spark, data_dir, "labelled_customers"))

@@ -12,7 +12,7 @@ def _locate(spark: SparkSession, path: str):
 
 def literal_pattern(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that take patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path))
 
 
 def exists(spark: SparkSession, path: str) -> bool:

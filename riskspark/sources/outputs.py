@@ -3,15 +3,14 @@
 Each run of a job writes plain Parquet tables and text files into a new numbered sub-folder, an
 *edition*, and ends by adding a manifest::
 
-    out/00000001-run/training_set/part-....parquet
-    out/00000001-run/_manifest.json
+    out/00000001-label/training_set/part-....parquet
+    out/00000001-label/_manifest.json
 
 Readers ignore an edition without a manifest, so a stopped run leaves nothing half-written in
-sight, and a tag on each edition tells a rerun what is already done. Nothing is ever overwritten or
-deleted: ``Output.superseded`` names the editions that a retention policy may expire.
+sight, and the tag in an edition's name tells a rerun what is already done. Nothing is ever
+overwritten or deleted: ``Output.superseded`` names what a retention policy may expire.
 """
 
-import copy
 import json
 import logging
 import re
@@ -26,14 +25,17 @@ from pyspark.sql.types import StructType
 from riskspark.sources import files
 from riskspark.sources.scratch import materialise
 
-_log = logging.getLogger(__name__)
-
 MANIFEST = "_manifest.json"
-_DIGITS = 8
 
 # An upsert writes only its changed rows, until a reader would have to merge this many editions.
 MAX_UPSERT_LAYERS = 16
 
+_DIGITS = 8
+_log = logging.getLogger(__name__)
+
+# How each table or file was written: by name in a manifest, and by path among a table's layers.
+Entries = dict[str, dict]
+
 
 class Output:
     """The editions that a folder held when it was opened, and those added through this object.
@@ -44,25 +46,22 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifests: dict[str, dict] = {}
-        self._last_number = 0
-        for name in files.child_names(spark, self.path, "[0-9]" * _DIGITS + "-*"):
-            self._last_number = int(name[:_DIGITS])
-            manifest = f"{self.path}/{name}/{MANIFEST}"
-            if files.exists(spark, manifest):
-                self._manifests[f"{self.path}/{name}"] = json.loads(files.read_text(spark, manifest))
+        self._editions = files.child_names(spark, self.path, "[0-9]" * _DIGITS + "-*")
+        self._manifests: dict[str, Entries | None] = {}
 
     @contextmanager
     def edition(self, tag: str = "run") -> Iterator["Edition"]:
         """Open the next edition. It is published when the block ends without an error."""
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag becomes a folder name, so it cannot be {tag!r}")
-        self._last_number += 1
-        edition = Edition(self, f"{self.path}/{self._last_number:0{_DIGITS}d}-{tag}")
+        number = int(self._editions[-1][:_DIGITS]) + 1 if self._editions else 1
+        folder = f"{number:0{_DIGITS}d}-{tag}"
+        self._editions.append(folder)
+        self._manifests[folder] = None
+        edition = Edition(self, f"{self.path}/{folder}")
         yield edition
-        manifest = {"tag": tag, "contents": edition.contents}
-        files.write_text(self.spark, f"{edition.path}/{MANIFEST}", json.dumps(manifest))
-        self._manifests[edition.path] = manifest
+        files.write_text(self.spark, f"{edition.path}/{MANIFEST}", json.dumps(edition.contents))
+        self._manifests[folder] = edition.contents
 
     def once(self, tag: str, work: Callable[["Edition"], object]) -> bool:
         """Publish ``work`` as an edition unless this tag is done already, and say whether it ran."""
@@ -74,66 +73,70 @@ class Output:
 
     def is_done(self, tag: str) -> bool:
         """Whether an edition with this tag has been published."""
-        return any(manifest["tag"] == tag for manifest in self._manifests.values())
+        return any(self._manifest(folder) is not None for folder in self._editions if folder[_DIGITS + 1 :] == tag)
 
     def __contains__(self, name: str) -> bool:
-        return any(name in manifest["contents"] for manifest in self._manifests.values())
+        return next(self._history(name), None) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands after all published editions."""
-        layers = self._layers(name)
+    def read(self, name: str, including: "Edition | None" = None) -> DataFrame:
+        """A table as it stands after all published editions, and after an open one if that is given."""
+        layers = self.layers(name, including)
         newest = next(iter(layers.values()))
         if newest["mode"] == "upsert":
-            return _newest_per_key([self._scan(newest, [path]) for path in layers], newest["keys"])
+            return _newest_per_key([_scan(self.spark, newest, [path]) for path in layers], newest["keys"])
         if newest["mode"] == "partitions":
             parts = [
-                self._scan(newest, [f"{path}/{folder}" for folder in entry["folders"]], basePath=path)
+                _scan(self.spark, newest, [f"{path}/{folder}" for folder in entry["folders"]], basePath=path)
                 for path, entry in layers.items()
             ]
             return reduce(DataFrame.unionByName, parts)
-        return self._scan(newest, list(layers))
+        return _scan(self.spark, newest, list(layers))
 
     def location(self, name: str) -> str:
         """The path of the newest file or folder of this name."""
-        return next(iter(self._layers(name)))
+        return next(iter(self.layers(name)))
 
     def read_text(self, name: str) -> str:
         """The newest text file of this name."""
         return files.read_text(self.spark, self.location(name))
 
-    def superseded(self) -> list[str]:
-        """The stored tables and files that no read needs any more.
-
-        Their editions' manifests are not among them, as those record which work is done.
-        """
-        stored = [(path, name) for path, manifest in self._manifests.items() for name in manifest["contents"]]
-        needed = {path for name in {name for _, name in stored} for path in self._layers(name)}
-        return [f"{path}/{name}" for path, name in stored if f"{path}/{name}" not in needed]
-
-    def _layers(self, name: str) -> dict[str, dict]:
-        """The manifest entries that make up a table, by path, newest first."""
+    def layers(self, name: str, including: "Edition | None" = None) -> Entries:
+        """The writes that still make up a table, newest first."""
         layers, seen_folders = {}, set()
-        for path, manifest in reversed(self._manifests.items()):
-            entry = manifest["contents"].get(name)
-            if entry is None:
-                continue
+        for path, entry in self._history(name, including):
             if entry["mode"] == "partitions":
                 entry = {**entry, "folders": sorted(set(entry["folders"]) - seen_folders)}
                 seen_folders.update(entry["folders"])
                 if layers and not entry["folders"]:
                     continue
-            layers[f"{path}/{name}"] = entry
+            layers[path] = entry
             if entry["mode"] == "replace":
                 break
         if not layers:
             raise FileNotFoundError(f"Nothing named {name} has been published in {self.path}")
         return layers
 
-    def _scan(self, entry: dict, paths: Sequence[str], **options: str) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        table = self.spark.read.schema(schema).options(**options).parquet(*map(files.literal_pattern, paths))
-        # Spark reads partition columns last.
-        return table if table.columns == schema.names else table.select(*schema.names)
+    def superseded(self) -> list[str]:
+        """The stored tables and files that no read needs any more. Manifests must stay: they record what is done."""
+        stale = []
+        for name in {name for folder in self._editions for name in self._manifest(folder) or {}}:
+            stale += dict(self._history(name)).keys() - self.layers(name).keys()
+        return sorted(stale)
+
+    def _history(self, name: str, including: "Edition | None" = None) -> Iterator[tuple[str, dict]]:
+        """Every write of a name, newest first. Manifests are read only as far back as the caller goes."""
+        if including and name in including.contents:
+            yield f"{including.path}/{name}", including.contents[name]
+        for folder in reversed(self._editions):
+            if entry := (self._manifest(folder) or {}).get(name):
+                yield f"{self.path}/{folder}/{name}", entry
+
+    def _manifest(self, folder: str) -> Entries | None:
+        if folder not in self._manifests:
+            path = f"{self.path}/{folder}/{MANIFEST}"
+            is_published = files.exists(self.spark, path)
+            self._manifests[folder] = json.loads(files.read_text(self.spark, path)) if is_published else None
+        return self._manifests[folder]
 
 
 class Edition:
@@ -142,7 +145,7 @@ class Edition:
     def __init__(self, output: Output, path: str):
         self.output = output
         self.path = path
-        self.contents: dict[str, dict] = {}
+        self.contents: Entries = {}
 
     def replace(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table."""
@@ -157,7 +160,7 @@ class Edition:
 
         Now and then the whole table is written instead, which keeps reads to a few layers.
         """
-        if name not in self.output or len(self.output._layers(name)) < MAX_UPSERT_LAYERS:
+        if name not in self.output or len(self.output.layers(name)) < MAX_UPSERT_LAYERS:
             return self._write(name, rows, mode="upsert", keys=list(keys))
         changes = materialise(rows)
         self.replace(name, _newest_per_key([changes, self.output.read(name)], keys))
@@ -169,12 +172,6 @@ class Edition:
         self.contents[name]["folders"] = files.child_names(self.output.spark, f"{self.path}/{name}", f"{column}=*")
         return written
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it will stand once this edition is published."""
-        preview = copy.copy(self.output)
-        preview._manifests = {**self.output._manifests, self.path: {"contents": self.contents}}
-        return preview.read(name)
-
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, such as fitted values."""
         files.write_text(self.output.spark, self.reserve(name), text)
@@ -194,7 +191,14 @@ class Edition:
         path = f"{self.path}/{name}"
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         self.contents[name] = {**entry, "schema": rows.schema.jsonValue()}
-        return self.output._scan(self.contents[name], [path])
+        return _scan(self.output.spark, self.contents[name], [path])
+
+
+def _scan(spark: SparkSession, entry: dict, paths: Sequence[str], **options: str) -> DataFrame:
+    schema = StructType.fromJson(entry["schema"])
+    table = spark.read.schema(schema).options(**options).parquet(*map(files.literal_pattern, paths))
+    # Spark reads partition columns last.
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -23,5 +23,5 @@ def follow_exports(
     def load(scanned: DataFrame, edition: Edition) -> None:
         load_lines(number_lines(scanned), edition, style)
 
-    text = replace(landing, file_format="text").read(spark, "value string")
+    text = replace(landing, file_format="text", schema=None).read(spark, "value string")
     return publish(with_origin(text), landing, output_path, load, "append")

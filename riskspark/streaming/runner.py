@@ -14,15 +14,17 @@ from riskspark.sources.outputs import Edition, Output
 class Landing:
     """Where files arrive, and how a stream takes them. Files must be moved in whole.
 
-    Without an ``interval``, such as ``"1 minute"``, the stream catches up and then stops.
+    Without an ``interval``, such as ``"1 minute"``, the stream catches up and then stops. A
+    ``schema`` replaces the job's standard one, for files whose customer ids are text, say.
     """
 
     path: str
     file_format: str = "parquet"
     files_per_batch: int = 1000
     interval: str | None = None
+    schema: str | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, standard_schema: str) -> DataFrame:
         """The arriving files as a stream with a fixed schema."""
         files.require_path(spark, self.path)
         pattern = files.literal_pattern(self.path)
@@ -30,8 +32,9 @@ class Landing:
             # The file source takes a folder or a pattern, so a lone file becomes a pattern of one.
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
+        # By default Spark would pass over a file that is moved in a week after it was written.
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        return spark.readStream.load(pattern, self.file_format, schema, **options)
+        return spark.readStream.load(pattern, self.file_format, self.schema or standard_schema, **options)
 
 
 def publish(

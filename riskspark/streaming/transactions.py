@@ -51,7 +51,8 @@ def follow_behaviour(spark: SparkSession, landing: Landing, output_path: str) ->
         terms = behaviour_terms(
             F.sum("frauds") / F.sum("rows"), F.count(PRODUCT), F.try_divide(F.sum("hour_sum"), F.sum("timed_rows"))
         )
-        customers = edition.read("purchases").join(touched, CUSTOMER, "left_semi").groupBy(CUSTOMER)
+        stored = edition.output.read("purchases", including=edition)
+        customers = stored.join(touched, CUSTOMER, "left_semi").groupBy(CUSTOMER)
         edition.upsert("scores", customers.agg(*(term.alias(name) for name, term in terms.items())), [CUSTOMER])
 
     return publish(purchases, landing, output_path, rescore)

@@ -77,6 +77,8 @@ def test_the_cluster_label_flags_the_least_engaged_cluster(spark, data_dir):
     means = rows.groupby("cluster")[list(RFM)].mean()
     risk = (means / means.max()) @ [1, -1, -1]
     assert (rows.is_high_risk == (rows.cluster == risk.idxmax())).all()
+    (riskiest,) = labels.riskiest_cluster(spark, data_dir).collect()
+    assert (riskiest.risk_score, riskiest.share) == pytest.approx((risk.max(), rows.is_high_risk.mean()))
 
 
 def test_distances_and_profiles_describe_the_clusters(spark, data_dir):

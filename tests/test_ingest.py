@@ -99,7 +99,7 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
 
 def test_load_follows_each_files_own_layout_and_keeps_extra_columns(spark, tmp_path):
     source = write_files(
-        tmp_path / "in [1]",
+        tmp_path / "in [1, 2]",
         {
             "a b.csv": [f"{HEADER},Note", '1,5.5,2024-01-01,"late, ""urgent""",surplus', "2,pending"],
             "b.csv": ['\ufeff"TransactionStartTime","ChannelId","Amount","CustomerId"\r', "2024-01-02, web ,-3,3\r"],
@@ -117,6 +117,7 @@ def test_load_follows_each_files_own_layout_and_keeps_extra_columns(spark, tmp_p
         ("c.csv", "malformed times: 1, the first on line 3")
     }
     assert len(refused) == 3
+    assert output.read_text("load.txt") == "bad_times: 1 files, 2 rows\nok: 2 files, 3 rows\n"
 
 
 def test_a_rerun_loads_only_new_and_corrected_files(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_upserts_keep_one_row_per_key_across_compaction(spark, tmp_path, monkeyp
         with output.edition() as edition:
             changes = edition.upsert("table", pairs(spark, *((key, value) for key in keys)), ["key"])
             assert changes.count() == len(keys)
-            assert_same_rows(edition.read("table").collect(), expected.items())
+            assert_same_rows(output.read("table", including=edition).collect(), expected.items())
         assert_same_rows(Output(spark, tmp_path).read("table").collect(), expected.items())
     assert output.superseded()
     assert not any(path in name for path in output.superseded() for name in output.read("table").inputFiles())
