@@ -1,5 +1,6 @@
 """Missing values, numbers held as text, and bins."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -23,6 +24,11 @@ def double(value: float | None) -> Column:
     return F.lit(None).cast("double") if value is None else F.lit(float(value))
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array that keeps its type when empty, and is built in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def number(name: str) -> Column:
     """A numeric column as a double, with NaN turned into null so that aggregates skip it."""
     return F.expr(f"nanvl(double({_quoted(name)}), null)")

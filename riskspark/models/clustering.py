@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import feature_vector
+from riskspark.functions.values import array_literal, feature_vector
 from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.preprocessing import Standardiser
 from riskspark.operators.segments import MEANS, segment_profiles
@@ -60,7 +60,7 @@ def cluster_customers(
     assigned = scaled.withColumn("cluster", _nearest(_best_centres(scaled, [k], starts, seed, settle=True)[k]))
     profiles = segment_profiles(assigned, "cluster").drop("is_riskiest")
     by_risk = sorted(profiles.collect(), key=lambda row: (-row.risk_score, row.cluster))
-    in_order = F.lit([row.cluster for row in by_risk]).cast("array<int>")
+    in_order = array_literal([row.cluster for row in by_risk], "int")
     renumbered = (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
     means = [[scaler.scale(name, row[mean]) for name, mean in zip(RFM, MEANS)] for row in by_risk]
     distance = F.sqrt(_squared_distances(means)[F.col("cluster")])

@@ -156,7 +156,11 @@ def features_from_totals(totals: DataFrame, snapshot: Snapshot = None) -> DataFr
 
 
 def _snapshot_time(table: DataFrame, time: str, snapshot: Snapshot) -> Column:
-    """The snapshot in the type of the table's time column; by default that column's maximum."""
+    """The snapshot in the type of the table's time column.
+
+    The default, that column's maximum, is a subquery: scanning one column again costs less than
+    storing a row per customer, and keeps the result lazy.
+    """
     if snapshot is None:
         return table.agg(F.max(time)).scalar()
     return snapshot if isinstance(snapshot, Column) else F.lit(str(snapshot)).cast(table.schema[time].dataType)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.csv_fields import field_at, split_fields, unless_missing, unquote
 from riskspark.functions.times import parse_clock_time
-from riskspark.functions.values import parse_number
+from riskspark.functions.values import array_literal, parse_number
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
 from riskspark.schema import AMOUNT, CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME, TRANSACTION_FIELDS, Field
@@ -122,10 +122,11 @@ def parse_transactions(
     go into the map ``extra_columns``, so that the table keeps one schema whatever branches add.
     """
     fields = [field for field in TRANSACTION_FIELDS if field.name in columns]
-    extra_names = F.array_except("header", F.lit([field.header for field in fields]))
+    known_names = array_literal([field.header for field in fields], "string")
+    extra_names = F.array_except("header", known_names)
     layouts = checked.where(~is_refused()).select(
         "file_name",
-        F.transform(F.lit([field.header for field in fields]), _position).alias("_known_at"),
+        F.transform(known_names, _position).alias("_known_at"),
         extra_names.alias("_extra_names"),
         F.transform(extra_names, _position).alias("_extra_at"),
     )

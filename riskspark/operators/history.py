@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.times import next_month_start
+from riskspark.functions.values import array_literal
 from riskspark.operators.customers import activity_aggregates, with_rfm
 from riskspark.operators.validation import require_columns
 from riskspark.schema import CUSTOMER, REQUIRED_COLUMNS, RFM, TIME
@@ -43,7 +44,7 @@ def rfm_history(transactions: DataFrame, snapshots: Sequence[date] | None = None
         }
     )
     current_at = F.filter(
-        F.lit([str(snapshot) for snapshot in snapshots]).cast("array<date>"),
+        array_literal([str(snapshot) for snapshot in snapshots], "date"),
         lambda snapshot: (snapshot >= F.col("known_from")) & (snapshot < F.col("stale_from")),
     )
     midnight = F.col("snapshot_date").cast(transactions.schema[TIME].dataType)

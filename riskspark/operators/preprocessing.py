@@ -4,7 +4,6 @@ These are not MLlib's stages of the same purpose, whose results differ: its impu
 approximate and never lies between two values, and its scaler uses the sample deviation.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.statistics import varies
-from riskspark.functions.values import column, double, number
+from riskspark.functions.values import array_literal, column, double, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.profile.categorical import category_counts
 from riskspark.operators.profile.columns import per_column
@@ -123,7 +122,7 @@ class OneHotEncoder(Fitted):
     def flags(self, name: str) -> Column:
         """A column's block of slots, as an array."""
         known = self.categories[name]
-        slot = F.array_position(F.from_json(F.lit(json.dumps(known)), "array<string>"), column(name)).cast("int")
+        slot = F.array_position(array_literal(known, "string"), column(name)).cast("int")
         # A window of the right width, slid over zeros with a single 1 in the middle.
         zeros = F.array_repeat(F.lit(0), len(known))
         start = len(known) + 2 - F.coalesce(slot, F.lit(0))

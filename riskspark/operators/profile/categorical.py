@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import column, computed_once
+from riskspark.functions.values import array_literal, column, computed_once
 from riskspark.operators.profile.columns import per_column, text_columns
 from riskspark.operators.ranking import running_totals, slice_by_order
 from riskspark.operators.validation import require_columns
@@ -29,7 +29,7 @@ def category_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``row_count`` of each ``column_name`` and non-null ``category``, from one scan."""
     require_columns(table, columns)
     values = F.array(*map(column, columns)).cast("array<string>")
-    names = F.lit(list(columns)).cast("array<string>")
+    names = array_literal(columns, "string")
     return (
         table.select(F.posexplode(values).alias("column_no", "category"))
         .where(F.col("category").isNotNull())

@@ -28,10 +28,10 @@ def per_column(
     """One row per ``column_name`` with its named aggregates, all from a single scan."""
     if not columns:
         raise ValueError("The table has no column of the kind that this profile describes")
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), *(value.alias(key) for key, value in aggregates(name).items()))
-        for name in columns
-    ]
+    rows = []
+    for name in columns:
+        fields = {"column_name": F.lit(name), **aggregates(name)}
+        rows.append(F.named_struct(*(part for key, value in fields.items() for part in (F.lit(key), value))))
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 

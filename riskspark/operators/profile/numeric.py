@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +30,15 @@ class Box:
     median: Column
     q3: Column
 
-    @property
+    @cached_property
     def low_fence(self) -> Column:
         return self.q1 - FENCE_FACTOR * (self.q3 - self.q1)
 
-    @property
+    @cached_property
     def high_fence(self) -> Column:
         return self.q3 + FENCE_FACTOR * (self.q3 - self.q1)
 
-    @property
+    @cached_property
     def is_outlier(self) -> Column:
         return (self.value < self.low_fence) | (self.value > self.high_fence)
 

@@ -3,26 +3,24 @@
 Spark's ``percentile`` gathers every distinct value in one task. Here a wanted position is narrowed
 down by histograms instead. The first scan counts values in bands about 6% wide; each later scan
 splits only the ranges that hold a wanted position, until those hold a single value. Only histogram
-cells are shuffled and collected, and their number does not depend on the number of rows. Two or
-three scans are usual, for all columns and positions together, and a value that fills a third of
-the table is settled as soon as it is alone in a cell.
+cells are shuffled, and after the bands only one row per position is collected. Two or three scans
+are usual, for all columns and positions together, and a value that fills a third of the table is
+settled as soon as it is alone in a cell.
 """
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import number
+from riskspark.functions.values import array_literal, number
 from riskspark.sources.tables import small_table
 
 CELLS_PER_SCAN = 65_536
-MIN_CELLS_PER_RANGE = 16
+MIN_CELLS_PER_RANGE = 512
 
 # Natural logarithms of finite doubles lie within 750 of zero, so there are under 50,000 bands.
 _LOG_LIMIT = 750
@@ -39,13 +37,17 @@ class SortedValues(NamedTuple):
 class _Range(NamedTuple):
     """A column's ``size`` values from ``low`` to ``high``, which start at position ``start``."""
 
-    column_no: int
-    band: int
+    column: str
+    band: int | None
     low: float
     high: float
     start: int
     size: int
 
+    def offsets(self, positions: Iterable[int]) -> list[int]:
+        """Those of the positions that lie in this range, counted from its start."""
+        return [position - self.start for position in positions if 0 <= position - self.start < self.size]
+
 
 def order_statistics(
     table: DataFrame,
@@ -59,22 +61,19 @@ def order_statistics(
     """
     if not columns:
         return {}
-    sizes, holders = {}, {}
-    for column_no, cells in _histogram(_values(table, columns, weight), "column_no", F.lit(0)).items():
-        sizes[column_no] = sum(cell.size for cell in cells)
-        ranges = _ranges(cells, column_no, start=0)
-        for position in positions(sizes[column_no]):
-            holders[column_no, position] = _holder(ranges, position)
-
-    while unsettled := sorted({held for held in holders.values() if held.low < held.high}):
-        parts = _split(table, columns, weight, unsettled)
-        for (column_no, position), held in holders.items():
-            if held in parts:
-                holders[column_no, position] = _holder(parts[held], position)
-
-    found = {name: SortedValues(sizes.get(column_no, 0), {}) for column_no, name in enumerate(columns)}
-    for (column_no, position), held in holders.items():
-        found[columns[column_no]].at[position] = held.low
+    ranges = _bands(table, columns, weight)
+    sizes = {name: sum(band.size for band in ranges if band.column == name) for name in columns}
+    wanted = {name: set(positions(size)) for name, size in sizes.items() if size}
+    found = {name: SortedValues(size, {}) for name, size in sizes.items()}
+    while ranges:
+        unsettled = {}
+        for held in ranges:
+            offsets = held.offsets(wanted[held.column])
+            if held.low == held.high:
+                found[held.column].at.update({held.start + offset: held.low for offset in offsets})
+            elif offsets:
+                unsettled[held] = offsets
+        ranges = _narrow(table, unsettled, weight) if unsettled else []
     return found
 
 
@@ -124,7 +123,7 @@ def equal_frequency_cuts(
 
 
 def _values(table: DataFrame, columns: Sequence[str], weight: str | None) -> DataFrame:
-    """The columns' values, stacked. A value's band rises with it, logarithmically either side of zero."""
+    """The columns' values, stacked. Bands are logarithmic either side of zero, whose own band is null."""
     stacked = table.select(
         F.posexplode(F.array(*map(number, columns))).alias("column_no", "value"),
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
@@ -133,45 +132,41 @@ def _values(table: DataFrame, columns: Sequence[str], weight: str | None) -> Dat
     return stacked.where("value IS NOT NULL").withColumn("band", F.expr(f"int(floor(signum(value) * {magnitude}))"))
 
 
-def _histogram(values: DataFrame, group: str, cell: Column) -> dict[int, list[Row]]:
-    """Each group's occupied cells, in ascending order."""
-    cells = values.groupBy(group, "band", cell.alias("cell")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size")
-    )
-    by_group = defaultdict(list)
-    for row in sorted(cells.drop("cell").collect(), key=lambda row: row.low):
-        by_group[row[group]].append(row)
-    return by_group
+def _cell_aggregates() -> list[Column]:
+    return [F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size")]
 
 
-def _split(
-    table: DataFrame, columns: Sequence[str], weight: str | None, ranges: Sequence[_Range]
-) -> dict[_Range, list[_Range]]:
-    """Divide the ranges, at most one per wanted position, in one scan of just their columns."""
-    cells = max(MIN_CELLS_PER_RANGE, CELLS_PER_SCAN // len(ranges))
-    scanned = sorted({columns[held.column_no] for held in ranges})
+def _bands(table: DataFrame, columns: Sequence[str], weight: str | None) -> list[_Range]:
+    """Every column's occupied bands."""
+    cells = _values(table, columns, weight).groupBy("column_no", "band").agg(*_cell_aggregates())
+    ranges, starts = [], [0] * len(columns)
+    for column_no, band, low, high, size in sorted(cells.collect(), key=lambda cell: cell.low):
+        ranges.append(_Range(columns[column_no], band, low, high, starts[column_no], size))
+        starts[column_no] += size
+    return ranges
+
+
+def _narrow(table: DataFrame, offsets: Mapping[_Range, Sequence[int]], weight: str | None) -> list[_Range]:
+    """Divide the ranges in one scan of just their columns, and return the parts that hold the offsets."""
+    ranges, columns = list(offsets), sorted({held.column for held in offsets})
     bounds = small_table(
         table.sparkSession,
-        [
-            (range_no, scanned.index(columns[held.column_no]), held.band, held.low, held.high, held.size)
-            for range_no, held in enumerate(ranges)
-        ],
+        [(no, columns.index(held.column), held.band, held.low, held.high, held.size) for no, held in enumerate(ranges)],
         "range_no int, column_no int, band int, low double, high double, size bigint",
     )
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    in_band = _values(table, scanned, weight).join(F.broadcast(bounds), ["column_no", "band"])
-    cell = F.when(F.col("size") <= cells, value).otherwise(F.floor((value - low) / (high - low) * cells))
-    histogram = _histogram(in_band.where(value.between(low, high)), "range_no", cell)
-    return {held: _ranges(histogram[range_no], held.column_no, held.start) for range_no, held in enumerate(ranges)}
-
-
-def _ranges(cells: Sequence[Row], column_no: int, start: int) -> list[_Range]:
-    ranges = []
-    for cell in cells:
-        ranges.append(_Range(column_no, cell.band, cell.low, cell.high, start, cell.size))
-        start += cell.size
-    return ranges
-
-
-def _holder(ranges: Sequence[_Range], position: int) -> _Range:
-    return ranges[bisect_right(ranges, position, key=lambda held: held.start) - 1]
+    cells = max(MIN_CELLS_PER_RANGE, CELLS_PER_SCAN // len(ranges))
+    cell = F.expr(f"if(size <= {cells}, value, floor((value - low) / (high - low) * {cells}))")
+    parts = (
+        _values(table, columns, weight)
+        .join(F.broadcast(bounds), ["column_no", "band"])
+        .where("value BETWEEN low AND high")
+        .groupBy("range_no", cell)
+        .agg(*_cell_aggregates())
+        .withColumn("start", F.sum("size").over(Window.partitionBy("range_no").orderBy("low")) - F.col("size"))
+        .withColumn("wanted", array_literal(list(offsets.values()), "array<bigint>")[F.col("range_no")])
+        .where("exists(wanted, offset -> offset >= start AND offset < start + size)")
+    )
+    return [
+        ranges[no]._replace(low=low, high=high, start=ranges[no].start + start, size=size)
+        for no, low, high, start, size in parts.select("range_no", "low", "high", "start", "size").collect()
+    ]

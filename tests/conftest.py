@@ -7,6 +7,8 @@ from riskspark.session import open_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",

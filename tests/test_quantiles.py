@@ -29,6 +29,7 @@ def test_quartiles_interpolate_and_skip_missing_values(spark):
 @pytest.mark.parametrize("cells", [quantiles.CELLS_PER_SCAN, 1])
 def test_awkward_distributions_are_exact_however_few_cells_a_scan_has(spark, monkeypatch, cells):
     monkeypatch.setattr(quantiles, "CELLS_PER_SCAN", cells)
+    monkeypatch.setattr(quantiles, "MIN_CELLS_PER_RANGE", 16)
     random = np.random.default_rng(1)
     columns = {
         "signed_tail": random.standard_cauchy(5000),
