@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import computed_once, double, feature_vector, number
+from riskspark.functions.values import array_literal, computed_once, double, feature_vector, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.validation import complete_rows, count_labels, require_columns
 from riskspark.operators.woe import WoeEncoder
@@ -22,6 +22,7 @@ MAX_ITERATIONS = 1000
 
 # A fit has converged when a step would lower the objective by less than this.
 TOLERANCE = 1e-9
+STEP_FRACTIONS = tuple(2 ** (-exponent / 2) for exponent in range(80))
 
 
 @dataclass(frozen=True)
@@ -121,33 +122,41 @@ def _finish(weighted: DataFrame, features: Sequence[str], weights: np.ndarray, p
     else looks alike, and the solver then stops early. Newton steps do not depend on scale.
     """
     ridge = np.diag([0.0, *[penalty] * len(features)])
-    least, step = math.inf, np.zeros_like(weights)
+    inputs = [F.lit(1.0), *map(number, features)]
     for _ in range(MAX_ITERATIONS):
-        trial = weights - step
-        loss, gradient, hessian = _log_loss(weighted, features, trial)
-        objective = loss + trial @ ridge @ trial / 2
-        if objective > least * (1 + TOLERANCE):
-            step /= 2
-            continue
-        least, weights, gradient = objective, trial, gradient + ridge @ trial
-        step = np.linalg.solve(hessian + ridge, gradient)
-        if gradient @ step < TOLERANCE:
-            return weights - step
+        gradient, hessian = _derivatives(weighted, inputs, weights)
+        gradient += ridge @ weights
+        step = -np.linalg.solve(hessian + ridge, gradient)
+        if -gradient @ step < TOLERANCE:
+            return weights + step
+        weights = _best_along(weighted, inputs, weights, step, ridge)
     raise ArithmeticError(f"The logistic regression did not converge in {MAX_ITERATIONS} steps")
 
 
-def _log_loss(weighted: DataFrame, features: Sequence[str], weights: np.ndarray) -> list[np.ndarray]:
-    """The summed log loss at these weights, its gradient and its Hessian, from one aggregation."""
-    inputs = {f"x{index}": value for index, value in enumerate([F.lit(1.0), *map(number, features)])}
-    log_odds = sum(weight * value for weight, value in zip(weights.tolist(), inputs.values()))
-    rows = weighted.select(*(value.alias(name) for name, value in inputs.items()), log_odds.alias("z"), LABEL, "count")
+def _derivatives(weighted: DataFrame, inputs: Sequence[Column], weights: np.ndarray) -> list[np.ndarray]:
+    """The gradient and the Hessian of the summed log loss, from one aggregation."""
+    named = {f"_x{index}": value for index, value in enumerate(inputs)}
+    rows = weighted.withColumns({**named, "_p": 1 / (1 + F.exp(-_dot(weights, inputs)))})
 
     def per_input(factor: str) -> Column:
-        return F.array(*(F.expr(f"sum(count * {factor} * {name})") for name in inputs))
-
-    totals = rows.withColumn("p", F.expr("1 / (1 + exp(-z))")).agg(
-        F.expr(f"sum(count * (greatest(z, 0) - {LABEL} * z + log1p(exp(-abs(z)))))"),
-        per_input(f"(p - {LABEL})"),
-        F.array(*(per_input(f"p * (1 - p) * {name}") for name in inputs)),
-    )
-    return [np.array(total) for total in totals.first()]
+        return F.array(*(F.expr(f"sum(count * {factor} * {name})") for name in named))
+
+    hessian = F.array(*(per_input(f"_p * (1 - _p) * {name}") for name in named))
+    return [np.array(total) for total in rows.agg(per_input(f"(_p - {LABEL})"), hessian).first()]
+
+
+def _best_along(
+    weighted: DataFrame, inputs: Sequence[Column], weights: np.ndarray, step: np.ndarray, ridge: np.ndarray
+) -> np.ndarray:
+    """The weights after the best fraction of a step, the largest of equals. One aggregation tries them all."""
+    z = _dot(weights, inputs) + F.col("_fraction") * _dot(step, inputs)
+    loss = F.greatest(z, F.lit(0.0)) - F.col(LABEL) * z + F.log1p(F.exp(-F.abs(z)))
+    tried = weighted.withColumn("_fraction", F.explode(array_literal(STEP_FRACTIONS, "double")))
+    losses = dict(tried.groupBy("_fraction").agg(F.sum(F.col("count") * loss)).collect())
+    reached = [weights + fraction * step for fraction in STEP_FRACTIONS]
+    objective = np.array([losses[fraction] + at @ ridge @ at / 2 for fraction, at in zip(STEP_FRACTIONS, reached)])
+    return reached[np.argmax(objective <= objective.min() * (1 + TOLERANCE))]
+
+
+def _dot(weights: np.ndarray, inputs: Sequence[Column]) -> Column:
+    return sum(weight * value for weight, value in zip(weights.tolist(), inputs))
