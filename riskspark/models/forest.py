@@ -1,6 +1,6 @@
 """Applying a random forest that is stored as a table of ``tree_id`` and ``nodes``."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,8 @@ class Forest:
     """A forest whose probability is the mean, over its trees, of that of the leaf reached.
 
     Rows are scored where they lie, against a broadcast of the trees that is made once. A forest
-    too large for one broadcast is applied part by part, storing the running sums in between.
+    too large for one broadcast is applied part by part. A table stores its running sums in between,
+    so that one part is held at a time; a stream has to hold them all.
     """
 
     model_type = "random_forest"
@@ -103,11 +104,9 @@ def _sums(part: Broadcast, node_values: NodeValues, width: int, values: Sequence
     names = [f"sum_{index}" for index in range(width)]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    def walk_trees(*columns: pa.Array) -> pa.Array:
         trees = Trees(**part.value)
-        lines = node_values(trees)
-        for columns in batches:
-            leaves = trees.leaves(as_points(columns if isinstance(columns, tuple) else [columns]))
-            yield pa.StructArray.from_arrays([line.take(leaves).sum(axis=0) for line in lines], names)
+        leaves = trees.leaves(as_points(columns))
+        return pa.StructArray.from_arrays([line.take(leaves).sum(axis=0) for line in node_values(trees)], names)
 
     return walk_trees(*values)

@@ -47,8 +47,8 @@ def test_customer_features_read_three_columns_and_shuffle_only_aggregates(spark,
 
 
 @pytest.mark.parametrize("query", [profiles.outlier_rows, encoding.one_hot, encoding.impute_median])
-def test_applying_a_fit_shuffles_nothing(spark, small_data_dir, plan_of, query):
-    assert "Exchange" not in plan_of(query(spark, small_data_dir))
+def test_applying_a_fit_uses_constants_and_shuffles_nothing(spark, small_data_dir, plan_of, query):
+    assert not re.search("Exchange|from_json", plan_of(query(spark, small_data_dir)))
 
 
 def test_no_window_spans_a_whole_run_or_label(spark, small_data_dir, plan_of):
@@ -63,6 +63,13 @@ def test_history_scans_the_log_once_for_all_snapshots(spark, small_data_dir, pla
     assert len(steps(plan_of(rfm_history(read_table(spark, small_data_dir, "payments"))), "Scan parquet")) == 1
 
 
+def test_several_forests_share_one_trip_to_python(spark, small_data_dir, plan_of):
+    scored = read_table(spark, small_data_dir, "labelled_customers")
+    for saved in open_registry(spark, small_data_dir).load_all():
+        scored = saved.model.score(scored, f"run_{saved.run_id}")
+    assert len(steps(plan_of(scored), "ArrowEvalPython")) == 1
+
+
 def test_a_request_is_parsed_once_and_scored_once_without_a_shuffle(spark, small_data_dir, plan_of):
     requests = valid_requests(read_table(spark, small_data_dir, "score_requests"))
     plan = plan_of(decide(requests, open_registry(spark, small_data_dir).load()).select(*RESPONSE_COLUMNS))
