@@ -17,6 +17,7 @@ from riskspark.functions.values import any_null, number
 from riskspark.models.forest import Forest
 from riskspark.models.logistic import LogisticModel
 from riskspark.operators.concurrency import side_by_side
+from riskspark.operators.validation import require_columns
 from riskspark.schema import RFM
 from riskspark.sources.tables import small_table
 
@@ -67,9 +68,10 @@ class Registry:
         candidates = self.servable_runs()
         if model_type:
             candidates = candidates.where(F.col("model_type") == model_type)
-        merit = {"latest": [], "best": [F.desc_nulls_last("roc_auc")]}[policy]
+        merits = {"latest": [], "best": ["roc_auc"]}[policy]
+        require_columns(candidates, merits)
         is_forest = F.col("model_type") == Forest.model_type
-        run = candidates.orderBy(*merit, is_forest.desc(), F.desc("saved_at"), "run_id").first()
+        run = candidates.orderBy(*map(F.desc, merits), is_forest.desc(), F.desc("saved_at"), "run_id").first()
         if run is None:
             raise NoModelError(f"There is no saved {model_type or 'model'} to serve")
         return run

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskspark.models.runs import compare_runs
-from riskspark.operators import metrics
+from riskspark.operators import metrics, skew
 from riskspark.plans.training import compare_sessions, record_runs
 from riskspark.queries import evaluation
 from riskspark.sources.outputs import Output
@@ -32,7 +32,9 @@ def test_ties_count_half_and_unusable_rows_are_skipped(spark):
     assert metrics.evaluate(table.where("run_id = 3")).isEmpty()
 
 
-def test_the_area_is_exact_and_its_estimate_close_even_for_crowded_probabilities(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_the_area_is_exact_and_its_estimate_close_even_for_crowded_probabilities(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(3)
     spread = np.round(random.random(1500), 3)
     label = (random.random(1500) < spread).astype(int).tolist()
