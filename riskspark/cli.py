@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from riskspark.models.registry import NoModelError, Policy, Registry
 from riskspark.models.runs import open_registry
 from riskspark.operators.exports import CsvStyle
-from riskspark.plans import features, ingest, labelling, profiling, refresh, scoring, training
+from riskspark.plans import features, ingest, labelling, profiling, refresh, review, scoring, training
 from riskspark.session import open_session
+from riskspark.sources.outputs import Output
 from riskspark.streaming import ingest as ingest_stream
 from riskspark.streaming import requests as request_streams
 from riskspark.streaming import transactions as transaction_streams
@@ -26,6 +28,20 @@ def show_model(spark: SparkSession, registry: Registry, policy: Policy = "latest
     registry.describe(policy).show(truncate=False, vertical=True)
 
 
+def run_query(spark: SparkSession, query: str, data_dir: str, output_path: str) -> Output:
+    """Run one of the ready-made queries over a data folder, and publish its ``result``."""
+    try:
+        ask = pkgutil.resolve_name(f"riskspark.queries.{query}")
+    except (AttributeError, ImportError):
+        ask = None
+    if not inspect.isfunction(ask):
+        raise ValueError(f"There is no query {query}")
+    output = Output(spark, output_path)
+    with output.edition(query) as edition:
+        edition.replace("result", ask(spark, data_dir)).show(truncate=40)
+    return output
+
+
 JOBS: dict[str, Callable] = {
     "load": ingest.load_exports,
     "profile": profiling.write_profile,
@@ -37,10 +53,13 @@ JOBS: dict[str, Callable] = {
     "label-by-cluster": labelling.label_by_cluster,
     "compare-labels": labelling.compare_labels,
     "train": training.train_from_transactions,
+    "validate": review.write_validation,
     "model": show_model,
     "score-requests": scoring.score_requests,
     "score-customers": scoring.score_customers,
+    "drift": review.write_drift,
     "refresh": refresh.refresh,
+    "query": run_query,
     "follow-exports": ingest_stream.follow_exports,
     "follow-activity": transaction_streams.follow_activity,
     "follow-behaviour": transaction_streams.follow_behaviour,
@@ -53,12 +72,14 @@ JOBS: dict[str, Callable] = {
 # For each parameter that a job may have, the command-line arguments that supply it.
 ARGUMENTS: dict[str, dict[str, dict]] = {
     "name": {"name": {"help": "names this refresh; give the same name again to resume it"}},
+    "query": {"query": {"help": "module and function in riskspark.queries, such as profiles.profile_box"}},
+    "data_dir": {"data_dir": {"help": "folder of Parquet tables"}},
     "source": {"source": {"help": "input file or folder"}},
     "exports_path": {"exports_path": {"help": "folder of delivered CSV files"}},
     "history_path": {"history_path": {"help": "earlier transactions"}},
     "workspace": {"workspace": {"help": "folder for the outputs of all refreshes"}},
     "output_path": {"output_path": {"help": "output folder; each run adds an edition to it"}},
-    "store_path": {"store_path": {"help": "run store; each training session is added to it"}},
+    "store_path": {"store_path": {"help": "run store: the folder that training sessions are added to"}},
     "registry": {"models": {"help": "run store, or folder with model_runs.parquet and forest_trees.parquet"}},
     "landing": {
         "path": {"help": "folder in which files arrive"},

@@ -17,8 +17,10 @@ from riskspark.operators.validation import complete_rows
 from riskspark.schema import LABEL, RFM, SEED
 from riskspark.sources.scratch import materialise
 
+# The number of clusters, the random starts of which the best is kept, and the most steps of a start.
 CLUSTERS = 3
 STARTS = 10
+SWEEP_STARTS = 6
 MAX_ITERATIONS = 300
 
 # A start stops when no centre moves by more than this many standard deviations. The looser limit
@@ -71,7 +73,7 @@ def cluster_customers(
 
 
 def sweep_cluster_counts(
-    customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = 4, seed: int = SEED
+    customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = SWEEP_STARTS, seed: int = SEED
 ) -> DataFrame:
     """How much of the spread each number of clusters explains. Counts above the distinct points are left out."""
     scaled, scaler = _standardised(customers)

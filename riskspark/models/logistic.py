@@ -22,6 +22,7 @@ MAX_ITERATIONS = 1000
 
 # A fit has converged when a step would lower the objective by less than this.
 TOLERANCE = 1e-9
+
 STEP_FRACTIONS = tuple(2 ** (-exponent / 2) for exponent in range(80))
 
 

@@ -19,7 +19,7 @@ from riskspark.sources import files
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.tables import read_table, small_table, table_path
 
-EXPERIMENT = "credit_risk"
+EXPERIMENT = "customer_risk"
 COMPARISON_PLACES = 3
 
 RUN_SCHEMA = (
@@ -54,6 +54,10 @@ class RunStore(Output):
             raise NoModelError(f"No run has been recorded in {self.path}")
         return Registry(self.read("model_runs"), self.read("forest_trees") if "forest_trees" in self else None)
 
+    def training_customers(self) -> DataFrame:
+        """The customers that the models of the latest tested session learnt from."""
+        return self.read("predictions").where(F.col("subset") == "train")
+
     def next_id(self, table: str, column: str) -> int:
         """The id after the highest one in use."""
         highest = self.read(table).agg(F.max(column)).first()[0] if table in self else None

@@ -21,6 +21,7 @@ from riskspark.sources.tables import small_table
 BEHAVIOUR_COLUMNS = (CUSTOMER, TIME, FRAUD, PRODUCT)
 TRAINING_COLUMNS = (*REQUIRED_COLUMNS, FRAUD, PRODUCT)
 
+# Customers are high-risk from this quantile of the behaviour scores upwards.
 RISK_QUANTILE = 0.7
 
 # Scores that are equal on paper can differ in their last bits; this keeps them on the same side.

@@ -18,6 +18,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 # Outliers lie more than this many interquartile ranges outside the quartiles.
 FENCE_FACTOR = 1.5
+
 HISTOGRAM_BINS = 30
 
 

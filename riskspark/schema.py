@@ -13,6 +13,8 @@ PROVIDER = "provider_id"
 
 LABEL = "is_high_risk"
 PROBABILITY = "probability"
+
+# The features that the models use, in order, and the seed of every random choice.
 RFM = ("recency", "frequency", "monetary_total")
 SEED = 42
 
@@ -44,6 +46,7 @@ TRANSACTION_FIELDS = (
 )
 HEADERS = {field.name: field.header for field in TRANSACTION_FIELDS}
 
+# The columns that every transaction table needs, and those that identify rather than measure.
 REQUIRED_COLUMNS = (CUSTOMER, AMOUNT, TIME)
 IDENTIFIERS = ("transaction_id", "batch_id", "account_id", "subscription_id", CUSTOMER)
 

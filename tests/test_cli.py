@@ -5,9 +5,10 @@ import inspect
 import pytest
 
 from riskspark import cli
+from riskspark.plans.training import logistic_baseline, train_and_test
 from riskspark.sources.outputs import Output
 from riskspark.sources.tables import table_path
-from tests.support import keyed, write_files
+from tests.support import keyed, labelled_customers, write_files
 
 
 def run(*arguments):
@@ -35,6 +36,24 @@ def test_a_stream_without_an_interval_catches_up_and_stops(spark, small_data_dir
     assert not Output(spark, tmp_path).read("daily_fraud").isEmpty()
 
 
+def test_a_trained_model_is_validated_and_watched(spark, small_data_dir, tmp_path):
+    train_and_test(labelled_customers(spark, 500), tmp_path / "runs", [logistic_baseline])
+    assert run("validate", tmp_path / "runs", tmp_path / "review") == 0
+    assert run("drift", table_path(small_data_dir, "score_requests"), tmp_path / "runs", tmp_path / "review") == 0
+    review = Output(spark, tmp_path / "review")
+    assert sum(row.row_count for row in review.read("calibration").collect()) == 100
+    assert sum(row.customers for row in review.read("evidence").collect()) == 3 * 400
+    assert sum(row.train_count for row in review.read("drift").collect()) == 3 * 400
+    assert review.read_text("drift.txt").count("population stability index") == 3
+
+
+def test_a_query_is_found_by_name(spark, small_data_dir, tmp_path):
+    assert run("query", "profiles.profile_overview", small_data_dir, tmp_path) == 0
+    assert Output(spark, tmp_path).read("result").count() == 16
+    for unknown in ("profiles", "profiles.nothing", "nothing.at_all"):
+        assert run("query", unknown, small_data_dir, tmp_path) == 1
+
+
 def test_problems_with_the_input_are_reported_in_a_line(spark, tmp_path, capsys):
     assert run("label", tmp_path / "nowhere", tmp_path / "out") == 1
     assert run("model", tmp_path) == 1
