@@ -10,9 +10,9 @@ _COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of a line, with their quotes still on."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The comma-separated fields of a line. A field may stand in double quotes, with inner ones doubled."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ","))
 
 
 def field_at(line: Column, position: Column) -> Column:
@@ -25,12 +25,11 @@ def field_at(line: Column, position: Column) -> Column:
     return F.when(line.contains('"'), F.try_element_at(split_fields(line), position)).otherwise(direct)
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing double quotes, and with doubled inner quotes made single."""
-    inner = F.regexp_replace(field, r'\A"|"\z|"(")(?!\z)', "$1")
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
 def unless_missing(text: Column) -> Column:
     """The text unchanged, or null if it is one of the missing-value markers."""
     return F.when(~text.isin(*MISSING_MARKERS), text)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -1,6 +1,7 @@
 """Missing values, numbers held as text, and bins."""
 
 import json
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -63,7 +64,7 @@ def parse_number(text: Column, data_type: str = "double") -> Column:
     if data_type != "double":
         return text.try_cast(data_type)
     value = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def total(value: Column | str) -> Column:

@@ -59,13 +59,14 @@ def cluster_customers(
     ``ValueError`` with fewer than ``at_least`` customers.
     """
     scaled, scaler = _standardised(customers, at_least)
-    assigned = scaled.withColumn("cluster", _nearest(_best_centres(scaled, [k], starts, seed, settle=True)[k]))
+    centres = _best_centres(scaled, [k], starts, seed, settle=True)[k]
+    assigned = scaled.withColumn("cluster", _nearest(_literal(centres)))
     profiles = segment_profiles(assigned, "cluster").drop("is_riskiest")
     by_risk = sorted(profiles.collect(), key=lambda row: (-row.risk_score, row.cluster))
     in_order = array_literal([row.cluster for row in by_risk], "int")
     renumbered = (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
     means = [[scaler.scale(name, row[mean]) for name, mean in zip(RFM, MEANS)] for row in by_risk]
-    distance = F.sqrt(_squared_distances(means)[F.col("cluster")])
+    distance = F.sqrt(_squared_distances(_literal(means))[F.col("cluster")])
     return Clustering(
         assigned.withColumn("cluster", renumbered).withColumn("distance", distance).drop(*_SCALED),
         profiles.withColumn("cluster", renumbered).withColumn("is_riskiest", F.col("cluster") == 0),
@@ -77,11 +78,10 @@ def sweep_cluster_counts(
 ) -> DataFrame:
     """How much of the spread each number of clusters explains. Counts above the distinct points are left out."""
     scaled, scaler = _standardised(customers)
-    found = {k: centres for k, centres in _best_centres(scaled, counts, starts, seed).items() if len(centres) == k}
-    memberships = F.array(*(F.struct(F.lit(k), _nearest(centres)) for k, centres in found.items()))
+    found = [centres for k, centres in _best_centres(scaled, counts, starts, seed).items() if len(centres) == k]
     clusters = (
-        scaled.select(*_SCALED, F.inline(memberships.cast("array<struct<k: int, cluster: int>>")))
-        .groupBy("k", "cluster")
+        scaled.withColumn("centres", F.explode(array_literal(found, "array<array<double>>")))
+        .groupBy(F.size("centres").alias("k"), _nearest(F.col("centres")).alias("cluster"))
         .agg(F.count("*").alias("size"), sum(map(F.var_pop, _SCALED)).alias("spread"))
     )
     # Standardising gave every feature that varies a variance of 1.
@@ -132,18 +132,22 @@ def _occupied_centres(scaled: DataFrame, model: KMeansModel, k: int) -> Centres:
     """The model's centres that have members. MLlib may leave too few; the farthest points then make more."""
     centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
     while len(centres) < k:
-        gap, *point = scaled.agg(F.max(F.struct(F.array_min(_squared_distances(centres)), *_SCALED))).first()[0]
+        farthest = F.max(F.struct(F.array_min(_squared_distances(_literal(centres))), *_SCALED))
+        gap, *point = scaled.agg(farthest).first()[0]
         if gap <= _SAME_POINT:
             break
         centres.append(point)
     return centres
 
 
-def _squared_distances(centres: Centres) -> Column:
-    sums = (" + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(_SCALED, centre)) for centre in centres)
-    return F.array(*map(F.expr, sums)).cast("array<double>")
+def _literal(centres: Centres) -> Column:
+    return array_literal(centres, "array<double>")
 
 
-def _nearest(centres: Centres) -> Column:
+def _squared_distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: sum((F.col(name) - centre[i]) ** 2 for i, name in enumerate(_SCALED)))
+
+
+def _nearest(centres: Column) -> Column:
     distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

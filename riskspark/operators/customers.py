@@ -62,16 +62,14 @@ def behaviour_patterns(transactions: DataFrame) -> DataFrame:
     The mean does not wrap at midnight: 23:00 and 01:00 average to 12.
     """
     require_columns(transactions, [CUSTOMER, PRODUCT, CHANNEL, TIME])
-    # Two distinct counts triple the rows they read, so they read combinations rather than the log.
-    combinations = (
+    return (
         known_customers(transactions)
-        .groupBy(CUSTOMER, PRODUCT, CHANNEL)
-        .agg(F.sum(F.hour(TIME)).alias("hour_sum"), F.count(TIME).alias("timed_rows"))
-    )
-    return combinations.groupBy(CUSTOMER).agg(
-        F.count_distinct(PRODUCT).alias("unique_products"),
-        F.count_distinct(CHANNEL).alias("unique_channels"),
-        F.try_divide(F.sum("hour_sum"), F.sum("timed_rows")).alias("avg_transaction_hour"),
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count_distinct(PRODUCT).alias("unique_products"),
+            F.count_distinct(CHANNEL).alias("unique_channels"),
+            F.avg(F.hour(TIME)).alias("avg_transaction_hour"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.csv_fields import field_at, split_fields, unless_missing, unquote
+from riskspark.functions.csv_fields import field_at, split_fields, unless_missing
 from riskspark.functions.times import parse_clock_time
 from riskspark.functions.values import array_literal, parse_number
 from riskspark.operators.skew import lookup_join
@@ -35,15 +35,15 @@ class CsvStyle:
     time_format: str | None = None
 
     def parse_time(self, text: Column) -> Column:
+        """Text as a clock time; null if it is malformed."""
         if self.time_format is None:
             return parse_clock_time(text)
         # The pattern is tried first because a zoneless parse raises on malformed text.
         pattern = F.lit(self.time_format)
         return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
 
-    def parse(self, field: Field) -> Column:
-        """A column of text as the type of its field; null where it cannot be read."""
-        text = F.col(field.name)
+    def parse(self, field: Field, text: Column) -> Column:
+        """Text as the type of its field; null where it cannot be read."""
         if field.data_type == "string" or (field.name == CUSTOMER and self.text_ids):
             return text
         return self.parse_time(text) if field.name == TIME else parse_number(text, field.data_type)
@@ -52,7 +52,7 @@ class CsvStyle:
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` of each file that has a first line, as an array of column names, found in one scan."""
     require_columns(lines, LINE_COLUMNS)
-    names = F.transform(split_fields(F.col("line_text")), unquote)
+    names = split_fields(F.col("line_text"))
     return materialise(lines.where(F.col("line_no") == 1).select("file_name", names.alias("header")))
 
 
@@ -134,13 +134,11 @@ def parse_transactions(
     texts = (
         lookup_join(lines.where(_is_data()), layouts, "file_name", "inner")
         .withColumn("_fields", split_fields(F.col("line_text")))
-        .select(
-            *kept,
-            *(_text_at(F.col("_known_at")[index]).alias(field.name) for index, field in enumerate(fields)),
-            F.map_from_arrays("_extra_names", F.transform("_extra_at", _text_at)).alias("extra_columns"),
-        )
+        .withColumn("_known", F.transform("_known_at", _text_at))
+        .withColumn("extra_columns", F.map_from_arrays("_extra_names", F.transform("_extra_at", _text_at)))
     )
-    return texts.withColumns({field.name: style.parse(field) for field in fields})
+    typed = (style.parse(field, F.get("_known", index)).alias(field.name) for index, field in enumerate(fields))
+    return texts.select(*kept, *typed, "extra_columns")
 
 
 def detect_style(lines: DataFrame, checked: DataFrame) -> CsvStyle:
@@ -171,7 +169,7 @@ def _position(name: Column | str) -> Column:
 
 
 def _text_at(position: Column) -> Column:
-    return unless_missing(unquote(F.try_element_at("_fields", position)))
+    return unless_missing(F.try_element_at("_fields", position))
 
 
 def _with_time(lines: DataFrame, style: CsvStyle) -> DataFrame:
@@ -180,7 +178,7 @@ def _with_time(lines: DataFrame, style: CsvStyle) -> DataFrame:
     outcome = F.when(text.isNull(), "missing").when(F.col(TIME).isNull(), "bad").otherwise("parsed")
     return (
         lines.withColumn("_time_text", field_at(F.col("line_text"), F.col("_time_at")))
-        .withColumn("_time_text", unless_missing(unquote(text)))
+        .withColumn("_time_text", unless_missing(text))
         .withColumn(TIME, style.parse_time(text))
         .withColumn("outcome", outcome)
     )

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskspark.functions.csv_fields import split_fields, unquote
+from riskspark.functions.csv_fields import field_at, split_fields
 from riskspark.functions.times import parse_clock_time
 from riskspark.functions.values import parse_number
 from riskspark.operators import exports
@@ -63,7 +63,9 @@ def test_fields_survive_a_trip_through_a_csv_writer(spark, records):
             line = io.StringIO()
             csv.writer(line, quoting=quoting, lineterminator="").writerow(record)
             expected[line.getvalue()] = record
-    assert applied(spark, lambda line: F.transform(split_fields(line), unquote), expected) == expected
+    assert applied(spark, split_fields, expected) == expected
+    second = applied(spark, lambda line: F.coalesce(field_at(line, F.lit(2)), F.lit("")), expected)
+    assert second == {line: [*record, ""][1] for line, record in expected.items()}
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
