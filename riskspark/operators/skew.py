@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from riskspark.functions.values import column, total
 from riskspark.sources.scratch import materialise
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key with this share of the rows is hot, so there are at most 10,000 hot keys.
 HOT_KEY_SHARE = 1e-4

@@ -52,12 +52,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     from the block's first id plus the lines of the file's earlier blocks. The ids are stored first,
     because a second scan could cut the files differently.
     """
-    block = F.concat_ws("@", "file_name", "block_start")
-    lines = materialise(scanned.withColumn("_id", F.monotonically_increasing_id())).withColumn("_block", block)
-    blocks = lines.groupBy("_block", "file_name", "block_start").agg(
-        F.min("_id").alias("first_id"), F.count("*").alias("lines")
+    stored = materialise(scanned.withColumn("id", F.monotonically_increasing_id()))
+    # A hashed key keeps a million blocks small enough to broadcast; the range of ids keeps the join exact.
+    lines = stored.withColumn("block", F.xxhash64("file_name", "block_start"))
+    blocks = lines.groupBy("block", "file_name", "block_start").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("lines")
     )
     earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("lines")
-    shifts = materialise(blocks.select("_block", (earlier_lines + 1 - F.col("first_id")).alias("_shift")))
-    numbered = lookup_join(lines, shifts, "_block", "inner")
-    return numbered.select("file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line_text")
+    offsets = materialise(blocks.select("block", "first_id", "lines", earlier_lines.alias("earlier_lines")))
+    in_block = F.col("id") - F.col("first_id") + 1
+    return (
+        lookup_join(lines, offsets, "block", "inner")
+        .where(in_block.between(1, F.col("lines")))
+        .select("file_name", (F.col("earlier_lines") + in_block).alias("line_no"), "line_text")
+    )
