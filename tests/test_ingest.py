@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.csv_fields import field_at, split_fields
 from riskspark.functions.times import parse_clock_time
 from riskspark.functions.values import parse_number
-from riskspark.operators import exports
+from riskspark.operators import exports, skew
 from riskspark.plans.features import prepare_features
 from riskspark.plans.ingest import load_exports
 from riskspark.plans.labelling import label_by_behaviour
@@ -144,6 +144,19 @@ def test_real_files_load_like_their_line_table(spark, small_data_dir, tmp_path):
     assert_same_table(loaded.select(*HEADERS), ingest.load_transactions(spark, small_data_dir).select(*HEADERS))
 
 
+def test_files_load_alike_when_their_headers_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_SHARE", 0.3)
+    contents = {
+        "hot.csv": [HEADER, *(f"{customer},1,2024-01-01" for customer in range(40))],
+        "small.csv": ["Amount,CustomerId,TransactionStartTime", "1,40,2024-01-01"],
+        "bad.csv": [HEADER, "41,1,soon"],
+    }
+    output = load_exports(spark, write_files(tmp_path / "in", contents), tmp_path / "out")
+    assert set(keyed(output.read("transactions"))) == set(range(41))
+    assert output.read("refused").count() == 2
+
+
 def test_a_line_table_is_not_loaded_twice(spark, tmp_path):
     lines = [("a", 1, HEADER), ("a", 2, "1,1,2024-01-01")]
     small_table(spark, lines, LINE_SCHEMA).write.parquet(str(tmp_path / "lines"))

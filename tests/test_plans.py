@@ -11,6 +11,7 @@ from riskspark.operators.requests import valid_requests
 from riskspark.operators.split import stratified_split
 from riskspark.queries import encoding, evaluation, features, ingest, labels, profiles
 from riskspark.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -59,6 +60,17 @@ def test_no_window_spans_a_whole_run_or_label(spark, small_data_dir, plan_of):
         assert all("_slice" in window for window in windows if re.search("probability|customer_id", window))
 
 
+@pytest.mark.parametrize("query", [labels.behaviour_label, labels.rfm_clusters, profiles.profile_concentration])
+def test_a_result_survives_the_loss_of_all_cached_and_shuffled_data(spark, small_data_dir, query):
+    result = query(spark, small_data_dir)
+    before = result.collect()
+    context = spark.sparkContext._jsc
+    for cached in list(context.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_history_scans_the_log_once_for_all_snapshots(spark, small_data_dir, plan_of):
     assert len(steps(plan_of(rfm_history(read_table(spark, small_data_dir, "payments"))), "Scan parquet")) == 1
 

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order, the batching and the restarts."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from riskspark.sources.outputs import Output
 from riskspark.sources.tables import read_table
 from riskspark.streaming import ingest, requests, transactions
 from riskspark.streaming.runner import Landing
-from tests.support import assert_matches_sql, keyed, request_log, write_files
+from tests.support import assert_matches_sql, assert_same_rows, keyed, request_log, write_files
 
 
 def stop_at_batch(patch, number, published):
@@ -72,6 +74,28 @@ def test_request_streams_survive_stops(spark, small_data_dir, tmp_path, monkeypa
     assert_matches_sql(Output(spark, tmp_path / "out").read(table), sql, small_data_dir)
 
 
+def test_a_running_stream_with_text_ids_ages_its_idle_customers(spark, tmp_path):
+    def land(customer, day):
+        record = {"customer_id": customer, "amount": -5, "transaction_start_time": f"2024-01-{day}T00:00:00"}
+        write_files(tmp_path, {customer: [json.dumps(record)]})
+        (tmp_path / customer).rename(tmp_path / "in" / f"{customer}.json")
+
+    (tmp_path / "in").mkdir()
+    schema = "customer_id string, amount double, transaction_start_time timestamp_ntz"
+    landing = Landing(str(tmp_path / "in"), "json", interval="1 second", schema=schema)
+    stream = transactions.follow_activity(spark, landing, tmp_path / "out")
+    try:
+        for customer, day in (("C1", 10), ("C2", 17)):
+            land(customer, day)
+            # A listing that began just before the file landed would end the first wait early.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    current = transactions.current_rfm(Output(spark, tmp_path / "out"))
+    assert_same_rows(current.collect(), [("C1", 7, 1, 5.0), ("C2", 0, 1, 5.0)])
+
+
 def test_a_late_older_request_does_not_replace_a_newer_one(spark, small_data_dir, tmp_path):
     body = {"recency": 1, "frequency": 1, "monetary_total": 1, "customer_id": ""}
     landing, models = Landing(str(tmp_path / "in"), "json"), open_registry(spark, small_data_dir)
