@@ -15,6 +15,12 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system's scheme, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
