@@ -1,6 +1,7 @@
 """Listings and small text files, through Hadoop so that any cluster file system works."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A text file's first line as Spark would read it, without reading on; ``None`` if it has no lines."""
+    system, location = _locate(spark, path)
+    length = system.getFileStatus(location).getLen()
+    split = getattr(spark._jvm, "org.apache.hadoop.mapreduce.lib.input.FileSplit")(location, 0, length, None)
+    split = getattr(spark._jvm, "org.apache.hadoop.mapred.FileSplit")(split)
+    reader = getattr(spark._jvm, "org.apache.hadoop.mapred.LineRecordReader")(system.getConf(), split)
+    try:
+        line = reader.createValue()
+        return line.toString() if reader.next(reader.createKey(), line) else None
+    finally:
+        reader.close()
+
+
 def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a wildcard pattern; none if there is no such folder."""
     system, location = _locate(spark, f"{literal_pattern(path)}/{pattern}")
@@ -65,7 +86,7 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a text file that readers see either whole or not at all."""
     system, location = _locate(spark, path)
-    unfinished = location.suffix(".unfinished")
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
     stream = system.create(unfinished, False)
     try:
         stream.write(text.encode())

@@ -4,64 +4,73 @@ Each run of a job writes plain Parquet tables and text files into a new numbered
 *edition*, and ends by adding a manifest::
 
     out/00000001-label/training_set/part-....parquet
-    out/00000001-label/_manifest.json
+    out/_manifests/00000001.json
 
-Readers ignore an edition without a manifest, so a stopped run leaves nothing half-written in
-sight, and the tag in an edition's name tells a rerun what is already done. Nothing is ever
-overwritten or deleted: ``Output.superseded`` names what a retention policy may expire.
+A manifest names the folders that make up every table at that point, and the work that is done. So only
+the newest is ever read, however old the output is, and a stopped run leaves nothing half-written in sight.
+Nothing is ever overwritten or deleted: ``Output.superseded`` names what a retention policy may expire.
 """
 
 import json
 import logging
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskspark.sources import files
-from riskspark.sources.scratch import materialise
 
-MANIFEST = "_manifest.json"
+# Appends and upserts write only their own rows, until a table has this many small layers.
+MAX_LAYERS = 16
+SMALL_LAYER_BYTES = 128 * 2**20
 
-# An upsert writes only its changed rows, until a reader would have to merge this many editions.
-MAX_UPSERT_LAYERS = 16
+# Upserts are then folded into those of this many hash buckets that they touch.
+BUCKETS = 64
 
-_DIGITS = 8
+_BATCH_TAG = re.compile(r"batch-(\d+)")
 _log = logging.getLogger(__name__)
 
-# How each table or file was written: by name in a manifest, and by path among a table's layers.
-Entries = dict[str, dict]
-
 
 class Output:
-    """The editions that a folder held when it was opened, and those added through this object.
+    """A folder as it stood when it was opened, with the editions added through this object.
 
-    One job writes to a folder at a time; any number may read it.
+    One job writes to a folder at a time; any number may read it. Each of the ``tables`` lists its ``layers``,
+    the folders of its writes from the newest on, and its ``parts``, the folder that holds each partition.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._editions = files.child_names(spark, self.path, "[0-9]" * _DIGITS + "-*")
-        self._manifests: dict[str, Entries | None] = {}
+        self._published = self._count_manifests()
+        self._manifest = {"tables": {}, "tags": [], "last_batch": -1}
+        if self._published:
+            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self._published)))
+
+    @property
+    def tables(self) -> dict[str, dict]:
+        return self._manifest["tables"]
 
     @contextmanager
     def edition(self, tag: str = "run") -> Iterator["Edition"]:
         """Open the next edition. It is published when the block ends without an error."""
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"A tag becomes a folder name, so it cannot be {tag!r}")
-        number = int(self._editions[-1][:_DIGITS]) + 1 if self._editions else 1
-        folder = f"{number:0{_DIGITS}d}-{tag}"
-        self._editions.append(folder)
-        self._manifests[folder] = None
-        edition = Edition(self, f"{self.path}/{folder}")
+        name = f"{self._published + 1:08d}-{tag}"
+        attempts = chain([name], (f"{name}.{attempt}" for attempt in count(2)))
+        edition = Edition(self, next(each for each in attempts if not files.exists(self.spark, f"{self.path}/{each}")))
         yield edition
-        files.write_text(self.spark, f"{edition.path}/{MANIFEST}", json.dumps(edition.contents))
-        self._manifests[folder] = edition.contents
+        # A stream's batches come in order, so one number remembers them all.
+        batch = _BATCH_TAG.fullmatch(tag)
+        done = {"last_batch": int(batch[1])} if batch else {"tags": sorted({*self._manifest["tags"], tag})}
+        manifest = {**self._manifest, **done, "tables": self.tables | edition.tables}
+        files.write_text(self.spark, self._manifest_path(self._published + 1), json.dumps(manifest))
+        self._manifest, self._published = manifest, self._published + 1
 
     def once(self, tag: str, work: Callable[["Edition"], object]) -> bool:
         """Publish ``work`` as an edition unless this tag is done already, and say whether it ran."""
@@ -73,104 +82,116 @@ class Output:
 
     def is_done(self, tag: str) -> bool:
         """Whether an edition with this tag has been published."""
-        return any(self._manifest(folder) is not None for folder in self._editions if folder[_DIGITS + 1 :] == tag)
+        batch = _BATCH_TAG.fullmatch(tag)
+        return int(batch[1]) <= self._manifest["last_batch"] if batch else tag in self._manifest["tags"]
 
     def __contains__(self, name: str) -> bool:
-        return next(self._history(name), None) is not None
+        return name in self.tables
 
     def read(self, name: str, including: "Edition | None" = None) -> DataFrame:
         """A table as it stands after all published editions, and after an open one if that is given."""
-        layers = self.layers(name, including)
-        newest = next(iter(layers.values()))
-        if newest["mode"] == "upsert":
-            return _newest_per_key([_scan(self.spark, newest, [path]) for path in layers], newest["keys"])
-        if newest["mode"] == "partitions":
-            parts = [
-                _scan(self.spark, newest, [f"{path}/{folder}" for folder in entry["folders"]], basePath=path)
-                for path, entry in layers.items()
-            ]
-            return reduce(DataFrame.unionByName, parts)
-        return _scan(self.spark, newest, list(layers))
+        return self.assemble((including and including.tables.get(name)) or self._entry(name))
 
     def location(self, name: str) -> str:
         """The path of the newest file or folder of this name."""
-        return next(iter(self.layers(name)))
+        return f"{self.path}/{self._entry(name)['layers'][0]}"
 
     def read_text(self, name: str) -> str:
         """The newest text file of this name."""
         return files.read_text(self.spark, self.location(name))
 
-    def layers(self, name: str, including: "Edition | None" = None) -> Entries:
-        """The writes that still make up a table, newest first."""
-        layers, seen_folders = {}, set()
-        for path, entry in self._history(name, including):
-            if entry["mode"] == "partitions":
-                entry = {**entry, "folders": sorted(set(entry["folders"]) - seen_folders)}
-                seen_folders.update(entry["folders"])
-                if layers and not entry["folders"]:
-                    continue
-            layers[path] = entry
-            if entry["mode"] == "replace":
-                break
-        if not layers:
+    def superseded(self) -> list[str]:
+        """The stored tables and files that no read needs any more, those of stopped runs included."""
+        needed = {folder for entry in self.tables.values() for folder in (*entry["layers"], *entry["parts"].values())}
+        editions = files.child_names(self.spark, self.path, "[0-9]" * 8 + "-*")
+        stored = (
+            f"{edition}/{name}"
+            for edition in editions
+            if int(edition[:8]) <= self._published
+            for name in files.child_names(self.spark, f"{self.path}/{edition}", "*")
+        )
+        return [f"{self.path}/{folder}" for folder in stored if folder not in needed]
+
+    def assemble(self, entry: dict) -> DataFrame:
+        """The rows that an entry of ``tables`` describes."""
+        schema = StructType.fromJson(entry["schema"])
+
+        def scan(folders: Sequence[str], **options: str) -> DataFrame:
+            paths = (files.literal_pattern(f"{self.path}/{folder}") for folder in folders)
+            table = self.spark.read.schema(schema).options(**options).parquet(*paths)
+            # Spark reads partition columns last.
+            return table if table.columns == schema.names else table.select(*schema.names)
+
+        parts = [f"{folder}/{part}" for part, folder in entry["parts"].items()]
+        if entry.get("keys"):
+            layers = [[folder] for folder in entry["layers"]]
+            return _newest_per_key([scan(folders) for folders in (*layers, parts) if folders], entry["keys"])
+        partitioned = [
+            scan([part for part in parts if part.startswith(f"{folder}/")], basePath=f"{self.path}/{folder}")
+            for folder in sorted(set(entry["parts"].values()))
+        ]
+        return reduce(DataFrame.unionByName, partitioned or [scan(entry["layers"])])
+
+    def _entry(self, name: str) -> dict:
+        if name not in self:
             raise FileNotFoundError(f"Nothing named {name} has been published in {self.path}")
-        return layers
+        return self.tables[name]
 
-    def superseded(self) -> list[str]:
-        """The stored tables and files that no read needs any more. Manifests must stay: they record what is done."""
-        stale = []
-        for name in {name for folder in self._editions for name in self._manifest(folder) or {}}:
-            stale += dict(self._history(name)).keys() - self.layers(name).keys()
-        return sorted(stale)
-
-    def _history(self, name: str, including: "Edition | None" = None) -> Iterator[tuple[str, dict]]:
-        """Every write of a name, newest first. Manifests are read only as far back as the caller goes."""
-        if including and name in including.contents:
-            yield f"{including.path}/{name}", including.contents[name]
-        for folder in reversed(self._editions):
-            if entry := (self._manifest(folder) or {}).get(name):
-                yield f"{self.path}/{folder}/{name}", entry
-
-    def _manifest(self, folder: str) -> Entries | None:
-        if folder not in self._manifests:
-            path = f"{self.path}/{folder}/{MANIFEST}"
-            is_published = files.exists(self.spark, path)
-            self._manifests[folder] = json.loads(files.read_text(self.spark, path)) if is_published else None
-        return self._manifests[folder]
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:08d}.json"
+
+    def _count_manifests(self) -> int:
+        """They are numbered without gaps, so doubling and bisecting finds the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
 class Edition:
-    """An edition being written. Each table method returns the rows it was given, now stored."""
+    """An edition being written. Each table method returns the rows it was given, now stored.
+
+    Adding to a table raises ``ValueError``, before anything is written, if the rows have other columns or types.
+    """
 
-    def __init__(self, output: Output, path: str):
+    def __init__(self, output: Output, folder: str):
         self.output = output
-        self.path = path
-        self.contents: Entries = {}
+        self.folder = folder
+        self.path = f"{output.path}/{folder}"
+        self.tables: dict[str, dict] = {}
 
     def replace(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(name, table, partition_by, mode="replace")
+        self.tables[name] = self._write(name, table, partition_by)
+        return self.output.assemble(self.tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table."""
-        return self._write(name, rows, mode="append")
+        """Add rows to the table. Now and then its small layers become one; large ones are never rewritten."""
+        earlier, written = self._earlier(name, rows), self._write(name, rows)
+        layers, small = written["layers"] + earlier["layers"], earlier.get("small", [])
+        if len(small) >= MAX_LAYERS:
+            merged = self._write(f"{name}.merged", self.output.assemble({**written, "layers": small}).hint("rebalance"))
+            layers, small = [layer for layer in layers if layer not in small] + merged["layers"], self._if_small(merged)
+        self.tables[name] = {**written, "layers": layers, "small": small + self._if_small(written)}
+        return self.output.assemble(written)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows, one per key, in place of those with the same key. Null is a key like any other.
-
-        Now and then the whole table is written instead, which keeps reads to a few layers.
-        """
-        if name not in self.output or len(self.output.layers(name)) < MAX_UPSERT_LAYERS:
-            return self._write(name, rows, mode="upsert", keys=list(keys))
-        changes = materialise(rows)
-        self.replace(name, _newest_per_key([changes, self.output.read(name)], keys))
-        return changes
+        """Add rows, one per key, in place of those with the same key. Null is a key like any other."""
+        earlier, written = {**self._earlier(name, rows), "keys": list(keys)}, self._write(name, rows)
+        if len(earlier["layers"]) >= MAX_LAYERS:
+            earlier = self._folded(name, earlier)
+        self.tables[name] = {**written, **earlier, "layers": written["layers"] + earlier["layers"]}
+        return self.output.assemble(written)
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Write one folder per value of the column, in place of that value's earlier folder only."""
-        written = self._write(name, rows, [column], mode="partitions")
-        self.contents[name]["folders"] = files.child_names(self.output.spark, f"{self.path}/{name}", f"{column}=*")
-        return written
+        earlier, written = self._earlier(name, rows), self._write(name, rows, [column])
+        self.tables[name] = {**written, "parts": earlier["parts"] | self._parts(name, column)}
+        return self.output.assemble(written)
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, such as fitted values."""
@@ -184,21 +205,45 @@ class Edition:
 
     def reserve(self, name: str) -> str:
         """The path for a file or folder that the caller writes by other means."""
-        self.contents[name] = {"mode": "replace"}
+        self.tables[name] = {"layers": [f"{self.folder}/{name}"], "parts": {}}
         return f"{self.path}/{name}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **entry) -> DataFrame:
-        path = f"{self.path}/{name}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        self.contents[name] = {**entry, "schema": rows.schema.jsonValue()}
-        return _scan(self.output.spark, self.contents[name], [path])
-
-
-def _scan(spark: SparkSession, entry: dict, paths: Sequence[str], **options: str) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    table = spark.read.schema(schema).options(**options).parquet(*map(files.literal_pattern, paths))
-    # Spark reads partition columns last.
-    return table if table.columns == schema.names else table.select(*schema.names)
+    def _earlier(self, name: str, rows: DataFrame) -> dict:
+        """The published entry of a table that is about to get these rows."""
+        if name not in self.output:
+            return {"layers": [], "parts": {}}
+        entry = self.output.tables[name]
+        stored, given = (
+            {field.simpleString() for field in schema} for schema in (StructType.fromJson(entry["schema"]), rows.schema)
+        )
+        if stored != given:
+            raise ValueError(
+                f"{name} in {self.output.path} has the columns {sorted(stored - given)},"
+                f" where the new rows have {sorted(given - stored)}"
+            )
+        return entry
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+        rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
+        return {"layers": [f"{self.folder}/{name}"], "parts": {}, "schema": rows.schema.jsonValue()}
+
+    def _parts(self, name: str, column: str) -> dict[str, str]:
+        names = files.child_names(self.output.spark, f"{self.path}/{name}", f"{column}=*")
+        return dict.fromkeys(names, f"{self.folder}/{name}")
+
+    def _if_small(self, written: dict) -> list[str]:
+        (folder,) = written["layers"]
+        return [folder] if files.size(self.output.spark, f"{self.output.path}/{folder}") < SMALL_LAYER_BYTES else []
+
+    def _folded(self, name: str, entry: dict) -> dict:
+        """An upserted table with its layers folded into the buckets that they touch. The others are not read."""
+        bucket = F.pmod(F.xxhash64(*entry["keys"]), F.lit(BUCKETS)).alias("key_bucket")
+        changes = self.output.assemble({**entry, "keys": None, "parts": {}})
+        touched = {f"key_bucket={number}" for (number,) in changes.select(bucket).distinct().collect()}
+        parts = {part: folder for part, folder in entry["parts"].items() if part in touched}
+        rows = self.output.assemble({**entry, "parts": parts}).select("*", bucket).hint("rebalance", "key_bucket")
+        self._write(f"{name}.merged", rows, ["key_bucket"])
+        return {**entry, "layers": [], "parts": entry["parts"] | self._parts(f"{name}.merged", "key_bucket")}
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskspark.sources import outputs, scratch
+from riskspark.sources import files, outputs, scratch
 from riskspark.sources.outputs import Output
 from riskspark.sources.tables import small_table
 from tests.support import assert_same_rows
@@ -40,7 +40,7 @@ def test_a_failed_edition_stays_invisible_and_does_not_block_the_next(spark, tmp
 
 
 def test_upserts_keep_one_row_per_key_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_UPSERT_LAYERS", 2)
+    monkeypatch.setattr(outputs, "MAX_LAYERS", 2)
     output, expected = Output(spark, tmp_path), {}
     for value, keys in enumerate([["a", None], ["a", "b"], [None], [], ["c", "a"]]):
         expected.update(dict.fromkeys(keys, value))
@@ -50,7 +50,55 @@ def test_upserts_keep_one_row_per_key_across_compaction(spark, tmp_path, monkeyp
             assert_same_rows(output.read("table", including=edition).collect(), expected.items())
         assert_same_rows(Output(spark, tmp_path).read("table").collect(), expected.items())
     assert output.superseded()
-    assert not any(path in name for path in output.superseded() for name in output.read("table").inputFiles())
+    assert not any(f"{path}/" in name for path in output.superseded() for name in output.read("table").inputFiles())
+
+
+def test_folding_upserts_rewrites_only_the_buckets_that_they_touch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_LAYERS", 1)
+    monkeypatch.setattr(outputs, "BUCKETS", 8)
+    output, everyone = Output(spark, tmp_path), [(str(key), 0) for key in range(100)]
+    for rows in (everyone, [("7", 1)], [("8", 2)]):
+        with output.edition() as edition:
+            edition.upsert("table", pairs(spark, *rows), ["key"])
+    assert [len(list(folder.glob("key_bucket=*"))) for folder in sorted(tmp_path.glob("*/table.merged"))] == [8, 1]
+    assert_same_rows(output.read("table").collect(), (dict(everyone) | {"7": 1, "8": 2}).items())
+
+
+@pytest.mark.parametrize(("small_bytes", "folders"), [(2**20, 2), (0, 6)])
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, tmp_path, monkeypatch, small_bytes, folders):
+    monkeypatch.setattr(outputs, "MAX_LAYERS", 3)
+    monkeypatch.setattr(outputs, "SMALL_LAYER_BYTES", small_bytes)
+    for value in range(6):
+        with Output(spark, tmp_path).edition() as edition:
+            edition.append("table", pairs(spark, ("a", value)))
+    table = Output(spark, tmp_path).read("table")
+    assert_same_rows(table.collect(), [("a", value) for value in range(6)])
+    assert len({Path(name).parent for name in table.inputFiles()}) == folders
+
+
+def test_an_old_output_opens_with_one_manifest_of_a_constant_size(spark, tmp_path, monkeypatch):
+    output = Output(spark, tmp_path)
+    for batch in range(300):
+        with output.edition(f"batch-{batch}") as edition:
+            edition.reserve("note")
+    texts, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda *where: texts.append(read_text(*where)) or texts[-1])
+    monkeypatch.setattr(files, "child_names", lambda *_: pytest.fail("listed the editions"))
+    reopened = Output(spark, tmp_path)
+    assert reopened.is_done("batch-0") and reopened.is_done("batch-299") and not reopened.is_done("batch-300")
+    assert reopened.location("note").endswith("batch-299/note")
+    assert len(texts) == 1 and len(texts[0]) < 200
+
+
+def test_rows_of_another_type_are_refused_before_they_are_published(spark, tmp_path):
+    output, other = Output(spark, tmp_path), small_table(spark, [(1, 1)], "key int, value int")
+    with output.edition() as edition:
+        edition.append("log", pairs(spark, ("a", 1)))
+        edition.upsert("table", pairs(spark, ("a", 1)), ["key"])
+    for add in (lambda edition: edition.append("log", other), lambda edition: edition.upsert("table", other, ["key"])):
+        with pytest.raises(ValueError, match="key:string.*key:int"):
+            output.once("again", add)
+    assert all(Output(spark, tmp_path).read(name).collect() == [("a", 1)] for name in ("log", "table"))
 
 
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
