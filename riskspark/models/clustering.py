@@ -16,17 +16,15 @@ from riskspark.operators.segments import MEANS, segment_profiles
 from riskspark.operators.validation import complete_rows
 from riskspark.schema import LABEL, RFM, SEED
 from riskspark.sources.scratch import materialise
+from riskspark.sources.tables import small_table
 
 # The number of clusters, the random starts of which the best is kept, and the most steps of a start.
 CLUSTERS = 3
 STARTS = 10
-SWEEP_STARTS = 6
 MAX_ITERATIONS = 300
 
-# A start stops when no centre moves by more than this many standard deviations. The looser limit
-# is enough to compare starts, so only the best one is run to the tighter one.
-COMPARISON_TOLERANCE = 1e-2
-FINAL_TOLERANCE = 1e-4
+# A start has converged when no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-4
 
 _SCALED = tuple(f"_{name}_scaled" for name in RFM)
 _SAME_POINT = 1e-20
@@ -59,10 +57,11 @@ def cluster_customers(
     ``ValueError`` with fewer than ``at_least`` customers.
     """
     scaled, scaler = _standardised(customers, at_least)
-    centres = _best_centres(scaled, [k], starts, seed, settle=True)[k]
+    centres = _best_centres(scaled, [k], starts, seed)[k]
     assigned = scaled.withColumn("cluster", _nearest(_literal(centres)))
     profiles = segment_profiles(assigned, "cluster").drop("is_riskiest")
     by_risk = sorted(profiles.collect(), key=lambda row: (-row.risk_score, row.cluster))
+    profiles = small_table(scaled.sparkSession, by_risk, profiles.schema.toDDL())
     in_order = array_literal([row.cluster for row in by_risk], "int")
     renumbered = (F.array_position(in_order, F.col("cluster")) - 1).cast("int")
     means = [[scaler.scale(name, row[mean]) for name, mean in zip(RFM, MEANS)] for row in by_risk]
@@ -74,7 +73,7 @@ def cluster_customers(
 
 
 def sweep_cluster_counts(
-    customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = SWEEP_STARTS, seed: int = SEED
+    customers: DataFrame, counts: Sequence[int] = range(2, 9), starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
     """How much of the spread each number of clusters explains. Counts above the distinct points are left out."""
     scaled, scaler = _standardised(customers)
@@ -104,19 +103,21 @@ def _standardised(customers: DataFrame, at_least: int = 0) -> tuple[DataFrame, S
     return stored.withColumns(dict(zip(_SCALED, map(scaler.scaled, RFM)))), scaler
 
 
-def _best_centres(
-    scaled: DataFrame, counts: Sequence[int], starts: int, seed: int, settle: bool = False
-) -> dict[int, Centres]:
-    """For each number of clusters, the centres of the start with the least sum of squares."""
+def _best_centres(scaled: DataFrame, counts: Sequence[int], starts: int, seed: int) -> dict[int, Centres]:
+    """For each number of clusters, the centres of the converged start with the least sum of squares.
+
+    Equal customers make one weighted point.
+    """
     spark = scaled.sparkSession
-    vectors = scaled.select(feature_vector(_SCALED).alias("features")).persist()
+    points = materialise(scaled.groupBy(*_SCALED).count())
+    vectors = points.select(feature_vector(_SCALED).alias("features"), "count").persist()
 
-    def fit(k: int, start: int, tolerance: float = COMPARISON_TOLERANCE) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=tolerance).fit(vectors)
+    def fit(k: int, start: int) -> KMeansModel:
+        return KMeans(k=k, weightCol="count", seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
 
     def centres(k: int) -> Centres:
-        best = min(range(starts), key=lambda start: models[k, start].summary.trainingCost)
-        return _occupied_centres(scaled, fit(k, best, FINAL_TOLERANCE) if settle else models[k, best], k)
+        best = min((models[k, start] for start in range(starts)), key=lambda model: model.summary.trainingCost)
+        return _occupied_centres(points, best, k)
 
     try:
         if not vectors.count():

@@ -9,14 +9,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import any_null, number
+from riskspark.functions.values import any_null, number, total
 from riskspark.models.trees import Trees, as_points
 from riskspark.operators.validation import require_columns
 from riskspark.schema import PROBABILITY, RFM
-from riskspark.sources.scratch import materialise
 
-# A node takes 40 bytes, so a broadcast stays within 160 MB.
-MAX_BROADCAST_NODES = 4_000_000
+# A node takes 40 bytes, so the forests that a job holds stay within 400 MB.
+MAX_BROADCAST_NODES = 10_000_000
 
 # What to add up over the leaves that a row reaches: one line of values per output, one value per node.
 NodeValues = Callable[[Trees], Sequence[np.ndarray]]
@@ -25,9 +24,8 @@ NodeValues = Callable[[Trees], Sequence[np.ndarray]]
 class Forest:
     """A forest whose probability is the mean, over its trees, of that of the leaf reached.
 
-    Rows are scored where they lie, against a broadcast of the trees that is made once. A forest
-    too large for one broadcast is applied part by part. A table stores its running sums in between,
-    so that one part is held at a time; a stream has to hold them all.
+    The trees are measured, read and broadcast once, when this object is made. Tables and micro-batches
+    are then scored where they lie, in one pass.
     """
 
     model_type = "random_forest"
@@ -35,12 +33,12 @@ class Forest:
     def __init__(self, trees: DataFrame, features: Sequence[str] = RFM):
         self.trees = trees.select("tree_id", "nodes")
         self.features = list(features)
-        sizes = sorted(self.trees.select("tree_id", F.size("nodes")).collect())
-        if not sizes:
+        self.tree_count, nodes = forest_size(self.trees)
+        if not self.tree_count:
             raise ValueError("The forest has no trees")
-        self.tree_count = len(sizes)
-        self._parts = _parts(sizes)
-        self._whole = self._broadcast(self.trees) if len(self._parts) == 1 else None
+        require_servable(nodes)
+        loaded = Trees.from_arrow(self.trees.toArrow().sort_by("tree_id")["nodes"], self.features)
+        self._shared = trees.sparkSession.sparkContext.broadcast(vars(loaded))
 
     def score(self, table: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of high risk; null where a feature is missing."""
@@ -69,43 +67,32 @@ class Forest:
     def _mean_over_trees(self, table: DataFrame, node_values: NodeValues, outputs: Sequence[str]) -> DataFrame:
         require_columns(table, self.features)
         values = [number(name) for name in self.features]
-        table = table.withColumns(dict.fromkeys(outputs, F.when(~any_null(values), 0.0)))
-        for first, last in self._parts:
-            part = self._whole or self._broadcast(self.trees.where(F.col("tree_id").between(first, last)))
-            summed = table.withColumn("_sums", _sums(part, node_values, len(outputs), values))
-            table = summed.withColumns(
-                {name: F.col(name) + F.col(f"_sums.sum_{index}") for index, name in enumerate(outputs)}
-            ).drop("_sums")
-            if not self._whole and not table.isStreaming:
-                table = materialise(table)
-                part.destroy()
-        return table.withColumns({name: F.col(name) / self.tree_count for name in outputs})
-
-    def _broadcast(self, trees: DataFrame) -> Broadcast:
-        nodes = trees.toArrow().sort_by("tree_id")["nodes"]
-        return trees.sparkSession.sparkContext.broadcast(vars(Trees.from_arrow(nodes, self.features)))
-
-
-def _parts(sizes: Sequence[tuple[int, int]]) -> list[list[int]]:
-    """The first and last tree id of each run of trees that fits a broadcast."""
-    parts, room = [], 0
-    for tree_id, nodes in sizes:
-        if nodes > MAX_BROADCAST_NODES:
-            raise ValueError(f"Tree {tree_id} has {nodes} nodes; at most {MAX_BROADCAST_NODES} can be served")
-        if not parts or nodes > room:
-            parts.append([tree_id, tree_id])
-            room = MAX_BROADCAST_NODES
-        parts[-1][1] = tree_id
-        room -= nodes
-    return parts
-
-
-def _sums(part: Broadcast, node_values: NodeValues, width: int, values: Sequence[Column]) -> Column:
+        summed = table.withColumn("_sums", _sums(self._shared, node_values, len(outputs), values))
+        means = (F.col(f"_sums.sum_{index}") / self.tree_count for index in range(len(outputs)))
+        known = {name: F.when(~any_null(values), mean) for name, mean in zip(outputs, means)}
+        return summed.withColumns(known).drop("_sums")
+
+
+def forest_size(trees: DataFrame) -> tuple[int, int]:
+    """How many trees a table holds, and how many nodes in all."""
+    return tuple(trees.agg(F.count("*"), total(F.size("nodes"))).first())
+
+
+def require_servable(nodes: int) -> None:
+    """Raise ``ValueError`` if so many nodes are too many to send to every executor."""
+    if nodes > MAX_BROADCAST_NODES:
+        raise ValueError(
+            f"{nodes:,} nodes are more than the {MAX_BROADCAST_NODES:,} that can be served together;"
+            " load fewer forests, or fit with a lower max_rows or max_depth"
+        )
+
+
+def _sums(shared: Broadcast, node_values: NodeValues, width: int, values: Sequence[Column]) -> Column:
     names = [f"sum_{index}" for index in range(width)]
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def walk_trees(*columns: pa.Array) -> pa.Array:
-        trees = Trees(**part.value)
+        trees = Trees(**shared.value)
         leaves = trees.leaves(as_points(columns))
         return pa.StructArray.from_arrays([line.take(leaves).sum(axis=0) for line in node_values(trees)], names)
 

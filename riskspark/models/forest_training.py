@@ -1,35 +1,37 @@
-"""Growing a random forest.
+"""Growing a random forest with MLlib, the same way at every size.
 
-MLlib's forest has no minimum split size, stops at depth 30, and gets very slow long before that,
-because all its nodes pass through one process. So Spark shuffles the rows once, into the
-``Regions`` of the top levels that a few trees share, and each task grows the branches of one region.
-MLlib takes over for shallow trees on very many rows, which would be little but shared top levels.
+MLlib has no minimum split size, so that setting is applied afterwards, by cutting the trees back. A lower
+depth or fewer trees can be had the same way, which lets one grown forest stand for several candidates.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.functions.values import feature_vector
-from riskspark.models.forest import MAX_BROADCAST_NODES, Forest
-from riskspark.models.growth import GrownTrees, bootstrap, grow
-from riskspark.models.regions import REGION_POINTS, Regions
-from riskspark.models.trees import LEAF, NODES_TYPE, Trees, as_points
+from riskspark.models.forest import Forest
+from riskspark.models.trees import LEAF, NODES_TYPE, Trees
+from riskspark.operators.split import stratified_sample
 from riskspark.operators.validation import complete_rows, count_labels
-from riskspark.schema import LABEL, RFM, SEED
+from riskspark.schema import CUSTOMER, LABEL, RFM, SEED
 from riskspark.sources.scratch import materialise, new_folder
 
+# "Unlimited" stands for the deepest that MLlib grows.
 UNLIMITED = 0
-TREES_PER_TRUNK = 20
-MAX_MLLIB_DEPTH = 12
+MAX_DEPTH = 30
 
-_NO_FOLD = -1
+# A deep tree grows with the rows it is fitted on, and MLlib holds all trees in one process.
+MAX_FITTED_ROWS = 25_000
+
+# The thresholds that are tried per feature, and the rows that one task counts them over.
+BINS = 64
+ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,84 +44,100 @@ class ForestSettings:
     min_leaf: int = 1
 
     def __post_init__(self):
-        if self.trees < 1 or self.max_depth < 0 or self.min_split < 2 or self.min_leaf < 1:
+        if self.trees < 1 or not 0 <= self.max_depth <= MAX_DEPTH or self.min_split < 2 or self.min_leaf < 1:
             raise ValueError(f"A forest cannot have {self}")
 
     @property
-    def depth_limit(self) -> float:
-        return math.inf if self.max_depth == UNLIMITED else self.max_depth
+    def depth_limit(self) -> int:
+        return MAX_DEPTH if self.max_depth == UNLIMITED else self.max_depth
+
+    def grown_for(self, grid: Iterable[Self]) -> Self:
+        """The forest from which this one, and all in the grid with the same leaf size, can be cut."""
+        family = [self, *(other for other in grid if other.min_leaf == self.min_leaf)]
+        trees, depth = max(each.trees for each in family), max(each.depth_limit for each in family)
+        return ForestSettings(trees, depth, min_leaf=self.min_leaf)
+
+
+@dataclass(frozen=True)
+class GrownForest:
+    """MLlib's trees, with the number of resampled ``rows`` that reached each node."""
+
+    trees: Trees
+    rows: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, customers: DataFrame, settings: ForestSettings, features: Sequence[str], seed: int, max_rows: int
+    ) -> Self:
+        """Grow on a stratified sample of ``max_rows`` customers, or on all if they are fewer."""
+        counts = count_labels(customers, at_least=1)
+        sample = stratified_sample(customers.select(CUSTOMER, *features, LABEL), max_rows, seed, counts)
+        # MLlib resamples by position, so a fixed layout makes the forest independent of how rows are stored.
+        tasks = math.ceil(min(sum(counts), max_rows) / ROWS_PER_TASK)
+        laid_out = sample.repartition(tasks, CUSTOMER).sortWithinPartitions(*sample.columns)
+        estimator = RandomForestClassifier(
+            labelCol=LABEL,
+            numTrees=settings.trees,
+            maxDepth=settings.depth_limit,
+            minInstancesPerNode=settings.min_leaf,
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            maxBins=BINS,
+            # Without this, all trees so far are sent to the tasks again for every level.
+            cacheNodeIds=True,
+            seed=seed,
+        )
+        model = estimator.fit(materialise(laid_out.select(feature_vector(features).alias("features"), LABEL)))
+        return cls._from_mllib(customers.sparkSession, model)
+
+    def cut_back(self, settings: ForestSettings) -> Trees:
+        """The first trees, with a leaf wherever the settings allow no split. Nodes keep their numbers."""
+        depth = np.zeros(len(self.rows), int)
+        for level, parents in enumerate(self.trees.splits_by_level()):
+            depth[parents] = level
+        splits = (depth < settings.depth_limit) & (self.rows >= settings.min_split)
+        return replace(
+            self.trees,
+            roots=self.trees.roots[: settings.trees],
+            feature=np.where(splits, self.trees.feature, LEAF),
+            children=np.where(splits[:, None], self.trees.children, np.arange(len(splits))[:, None]),
+        )
+
+    @classmethod
+    def _from_mllib(cls, spark: SparkSession, model: RandomForestClassificationModel) -> Self:
+        """Read the nodes from the model's saved form, in which each tree numbers its own from the root."""
+        path = new_folder(spark, "forest")
+        model.save(path)
+        saved = spark.read.parquet(f"{path}/data").selectExpr("treeID", "nodeData.*")
+        nodes = saved.selectExpr(
+            "treeID",
+            "id",
+            "split.featureIndex",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+            "leftChild",
+            "rightChild",
+            "impurityStats[0] + impurityStats[1]",
+            "impurityStats[1]",
+        )
+        columns = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
+        _, place, feature, threshold, left, right, rows, positives = (column.to_numpy() for column in columns)
+        is_leaf, root = left < 0, np.arange(len(place)) - place
+        children = np.column_stack([root + np.where(is_leaf, place, child) for child in (left, right)])
+        feature = np.where(is_leaf, LEAF, feature).astype(np.intp)
+        return cls(Trees(np.flatnonzero(place == 0), feature, threshold, children, positives / rows), rows)
 
 
 def fit_forest(
-    customers: DataFrame, settings: ForestSettings = ForestSettings(), features: Sequence[str] = RFM, seed: int = SEED
+    customers: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    features: Sequence[str] = RFM,
+    seed: int = SEED,
+    max_rows: int = MAX_FITTED_ROWS,
+    grid: Iterable[ForestSettings] = (),
 ) -> Forest:
-    """Grow a forest on all the customers that have every feature."""
-    customers = complete_rows(customers, features)
-    trunk_depth = math.log2(sum(count_labels(customers, at_least=1)) / REGION_POINTS)
-    is_mostly_trunk = settings.depth_limit <= min(MAX_MLLIB_DEPTH, 2 * trunk_depth)
-    grow_trees = _grow_with_mllib if is_mostly_trunk else _grow_in_regions
-    return Forest(grow_trees(customers, settings, list(features), seed), features)
-
-
-def _grow_in_regions(customers: DataFrame, settings: ForestSettings, features: list[str], seed: int) -> DataFrame:
-    trees, max_depth, min_split, min_leaf = settings.trees, settings.depth_limit, settings.min_split, settings.min_leaf
-    held_out = [_NO_FOLD] * math.ceil(trees / TREES_PER_TRUNK)
-    regions = Regions(customers.withColumn("fold", F.lit(0)), features, held_out, seed)
-    trunks = regions.trunks
-
-    def grow_branches(trunk_no: int, region: int, table: pa.Table) -> pa.Table:
-        tree_ids = np.arange(trunk_no * TREES_PER_TRUNK, min(trees, (trunk_no + 1) * TREES_PER_TRUNK))
-        random = np.random.default_rng([seed, trunk_no, region])
-        resample = bootstrap(table, len(tree_ids), random)
-        depth_left = max_depth - trunks.value[trunk_no]["depth"][region]
-        branches = grow(as_points(table.select(features).columns), *resample, random, depth_left, min_split, min_leaf)
-        return pa.table({"tree_id": tree_ids, "region": [region] * len(tree_ids), "nodes": branches.to_arrow(features)})
-
-    def graft(branches: pa.Table) -> pa.Table:
-        tree_id = branches["tree_id"][0].as_py()
-        trunk = GrownTrees(**trunks.value[tree_id // TREES_PER_TRUNK])
-        trunk.feature = np.where(trunk.depth < max_depth, trunk.feature, LEAF)
-        tree = trunk.grafted(branches["region"].to_numpy(), Trees.from_arrow(branches["nodes"], features))
-        return pa.table({"tree_id": [tree_id], "nodes": tree.to_arrow(features)})
-
-    grown = materialise(regions.apply(grow_branches, f"tree_id bigint, region bigint, nodes {NODES_TYPE}"))
-    if not regions.are_divided:
-        return grown
-    _require_storable(grown)
-    return materialise(grown.groupBy("tree_id").applyInArrow(graft, f"tree_id bigint, nodes {NODES_TYPE}"))
-
-
-def _require_storable(branches: DataFrame) -> None:
-    """A whole tree is one row, so check the size of each before bringing its branches together."""
-    sizes = branches.groupBy("tree_id").agg(F.sum(F.size("nodes")).alias("nodes"))
-    (largest,) = sizes.agg(F.max("nodes")).first()
-    if largest > MAX_BROADCAST_NODES:
-        raise ValueError(f"A tree would have {largest} nodes, too many to serve; limit max_depth or raise min_leaf")
-
-
-def _grow_with_mllib(customers: DataFrame, settings: ForestSettings, features: list[str], seed: int) -> DataFrame:
-    """Fit MLlib's forest and read the nodes from its saved form, applying ``min_split`` as a pruning."""
-    estimator = RandomForestClassifier(
-        labelCol=LABEL,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        featureSubsetStrategy=str(math.isqrt(len(features))),
-        maxBins=256,
-        seed=seed,
-    )
-    path = new_folder(customers.sparkSession, "forest")
-    estimator.fit(customers.select(feature_vector(features).alias("features"), LABEL)).save(path)
-    nodes = customers.sparkSession.read.parquet(f"{path}/data").selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
-
-    negatives, positives = F.col("impurityStats")[0], F.col("impurityStats")[1]
-    splits = (F.col("leftChild") >= 0) & (negatives + positives >= settings.min_split)
-    node = F.struct(
-        F.when(splits, F.lit(features)[F.col("split.featureIndex")]).alias("feature"),
-        F.when(splits, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-        F.when(splits, F.col("leftChild")).alias("left_node"),
-        F.when(splits, F.col("rightChild")).alias("right_node"),
-        (positives / (negatives + positives)).alias("probability"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    return materialise(nodes.groupBy("tree_id").agg(in_order.alias("nodes")))
+    """Fit a forest on the customers that have every feature, or on a stratified sample of ``max_rows`` of them.
+
+    Given the ``grid`` from which tuning chose the settings, the forest is built exactly as it was scored there.
+    """
+    grown = GrownForest.fit(complete_rows(customers, features), settings.grown_for(grid), features, seed, max_rows)
+    trees = pa.table({"tree_id": np.arange(settings.trees), "nodes": grown.cut_back(settings).to_arrow(features)})
+    return Forest(customers.sparkSession.createDataFrame(trees, f"tree_id bigint, nodes {NODES_TYPE}"), features)

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import array_literal, computed_once, double, feature_vector, number
+from riskspark.functions.values import computed_once, double, feature_vector, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.validation import complete_rows, count_labels, require_columns
 from riskspark.operators.woe import WoeEncoder
@@ -23,7 +23,7 @@ MAX_ITERATIONS = 1000
 # A fit has converged when a step would lower the objective by less than this.
 TOLERANCE = 1e-9
 
-STEP_FRACTIONS = tuple(2 ** (-exponent / 2) for exponent in range(80))
+MAX_HALVINGS = 60
 
 
 @dataclass(frozen=True)
@@ -44,15 +44,7 @@ class LogisticModel(Fitted):
         customers = complete_rows(customers, features)
         rows = sum(count_labels(customers, at_least=1))
         weighted = materialise(customers.groupBy(*features, LABEL).count())
-        # MLlib averages the loss, and by default penalises the coefficients of scaled features.
-        estimator = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="count",
-            regParam=penalty / rows,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        )
+        estimator = penalised_regression(rows, penalty).setWeightCol("count")
         fitted = estimator.fit(weighted.select(feature_vector(features).alias("features"), LABEL, "count"))
         start = np.array([fitted.intercept, *fitted.coefficients])
         intercept, *coefficients = _finish(weighted, features, start, penalty).tolist()
@@ -116,6 +108,14 @@ class Scorecard(Fitted):
         return self.regression.score(self.encoder.transform(table), output).drop(*self.encoder.output_columns)
 
 
+def penalised_regression(rows: int, penalty: float) -> LogisticRegression:
+    """MLlib's estimator, set to minimise the summed loss of ``rows`` rows plus the penalty on raw coefficients."""
+    # MLlib averages the loss, and by default penalises the coefficients of scaled features.
+    return LogisticRegression(
+        labelCol=LABEL, regParam=penalty / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+
+
 def _finish(weighted: DataFrame, features: Sequence[str], weights: np.ndarray, penalty: float) -> np.ndarray:
     """Confirm the optimum with a Newton step, and take more of them if it has not been reached.
 
@@ -130,7 +130,7 @@ def _finish(weighted: DataFrame, features: Sequence[str], weights: np.ndarray, p
         step = -np.linalg.solve(hessian + ridge, gradient)
         if -gradient @ step < TOLERANCE:
             return weights + step
-        weights = _best_along(weighted, inputs, weights, step, ridge)
+        weights = _downhill(weighted, inputs, weights, step, ridge)
     raise ArithmeticError(f"The logistic regression did not converge in {MAX_ITERATIONS} steps")
 
 
@@ -146,17 +146,22 @@ def _derivatives(weighted: DataFrame, inputs: Sequence[Column], weights: np.ndar
     return [np.array(total) for total in rows.agg(per_input(f"(_p - {LABEL})"), hessian).first()]
 
 
-def _best_along(
+def _downhill(
     weighted: DataFrame, inputs: Sequence[Column], weights: np.ndarray, step: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
-    """The weights after the best fraction of a step, the largest of equals. One aggregation tries them all."""
-    z = _dot(weights, inputs) + F.col("_fraction") * _dot(step, inputs)
-    loss = F.greatest(z, F.lit(0.0)) - F.col(LABEL) * z + F.log1p(F.exp(-F.abs(z)))
-    tried = weighted.withColumn("_fraction", F.explode(array_literal(STEP_FRACTIONS, "double")))
-    losses = dict(tried.groupBy("_fraction").agg(F.sum(F.col("count") * loss)).collect())
-    reached = [weights + fraction * step for fraction in STEP_FRACTIONS]
-    objective = np.array([losses[fraction] + at @ ridge @ at / 2 for fraction, at in zip(STEP_FRACTIONS, reached)])
-    return reached[np.argmax(objective <= objective.min() * (1 + TOLERANCE))]
+    """The weights after the whole step, which is halved only for as long as it would raise the objective."""
+
+    def objective(at: np.ndarray) -> Column:
+        z = _dot(at, inputs)
+        loss = F.greatest(z, F.lit(0.0)) - F.col(LABEL) * z + F.log1p(F.exp(-F.abs(z)))
+        return F.sum(F.col("count") * loss) + float(at @ ridge @ at / 2)
+
+    for _ in range(MAX_HALVINGS):
+        before, after = weighted.agg(objective(weights), objective(weights + step)).first()
+        if after <= before * (1 + TOLERANCE):
+            break
+        step = step / 2
+    return weights + step
 
 
 def _dot(weights: np.ndarray, inputs: Sequence[Column]) -> Column:

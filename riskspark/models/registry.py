@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.risk import DECISION_THRESHOLD
 from riskspark.functions.values import any_null, number
-from riskspark.models.forest import Forest
+from riskspark.models.forest import Forest, forest_size, require_servable
 from riskspark.models.logistic import LogisticModel
 from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.validation import require_columns
@@ -81,7 +81,9 @@ class Registry:
         return self._load(self.choose(model_type, policy))
 
     def load_all(self) -> list[SavedModel]:
-        """Load every servable model."""
+        """Load every servable model. Raises ``ValueError`` if the forests are too large to hold together."""
+        if self.trees is not None:
+            require_servable(forest_size(self.trees.join(self.servable_runs(), "run_id", "left_semi"))[1])
         runs = sorted(self.servable_runs().collect(), key=lambda run: run.run_id)
         return side_by_side(self.runs.sparkSession, [partial(self._load, run) for run in runs])
 

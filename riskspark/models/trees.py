@@ -76,18 +76,13 @@ class Trees:
         structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return pa.ListArray.from_arrays(starts.astype(np.int32), structs)
 
-    def grafted(self, leaves: np.ndarray, branches: "Trees") -> "Trees":
-        """These trees with each of ``branches`` in place of the matching one of ``leaves``."""
-        shift = len(self.feature)
-        target = np.arange(shift)
-        target[leaves] = branches.roots + shift
-        return Trees(
-            target[self.roots],
-            np.concatenate([self.feature, branches.feature]),
-            np.concatenate([self.threshold, branches.threshold]),
-            np.concatenate([target[self.children], branches.children + shift]),
-            np.concatenate([self.probability, branches.probability]),
-        )
+    def stops(self, cut_back: "Trees") -> np.ndarray:
+        """For each node, where a walk towards it ends in a version of these trees that has fewer splits."""
+        stops = np.arange(len(self.feature), dtype=np.int32)
+        for parents in self.splits_by_level():
+            ended = parents[cut_back.feature[stops[parents]] == LEAF]
+            stops[self.children[ended]] = stops[ended, None]
+        return stops
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches, as one line per tree."""

@@ -1,26 +1,26 @@
-"""Choosing a forest's settings by cross-validation, in a single pass of growth.
+"""Choosing a forest's settings by cross-validation.
 
-A smaller forest is the first trees of a larger one, and a stricter depth or split limit is a pruning,
-so only one forest per fold and leaf size is grown: 6 rather than 72 for the standard grid. Held-out
-points travel to the same regions as the others and are scored there, so no tree leaves its task.
+A smaller forest is the first trees of a larger one, and a stricter depth or split limit cuts them back, so
+only one forest per fold and leaf size is grown: 6 rather than 72 for the standard grid. Every held-out
+customer is scored, and one walk through a grown forest serves all the candidates that are cut from it.
 """
 
 import itertools
-import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
+from functools import partial, reduce
 from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.models.forest_training import TREES_PER_TRUNK, UNLIMITED, ForestSettings
-from riskspark.models.growth import GrownTrees, bootstrap, grow
-from riskspark.models.regions import Regions
-from riskspark.models.trees import as_points
-from riskspark.operators.metrics import evaluate_tallies
+from riskspark.functions.values import number
+from riskspark.models.forest import require_servable
+from riskspark.models.forest_training import MAX_FITTED_ROWS, UNLIMITED, ForestSettings, GrownForest
+from riskspark.models.trees import Trees, as_points
+from riskspark.operators.concurrency import side_by_side
+from riskspark.operators.metrics import ACTUAL, roc_auc
 from riskspark.operators.split import stratified_folds
 from riskspark.operators.validation import complete_rows
 from riskspark.schema import CUSTOMER, LABEL, PROBABILITY, RFM, SEED
@@ -32,10 +32,6 @@ CV_FOLDS = 3
 # The candidates that tuning compares: trees, depth, rows to split a node, and rows per leaf.
 GRID = tuple(itertools.starmap(ForestSettings, itertools.product((100, 200), (10, 20, UNLIMITED), (2, 5), (1, 2))))
 
-# Votes are summed as whole numbers of this unit, so that equal scores stay equal in any order.
-_VOTE_UNIT = 2.0**-32
-_POINT_TYPES = {"point_id": "bigint", "fold": "int", "rows": "bigint", "positives": "bigint"}
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -64,53 +60,47 @@ def cross_validate(
     folds: int = CV_FOLDS,
     features: Sequence[str] = RFM,
     seed: int = SEED,
+    max_rows: int = MAX_FITTED_ROWS,
 ) -> Tuning:
-    """Measure every candidate on the same stratified folds of the customers that have every feature."""
-    folded = stratified_folds(complete_rows(customers, features).select(CUSTOMER, *features, LABEL), folds, seed)
-    tallies = materialise(_held_out_probabilities(folded, grid, folds, list(features), seed)).select(
-        "fold",
-        "positives",
-        (F.col("rows") - F.col("positives")).alias("negatives"),
-        F.posexplode("probabilities").alias("candidate", PROBABILITY),
-    )
-    results = evaluate_tallies(tallies, ["candidate", "fold"]).select("candidate", "fold", "roc_auc").collect()
-    auc = {(row.candidate, row.fold): row.roc_auc for row in results}
+    """Measure every candidate on the same stratified folds of the customers that have every feature.
+
+    A fold is scored by the very forest that ``fit_forest`` gives for the other folds and this grid.
+    """
+    spark, grid = customers.sparkSession, list(dict.fromkeys(grid))
+    complete = complete_rows(customers, features).select(CUSTOMER, *features, LABEL)
+    folded = materialise(stratified_folds(complete, folds, seed))
+
+    def predict(fold: int, largest: ForestSettings) -> DataFrame:
+        grown = GrownForest.fit(folded.where(F.col("fold") != fold), largest, features, seed, max_rows)
+        family = {str(index): each for index, each in enumerate(grid) if each.grown_for(grid) == largest}
+        scores = _probabilities(spark, grown, family, features).alias("scores")
+        stored = materialise(folded.where(F.col("fold") == fold).select("fold", F.col(LABEL).alias(ACTUAL), scores))
+        return stored.select("fold", ACTUAL, "scores.*").unpivot(["fold", ACTUAL], None, "candidate", PROBABILITY)
+
+    fits = itertools.product(range(folds), dict.fromkeys(each.grown_for(grid) for each in grid))
+    predictions = reduce(DataFrame.union, side_by_side(spark, [partial(predict, *fit) for fit in fits]))
+    auc = {(int(row.candidate), row.fold): row.roc_auc for row in roc_auc(predictions, ["candidate", "fold"]).collect()}
     return Tuning({each: [auc[index, fold] for fold in range(folds)] for index, each in enumerate(grid)})
 
 
-def _held_out_probabilities(
-    folded: DataFrame, grid: Sequence[ForestSettings], folds: int, features: list[str], seed: int
-) -> DataFrame:
-    """Each point with its ``probabilities`` under every candidate, as fitted on the other folds."""
-    candidates = {f"votes_{no}": (c.trees, c.depth_limit, c.min_split, c.min_leaf) for no, c in enumerate(grid)}
-    deepest, least_split = max(each.depth_limit for each in grid), min(each.min_split for each in grid)
-    leaf_sizes = sorted({each.min_leaf for each in grid})
-    trunks_per_fold = math.ceil(max(each.trees for each in grid) / TREES_PER_TRUNK)
-    regions = Regions(folded, features, [fold for fold in range(folds) for _ in range(trunks_per_fold)], seed)
-    trunks = regions.trunks
-
-    def vote(trunk_no: int, region: int, table: pa.Table) -> pa.Table:
-        fold, trunk_of_fold = divmod(trunk_no, trunks_per_fold)
-        is_held_out = table["fold"].to_numpy() == fold
-        points = as_points(table.select(features).columns)
-        trunk = GrownTrees(**trunks.value[trunk_no])
-        depth = trunk.depth[region]
-
-        random = np.random.default_rng([seed, trunk_no, region])
-        training = points[~is_held_out], *bootstrap(table.filter(~is_held_out), TREES_PER_TRUNK, random)
-        branches = {size: grow(*training, random, deepest - depth, least_split, size) for size in leaf_sizes}
-        reached = {size: grown.leaves(points[is_held_out]) for size, grown in branches.items()}
-
-        votes = table.filter(is_held_out).select(list(_POINT_TYPES))
-        for name, (trees, max_depth, min_split, min_leaf) in candidates.items():
-            leaves = reached[min_leaf][: max(0, trees - trunk_of_fold * TREES_PER_TRUNK)]
-            if depth > max_depth or not leaves.size:
-                scores = np.full(leaves.shape, trunk.pruned_probability(max_depth)[region])
-            else:
-                scores = branches[min_leaf].pruned_probability(max_depth - depth, min_split)[leaves]
-            votes = votes.append_column(name, [np.rint(scores.sum(axis=0) / _VOTE_UNIT).astype(np.int64)])
-        return votes
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in (_POINT_TYPES | dict.fromkeys(candidates, "bigint")).items())
-    means = (F.expr(f"sum({name}) * {_VOTE_UNIT / each.trees!r}D") for name, each in zip(candidates, grid))
-    return regions.apply(vote, schema).groupBy(*_POINT_TYPES).agg(F.array(*means).alias("probabilities"))
+def _probabilities(
+    spark: SparkSession, grown: GrownForest, family: dict[str, ForestSettings], features: Sequence[str]
+) -> Column:
+    """A struct of each named candidate's probability. Candidates that differ only in trees share their votes."""
+    require_servable(len(grown.rows))
+    limits = {name: astuple(replace(each, trees=len(grown.trees.roots))) for name, each in family.items()}
+    stops = {each: grown.trees.stops(grown.cut_back(ForestSettings(*each))) for each in set(limits.values())}
+    shared = spark.sparkContext.broadcast((vars(grown.trees), stops))
+    sizes = {name: each.trees for name, each in family.items()}
+
+    @F.arrow_udf(", ".join(f"`{name}` double" for name in family))
+    def walk_trees(*columns: pa.Array) -> pa.Array:
+        trees = Trees(**shared.value[0])
+        leaves = trees.leaves(as_points(columns))
+        means = []
+        for name, size in sizes.items():
+            votes = trees.probability.take(shared.value[1][limits[name]].take(leaves[:size]))
+            means.append(votes.sum(axis=0) / size)
+        return pa.StructArray.from_arrays(means, list(sizes))
+
+    return walk_trees(*map(number, features))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.risk import DECISION_THRESHOLD, is_flagged
 from riskspark.functions.values import ratio_or_zero, total
 from riskspark.operators.ranking import SLICE, running_totals, slice_by_value
-from riskspark.operators.skew import fits_broadcast
+from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
 from riskspark.schema import PROBABILITY
 from riskspark.sources.scratch import materialise
@@ -93,11 +93,9 @@ def approximate_roc_auc(predictions: DataFrame, by: Sequence[str] = RUN, toleran
     result = estimates.where("is_close").select(*by, "positives", "negatives", _share_of_pairs("wins").alias("roc_auc"))
     crowded = estimates.where(~F.col("is_close")).select(*by)
     if not crowded.isEmpty():
-        # Picking out those runs by a shuffle would put each in one task, so failing a broadcast all are redone.
-        if fits_broadcast(crowded):
-            result = result.unionByName(roc_auc(predictions.join(F.broadcast(crowded), list(by), "left_semi"), by))
-        else:
-            result = roc_auc(predictions, by)
+        run = F.xxhash64(*by).alias("_run")
+        own_rows = lookup_join(predictions.select("*", run), crowded.select(run).distinct(), "_run", "inner")
+        result = result.unionByName(roc_auc(own_rows, by).join(crowded, list(by), "left_semi"))
     return result.withColumnRenamed("roc_auc", "auc_estimate")
 
 

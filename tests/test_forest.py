@@ -1,7 +1,5 @@
 """Growing, storing and applying trees, against node-by-node versions."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,26 +8,24 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.values import feature_vector
 from riskspark.models import forest as forests
-from riskspark.models import forest_training, regions
-from riskspark.models.forest import Forest
-from riskspark.models.forest_training import UNLIMITED, ForestSettings, fit_forest
-from riskspark.models.growth import bootstrap, grow
+from riskspark.models.forest import Forest, forest_size
+from riskspark.models.forest_training import UNLIMITED, ForestSettings, GrownForest, fit_forest
+from riskspark.models.runs import open_registry
 from riskspark.models.scoring import EFFECT_COLUMNS, feature_importance
 from riskspark.models.trees import LEAF, NODES_TYPE, Trees
 from riskspark.models.tuning import cross_validate
-from riskspark.operators.split import stratified_folds
+from riskspark.operators.split import stratified_folds, stratified_sample
+from riskspark.operators.validation import count_labels
 from riskspark.schema import RFM
 from riskspark.sources.tables import small_table
-from tests.support import assert_same_table, keyed, labelled_customers, pairwise_auc
+from tests.support import keyed, labelled_customers, pairwise_auc
 
 
 @pytest.fixture(scope="module")
-def sample():
-    random = np.random.default_rng(5)
-    points = np.column_stack([random.integers(0, 40, 300), random.integers(0, 3, 300), random.random(300)])
-    rows = random.integers(1, 4, 300)
-    weights = pa.table({"rows": rows, "positives": random.binomial(rows, points[:, 0] / 40)})
-    return points, *bootstrap(weights, 4, random)
+def grown(spark):
+    customers = labelled_customers(spark, 300)
+    points = customers.select(*RFM).toPandas().to_numpy(float)
+    return GrownForest.fit(customers, ForestSettings(6, UNLIMITED), RFM, seed=0, max_rows=300), points
 
 
 def path(nodes, row):
@@ -40,54 +36,28 @@ def path(nodes, row):
     return passed
 
 
-def impurity(rows, positives, goes_left):
-    sides = [(rows[side].sum(), positives[side].sum()) for side in (goes_left, ~goes_left)]
-    return sum(hits * (size - hits) / size for size, hits in sides)
-
-
-@pytest.mark.parametrize(("max_depth", "min_split", "min_leaf"), [(math.inf, 2, 1), (4, 2, 1), (math.inf, 15, 4)])
-def test_every_split_is_the_best_for_its_feature_and_every_leaf_has_a_reason(sample, max_depth, min_split, min_leaf):
-    points, all_rows, all_positives = sample
-    trees = grow(points, all_rows, all_positives, np.random.default_rng(0), max_depth, min_split, min_leaf)
-    for root, weights, hits in zip(trees.roots, all_rows, all_positives):
-        pending = [(root, np.flatnonzero(weights), 0)]
-        while pending:
-            node, inside, depth = pending.pop()
-            rows, positives = weights[inside], hits[inside]
-            assert trees.probability[node] == pytest.approx(positives.sum() / rows.sum())
-            cuts = [[values <= cut for cut in np.unique(values)] for values in points[inside].T]
-            cuts = [[left for left in own if min(rows[left].sum(), rows[~left].sum()) >= min_leaf] for own in cuts]
-            may_split = depth < max_depth and rows.sum() >= min_split and 0 < positives.sum() < rows.sum()
-            assert (trees.feature[node] != LEAF) == (may_split and any(cuts))
-            if trees.feature[node] != LEAF:
-                left = points[inside, trees.feature[node]] <= trees.threshold[node]
-                best = min(impurity(rows, positives, cut) for cut in cuts[trees.feature[node]])
-                assert impurity(rows, positives, left) == pytest.approx(best, abs=1e-6)
-                pending += zip(trees.children[node], (inside[left], inside[~left]), [depth + 1] * 2)
-
-
-@pytest.mark.parametrize(("max_depth", "min_split"), [(3, 2), (math.inf, 20), (5, 8), (0, 2)])
-def test_pruning_equals_growing_with_stricter_limits(sample, max_depth, min_split):
-    points, rows, positives = sample[0][:, 2:], *sample[1:]
-    full = grow(points, rows, positives, np.random.default_rng(0))
-    strict = grow(points, rows, positives, np.random.default_rng(0), max_depth, min_split)
-    pruned = full.pruned_probability(max_depth, min_split)[full.leaves(points)]
-    np.testing.assert_array_equal(pruned, strict.probability[strict.leaves(points)])
-
-
-def test_trees_survive_storage(sample):
-    points, rows, positives = sample
-    trees = grow(points, rows, positives, np.random.default_rng(0))
+@pytest.mark.parametrize("limits", [(6, UNLIMITED, 2), (4, 3, 2), (6, UNLIMITED, 20), (2, 5, 8), (6, 1, 1000)])
+def test_cutting_back_stops_each_walk_where_the_limits_say(grown, limits):
+    (forest, points), settings = grown, ForestSettings(*limits)
+    trees, expected = forest.trees, []
+    for root in trees.roots[: settings.trees]:
+        for point in points:
+            node, depth = root, 0
+            while trees.feature[node] != LEAF and depth < settings.depth_limit and forest.rows[node] >= limits[2]:
+                node, depth = trees.children[node, int(point[trees.feature[node]] > trees.threshold[node])], depth + 1
+            expected.append(node)
+    cut_back = forest.cut_back(settings)
+    assert cut_back.leaves(points).ravel().tolist() == expected
+    assert trees.stops(cut_back)[trees.leaves(points)[: settings.trees]].ravel().tolist() == expected
+
+
+def test_trees_survive_storage(grown):
+    forest, points = grown
+    trees = forest.cut_back(ForestSettings(4, 7, 5))
     stored = Trees.from_arrow(pa.chunked_array([trees.to_arrow(RFM)]), RFM)
     np.testing.assert_array_equal(stored.probability[stored.leaves(points)], trees.probability[trees.leaves(points)])
 
 
-def test_adjacent_doubles_are_told_apart():
-    points = np.array([[np.nextafter(1.0, 0)], [1.0]])
-    trees = grow(points, np.ones((1, 2)), np.array([[0.0, 1.0]]), np.random.default_rng(0))
-    assert trees.probability[trees.leaves(points)].tolist() == [[0, 1]]
-
-
 # Deliberately corrupted trees, made up for the test.
 @pytest.mark.parametrize("root", [("age", 1.0, 1, 2, 0.5), ("recency", 1.0, 0, 2, 0.5), ("recency", 1.0, 1, 3, 0.5)])
 def test_a_damaged_tree_is_refused(spark, root):
@@ -117,11 +87,17 @@ def test_a_missing_feature_gives_no_score(spark, forest):
     assert [row.probability for row in forest.score(gaps).collect()] == [None, None]
 
 
-def test_a_forest_too_large_for_one_broadcast_scores_alike(spark, forest, monkeypatch):
-    monkeypatch.setattr(forests, "MAX_BROADCAST_NODES", 900)
-    assert forest.trees.agg(F.sum(F.size("nodes"))).first()[0] > 1800
-    customers = labelled_customers(spark, 100, seed=1)
-    assert_same_table(Forest(forest.trees).score(customers), forest.score(customers))
+def test_forests_too_large_to_hold_together_are_refused_before_they_are_read(spark, small_data_dir, monkeypatch):
+    registry = open_registry(spark, small_data_dir)
+    _, nodes = forest_size(registry.load().model.trees)
+    monkeypatch.setattr(forests, "MAX_BROADCAST_NODES", nodes)
+    registry.load()
+    monkeypatch.setattr(Trees, "from_arrow", lambda *_: pytest.fail("read the trees"))
+    with pytest.raises(ValueError, match="served together"):
+        registry.load_all()
+    monkeypatch.setattr(forests, "MAX_BROADCAST_NODES", nodes - 1)
+    with pytest.raises(ValueError, match="served together"):
+        registry.load()
 
 
 def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, forest):
@@ -130,24 +106,7 @@ def test_the_forest_does_not_depend_on_how_rows_are_stored(spark, forest):
     assert keyed(again.trees, "tree_id") == keyed(forest.trees, "tree_id")
 
 
-@pytest.mark.parametrize("max_depth", [2, 7])
-def test_trees_grown_in_many_regions_keep_their_depth_and_accuracy(spark, monkeypatch, max_depth):
-    train, test = labelled_customers(spark, 4000), labelled_customers(spark, 2000, seed=1)
-    settings = ForestSettings(trees=100, max_depth=max_depth)
-    whole = fit_forest(train, settings)
-    monkeypatch.setattr(regions, "REGION_POINTS", 400)
-    monkeypatch.setattr(regions, "SAMPLE_POINTS", (1000, 2000))
-    divided = fit_forest(train, settings)
-
-    trees, rows = [row.nodes for row in divided.trees.collect()], train.collect()
-    assert len(trees) == 100
-    assert max(len(path(nodes, row)) - 1 for nodes in trees[::10] for row in rows[:200]) == max_depth
-    assert trees[0][0].probability == pytest.approx(np.mean([row.is_high_risk for row in rows]))
-    scored = whole.score(divided.score(test, "divided"), "whole").toPandas()
-    assert pairwise_auc(scored.divided, scored.is_high_risk) > pairwise_auc(scored.whole, scored.is_high_risk) - 0.02
-
-
-def test_shallow_trees_on_many_rows_come_from_mllib_and_score_as_it_does(spark, monkeypatch):
+def test_the_stored_forest_scores_as_mllib_does(spark, monkeypatch):
     fitted, fit = [], RandomForestClassifier.fit
 
     def remembering_fit(estimator, rows):
@@ -155,7 +114,6 @@ def test_shallow_trees_on_many_rows_come_from_mllib_and_score_as_it_does(spark,
         return fitted[-1]
 
     monkeypatch.setattr(RandomForestClassifier, "fit", remembering_fit)
-    monkeypatch.setattr(forest_training, "REGION_POINTS", 10)
     customers = labelled_customers(spark, 1000)
     scored = fit_forest(customers, ForestSettings(trees=10, max_depth=4)).score(customers, "stored")
     for row in fitted[0].transform(scored.withColumn("features", feature_vector(RFM))).collect():
@@ -164,44 +122,32 @@ def test_shallow_trees_on_many_rows_come_from_mllib_and_score_as_it_does(spark,
     assert unsplit.score(customers).select("probability").distinct().count() == 1
 
 
-def test_a_tree_too_large_to_store_is_refused_before_it_is_gathered(spark, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_POINTS", 200)
-    monkeypatch.setattr(forest_training, "MAX_BROADCAST_NODES", 50)
-    with pytest.raises(ValueError, match="limit max_depth"):
-        fit_forest(labelled_customers(spark, 600), ForestSettings(trees=2, max_depth=UNLIMITED))
-
-
-def test_regions_stay_small_when_a_third_of_the_rows_are_copies(spark, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_POINTS", 500)
-    monkeypatch.setattr(regions, "SAMPLE_POINTS", (500, 2000))
-    copies = {name: F.when(F.col("customer_id") % 3 == 0, 1).otherwise(F.col(name)) for name in RFM}
-    customers = labelled_customers(spark, 9000).withColumns({**copies, "fold": F.lit(0)})
-
-    def measure(trunk_no, region, table):
-        return pa.table({"trunk_no": [trunk_no], "points": [len(table)], "rows": [table["rows"].to_numpy().sum()]})
-
-    divided = regions.Regions(customers, RFM, held_out=[-1, -1], seed=0)
-    sizes = divided.apply(measure, "trunk_no bigint, points bigint, rows bigint").toPandas()
-    assert sizes.groupby("trunk_no").rows.sum().tolist() == [9000, 9000]
-    assert sizes.points.max() < 750
+def test_a_bounded_fit_learns_from_a_stratified_sample(spark):
+    customers = labelled_customers(spark, 2000)
+    sample = stratified_sample(customers, 500)
+    assert count_labels(sample) == pytest.approx([count / 4 for count in count_labels(customers)], abs=0.5)
+    settings = ForestSettings(trees=5, max_depth=4)
+    bounded, of_sample = fit_forest(customers, settings, max_rows=500), fit_forest(sample, settings)
+    assert keyed(bounded.trees, "tree_id") == keyed(of_sample.trees, "tree_id")
+    rare = customers.withColumn("is_high_risk", (F.col("customer_id") == 0).cast("int"))
+    assert count_labels(stratified_sample(rare, 10)) == (9, 1)
 
 
-@pytest.mark.parametrize("region_points", [regions.REGION_POINTS, 500])
-def test_cross_validation_agrees_with_fitting_each_candidate_alone(spark, monkeypatch, region_points):
-    monkeypatch.setattr(regions, "REGION_POINTS", region_points)
-    customers = labelled_customers(spark, 3000)
-    grid = [ForestSettings(5, UNLIMITED), ForestSettings(100, 2), ForestSettings(100, 6, min_split=20, min_leaf=5)]
-    tuning = cross_validate(customers, grid)
+@pytest.mark.parametrize("max_rows", [5000, 400])
+def test_cross_validation_scores_the_very_forests_that_a_refit_gives(spark, max_rows):
+    customers = labelled_customers(spark, 1500)
+    grid = [ForestSettings(5, UNLIMITED), ForestSettings(20, 3, min_split=200), ForestSettings(20, 6, 20, min_leaf=5)]
+    tuning = cross_validate(customers, grid, max_rows=max_rows)
     folded = stratified_folds(customers, 3)
-    for settings in grid:
-        scored = fit_forest(folded.where("fold != 0"), settings).score(folded.where("fold = 0")).toPandas()
-        alone = pairwise_auc(scored.probability, scored.is_high_risk)
-        assert tuning.fold_aucs[settings][0] == pytest.approx(alone, abs=0.03)
+    for fold, settings in enumerate(grid):
+        refitted = fit_forest(folded.where(F.col("fold") != fold), settings, max_rows=max_rows, grid=grid)
+        scored = refitted.score(folded.where(F.col("fold") == fold)).toPandas()
+        assert refitted.tree_count == settings.trees
+        assert tuning.fold_aucs[settings][fold] == pytest.approx(pairwise_auc(scored.probability, scored.is_high_risk))
     assert tuning.best != grid[0]
 
 
-def test_held_out_labels_do_not_leak_into_cross_validation(spark, monkeypatch):
-    monkeypatch.setattr(regions, "REGION_POINTS", 500)
+def test_held_out_labels_do_not_leak_into_cross_validation(spark):
     noise = labelled_customers(spark, 3000).withColumn("is_high_risk", F.pmod(F.hash("customer_id"), F.lit(2)))
     tuning = cross_validate(noise, [ForestSettings(20, UNLIMITED)])
     assert tuning.cv_auc(tuning.best) == pytest.approx(0.5, abs=0.04)
