@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.operators.concurrency import side_by_side
-from riskspark.operators.customers import customer_totals, features_from_totals, time_features
+from riskspark.operators.customers import Snapshot, customer_totals, features_from_totals, time_features
 from riskspark.operators.fitted import Fitted
-from riskspark.operators.preprocessing import MedianImputer, ModeImputer, OneHotEncoder, Standardiser
-from riskspark.operators.skew import lookup_join
+from riskspark.operators.preprocessing import MAX_ONE_HOT_SLOTS, MedianImputer, ModeImputer, OneHotEncoder, Standardiser
+from riskspark.operators.profile.categorical import category_counts
+from riskspark.operators.skew import HOT_KEY_SHARE, lookup_join
 from riskspark.operators.validation import require_columns
 from riskspark.schema import CATEGORY, CHANNEL, CUSTOMER, PROVIDER, REQUIRED_COLUMNS
 from riskspark.sources.scratch import materialise
@@ -41,23 +42,35 @@ class MatrixEncoder(Fitted):
     encoder: OneHotEncoder
 
     @classmethod
-    def fit(cls, transactions: DataFrame, totals: DataFrame | None = None) -> Self:
-        """Fit over all transaction rows.
+    def fit(
+        cls,
+        transactions: DataFrame,
+        totals: DataFrame | None = None,
+        snapshot: Snapshot = None,
+        max_slots: int = MAX_ONE_HOT_SLOTS,
+    ) -> Self:
+        """Fit over all transaction rows, with one scan for the totals and one for all else.
 
         A customer's features repeat on each of their rows, and so do an hour and a day. Fitting on
         one weighted row for each gives the same values without joining anything to the log.
         """
         totals = stored_totals(transactions) if totals is None else totals
         anonymous = totals.where(F.col(CUSTOMER).isNull()).select(F.col("frequency").alias("rows"))
-        known = features_from_totals(totals).withColumn("rows", F.col("frequency"))
-        calendar = time_features(transactions).groupBy(*CALENDAR_NUMBERS).agg(F.count("*").alias("rows"))
+        known = features_from_totals(totals, snapshot).withColumn("rows", F.col("frequency"))
+        # The hour and the day are counted as one more category, which is empty text where there is no time.
+        timed = time_features(transactions).withColumn("calendar", F.concat_ws(" ", *CALENDAR_NUMBERS))
+        counts = materialise(category_counts(timed, [*CATEGORIES, "calendar"]))
+        parts = F.split("category", " ").try_cast("array<int>")
+        calendar = counts.where(F.col("column_name") == "calendar").withColumns(
+            {"rows": F.col("row_count"), **{name: F.get(parts, at) for at, name in enumerate(CALENDAR_NUMBERS)}}
+        )
         (medians, scaler), (calendar_medians, calendar_scaler), modes, encoder = side_by_side(
             transactions.sparkSession,
             [
                 partial(_fit_numbers, known.unionByName(anonymous, allowMissingColumns=True), CUSTOMER_NUMBERS),
                 partial(_fit_numbers, calendar, CALENDAR_NUMBERS),
-                partial(ModeImputer.fit, transactions, CATEGORIES),
-                partial(OneHotEncoder.fit, transactions, CATEGORIES),
+                partial(ModeImputer.from_counts, counts, CATEGORIES),
+                partial(OneHotEncoder.from_counts, counts, CATEGORIES, max_slots),
             ],
         )
         return cls(
@@ -77,11 +90,23 @@ class MatrixEncoder(Fitted):
     ) -> DataFrame:
         """One row per transaction: the ``keep`` columns, the numbers, and ``category_flags``."""
         totals = stored_totals(transactions) if totals is None else totals
-        inputs = lookup_join(time_features(transactions), features_from_totals(totals), CUSTOMER)
+        busiest = totals.where(F.col("frequency") >= HOT_KEY_SHARE * totals.agg(F.sum("frequency")).scalar())
+        inputs = lookup_join(time_features(transactions), features_from_totals(totals), CUSTOMER, hot_keys=busiest)
         filled = self.category_imputer.transform(self.imputer.transform(inputs))
         flags = F.concat(*map(self.encoder.flags, self.encoder.categories))
         return self.scaler.transform(filled).select(*keep, *self.scaler.means, flags.alias("category_flags"))
 
+    def vectors(
+        self, transactions: DataFrame, totals: DataFrame | None = None, keep: Sequence[str] = ("transaction_id",)
+    ) -> DataFrame:
+        """As ``transform``, but with one array of doubles, ``features``, in the order of the ``feature_names``.
+
+        A number that did not vary in the fit carries no information, and is 0.
+        """
+        numbers = (F.col(name) if deviation else F.lit(0.0) for name, deviation in self.scaler.deviations.items())
+        features = F.concat(F.array(*numbers), F.col("category_flags").cast("array<double>"))
+        return self.transform(transactions, totals, keep).select(*keep, features.alias("features"))
+
 
 def _fit_numbers(weighted: DataFrame, columns: Sequence[str]) -> tuple[MedianImputer, Standardiser]:
     stored = materialise(weighted.select(*columns, "rows"))

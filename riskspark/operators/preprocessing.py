@@ -1,4 +1,4 @@
-"""Imputing, scaling and one-hot encoding.
+"""Imputing, capping, scaling and one-hot encoding.
 
 These are not MLlib's stages of the same purpose, whose results differ: its imputer's median is
 approximate and never lies between two values, and its scaler uses the sample deviation.
@@ -16,10 +16,11 @@ from riskspark.functions.values import array_literal, column, double, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.profile.categorical import category_counts
 from riskspark.operators.profile.columns import per_column
+from riskspark.operators.profile.numeric import FENCE_FACTOR
 from riskspark.operators.quantiles import exact_quantiles
 from riskspark.operators.validation import require_columns
 
-# Every encoded row has one slot per category, so beyond this the fit fails rather than the write.
+# Every encoded row has one slot per category, so by default a fit fails beyond this, rather than the write.
 MAX_ONE_HOT_SLOTS = 100_000
 
 
@@ -40,6 +41,36 @@ class MedianImputer(Fitted):
         return table.withColumns(filled)
 
 
+@dataclass(frozen=True)
+class FenceCapper(Fitted):
+    """Moves values that lie beyond a column's outlier fences onto them, so that no row has to be dropped."""
+
+    fences: dict[str, list[float | None]]
+
+    @classmethod
+    def fit(cls, table: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> Self:
+        """The fences lie ``factor`` interquartile ranges outside the exact quartiles. Without values there are none."""
+        require_columns(table, columns)
+        if factor < 0:
+            raise ValueError(f"The fence factor cannot be {factor}")
+        fences = {}
+        for name, (q1, q3) in exact_quantiles(table, columns, [0.25, 0.75]).items():
+            fences[name] = [None, None] if q1 is None else [q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)]
+        return cls(fences)
+
+    def capped(self, name: str) -> Column:
+        """A column's value within its fences. Null and NaN give null."""
+        value, (low, high) = number(name), map(double, self.fences[name])
+        return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+    def is_capped(self, name: str) -> Column:
+        """Whether the value lies strictly outside the fences; false if it is missing."""
+        return ~self.capped(name).eqNullSafe(number(name))
+
+    def transform(self, table: DataFrame) -> DataFrame:
+        return table.withColumns({name: self.capped(name) for name in self.fences})
+
+
 @dataclass(frozen=True)
 class Standardiser(Fitted):
     """Subtracts the mean and divides by the population deviation. A constant column is only centred."""
@@ -93,8 +124,13 @@ class ModeImputer(Fitted):
 
     @classmethod
     def fit(cls, table: DataFrame, columns: Sequence[str]) -> Self:
+        return cls.from_counts(category_counts(table, columns), columns)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str]) -> Self:
+        """Fit from ``category_counts``."""
         most_frequent = F.min(F.struct(-F.col("row_count"), "category"))["category"]
-        modes = dict(category_counts(table, columns).groupBy("column_name").agg(most_frequent).collect())
+        modes = dict(counts.groupBy("column_name").agg(most_frequent).collect())
         return cls({name: modes.get(name) for name in columns})
 
     def transform(self, table: DataFrame) -> DataFrame:
@@ -108,10 +144,16 @@ class OneHotEncoder(Fitted):
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, table: DataFrame, columns: Sequence[str]) -> Self:
-        found = category_counts(table, columns).drop("row_count").take(MAX_ONE_HOT_SLOTS + 1)
-        if len(found) > MAX_ONE_HOT_SLOTS:
-            raise ValueError(f"{', '.join(columns)} have over {MAX_ONE_HOT_SLOTS} values, too many to encode")
+    def fit(cls, table: DataFrame, columns: Sequence[str], max_slots: int = MAX_ONE_HOT_SLOTS) -> Self:
+        """Raises ``ValueError`` if the columns have more than ``max_slots`` values in all."""
+        return cls.from_counts(category_counts(table, columns), columns, max_slots)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str], max_slots: int = MAX_ONE_HOT_SLOTS) -> Self:
+        """Fit from ``category_counts``."""
+        found = counts.where(F.col("column_name").isin(*columns)).drop("row_count").take(max_slots + 1)
+        if len(found) > max_slots:
+            raise ValueError(f"{', '.join(columns)} have too many values to encode in {max_slots} slots")
         return cls({name: sorted(row.category for row in found if row.column_name == name) for name in columns})
 
     @property
@@ -123,10 +165,8 @@ class OneHotEncoder(Fitted):
         """A column's block of slots, as an array."""
         known = self.categories[name]
         slot = F.array_position(array_literal(known, "string"), column(name)).cast("int")
-        # A window of the right width, slid over zeros with a single 1 in the middle.
-        zeros = F.array_repeat(F.lit(0), len(known))
-        start = len(known) + 2 - F.coalesce(slot, F.lit(0))
-        return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), start, len(known))
+        with_one = F.array_insert(F.array_repeat(F.lit(0), len(known) - 1), F.nullif(slot, F.lit(0)), F.lit(1))
+        return F.coalesce(with_one, F.array_repeat(F.lit(0), len(known)))
 
     def transform(self, table: DataFrame) -> DataFrame:
         """Add ``<column>_flags`` for each column."""

@@ -89,22 +89,22 @@ def concentration(counts: DataFrame) -> DataFrame:
     )
 
 
+def least_distinct(name: str) -> Column:
+    """An aggregate that rules out columns such as identifiers as few-valued, without shuffling their values.
+
+    Each value sets one of 64 bits, chosen by its hash, so a column has at least as many distinct
+    values as it sets bits.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(column(name)), F.lit(64)))
+    return F.bit_count(F.bit_or(F.when(column(name).isNotNull(), bit)))
+
+
 def _most_frequent_first() -> list[Column]:
     return [F.desc("row_count"), F.asc("category")]
 
 
 def _possibly_few_valued(table: DataFrame, columns: Sequence[str], max_values: int) -> list[str]:
-    """Rule out columns such as identifiers without shuffling their values.
-
-    Each value sets one of 64 bits, chosen by its hash, so a column has at least as many distinct
-    values as it sets bits.
-    """
     if not columns:
         return []
-
-    def lower_bound(name: str) -> dict[str, Column]:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(column(name)), F.lit(64)))
-        return {"at_least": F.bit_count(F.bit_or(F.when(column(name).isNotNull(), bit)))}
-
-    bounds = per_column(table, columns, lower_bound).collect()
+    bounds = per_column(table, columns, lambda name: {"at_least": least_distinct(name)}).collect()
     return [name for name, at_least in bounds if at_least and at_least <= max_values]

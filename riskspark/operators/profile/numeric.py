@@ -3,12 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.statistics import sample_deviation, sample_skewness
 from riskspark.functions.values import double, number
+from riskspark.operators.profile.categorical import category_counts
 from riskspark.operators.profile.columns import numeric_columns, per_column
 from riskspark.operators.quantiles import exact_quantiles
 from riskspark.operators.validation import require_columns
@@ -115,35 +117,41 @@ def extremes(table: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return per_column(table, columns or numeric_columns(table), ends)
 
 
+@dataclass(frozen=True)
+class EqualBins:
+    """Equal-width bins from each column's minimum to its maximum, which the last bin includes."""
+
+    spans: dict[str, tuple[float, float]]
+    bins: int
+
+    @classmethod
+    def over(cls, ranges: DataFrame, bins: int = HISTOGRAM_BINS) -> Self:
+        """From ``extremes`` or ``describe``. A constant spans half a unit either way; an empty column has no bins."""
+        ends = ranges.select("column_name", "minimum", "maximum").dropna().collect()
+        return cls({name: (low, high) if low < high else (low - 0.5, high + 0.5) for name, low, high in ends}, bins)
+
+    def bin_no(self, name: str) -> Column:
+        """The bin of a column's value, from 1; null if the value is missing."""
+        low, high = self.spans[name]
+        step = F.floor(self.bins * (number(name) - low) / ((high - low) or 1.0)).cast("int")
+        return F.when(step >= self.bins, self.bins).otherwise(step + 1)
+
+    def table(self, counts: DataFrame) -> DataFrame:
+        """Every bin with its edges and its ``row_count``, from the ``category_counts`` of the bin numbers."""
+        rows = [
+            (name, step + 1, low + step * (high - low) / self.bins, low + (step + 1) * (high - low) / self.bins)
+            for name, (low, high) in self.spans.items()
+            for step in range(self.bins)
+        ]
+        schema = "column_name string, bin_no int, bin_low double, bin_high double"
+        edges = small_table(counts.sparkSession, rows, schema)
+        own = counts.where(F.col("column_name").isin(list(self.spans)))
+        filled = own.select("column_name", F.col("category").try_cast("int").alias("bin_no"), "row_count")
+        return edges.join(F.broadcast(filled), ["column_name", "bin_no"], "left").fillna(0, ["row_count"])
+
+
 def histogram(table: DataFrame, ranges: DataFrame | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Each column's counts in equal-width bins from its minimum to its maximum, empty bins included.
-
-    The columns and their ends come from ``ranges``, a result of ``extremes`` or ``describe``. The
-    last bin includes the maximum. A constant column spans half a unit either side of its value,
-    and a column without values has no rows.
-    """
-    ranges = extremes(table) if ranges is None else ranges
-    spans = {
-        name: (low, high) if low < high else (low - 0.5, high + 0.5)
-        for name, low, high in ranges.select("column_name", "minimum", "maximum").collect()
-        if low is not None
-    }
-    edges = small_table(
-        table.sparkSession,
-        [
-            (column_no, name, step + 1, low + step * (high - low) / bins, low + (step + 1) * (high - low) / bins)
-            for column_no, (name, (low, high)) in enumerate(spans.items())
-            for step in range(bins)
-        ],
-        "column_no int, column_name string, bin_no int, bin_low double, bin_high double",
-    )
-    steps = [F.floor(bins * (number(name) - low) / ((high - low) or 1.0)) for name, (low, high) in spans.items()]
-    counts = (
-        table.select(F.posexplode(F.array(*steps).cast("array<int>")).alias("column_no", "step"))
-        .where(F.col("step").isNotNull())
-        .groupBy("column_no", F.least(F.col("step") + 1, F.lit(bins)).alias("bin_no"))
-        .count()
-    )
-    return edges.join(F.broadcast(counts), ["column_no", "bin_no"], "left").select(
-        "column_name", "bin_no", "bin_low", "bin_high", F.coalesce("count", F.lit(0)).alias("row_count")
-    )
+    """Each column's counts in its ``EqualBins``, empty ones included. By default ``ranges`` are the ``extremes``."""
+    binning = EqualBins.over(extremes(table) if ranges is None else ranges, bins)
+    binned = table.select(*(binning.bin_no(name).alias(name) for name in binning.spans))
+    return binning.table(category_counts(binned, binned.columns))

@@ -49,16 +49,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(size).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot_keys: DataFrame | None = None
+) -> DataFrame:
     """Left- or inner-join a table of one row per key onto facts in which a key may be very frequent.
 
     A lookup that measures small is broadcast. Otherwise only the rows of the few hot keys are, so
     that their facts, and facts without a key, stay where they are while the rest is shuffled.
+    A caller that can name the ``hot_keys`` saves the two scans that find them.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    hot_keys = [row[key] for row in frequent_keys(facts, key, HOT_KEY_SHARE).collect()]
-    is_hot = F.col(key).isin(hot_keys)
+    hot_keys = frequent_keys(facts, key, HOT_KEY_SHARE) if hot_keys is None else hot_keys
+    is_hot = F.col(key).isin([row[key] for row in hot_keys.select(key).dropna().collect()])
     stays = F.col(key).isNull() | is_hot
     in_place = facts.where(stays).join(F.broadcast(lookup.where(is_hot)), key, how)
     return in_place.unionByName(facts.where(~stays).join(lookup, key, how))

@@ -1,18 +1,22 @@
 """The exploration report on a transaction log."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.values import column, present, total
 from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.profile import categorical, columns, correlation, fraud, numeric
-from riskspark.schema import AMOUNT, CATEGORY, CHANNEL, FRAUD, PROVIDER, REQUIRED_COLUMNS
+from riskspark.schema import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, FRAUD, PROVIDER, REQUIRED_COLUMNS
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
+from riskspark.sources.tables import small_table
 from riskspark.sources.transactions import read_transactions
 
 SHARE_COLUMNS = (PROVIDER, CHANNEL, CATEGORY)
+SUMMARY_COUNTS = ("present_count", "missing_count", "distinct_count")
 SUMMARY_STATISTICS = ("mean", "std", *numeric.FIVE_NUMBERS, "outlier_count")
 LEADING_VALUES = 2
 
@@ -27,14 +31,7 @@ def write_profile(spark: SparkSession, source: str, output_path: str) -> Output:
     transactions = read_transactions(spark, source, (*REQUIRED_COLUMNS, FRAUD, *SHARE_COLUMNS))
     output = Output(spark, output_path)
     with output.edition("profile") as edition:
-        (statistics, headline), (distinct, shares), fill, _ = side_by_side(
-            spark, [partial(part, transactions, edition) for part in (_numbers, _text, _fill, _correlations)]
-        )
-        summary = fill.join(distinct, "column_name", "left").join(
-            statistics.select("column_name", *SUMMARY_STATISTICS), "column_name", "left"
-        )
-        edition.replace("columns", summary)
-        edition.report("summary.txt", [*_headline_lines(headline.first()), *_concentration_lines(shares)])
+        side_by_side(spark, [partial(part, transactions, edition) for part in (_single_columns, _correlations)])
     return output
 
 
@@ -47,35 +44,76 @@ def write_headline(spark: SparkSession, source: str, output_path: str) -> Output
     return output
 
 
-def _numbers(transactions: DataFrame, edition: Edition) -> tuple[DataFrame, DataFrame]:
-    """Write the tables on numeric columns, which share one search for the quartiles."""
-    statistics = edition.replace("numeric", numeric.describe(transactions, list(numeric.STATISTICS)))
-    median = statistics.where(F.col("column_name") == AMOUNT).first()["median"]
-    headline, *_ = side_by_side(
-        transactions.sparkSession,
-        [
-            lambda: edition.replace("headline", fraud.headline(transactions, median)),
-            lambda: edition.replace("histograms", numeric.histogram(transactions, statistics)),
-            lambda: edition.replace("outliers", statistics.select("column_name", *numeric.OUTLIERS)),
-        ],
+def _single_columns(transactions: DataFrame, edition: Edition) -> None:
+    """Write all but the correlations. After the quartiles, one scan measures the columns and one counts values."""
+    numbers, texts = columns.numeric_columns(transactions), columns.text_columns(transactions)
+    measured = materialise(_measure(transactions, numbers, texts))
+    statistics = _of(measured, numbers).select("column_name", *numeric.STATISTICS)
+    by_name, binning = {row.column_name: row for row in measured.collect()}, numeric.EqualBins.over(statistics)
+
+    listed = [name for name in texts if (by_name[name].least_distinct or 0) <= categorical.MAX_RANKED_VALUES]
+    counts = materialise(_count(transactions, texts, binning, [*listed, *SHARE_COLUMNS, *binning.spans]))
+    cardinality = counts.groupBy("column_name").agg(F.sum("values").alias("distinct_count"))
+    distinct, counts = dict(cardinality.collect()), counts.drop("values")
+    few_valued = [name for name in listed if distinct.get(name, 0) <= categorical.MAX_RANKED_VALUES]
+
+    distinct_count = F.when(F.col("column_name").isin(texts), F.coalesce("distinct_count", F.lit(0)))
+    summary = measured.join(cardinality, "column_name", "left").withColumn("distinct_count", distinct_count)
+    tables = {
+        "headline": _headline(edition.output.spark, by_name[FRAUD], by_name[AMOUNT], distinct.get(CUSTOMER, 0)),
+        "concentration": categorical.concentration(_of(counts, SHARE_COLUMNS)),
+        "columns": summary.select("column_name", *SUMMARY_COUNTS, *SUMMARY_STATISTICS),
+        "numeric": statistics,
+        "outliers": statistics.select("column_name", *numeric.OUTLIERS),
+        "histograms": binning.table(counts),
+        "missing": columns.rank_missing(measured),
+        "top_values": categorical.top_categories(_of(counts, few_valued)),
+    }
+    writes = [partial(edition.replace, name, table) for name, table in tables.items()]
+    headline, shares, *_ = side_by_side(edition.output.spark, writes)
+    edition.report("summary.txt", [*_headline_lines(headline.first()), *_concentration_lines(shares)])
+
+
+def _measure(transactions: DataFrame, numbers: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """Every column's fill, with the statistics and total of numbers and a lower bound on the values of texts."""
+    boxes = numeric.boxes(transactions, numbers)
+
+    def measures(name: str) -> dict[str, Column]:
+        found = dict.fromkeys([*numeric.STATISTICS, "total", "least_distinct"], F.lit(None))
+        if name in boxes:
+            found |= {key: statistic(boxes[name]) for key, statistic in numeric.STATISTICS.items()}
+            found["total"] = total(boxes[name].value)
+        if name in texts:
+            found["least_distinct"] = categorical.least_distinct(name)
+        filled = F.count(present(transactions, name))
+        return found | {"present_count": filled, "missing_count": F.count("*") - filled}
+
+    return columns.per_column(transactions, transactions.columns, measures)
+
+
+def _count(transactions: DataFrame, texts: Sequence[str], binning: numeric.EqualBins, listed: list[str]) -> DataFrame:
+    """The counts of texts, customers and bins. A column that is not ``listed`` keeps only its number of ``values``."""
+    binned = transactions.withColumns({name: binning.bin_no(name) for name in binning.spans})
+    names = sorted({*texts, *SHARE_COLUMNS, CUSTOMER, *binning.spans})
+    as_text = binned.withColumns({name: column(name).cast("string") for name in names})
+    category = F.when(F.col("column_name").isin(listed), F.col("category")).alias("category")
+    counts = categorical.category_counts(as_text, names).groupBy("column_name", category)
+    return counts.agg(F.sum("row_count").alias("row_count"), F.count("*").alias("values"))
+
+
+def _of(per_column: DataFrame, names: Sequence[str]) -> DataFrame:
+    return per_column.where(F.col("column_name").isin(list(names)))
+
+
+def _headline(spark: SparkSession, flags: Row, amounts: Row, customers: int) -> DataFrame:
+    """What ``fraud.headline`` gives, put together from the measures of the fraud flag and the amount."""
+    rows, percent = flags.present_count + flags.missing_count, None if flags.mean is None else 100 * flags.mean
+    return small_table(
+        spark,
+        [(rows, customers, int(flags.total), percent, amounts.mean, amounts.median, amounts.skew)],
+        "total_rows bigint, customers bigint, fraud_count bigint, fraud_percent double,"
+        " amount_mean double, amount_median double, amount_skew double",
     )
-    return statistics, headline
-
-
-def _text(transactions: DataFrame, edition: Edition) -> tuple[DataFrame, DataFrame]:
-    """Write the tables on text columns. The distinct counts tell which columns are worth counting again."""
-    distinct = materialise(categorical.cardinality(transactions))
-    few_valued = [name for name, values in distinct.collect() if values <= categorical.MAX_RANKED_VALUES]
-    counts = materialise(categorical.category_counts(transactions, sorted({*few_valued, *SHARE_COLUMNS})))
-    edition.replace("top_values", categorical.top_categories(counts.where(F.col("column_name").isin(few_valued))))
-    shares = categorical.concentration(counts.where(F.col("column_name").isin(*SHARE_COLUMNS)))
-    return distinct, edition.replace("concentration", shares)
-
-
-def _fill(transactions: DataFrame, edition: Edition) -> DataFrame:
-    fill = materialise(columns.fill_counts(transactions))
-    edition.replace("missing", columns.rank_missing(fill))
-    return fill
 
 
 def _correlations(transactions: DataFrame, edition: Edition) -> None:

@@ -9,6 +9,8 @@ from riskspark.models.scoring import RESPONSE_COLUMNS, decide
 from riskspark.operators.history import rfm_history
 from riskspark.operators.requests import valid_requests
 from riskspark.operators.split import stratified_split
+from riskspark.plans.features import build_feature_matrix
+from riskspark.plans.profiling import write_profile
 from riskspark.queries import encoding, evaluation, features, ingest, labels, profiles
 from riskspark.sources.tables import read_table
 from tests.support import assert_same_rows
@@ -86,3 +88,18 @@ def test_a_request_is_parsed_once_and_scored_once_without_a_shuffle(spark, small
     requests = valid_requests(read_table(spark, small_data_dir, "score_requests"))
     plan = plan_of(decide(requests, open_registry(spark, small_data_dir).load()).select(*RESPONSE_COLUMNS))
     assert (plan.count("from_json("), plan.count("walk_trees("), plan.count("Exchange")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize(("job", "most_scans"), [(build_feature_matrix, 3), (write_profile, 6)])
+def test_the_log_is_scanned_only_a_few_times(spark, data_dir, tmp_path, monkeypatch, job, most_scans):
+    payments, rows_read = read_table(spark, data_dir, "payments"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = payments.mapInArrow(counting, payments.schema)
+    monkeypatch.setattr(f"{job.__module__}.read_transactions", lambda *_: counted)
+    job(spark, "payments", tmp_path)
+    assert 0 < rows_read.value <= most_scans * payments.count()
