@@ -52,11 +52,16 @@ JOBS: dict[str, Callable] = {
     "label": labelling.label_by_behaviour,
     "label-by-cluster": labelling.label_by_cluster,
     "compare-labels": labelling.compare_labels,
+    "backtest-label": labelling.backtest_label,
     "train": training.train_from_transactions,
+    "train-on-matrix": training.train_on_matrix,
     "validate": review.write_validation,
     "model": show_model,
     "score-requests": scoring.score_requests,
     "score-customers": scoring.score_customers,
+    "score-exports": scoring.score_exports,
+    "verify-requests": scoring.verify_requests,
+    "replay": scoring.replay_decisions,
     "drift": review.write_drift,
     "refresh": refresh.refresh,
     "query": run_query,
@@ -89,13 +94,16 @@ ARGUMENTS: dict[str, dict[str, dict]] = {
         "--interval": {"help": "such as '1 minute'; without it the stream catches up and stops"},
     },
     "style": {
-        "--text-ids": {"action": "store_true", "help": "customer ids are text rather than numbers"},
-        "--time-format": {"help": "Spark datetime pattern, if times are not ISO"},
+        "--text-ids": {"action": argparse.BooleanOptionalAction, "help": "by default, text unless all are numbers"},
+        "--time-format": {"help": "Spark datetime pattern, if times are neither ISO nor yyyy/MM/dd or MM/dd/yyyy"},
+        "--iso-only": {"action": "store_true", "help": "refuse files with any but full ISO times"},
     },
     "snapshot": {"--snapshot": {"help": "time from which recency is measured; by default the latest"}},
     "snapshots": {"--snapshots": {"type": date.fromisoformat, "nargs": "+", "help": "first days of months"}},
     "encoder_path": {"--encoder-path": {"help": "output of an earlier run whose fit to reuse"}},
     "quantile": {"--quantile": {"type": float, "help": "score quantile from which to flag; by default 0.7"}},
+    "max_rows": {"--max-rows": {"type": int, "help": "most customers that a forest is fitted on; by default 25,000"}},
+    "max_slots": {"--max-slots": {"type": int, "help": "most categories to encode; by default 100,000"}},
     "k": {"-k": {"type": int, "help": "number of clusters; by default 3"}},
     "policy": {"--policy": {"choices": ["latest", "best"], "help": "serve the latest forest, or the best ROC-AUC"}},
 }

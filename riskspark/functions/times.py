@@ -9,6 +9,13 @@ _WRITTEN_TIME = (
     r"(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 
+# Other common ways to write a time, and how each becomes ISO text.
+_EVERYDAY_FORMS = {
+    r"\A(\d{4})/(\d\d)/(\d\d)": "$1-$2-$3",
+    r"\A(\d\d)/(\d\d)/(\d{4})": "$3-$1-$2",
+    r"\A(.{11}\d\d:\d\d)(?![:.\d])": "$1:00",
+}
+
 
 def parse_clock_time(text: Column) -> Column:
     """ISO text as the clock time that was written, or null if it is no real time.
@@ -19,6 +26,14 @@ def parse_clock_time(text: Column) -> Column:
     return F.regexp_extract(text, _WRITTEN_TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_everyday_time(text: Column) -> Column:
+    """As ``parse_clock_time``, but a date may also be yyyy/MM/dd or MM/dd/yyyy, and a clock time HH:mm."""
+    iso = text
+    for pattern, replacement in _EVERYDAY_FORMS.items():
+        iso = F.regexp_replace(iso, pattern, replacement)
+    return F.coalesce(parse_clock_time(text), parse_clock_time(iso))
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Elapsed 24-hour periods, rounded down: 23:00 to 01:00 is 0, and the reverse is -1."""
     elapsed = end - start

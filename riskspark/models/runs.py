@@ -12,6 +12,7 @@ from riskspark.functions.values import double
 from riskspark.models.boosting import BoostedModel
 from riskspark.models.forest import Forest
 from riskspark.models.logistic import LogisticModel, Scorecard
+from riskspark.models.matrix_model import MatrixModel
 from riskspark.models.registry import COEFFICIENT_COLUMNS, NoModelError, Registry
 from riskspark.models.tuning import Tuning
 from riskspark.operators.metrics import METRICS, evaluate
@@ -28,7 +29,7 @@ RUN_SCHEMA = (
     " intercept double, coef_recency double, coef_frequency double, coef_monetary double, best_cv_score double"
 )
 
-Model = LogisticModel | Forest | Scorecard | BoostedModel
+Model = LogisticModel | Forest | Scorecard | BoostedModel | MatrixModel
 
 
 @dataclass(frozen=True)
@@ -83,8 +84,8 @@ class RunStore(Output):
         for run_id, trial in trials.items():
             if isinstance(trial.model, BoostedModel):
                 trial.model.save(edition.reserve(f"model-{run_id}"))
-            elif isinstance(trial.model, Scorecard):
-                edition.write_text(f"model-{run_id}.json", trial.model.to_json())
+            elif isinstance(trial.model, Scorecard | MatrixModel):
+                edition.write_text(f"model-{run_id}-{trial.model.file_name()}", trial.model.to_json())
             if trial.tuning:
                 edition.replace(f"tuning-{run_id}", trial.tuning.table(self.spark).coalesce(1))
             identity = (run_id, session_id, experiment, trial.run_name, trial.model.model_type)
@@ -95,8 +96,9 @@ class RunStore(Output):
         """The model of any saved run, including the kinds that are kept for comparison and never served."""
         if f"model-{run_id}" in self:
             return BoostedModel.load(self.location(f"model-{run_id}"))
-        if f"model-{run_id}.json" in self:
-            return Scorecard.from_json(self.read_text(f"model-{run_id}.json"))
+        for kind in (Scorecard, MatrixModel):
+            if (name := f"model-{run_id}-{kind.file_name()}") in self:
+                return kind.from_json(self.read_text(name))
         registry = self.registry()
         return Registry(registry.runs.where(F.col("run_id") == run_id), registry.trees).load().model
 

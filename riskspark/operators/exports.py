@@ -7,13 +7,14 @@ any number of partitions, so a huge file is checked and parsed in parallel.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.csv_fields import field_at, split_fields, unless_missing
-from riskspark.functions.times import parse_clock_time
+from riskspark.functions.times import parse_clock_time, parse_everyday_time
 from riskspark.functions.values import array_literal, parse_number
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
@@ -23,21 +24,33 @@ from riskspark.sources.scratch import materialise
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 REFUSALS = ("missing_columns", "bad_times")
 
+# Holds a customer id as it was written, where a numeric id column cannot.
+WRITTEN_ID = "written_id"
+
 
 @dataclass(frozen=True)
 class CsvStyle:
-    """How a source departs from numeric customer ids and ISO times.
+    """How a source writes customer ids and times. By default both are taken as they come.
 
-    ``time_format`` is a Spark datetime pattern, such as ``dd/MM/yyyy HH:mm``.
+    Without ``text_ids``, ids are numbers only if all are plain ones, so C1 and 007 are never lost or merged.
+    Times are ISO or, unless ``iso_only``, one of the everyday forms. ``time_format`` is a Spark datetime pattern
+    to use instead, such as ``dd/MM/yyyy HH:mm``.
     """
 
-    text_ids: bool = False
+    text_ids: bool | None = None
     time_format: str | None = None
+    iso_only: bool = False
+
+    def settled(self, checked: DataFrame) -> Self:
+        """This style with the type of the ids decided, if need be from the accepted files of ``check_files``."""
+        if self.text_ids is not None:
+            return self
+        return replace(self, text_ids=not checked.where(~is_refused() & (F.col("text_ids") > 0)).isEmpty())
 
     def parse_time(self, text: Column) -> Column:
         """Text as a clock time; null if it is malformed."""
         if self.time_format is None:
-            return parse_clock_time(text)
+            return parse_clock_time(text) if self.iso_only else parse_everyday_time(text)
         # The pattern is tried first because a zoneless parse raises on malformed text.
         pattern = F.lit(self.time_format)
         return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
@@ -49,6 +62,10 @@ class CsvStyle:
         return self.parse_time(text) if field.name == TIME else parse_number(text, field.data_type)
 
 
+# What branches are asked to send: numeric customer ids and ISO times.
+STANDARD_STYLE = CsvStyle(text_ids=False, iso_only=True)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The ``header`` of each file that has a first line, as an array of column names, found in one scan."""
     require_columns(lines, LINE_COLUMNS)
@@ -67,20 +84,28 @@ def parse_times(lines: DataFrame, style: CsvStyle = CsvStyle()) -> DataFrame:
 
 
 def check_files(
-    lines: DataFrame, style: CsvStyle = CsvStyle(), required: Sequence[str] = REQUIRED_COLUMNS
+    lines: DataFrame,
+    style: CsvStyle = CsvStyle(),
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    first_lines: DataFrame | None = None,
 ) -> DataFrame:
     """One row per file with its ``verdict``: missing_columns, bad_times, empty or ok.
 
-    The row also has the evidence, the file's ``header``, and a ``fingerprint`` that changes when
-    the file is delivered again with other contents.
+    The row also has the evidence, the file's ``header``, the number of ``text_ids`` (customer ids that are no
+    plain numbers), and a ``fingerprint`` that changes when the file is delivered again with other contents.
+    A caller that has the files' ``first_lines`` saves a scan.
     """
-    layouts = file_headers(lines).withColumn("_time_at", _position(HEADERS[TIME]))
+    headers = file_headers(lines if first_lines is None else first_lines)
+    layouts = headers.withColumns({"_time_at": _position(HEADERS[TIME]), "_id_at": _position(HEADERS[CUSTOMER])})
     is_bad = _is_data() & (F.col("outcome") == "bad")
     tallies = (
         _with_time(lookup_join(lines, layouts.drop("header"), "file_name"), style)
+        .withColumn("_id_text", field_at(F.col("line_text"), F.col("_id_at")))
         .groupBy("file_name")
         .agg(
+            F.count_if(F.col("line_no") == 1).alias("header_lines"),
             F.count_if(_is_data()).alias("data_rows"),
+            F.count_if(_is_data() & _is_text_id(unless_missing(F.col("_id_text")))).alias("text_ids"),
             F.count_if(is_bad).alias("bad_times"),
             F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
             F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint"),
@@ -118,10 +143,12 @@ def parse_transactions(
 ) -> DataFrame:
     """One typed row per data line of the files that ``check_files`` did not refuse.
 
-    Text is kept untrimmed, and a number that cannot be read is null. All but the standard ``columns``
-    go into the map ``extra_columns``, so that the table keeps one schema whatever branches add.
+    Text is kept untrimmed, and a number that cannot be read is null. A customer id that a numeric column
+    would lose or change is also kept in ``written_id``. All but the standard ``columns`` go into the map
+    ``extra_columns``, so that the table keeps one schema whatever branches add.
     """
-    fields = [field for field in TRANSACTION_FIELDS if field.name in columns]
+    style = style.settled(checked)
+    fields = [field for field in TRANSACTION_FIELDS if field.name in {CUSTOMER, *columns}]
     known_names = array_literal([field.header for field in fields], "string")
     extra_names = F.array_except("header", known_names)
     layouts = checked.where(~is_refused()).select(
@@ -137,15 +164,10 @@ def parse_transactions(
         .withColumn("_known", F.transform("_known_at", _text_at))
         .withColumn("extra_columns", F.map_from_arrays("_extra_names", F.transform("_extra_at", _text_at)))
     )
-    typed = (style.parse(field, F.get("_known", index)).alias(field.name) for index, field in enumerate(fields))
-    return texts.select(*kept, *typed, "extra_columns")
-
-
-def detect_style(lines: DataFrame, checked: DataFrame) -> CsvStyle:
-    """The standard style, but with customer ids as text if the files have ids and none is a number."""
-    ids = parse_transactions(lines, checked, CsvStyle(text_ids=True), [CUSTOMER]).select(CUSTOMER).dropna()
-    numbers = ids.where(parse_number(F.col(CUSTOMER), "bigint").isNotNull())
-    return CsvStyle(text_ids=numbers.isEmpty() and not ids.isEmpty())
+    written = {field.name: F.get("_known", index) for index, field in enumerate(fields)}
+    typed = (style.parse(field, written[field.name]).alias(field.name) for field in fields)
+    unfit_id = F.when(F.lit(not style.text_ids) & _is_text_id(written[CUSTOMER]), written[CUSTOMER])
+    return texts.select(*kept, *typed, unfit_id.alias(WRITTEN_ID), "extra_columns")
 
 
 def summarise_files(transactions: DataFrame) -> DataFrame:
@@ -160,7 +182,12 @@ def summarise_files(transactions: DataFrame) -> DataFrame:
 
 
 def _is_data() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+    return ~F.col("line_no").eqNullSafe(1) & (F.col("line_text") != "")
+
+
+def _is_text_id(text: Column) -> Column:
+    """Whether an id would not come back the same from a whole number."""
+    return ~parse_number(text, "bigint").cast("string").eqNullSafe(text)
 
 
 def _position(name: Column | str) -> Column:

@@ -3,14 +3,21 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.functions.times import next_month_start
-from riskspark.functions.values import array_literal
+from riskspark.functions.risk import behaviour_terms
+from riskspark.functions.times import next_month_start, whole_days
+from riskspark.functions.values import array_literal, number, total
 from riskspark.operators.customers import activity_aggregates, with_rfm
+from riskspark.operators.labels import RISK_QUANTILE, TRAINING_COLUMNS, label_at
+from riskspark.operators.quantiles import exact_quantiles
+from riskspark.operators.ranking import SLICE, slice_by_value
 from riskspark.operators.validation import require_columns
-from riskspark.schema import CUSTOMER, REQUIRED_COLUMNS, RFM, TIME
+from riskspark.schema import AMOUNT, CUSTOMER, FRAUD, LABEL, PRODUCT, REQUIRED_COLUMNS, RFM, TIME
+from riskspark.sources.scratch import materialise
+
+OUTCOMES = ("rows", "fraud_rows", "debit_total", "fraud_debit_total")
 
 
 def month_ends(transactions: DataFrame) -> list[date]:
@@ -43,10 +50,108 @@ def rfm_history(transactions: DataFrame, snapshots: Sequence[date] | None = None
             "stale_from": F.coalesce(F.lead("known_from").over(so_far), F.lit(date.max)),
         }
     )
-    current_at = F.filter(
-        array_literal([str(snapshot) for snapshot in snapshots], "date"),
-        lambda snapshot: (snapshot >= F.col("known_from")) & (snapshot < F.col("stale_from")),
-    )
     midnight = F.col("snapshot_date").cast(transactions.schema[TIME].dataType)
-    history = with_rfm(running.withColumn("snapshot_date", F.explode(current_at)), midnight)
+    history = with_rfm(running.withColumn("snapshot_date", _each_current(snapshots)), midnight)
     return history.select("snapshot_date", CUSTOMER, *RFM)
+
+
+def rfm_before_each(transactions: DataFrame) -> DataFrame:
+    """Each transaction with a customer and a time, with the features of that customer's strictly earlier ones.
+
+    Without earlier ones, frequency and monetary total are 0 and recency is null. Time is cut into slices, so a
+    very active customer is spread over many tasks: each adds its own running totals to the earlier slices'.
+    """
+    require_columns(transactions, REQUIRED_COLUMNS)
+    epoch = F.lit("1970-01-01").cast(transactions.schema[TIME].dataType)
+    timed = transactions.dropna(subset=[CUSTOMER, TIME]).withColumn("_at", F.timestamp_diff("MICROSECOND", epoch, TIME))
+    sliced = slice_by_value(timed, "_at")
+
+    earlier_slices = Window.partitionBy(CUSTOMER).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(CUSTOMER, SLICE).agg(*activity_aggregates(transactions))
+    offsets = slices.select(
+        CUSTOMER,
+        SLICE,
+        F.max("last_time").over(earlier_slices).alias("_last_time"),
+        F.sum("frequency").over(earlier_slices).alias("_rows"),
+        F.sum("total_amount").over(earlier_slices).alias("_amount"),
+    )
+    earlier = Window.partitionBy(CUSTOMER, SLICE).orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    features = {
+        "recency": whole_days(F.coalesce(F.max(TIME).over(earlier), "_last_time"), F.col(TIME)),
+        "frequency": F.zeroifnull("_rows") + F.count("*").over(earlier),
+        "monetary_total": F.abs(F.zeroifnull("_amount") + F.zeroifnull(F.sum(number(AMOUNT)).over(earlier))),
+    }
+    return sliced.join(offsets, [CUSTOMER, SLICE]).withColumns(features).select(*transactions.drop(*RFM).columns, *RFM)
+
+
+def label_history(transactions: DataFrame, quantile: float = RISK_QUANTILE) -> DataFrame:
+    """Each known customer's behaviour label at the start of each active month, and their ``OUTCOMES`` in that month.
+
+    A ``snapshot_date`` has its own ``threshold``, and its labels rest on strictly earlier transactions only. Rows
+    without a customer or a time do not count. The log is scanned once for all snapshots.
+    """
+    require_columns(transactions, TRAINING_COLUMNS)
+    running = materialise(_behaviour_by_month(transactions.dropna(subset=[CUSTOMER, TIME])))
+    snapshots = sorted(row.month for row in running.select("month").distinct().collect())[1:]
+    scores = {str(snapshot): F.when(_is_current(F.lit(snapshot)), F.col("risk_score")) for snapshot in snapshots}
+    thresholds = [value for (value,) in exact_quantiles(running.withColumns(scores), list(scores), [quantile]).values()]
+    place = F.array_position(array_literal(list(scores), "date"), F.col("snapshot_date")).cast("int")
+
+    followed = F.when(F.col("next.month") == F.col("snapshot_date"), F.col("next"))
+    return (
+        running.withColumn("snapshot_date", _each_current(snapshots))
+        .withColumn("threshold", F.element_at(array_literal(thresholds, "double"), place))
+        .withColumns({LABEL: label_at(F.col("threshold")), **{name: F.zeroifnull(followed[name]) for name in OUTCOMES}})
+        .select("snapshot_date", CUSTOMER, "risk_score", "threshold", LABEL, *OUTCOMES)
+    )
+
+
+def label_outcomes(history: DataFrame) -> DataFrame:
+    """From ``label_history``, what the customers of either label went on to do in each snapshot's month."""
+    return history.groupBy("snapshot_date", LABEL, "threshold").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("rows") > 0).alias("active_customers"),
+        F.count_if(F.col("fraud_rows") > 0).alias("fraud_customers"),
+        *(F.sum(name).alias(name) for name in ("debit_total", "fraud_debit_total")),
+    )
+
+
+def _behaviour_by_month(transactions: DataFrame) -> DataFrame:
+    """For each customer's active months: the score up to the month's end, and the ``next`` month's outcomes."""
+    debit, is_fraud = F.greatest(number(AMOUNT), F.lit(0.0)), F.col(FRAUD) == 1
+    sums = {
+        "rows": F.count("*"),
+        "fraud_rows": F.count_if(is_fraud),
+        "debit_total": F.sum(debit),
+        "fraud_debit_total": total(F.when(is_fraud, debit)),
+        "frauds": total(FRAUD),
+        "hours": F.sum(F.hour(TIME)),
+    }
+    first_bought = F.min("month").over(Window.partitionBy(CUSTOMER, PRODUCT))
+    months = (
+        transactions.groupBy(CUSTOMER, PRODUCT, F.trunc(F.col(TIME).cast("date"), "month").alias("month"))
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .withColumn("new_product", F.when(F.col("month") == first_bought, F.col(PRODUCT)))
+        .groupBy(CUSTOMER, "month")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.count("new_product").alias("products"))
+    )
+    so_far = Window.partitionBy(CUSTOMER).orderBy("month")
+    rows, frauds, hours, products = (F.sum(name).over(so_far) for name in ("rows", "frauds", "hours", "products"))
+    return months.select(
+        CUSTOMER,
+        "month",
+        next_month_start(F.col("month")).alias("known_from"),
+        F.coalesce(next_month_start(F.lead("month").over(so_far)), F.lit(date.max)).alias("stale_from"),
+        (hours / rows).alias("mean_hour"),
+        behaviour_terms(frauds / rows, products, hours / rows)["risk_score"].alias("risk_score"),
+        F.lead(F.struct("month", *OUTCOMES)).over(so_far).alias("next"),
+    )
+
+
+def _is_current(snapshot: Column) -> Column:
+    """Whether a customer's running totals are the latest that are known at a snapshot."""
+    return (snapshot >= F.col("known_from")) & (snapshot < F.col("stale_from"))
+
+
+def _each_current(snapshots: Sequence[date]) -> Column:
+    return F.explode(F.filter(array_literal([str(snapshot) for snapshot in snapshots], "date"), _is_current))

@@ -49,6 +49,15 @@ def training_dataset(transactions: DataFrame, quantile: float = RISK_QUANTILE) -
     return with_rfm(_with_label(scores, quantile)).select(CUSTOMER, *RFM, LABEL)
 
 
+def label_at(threshold: Column) -> Column:
+    """The behaviour label of a customer with a ``risk_score`` and a ``mean_hour``."""
+    return (
+        F.when(F.col("mean_hour").isNull(), 0)
+        .when(F.col("risk_score").isNull(), 1)
+        .otherwise((F.col("risk_score") >= threshold - SCORE_TOLERANCE).cast("int"))
+    )
+
+
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Join labels from elsewhere onto the customers that have one. The features win a name clash."""
     require_columns(features, [CUSTOMER])
@@ -146,9 +155,4 @@ def _with_label(scores: DataFrame, quantile: float, rank_error: float | None = N
         (threshold,) = exact_quantiles(customers, ["risk_score"], [quantile])["risk_score"]
     else:
         (threshold,) = customers.agg(F.percentile_approx("risk_score", quantile, round(1 / rank_error))).first()
-    label = (
-        F.when(F.col("mean_hour").isNull(), 0)
-        .when(F.col("risk_score").isNull(), 1)
-        .otherwise((F.col("risk_score") >= double(threshold) - SCORE_TOLERANCE).cast("int"))
-    )
-    return scores.withColumns({"threshold": double(threshold), LABEL: label})
+    return scores.withColumns({"threshold": double(threshold), LABEL: label_at(double(threshold))})

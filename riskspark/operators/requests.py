@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.json_members import written_members
 from riskspark.functions.values import any_null, computed_once, parse_number
 from riskspark.operators.validation import require_columns
 from riskspark.schema import CUSTOMER, RFM
@@ -14,6 +15,12 @@ DEFAULT_CUSTOMER = "CUSTOMER_001"
 _FIELDS = f"struct<{', '.join(f'{name}: string' for name in (CUSTOMER, *RFM))}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser limits nesting and the length of numbers and names, but no shorter body can reach a limit.
+_SHORTEST_OVER_LIMITS = 1000
+
+# What it makes of an id that is a fraction, an exponent, minus zero or a container: it writes these anew.
+_REWRITTEN_ID = r'\A(?:-?\d++\.|0\z|[\[{"])'
+
 
 def parse_requests(log: DataFrame, default_customer: str | None = DEFAULT_CUSTOMER) -> DataFrame:
     """Add ``customer_id``, the features and ``error`` from each row's ``body``, in a table or a stream.
@@ -21,7 +28,7 @@ def parse_requests(log: DataFrame, default_customer: str | None = DEFAULT_CUSTOM
     The error is the first that applies of ``malformed`` (not exactly one strict JSON object),
     ``missing_field`` (a feature is absent or null) and ``bad_number`` (a feature is no finite
     number), and then the other added columns are null. Other keys are ignored, the last of a
-    repeated key counts, and ranges are not checked.
+    repeated key counts, and ranges are not checked. An id is kept as it was written, so 1.50 stays 1.50.
     """
     require_columns(log, ["body"])
     request = F.col("_request")
@@ -53,11 +60,16 @@ def _with_request(log: DataFrame) -> DataFrame:
 
     ``from_json`` stops after the first value and overlooks whatever follows. So the body is parsed
     as the first element of an array whose second element holds the body's hash: the parser gets to
-    that seal only if everything before it was exactly one value.
+    that seal only if everything before it was exactly one value. The rare bodies that it may have
+    refused or altered wrongly are read a second time, in Python.
     """
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{CUSTOMER}":"'), seal, F.lit('"}]'))
     values = F.col("_values")
     is_whole = (F.size(values) == 2) & (F.get(values, 1)[CUSTOMER] == seal)
     parsed = log.withColumn("_values", F.from_json(sealed, f"array<{_FIELDS}>", _STRICT_JSON))
-    return parsed.withColumn("_request", F.when(is_whole, F.get(values, 0)))
+    parsed = parsed.select(*log.columns, computed_once({"_first": F.when(is_whole, F.get(values, 0))}))
+    first = F.col("_first")
+    is_in_doubt = first[CUSTOMER].rlike(_REWRITTEN_ID) | (first.isNull() & (F.length("body") > _SHORTEST_OVER_LIMITS))
+    second = written_members(F.when(is_in_doubt, F.make_valid_utf8("body")), (CUSTOMER, *RFM))
+    return parsed.withColumn("_request", F.coalesce(second, first))

@@ -3,70 +3,95 @@
 import json
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators import exports
+from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.customers import Snapshot, add_totals, customer_totals, features_from_totals
 from riskspark.operators.exports import CsvStyle
 from riskspark.operators.feature_matrix import MATRIX_COLUMNS, MatrixEncoder, stored_totals
 from riskspark.operators.history import rfm_history
+from riskspark.operators.preprocessing import MAX_ONE_HOT_SLOTS
 from riskspark.operators.validation import require_columns, require_rows
 from riskspark.operators.woe import WoeEncoder
+from riskspark.plans.ingest import verdict_lines
 from riskspark.schema import CUSTOMER, REQUIRED_COLUMNS
-from riskspark.sources.lines import read_lines
-from riskspark.sources.outputs import Edition, Output
+from riskspark.sources.deliveries import whole_delivery
+from riskspark.sources.outputs import Output
 from riskspark.sources.scratch import materialise
 from riskspark.sources.transactions import read_transactions
 
 LOAD_DATE = "load_date"
+MERGED_ROWS = "merged_rows.json"
 
 
 def prepare_features(
-    spark: SparkSession, source: str, output_path: str, snapshot: Snapshot = None, style: CsvStyle | None = None
+    spark: SparkSession, source: str, output_path: str, snapshot: Snapshot = None, style: CsvStyle = CsvStyle()
 ) -> Output:
     """Turn raw CSV files into ``customer_features``, listing the ``refused`` files with the reason.
 
-    Without a ``style``, customer ids are read as text only if none is a number. Raises
+    Unless the ``style`` says otherwise, customer ids are numbers only if every one of them is. Raises
     ``ValueError`` if no transaction remains.
     """
-    lines = read_lines(spark, source)
-    checked = materialise(exports.check_files(lines, style or CsvStyle()))
-    style = style or exports.detect_style(lines, checked)
     output = Output(spark, output_path)
-    with output.edition("check") as edition:
-        edition.replace("refused", exports.refusals(checked))
-    totals = materialise(customer_totals(exports.parse_transactions(lines, checked, style, REQUIRED_COLUMNS)))
+    totals = total_exports(source, output, style)
     require_rows(totals, f"transactions that could be loaded; see {output.location('refused')}")
     with output.edition("features") as edition:
         edition.replace("customer_features", features_from_totals(totals, snapshot))
     return output
 
 
+def total_exports(source: str, output: Output, style: CsvStyle) -> DataFrame:
+    """The stored customer totals of some CSV files, after publishing their ``files``, ``refused`` and ``check.txt``."""
+    delivery = whole_delivery(output.spark, source, style)
+    style = style.settled(delivery.checked)
+    transactions = exports.parse_transactions(delivery.lines, delivery.checked, style, REQUIRED_COLUMNS)
+    with output.edition("check") as edition:
+        totals, *_ = side_by_side(
+            output.spark,
+            [
+                lambda: materialise(customer_totals(transactions)),
+                lambda: edition.replace("files", delivery.checked),
+                lambda: edition.replace("refused", exports.refusals(delivery.checked)),
+                lambda: edition.report("check.txt", verdict_lines(delivery.checked, style)),
+            ],
+        )
+    return totals
+
+
 def merge_delivery(output: Output, name: str, delivery: DataFrame) -> bool:
-    """Add a delivery of transactions to the stored ``customer_totals``, unless its name is done already.
+    """Add a delivery of transactions to the stored ``customer_totals``, unless its name is merged already.
 
-    Only the delivery and the totals are read, and only the delivery's customers are written.
+    Only the delivery and the totals are read, and only the delivery's customers are written. Raises
+    ``ValueError`` if the name was merged with another number of rows.
     """
     require_columns(delivery, REQUIRED_COLUMNS)
-    return output.once(f"delivery-{name}", partial(_upsert_totals, delivery))
+    new = _not_merged(output, {name: delivery.count()})
+    if new:
+        _merge(output, name, delivery, new)
+    return bool(new)
 
 
 def merge_monthly_deliveries(spark: SparkSession, source: str, output_path: str) -> Output:
     """Merge one delivery per calendar month of ``load_date``, oldest first, resuming after a stop.
 
-    A month is merged once, so ``source`` must hold only months whose deliveries are complete.
+    The output remembers how many rows each merged day had, so the rest of an unfinished month is merged when
+    it comes. Raises ``ValueError`` if a merged day now has another number of rows, as its new ones cannot be told.
     """
     transactions = read_transactions(spark, source, (*REQUIRED_COLUMNS, LOAD_DATE))
-    months = {row[0] for row in transactions.select(F.last_day(LOAD_DATE)).distinct().collect()}
-    if not months or None in months:
+    load_day = F.col(LOAD_DATE).cast("date")
+    rows_by_day = dict(transactions.groupBy(load_day).count().collect())
+    if not rows_by_day or None in rows_by_day:
         raise ValueError(f"There must be transactions, and each must have a {LOAD_DATE}")
     output = Output(spark, output_path)
-    for last_day in sorted(months):
-        delivery = transactions.where(F.col(LOAD_DATE).between(last_day.replace(day=1), last_day))
-        merge_delivery(output, f"{last_day:%Y-%m}", delivery)
+    for month, days in groupby(sorted(rows_by_day), key=lambda day: f"{day:%Y-%m}"):
+        sizes = {str(day): rows_by_day[day] for day in days}
+        # A month that went through merge_delivery is known by its name alone.
+        if new := _not_merged(output, {month: sum(sizes.values())} if month in _merged_rows(output) else sizes):
+            _merge(output, month, transactions.where(load_day.isin(list(map(date.fromisoformat, new)))), new)
     return output
 
 
@@ -90,14 +115,23 @@ def backfill_rfm(spark: SparkSession, source: str, output_path: str, snapshots:
     return output
 
 
-def build_feature_matrix(spark: SparkSession, source: str, output_path: str, encoder_path: str | None = None) -> Output:
+def build_feature_matrix(
+    spark: SparkSession,
+    source: str,
+    output_path: str,
+    encoder_path: str | None = None,
+    max_slots: int = MAX_ONE_HOT_SLOTS,
+) -> Output:
     """Write the ``matrix`` of model inputs, with its ``feature_names.json`` and the fitted encoder.
 
     With ``encoder_path``, the output folder of an earlier run, that run's encoder is reused.
     """
     transactions = read_transactions(spark, source, MATRIX_COLUMNS)
     totals = stored_totals(transactions)
-    encoder = MatrixEncoder.load(spark, encoder_path) if encoder_path else MatrixEncoder.fit(transactions, totals)
+    if encoder_path:
+        encoder = MatrixEncoder.load(spark, encoder_path)
+    else:
+        encoder = MatrixEncoder.fit(transactions, totals, max_slots=max_slots)
     output = Output(spark, output_path)
     with output.edition("matrix") as edition:
         edition.write_text(encoder.file_name(), encoder.to_json())
@@ -115,8 +149,22 @@ def write_woe_features(customers: DataFrame, encoder_path: str, output_path: str
     return output
 
 
-def _upsert_totals(delivery: DataFrame, edition: Edition) -> None:
+def _merged_rows(output: Output) -> dict[str, int]:
+    """The number of rows of each day, or named delivery, that is in the totals."""
+    return json.loads(output.read_text(MERGED_ROWS)) if MERGED_ROWS in output else {}
+
+
+def _not_merged(output: Output, sizes: dict[str, int]) -> dict[str, int]:
+    merged = _merged_rows(output)
+    if changed := [name for name, rows in sizes.items() if merged.get(name, rows) != rows]:
+        raise ValueError(f"The rows of {', '.join(changed)} have changed since they were merged")
+    return {name: rows for name, rows in sizes.items() if name not in merged}
+
+
+def _merge(output: Output, name: str, delivery: DataFrame, sizes: dict[str, int]) -> None:
     totals = customer_totals(delivery)
-    if "customer_totals" in edition.output:
-        totals = add_totals(totals, edition.output.read("customer_totals"))
-    edition.upsert("customer_totals", totals, [CUSTOMER])
+    if "customer_totals" in output:
+        totals = add_totals(totals, output.read("customer_totals"))
+    with output.edition(f"delivery-{name}") as edition:
+        edition.upsert("customer_totals", totals, [CUSTOMER])
+        edition.write_text(MERGED_ROWS, json.dumps(_merged_rows(output) | sizes))

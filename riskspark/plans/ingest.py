@@ -1,5 +1,7 @@
 """Loading delivered CSV files into one typed table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from riskspark.operators import exports
 from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.exports import CsvStyle
 from riskspark.operators.skew import lookup_join
-from riskspark.sources.lines import read_lines
+from riskspark.schema import CUSTOMER
+from riskspark.sources.deliveries import Delivery, deliveries
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.scratch import materialise
 
+NOTHING_NEW = "No new files"
+
 
 def load_exports(spark: SparkSession, source: str, output_path: str, style: CsvStyle = CsvStyle()) -> Output:
     """Load the files at ``source`` that this output has not loaded yet.
@@ -18,34 +23,50 @@ def load_exports(spark: SparkSession, source: str, output_path: str, style: CsvS
     The output holds ``transactions``, the verdict on each of the ``files``, the lines of ``refused``
     files with the reason, and the totals in ``load.txt``. A file is refused whole if it lacks a
     required column or holds a malformed time; it is looked at again once its contents change.
+
+    Customer ids are stored as text unless all in the first delivery are numbers. Other ids that come to a
+    numeric table later are reported and kept in ``written_id``, from which the jobs that read it restore them.
     """
-    output = Output(spark, output_path)
+    output, found = Output(spark, output_path), False
     loaded = output.read("files").where(F.col("verdict") == "ok") if "files" in output else None
-    lines = read_lines(spark, source, skip=loaded)
-    with output.edition("load") as edition:
-        load_lines(lines, edition, style)
+    for delivery in deliveries(spark, source, style, skip=loaded):
+        found = True
+        with output.edition("load") as edition:
+            load_delivery(delivery, edition, style)
+    if not found:
+        with output.edition("load") as edition:
+            edition.report("load.txt", [NOTHING_NEW])
     return output
 
 
-def load_lines(lines: DataFrame, edition: Edition, style: CsvStyle = CsvStyle()) -> None:
-    """Load whole files from a line table. Rows and verdicts share an edition, so no file loads twice."""
-    checked = exports.check_files(lines, style)
-    if "files" in edition.output:
-        seen = edition.output.read("files").select(F.struct("*").alias("seen"))
+def load_delivery(delivery: Delivery, edition: Edition, style: CsvStyle = CsvStyle()) -> None:
+    """Load whole files. Rows and verdicts share an edition, so no file loads twice."""
+    checked, refused, output = delivery.checked, delivery.refused, edition.output
+    if "files" in output:
+        seen = output.read("files").select(F.struct("*").alias("seen"))
         is_settled = (F.col("seen.verdict") == "ok") | (F.col("seen.fingerprint") == F.col("fingerprint"))
-        checked = checked.join(seen, (F.col("seen.file_name") == F.col("file_name")) & is_settled, "left_anti")
-    checked = materialise(checked)
+        is_known = (F.col("seen.file_name") == F.col("file_name")) & is_settled
+        checked = materialise(checked.join(seen, is_known, "left_anti"))
+        refused = lookup_join(refused, checked.select("file_name"), "file_name", "inner")
+        if style.text_ids is None:
+            style = replace(style, text_ids=dict(output.read("transactions").dtypes)[CUSTOMER] == "string")
+    style = style.settled(checked)
     side_by_side(
-        lines.sparkSession,
+        output.spark,
         [
-            lambda: edition.append("transactions", exports.parse_transactions(lines, checked, style)),
-            lambda: edition.append("refused", lookup_join(lines, exports.refusals(checked), "file_name", "inner")),
+            lambda: edition.append("transactions", exports.parse_transactions(delivery.lines, checked, style)),
+            lambda: edition.append("refused", refused),
             lambda: edition.upsert("files", checked, ["file_name"]),
-            lambda: edition.report("load.txt", _verdict_lines(checked)),
+            lambda: edition.report("load.txt", verdict_lines(checked, style)),
         ],
     )
 
 
-def _verdict_lines(checked: DataFrame) -> list[str]:
-    totals = checked.groupBy("verdict").agg(F.count("*"), F.sum("data_rows")).collect()
-    return [f"{verdict}: {files:,} files, {rows:,} rows" for verdict, files, rows in sorted(totals)] or ["No new files"]
+def verdict_lines(checked: DataFrame, style: CsvStyle) -> list[str]:
+    """Report lines on the files and rows of each verdict, and on the ids that a numeric column cannot hold."""
+    totals = sorted(checked.groupBy("verdict").agg(F.count("*"), F.sum("data_rows"), F.sum("text_ids")).collect())
+    lines = [f"{verdict}: {files:,} files, {rows:,} rows" for verdict, files, rows, _ in totals]
+    text_ids = sum(count for verdict, *_, count in totals if verdict not in exports.REFUSALS)
+    if text_ids and not style.text_ids:
+        lines.append(f"Customer ids that are no plain numbers: {text_ids:,} rows; see text_ids in the table files")
+    return lines or [NOTHING_NEW]

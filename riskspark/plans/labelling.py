@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskspark.models.clustering import CLUSTERS, cluster_customers
 from riskspark.operators.customers import rfm
+from riskspark.operators.history import label_history, label_outcomes
 from riskspark.operators.labels import RISK_QUANTILE, TRAINING_COLUMNS, label_agreement, training_dataset
 from riskspark.operators.split import TEST_SHARE, stratified_split
 from riskspark.operators.validation import count_labels
@@ -29,12 +30,13 @@ def write_training_set(transactions: DataFrame, edition: Edition, quantile: floa
 
 
 def label_by_cluster(spark: SparkSession, source: str, output_path: str, k: int = CLUSTERS, seed: int = SEED) -> Output:
-    """Write ``labels`` that flag the least engaged cluster, and describe the clusters in ``clusters.txt``."""
+    """Write ``labels`` that flag the least engaged cluster, with the clusters' ``profiles`` and ``clusters.txt``."""
     clustering = cluster_customers(rfm(read_transactions(spark, source)), k, seed=seed, at_least=k)
-    riskiest, *others = sorted(clustering.profiles.collect(), key=lambda profile: profile.cluster)
     output = Output(spark, output_path)
     with output.edition("label") as edition:
         edition.replace("labels", clustering.labels.select(CUSTOMER, *RFM, "cluster", LABEL))
+        profiles = edition.replace("profiles", clustering.profiles).collect()
+        riskiest, *others = sorted(profiles, key=lambda profile: profile.cluster)
         edition.report(
             "clusters.txt",
             [
@@ -64,6 +66,18 @@ def compare_labels(spark: SparkSession, source: str, output_path: str) -> Output
     return output
 
 
+def backtest_label(spark: SparkSession, source: str, output_path: str, quantile: float = RISK_QUANTILE) -> Output:
+    """Write the behaviour ``labels`` as they stood at each month's start, and the ``outcomes`` of that month.
+
+    If the label means anything, its high-risk customers go on to more fraud than the others.
+    """
+    history = label_history(read_transactions(spark, source, TRAINING_COLUMNS), quantile)
+    output = Output(spark, output_path)
+    with output.edition("backtest") as edition:
+        edition.replace("outcomes", label_outcomes(edition.replace("labels", history, ["snapshot_date"])))
+    return output
+
+
 def split_customers(customers: DataFrame, output_path: str, test_share: float = TEST_SHARE, seed: int = SEED) -> Output:
     """Write labelled customers as ``split``, with one folder each for the train and the test subset."""
     split = stratified_split(customers, test_share, seed)

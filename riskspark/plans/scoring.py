@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from riskspark.models.registry import Policy, Registry, SavedModel
 from riskspark.models.scoring import RESPONSE_COLUMNS, decide
-from riskspark.operators.customers import rfm
+from riskspark.operators.customers import rfm, with_rfm
+from riskspark.operators.exports import CsvStyle
+from riskspark.operators.history import rfm_before_each
 from riskspark.operators.requests import is_valid, parse_requests
-from riskspark.schema import CUSTOMER, RFM
+from riskspark.operators.skew import lookup_join
+from riskspark.operators.validation import complete_rows
+from riskspark.plans.features import total_exports
+from riskspark.schema import CUSTOMER, LABEL, REQUIRED_COLUMNS, RFM, TIME
 from riskspark.sources.outputs import Edition, Output
 from riskspark.sources.requests import read_requests
 from riskspark.sources.scratch import materialise
@@ -50,12 +55,77 @@ def score_customers(
     return output
 
 
-def write_customer_scores(customers: DataFrame, saved: SavedModel, edition: Edition) -> None:
-    """Upsert each customer's decision. Those without a recency cannot be scored and are set aside."""
+def score_exports(
+    spark: SparkSession,
+    source: str,
+    registry: Registry,
+    output_path: str,
+    policy: Policy = "latest",
+    style: CsvStyle = CsvStyle(text_ids=True),
+) -> Output:
+    """Go from delivered CSV files to ``scores`` in one run, taking ids as exact text and times as they come.
+
+    The output also lists the ``refused`` files with the reason, and the customers left ``unscored``.
+    """
+    saved, output = registry.load(policy=policy), Output(spark, output_path)
+    customers = with_rfm(total_exports(source, output, style))
+    with output.edition("score") as edition:
+        write_customer_scores(customers, saved, edition)
+    return output
+
+
+def verify_requests(
+    spark: SparkSession, source: str, history_path: str, registry: Registry, output_path: str, policy: Policy = "latest"
+) -> Output:
+    """Answer plain requests, and check each answer against what the customer's own transactions give.
+
+    Each of the ``responses`` has a verdict: rejected, unknown (no scored customer has exactly this id), confirmed,
+    understated (only the transactions say high-risk) or overstated. The ``rejected`` ones are also listed apart.
+    """
+    saved, output = registry.load(policy=policy), Output(spark, output_path)
+    customers = decide(complete_rows(rfm(read_transactions(spark, history_path))), saved)
+    actual = customers.select(F.col(CUSTOMER).cast("string"), "risk_probability", LABEL)
+    actual = materialise(actual.toDF(CUSTOMER, "actual_probability", "actual_high_risk"))
+    requests = parse_requests(read_requests(spark, source).select("body").dropna())
+    stated = materialise(decide(requests, saved).select("body", CUSTOMER, "error", "risk_probability", LABEL))
+    verdict = (
+        F.when(~is_valid(), "rejected")
+        .when(F.col("actual_high_risk").isNull(), "unknown")
+        .when(F.col("actual_high_risk") == F.col(LABEL), "confirmed")
+        .when(F.col("actual_high_risk") == 1, "understated")
+        .otherwise("overstated")
+    )
+    verified = lookup_join(stated, actual, CUSTOMER).select(*stated.columns, *actual.columns[1:])
+    with output.edition("verify") as edition:
+        edition.replace("responses", verified.withColumn("verdict", verdict))
+        edition.replace("rejected", stated.where(~is_valid()).select("body", "error"))
+    return output
+
+
+def replay_decisions(
+    spark: SparkSession, source: str, registry: Registry, output_path: str, policy: Policy = "latest"
+) -> Output:
+    """Write the ``decisions`` that each payment would have met, given only its customer's earlier transactions."""
+    saved, output = registry.load(policy=policy), Output(spark, output_path)
+    columns = ("transaction_id", *REQUIRED_COLUMNS)
+    decided = decide(rfm_before_each(read_transactions(spark, source, columns).select(*columns)), saved)
+    with output.edition("replay") as edition:
+        edition.replace("decisions", decided.select("transaction_id", CUSTOMER, TIME, *RFM, *RESPONSE_COLUMNS))
+    return output
+
+
+def write_customer_scores(customers: DataFrame, saved: SavedModel, edition: Edition, are_all: bool = False) -> None:
+    """Upsert each customer's decision, or replace the ``scores`` if these ``are_all`` the customers there are.
+
+    Those without a recency cannot be scored and are set aside.
+    """
     features = customers.select(CUSTOMER, *RFM)
     has_recency = F.col("recency").isNotNull()
     scores = decide(features.where(has_recency), saved).select(CUSTOMER, *RFM, *RESPONSE_COLUMNS)
-    edition.upsert("scores", scores, [CUSTOMER])
+    if are_all:
+        edition.replace("scores", scores)
+    else:
+        edition.upsert("scores", scores, [CUSTOMER])
     edition.replace("unscored", features.where(~has_recency).withColumn("reason", F.lit("no transaction time")))
 
 

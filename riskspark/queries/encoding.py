@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.customers import rfm
 from riskspark.operators.feature_matrix import CATEGORIES
-from riskspark.operators.preprocessing import MedianImputer, ModeImputer, OneHotEncoder, Standardiser
+from riskspark.operators.preprocessing import FenceCapper, MedianImputer, ModeImputer, OneHotEncoder, Standardiser
 from riskspark.operators.woe import WoeEncoder
 from riskspark.plans import features
-from riskspark.schema import CATEGORY, CHANNEL, CUSTOMER, LABEL, PROVIDER, RFM
+from riskspark.schema import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, LABEL, PROVIDER, RFM
 from riskspark.sources.scratch import new_folder
 from riskspark.sources.tables import read_table, table_path
 
@@ -31,6 +31,14 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputer.transform(customers).select(CUSTOMER, *RFM)
 
 
+def cap_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction's amount, capped at the outlier fences so that a few huge ones cannot dominate features."""
+    payments = read_table(spark, data_dir, "payments")
+    capper = FenceCapper.fit(payments, [AMOUNT]).save(spark, new_folder(spark, "fences"))
+    capping = capper.capped(AMOUNT).alias("capped_amount"), capper.is_capped(AMOUNT).alias("was_capped")
+    return payments.select("transaction_id", CUSTOMER, *capping)
+
+
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers' features, in standard deviations from the mean."""
     customers = read_table(spark, data_dir, "labelled_customers")

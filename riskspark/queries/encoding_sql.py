@@ -5,8 +5,14 @@ from riskspark.queries.features_sql import CUSTOMER_FEATURES, RFM
 _FEATURES = ("recency", "frequency", "monetary_total")
 _CATEGORIES = ("product_category", "channel_id", "provider_id")
 _MATRIX_NUMBERS = (
-    *("recency", "frequency", "total_amount", "avg_amount", "std_amount", "transaction_count"),
-    *("transaction_hour", "transaction_day"),
+    "recency",
+    "frequency",
+    "total_amount",
+    "avg_amount",
+    "std_amount",
+    "transaction_count",
+    "transaction_hour",
+    "transaction_day",
 )
 
 LABELLED_FEATURES = """
@@ -139,3 +145,14 @@ def _weights_of(table: str, keys: str) -> str:
 LABELLED_WEIGHTS = _weights_of(LABELLED_FEATURES, "customer_id, is_high_risk")
 
 CURRENT_WEIGHTS = _weights_of(RFM, "customer_id")
+
+CAPPED_AMOUNTS = """
+SELECT transaction_id, customer_id,
+       CASE WHEN x IS NOT NULL THEN least(greatest(x, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) END AS capped_amount,
+       capped_amount IS DISTINCT FROM x AS was_capped
+FROM (
+    SELECT *, if(isnan(amount), NULL, amount) AS x,
+           quantile_cont(x, 0.25) OVER () AS q1, quantile_cont(x, 0.75) OVER () AS q3
+    FROM payments
+)
+"""

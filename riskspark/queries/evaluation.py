@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.risk import decision
+from riskspark.models.forest import Forest
+from riskspark.models.logistic import LogisticModel
 from riskspark.operators import metrics
+from riskspark.operators.significance import auc_gaps
 from riskspark.plans import training
 from riskspark.schema import CUSTOMER, PROBABILITY
 from riskspark.sources.scratch import new_folder
@@ -47,6 +50,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_sessions(runs, _scores(spark, data_dir), new_folder(spark, "comparison"))
 
 
+def model_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session's forest ranks customers better than its logistic model by more than chance."""
+    runs = read_table(spark, data_dir, "model_runs")
+    logistic, forests = (
+        runs.where(F.col("model_type") == kind.model_type).select("session_id", F.col("run_id").alias(f"{side}_run_id"))
+        for side, kind in (("baseline", LogisticModel), ("challenger", Forest))
+    )
+    gaps = auc_gaps(_scores(spark, data_dir), logistic.join(forests, "session_id"))
+    return gaps.toDF(*(name.replace("baseline", "logistic").replace("challenger", "forest") for name in gaps.columns))
+
+
 def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every past run with its metrics in a run store, and read the records back."""
     runs = read_table(spark, data_dir, "model_runs")

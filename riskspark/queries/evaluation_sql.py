@@ -85,3 +85,29 @@ SELECT run_id, customer_id, (probability >= 0.5)::INT AS is_high_risk,
        CASE WHEN probability >= 0.5 THEN 'high' ELSE 'low' END AS risk_level, {shown("probability")} AS risk_probability
 FROM holdout_scores WHERE NOT isnan(probability)
 """
+
+AUC_GAPS = f"""
+WITH clean AS (
+    SELECT * FROM (SELECT DISTINCT * FROM ({_SCORES})) JOIN model_runs USING (run_id)
+    QUALIFY count(*) OVER (PARTITION BY run_id, customer_id) = 1
+),
+shared AS (
+    SELECT l.run_id AS logistic_run_id, f.run_id AS forest_run_id, session_id, customer_id, actual_label AS y,
+           l.probability AS by_logistic, f.probability AS by_forest
+    FROM clean l JOIN clean f USING (session_id, customer_id, actual_label)
+    WHERE l.model_type = 'logistic_regression' AND f.model_type = 'random_forest'
+),
+placed AS (
+    SELECT logistic_run_id, forest_run_id, own.session_id, own.customer_id, own.y,
+           avg((1 + sign(own.by_logistic - other.by_logistic) * (own.y - other.y)) / 2) AS logistic,
+           avg((1 + sign(own.by_forest - other.by_forest) * (own.y - other.y)) / 2) AS forest
+    FROM shared own JOIN shared other USING (logistic_run_id, forest_run_id) WHERE own.y <> other.y GROUP BY ALL
+)
+SELECT logistic_run_id, forest_run_id, session_id, count(*) AS customers,
+       avg(logistic) FILTER (y = 1) AS logistic_auc, avg(forest) FILTER (y = 1) AS forest_auc,
+       forest_auc - logistic_auc AS auc_gap,
+       sqrt(var_samp(forest - logistic) FILTER (y = 1) / sum(y)
+            + var_samp(forest - logistic) FILTER (y = 0) / sum(1 - y)) AS std_error,
+       abs(auc_gap) > 1.96 * std_error + 1e-9 AS is_significant
+FROM placed GROUP BY logistic_run_id, forest_run_id, session_id HAVING sum(y) >= 2 AND sum(1 - y) >= 2
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskspark.operators import exports
+from riskspark.operators.exports import STANDARD_STYLE
 from riskspark.plans import features, ingest
 from riskspark.schema import HEADERS, TIME
 from riskspark.sources.scratch import new_folder
@@ -11,22 +12,23 @@ from riskspark.sources.tables import read_table, table_path
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job: one typed row per data line of the files that pass their checks."""
-    output = ingest.load_exports(spark, table_path(data_dir, "export_lines"), new_folder(spark, "load"))
-    return output.read("transactions").select("line_id", *HEADERS)
+    source, folder = table_path(data_dir, "export_lines"), new_folder(spark, "load")
+    return ingest.load_exports(spark, source, folder, STANDARD_STYLE).read("transactions").select("line_id", *HEADERS)
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job: one row of features per customer of the files that pass their checks."""
     source, folder = table_path(data_dir, "export_lines"), new_folder(spark, "features")
-    return features.prepare_features(spark, source, folder, style=exports.CsvStyle()).read("customer_features")
+    return features.prepare_features(spark, source, folder, style=STANDARD_STYLE).read("customer_features")
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each file with its evidence, to send back to the branch before any load."""
-    checked = exports.check_files(read_table(spark, data_dir, "export_lines"))
+    checked = exports.check_files(read_table(spark, data_dir, "export_lines"), STANDARD_STYLE)
     return checked.select("file_name", "data_rows", "missing_columns", "bad_times", "first_bad_line", "verdict")
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data line's clock time, and whether it is parsed, missing or so bad that it fails the file."""
-    return exports.parse_times(read_table(spark, data_dir, "export_lines")).select("line_id", TIME, "outcome")
+    timed = exports.parse_times(read_table(spark, data_dir, "export_lines"), STANDARD_STYLE)
+    return timed.select("line_id", TIME, "outcome")

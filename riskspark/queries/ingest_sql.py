@@ -66,10 +66,32 @@ typed AS (
 )
 """
 
+# The written time with a slashed date turned round and missing seconds added.
+_EVERYDAY_TIME = r"""regexp_replace(regexp_replace(regexp_replace(
+    cell[list_position(names, 'TransactionStartTime')], '^(\d{4})/(\d\d)/(\d\d)', '\1-\2-\3'),
+    '^(\d\d)/(\d\d)/(\d{4})', '\3-\1-\2'), '^(.{11}\d\d:\d\d)($|[Z+-])', '\1:00\2')"""
+
+EXPORTED_RFM = f"""
+WITH {_CHECKED_LINES.replace(_text("TransactionStartTime"), _EVERYDAY_TIME)},
+typed AS (
+    SELECT {_text("CustomerId")} AS customer_id, {_finite("Amount")} AS amount, clock AS transaction_start_time
+    FROM timed JOIN checked USING (file_name) WHERE missing_columns = '' AND bad_times = 0
+)
+SELECT customer_id, recency, frequency, abs(total_amount) AS monetary_total FROM ({customer_features_of("typed")})
+"""
+
 LOADED_TRANSACTIONS = f"WITH {TYPED_LINES} SELECT * EXCLUDE (file_name) FROM typed"
 
 LOADED_CUSTOMER_FEATURES = f"WITH {TYPED_LINES} {customer_features_of('typed')}"
 
+FILE_TOTALS = f"""
+WITH {TYPED_LINES}
+SELECT file_name, count(*) AS loaded_rows, count(DISTINCT customer_id) AS customers,
+       coalesce(sum(amount), 0) AS total_amount,
+       min(transaction_start_time) AS first_time, max(transaction_start_time) AS last_time
+FROM typed GROUP BY file_name
+"""
+
 FILE_VERDICTS = f"""
 WITH {_CHECKED_LINES}
 SELECT *, CASE WHEN missing_columns <> '' THEN 'missing_columns' WHEN bad_times > 0 THEN 'bad_times'

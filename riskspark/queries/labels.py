@@ -77,6 +77,12 @@ def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read("agreement")
 
 
+def proxy_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the behaviour label at each month's start, each class's fraud and spending in that month."""
+    output = labelling.backtest_label(spark, table_path(data_dir, "payments"), new_folder(spark, "outcomes"))
+    return output.read("outcomes")
+
+
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled customer's cluster, and distance from its mean in standard deviations."""
     clustered = clustering.cluster_customers(read_table(spark, data_dir, "labelled_customers"))

@@ -74,3 +74,26 @@ scored AS (
 )
 SELECT *, row_number() OVER (ORDER BY risk_score DESC, segment) = 1 AS is_riskiest FROM scored
 """
+
+LABEL_OUTCOMES = """
+WITH timed AS (
+    SELECT *, date_trunc('month', transaction_start_time)::DATE AS month,
+           if(amount > 0 AND NOT isnan(amount), amount, 0) AS debit
+    FROM payments WHERE customer_id IS NOT NULL AND transaction_start_time IS NOT NULL
+),
+scores AS (
+    SELECT snapshot_date, customer_id,
+           10 * (coalesce(sum(fraud_result), 0) / count(*)) + 1 / nullif(count(DISTINCT product_id), 0)
+           + abs(avg(hour(transaction_start_time)) - 12) / 12 AS score
+    FROM timed JOIN (SELECT DISTINCT month AS snapshot_date FROM timed) ON month < snapshot_date GROUP BY ALL
+),
+outcomes AS (
+    SELECT month AS snapshot_date, customer_id, sum(debit) AS debits, sum(debit) FILTER (fraud_result = 1) AS frauds
+    FROM timed GROUP BY ALL
+)
+SELECT snapshot_date, coalesce((score >= threshold - 1e-9)::INT, 1) AS is_high_risk, threshold, count(*) AS customers,
+       count(debits) AS active_customers, count(frauds) AS fraud_customers,
+       coalesce(sum(debits), 0) AS debit_total, coalesce(sum(frauds), 0) AS fraud_debit_total
+FROM (SELECT *, quantile_cont(score, 0.7) OVER (PARTITION BY snapshot_date) AS threshold FROM scores)
+LEFT JOIN outcomes USING (snapshot_date, customer_id) GROUP BY ALL
+"""

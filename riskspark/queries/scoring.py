@@ -40,6 +40,26 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_customers(spark, source, registry, new_folder(spark, "scores")).read("scores")
 
 
+def score_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving model's decision on every customer of the delivered CSV files, whose ids stay text."""
+    source, registry = table_path(data_dir, "export_lines"), open_registry(spark, data_dir)
+    return scoring.score_exports(spark, source, registry, new_folder(spark, "scores")).read("scores")
+
+
+def verify_request_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request body's answer, and whether its customer's own transactions lead to the same decision."""
+    source, history = table_path(data_dir, "score_requests"), table_path(data_dir, "payments")
+    registry, folder = open_registry(spark, data_dir), new_folder(spark, "verify")
+    return scoring.verify_requests(spark, source, history, registry, folder).read("responses")
+
+
+def replay_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision that each payment would have met under the serving model, without looking ahead."""
+    source, registry = table_path(data_dir, "payments"), open_registry(spark, data_dir)
+    output = scoring.replay_decisions(spark, source, registry, new_folder(spark, "replay"))
+    return output.read("decisions").drop("model_version")
+
+
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model on the same labelled customers, so that sessions can be compared."""
     results = backtest(read_table(spark, data_dir, "labelled_customers"), open_registry(spark, data_dir).load_all())

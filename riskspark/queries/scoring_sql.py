@@ -3,6 +3,7 @@
 from riskspark.queries.encoding_sql import BIN_NUMBER, CANDIDATE_CUTS, LABELLED_FEATURES, feature_values
 from riskspark.queries.evaluation_sql import roc_auc_of, shown
 from riskspark.queries.features_sql import RFM
+from riskspark.queries.ingest_sql import EXPORTED_RFM
 
 _SERVABLE = """
 SELECT * FROM model_runs WHERE saved_at IS NOT NULL AND CASE model_type
@@ -102,6 +103,39 @@ SELECT customer_id, recency, frequency, monetary_total, {RESPONSE}
 FROM ({scored(f"SELECT * FROM ({RFM}) WHERE recency IS NOT NULL")})
 """
 
+EXPORTED_CUSTOMER_SCORES = f"""
+SELECT customer_id, recency, frequency, monetary_total, {RESPONSE}
+FROM ({scored(f"SELECT * FROM ({EXPORTED_RFM}) WHERE recency IS NOT NULL")})
+"""
+
+VERIFIED_REQUESTS = f"""
+SELECT body, checked.customer_id, error, stated.risk_probability, stated.is_high_risk,
+       actual.risk_probability AS actual_probability, actual.is_high_risk AS actual_high_risk,
+       CASE WHEN error IS NOT NULL THEN 'rejected' WHEN actual.customer_id IS NULL THEN 'unknown'
+            WHEN actual.is_high_risk = stated.is_high_risk THEN 'confirmed'
+            WHEN actual.is_high_risk = 1 THEN 'understated' ELSE 'overstated' END AS verdict
+FROM score_requests JOIN ({CHECKED_REQUESTS}) checked USING (request_id)
+LEFT JOIN ({RESPONSES}) stated USING (request_id)
+LEFT JOIN ({CUSTOMER_SCORES}) actual ON actual.customer_id::VARCHAR = checked.customer_id
+WHERE body IS NOT NULL
+"""
+
+_HISTORIES = """
+SELECT row_number() OVER () AS row_no, transaction_id, customer_id, transaction_start_time,
+       floor((epoch_us(transaction_start_time) - epoch_us(max(transaction_start_time) OVER earlier)) / 86400e6)::BIGINT
+           AS recency,
+       count(*) OVER earlier AS frequency,
+       abs(coalesce(sum(if(isnan(amount), NULL, amount)) OVER earlier, 0)) AS monetary_total
+FROM payments WHERE customer_id IS NOT NULL AND transaction_start_time IS NOT NULL
+WINDOW earlier AS (PARTITION BY customer_id ORDER BY transaction_start_time RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+"""
+
+REPLAYED_DECISIONS = f"""
+WITH histories AS MATERIALIZED ({_HISTORIES})
+SELECT * EXCLUDE (row_no, model_version) FROM histories
+LEFT JOIN (SELECT row_no, {RESPONSE} FROM ({scored("SELECT * FROM histories WHERE frequency > 0")})) USING (row_no)
+"""
+
 BACKTEST = f"""
 WITH predicted AS MATERIALIZED (
     SELECT run_id, round(p, 9) AS probability, is_high_risk AS actual_label FROM ({scored(_COMPLETE, _SERVABLE)})

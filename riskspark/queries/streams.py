@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark.models.runs import open_registry
+from riskspark.operators.exports import STANDARD_STYLE, summarise_files
 from riskspark.sources.outputs import Output
 from riskspark.sources.scratch import new_folder
 from riskspark.sources.tables import table_path
-from riskspark.streaming import requests, transactions
+from riskspark.streaming import ingest, requests, transactions
 from riskspark.streaming.runner import Landing
 
 
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of each file that is loaded as it arrives.
+
+    A CSV file's lines may lie in any part of the line table, so all its parts are taken in one micro-batch.
+    """
+    landing, folder = Landing(table_path(data_dir, "export_lines"), files_per_batch=None), new_folder(spark, "stream")
+    ingest.follow_exports(spark, landing, folder, STANDARD_STYLE).awaitTermination()
+    return summarise_files(Output(spark, folder).read("transactions"))
+
+
 def rfm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value, kept current as transactions arrive."""
     return transactions.current_rfm(_over_payments(spark, data_dir, transactions.follow_activity))

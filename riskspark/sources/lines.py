@@ -1,8 +1,12 @@
 """CSV files as a line table: ``file_name``, ``line_no`` and ``line_text``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskspark.operators.concurrency import side_by_side
 from riskspark.operators.skew import lookup_join
 from riskspark.sources import files
 from riskspark.sources.scratch import materialise
@@ -11,34 +15,20 @@ from riskspark.sources.tables import small_table
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 
-def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
-    """The lines of a CSV file, of all files under a folder, or of a line table kept as Parquet.
+def file_list(listing: DataFrame) -> DataFrame:
+    """Each file's ``path`` and its URI as ``file_name``, from Spark's binary file source. No file is opened."""
+    return listing.select("path", F.col("_metadata.file_path").alias("file_name"))
 
-    A CSV file's name is its full URI. Files whose ``file_name`` is in ``skip`` are not opened.
-    """
-    files.require_path(spark, path)
-    if files.holds_parquet(spark, path):
-        lines = spark.read.parquet(files.literal_pattern(path))
-        if skip is None:
-            return lines
-        marked = lookup_join(lines, skip.select("file_name", F.lit(1).alias("_skip")), "file_name")
-        return marked.where(F.col("_skip").isNull()).select(lines.columns)
 
-    paths = [path]
-    if skip is not None:
-        # Spark holds this listing in memory anyway, to plan the scan.
-        listing = spark.read.load(files.literal_pattern(path), "binaryFile", recursiveFileLookup=True)
-        named = listing.select("path", F.col("_metadata.file_path").alias("file_name"))
-        paths = [row.path for row in named.join(skip, "file_name", "left_anti").select("path").collect()]
-    if not paths:
-        return small_table(spark, [], LINE_SCHEMA)
-    text = spark.read.text([files.literal_pattern(path) for path in paths], recursiveFileLookup=True)
-    return number_lines(with_origin(text))
+def first_lines(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+    """Line 1 of each of some listed files. This reads a few kilobytes per file, where a scan would read them all."""
+    texts = side_by_side(spark, [partial(files.first_line, spark, file.path) for file in listed])
+    return small_table(spark, [(file.file_name, 1, text) for file, text in zip(listed, texts)], LINE_SCHEMA).dropna()
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source, batch or stream, with the file and block that each came from."""
-    return text.select(
+def scan_lines(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+    """The lines of some listed files, with the file and block that each came from."""
+    return spark.read.text([files.literal_pattern(file.path) for file in listed]).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
@@ -46,7 +36,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the rows of ``with_origin`` their line numbers, without bringing a file's lines together.
+    """Give the rows of ``scan_lines`` their line numbers, without bringing a file's lines together.
 
     One task reads a block in order, so its rows get consecutive ids. A line's number is its distance
     from the block's first id plus the lines of the file's earlier blocks. The ids are stored first,

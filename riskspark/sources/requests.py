@@ -1,13 +1,38 @@
-"""Logs of scoring requests."""
+"""Logs and files of scoring requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskspark.schema import REQUEST_SCHEMA
+from riskspark.operators.validation import require_columns
+from riskspark.schema import REQUEST_SCHEMA, RFM
 from riskspark.sources import files
 
+_LINE_FIELDS = f"{REQUEST_SCHEMA}, {', '.join(f'{name} string' for name in RFM)}, _corrupt_record string"
+
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``request_id``, ``received_at`` and the raw ``body`` from Parquet or JSON Lines files."""
+    """Read ``request_id``, ``received_at`` and the raw ``body`` from JSON Lines, or from Parquet that has a body."""
     files.require_path(spark, path)
-    file_format = "parquet" if files.holds_parquet(spark, path) else "json"
-    return spark.read.load(files.literal_pattern(path), file_format, REQUEST_SCHEMA, recursiveFileLookup=True)
+    pattern = files.literal_pattern(path)
+    if not files.holds_parquet(spark, path):
+        return requests_from_lines(spark.read.text(pattern, recursiveFileLookup=True))
+    require_columns(spark.read.parquet(pattern, recursiveFileLookup=True), ["body"])
+    return spark.read.schema(REQUEST_SCHEMA).parquet(pattern, recursiveFileLookup=True)
+
+
+def requests_from_lines(text: DataFrame) -> DataFrame:
+    """The requests in the rows of Spark's text source, batch or stream. Blank lines are skipped.
+
+    A line is a log entry if it can be read as one and states no feature itself. Any other line is its own body,
+    so a plain request is scored and a broken line is rejected with its text. Without a time of its own, a request
+    counts as received when its file was written.
+    """
+    entry = F.from_json("value", _LINE_FIELDS, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lines = text.where(F.trim("value") != "").select("value", written_at.alias("written_at"), F.inline(F.array(entry)))
+    is_entry = F.coalesce("_corrupt_record", *RFM).isNull() & F.expr("request_id IS NOT NULL OR body IS NOT NULL")
+    return lines.select(
+        "request_id",
+        F.coalesce("received_at", "written_at").alias("received_at"),
+        F.when(is_entry, F.col("body")).otherwise(F.col("value")).alias("body"),
+    )

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.functions.csv_fields import unless_missing
-from riskspark.functions.times import parse_clock_time
 from riskspark.operators import exports
 from riskspark.operators.exports import CsvStyle
 from riskspark.operators.validation import require_columns
-from riskspark.schema import HEADERS, REQUIRED_COLUMNS, TIME
+from riskspark.schema import CUSTOMER, HEADERS, REQUIRED_COLUMNS, TIME
 from riskspark.sources import files
-from riskspark.sources.lines import read_lines
+from riskspark.sources.deliveries import whole_delivery
 from riskspark.sources.outputs import Output
-from riskspark.sources.scratch import materialise
+from riskspark.sources.scratch import new_folder
 
 
 def read_transactions(
@@ -24,37 +23,52 @@ def read_transactions(
 
     This is the strict way in: it raises ``FileNotFoundError`` for a missing path, and ``ValueError``
     if a required column is absent or a time is malformed. The load job sets such files aside instead.
-    Without a ``style``, the customer ids of CSV files are read as text only if none is a number.
+    Unless the ``style`` says otherwise, customer ids are numbers only if every one of them is.
     """
     files.require_path(spark, path)
-    loaded = Output(spark, path)
+    style, loaded = style or CsvStyle(), Output(spark, path)
     if "transactions" in loaded:
-        transactions = loaded.read("transactions").drop("line_id", "line_no")
+        transactions = _read_loaded(loaded, style)
     elif files.holds_parquet(spark, path):
         stored = spark.read.parquet(files.literal_pattern(path))
-        transactions = _with_parsed_time(stored.withColumnsRenamed({header: name for name, header in HEADERS.items()}))
+        renamed = stored.withColumnsRenamed({header: name for name, header in HEADERS.items()})
+        transactions = _with_parsed_time(renamed, style)
     else:
         transactions = _read_csv(spark, path, required, style)
     require_columns(transactions, required)
     return transactions
 
 
-def _read_csv(spark: SparkSession, path: str, required: Sequence[str], style: CsvStyle | None) -> DataFrame:
-    lines = read_lines(spark, path)
-    in_header = [name for name in required if name in HEADERS]
-    checked = materialise(exports.check_files(lines, style or CsvStyle(), in_header))
-    refused, first = exports.refusals(checked).agg(F.count("*"), F.min(F.struct("file_name", "reason"))).first()
+def _read_loaded(loaded: Output, style: CsvStyle) -> DataFrame:
+    """A loaded table. If it began with numeric ids and later got others, all become text again."""
+    transactions = loaded.read("transactions")
+    if style.settled(loaded.read("files")).text_ids:
+        transactions = transactions.withColumn(CUSTOMER, F.coalesce(exports.WRITTEN_ID, F.col(CUSTOMER).cast("string")))
+    return transactions.drop("line_id", "line_no", exports.WRITTEN_ID)
+
+
+def _read_csv(spark: SparkSession, path: str, required: Sequence[str], style: CsvStyle) -> DataFrame:
+    """The files' typed rows, stored as Parquet so that a job which scans them often parses them once."""
+    delivery = whole_delivery(spark, path, style, [name for name in required if name in HEADERS])
+    refusals = exports.refusals(delivery.checked)
+    refused, first = refusals.agg(F.count("*"), F.min(F.struct("file_name", "reason"))).first()
     if refused:
         raise ValueError(f"{refused} file(s) cannot be read, such as {first.file_name} with {first.reason}")
-    return exports.parse_transactions(lines, checked, style or exports.detect_style(lines, checked)).drop("line_no")
+    typed = exports.parse_transactions(delivery.lines, delivery.checked, style)
+    folder = new_folder(spark, "transactions")
+    typed.drop("line_no", exports.WRITTEN_ID).write.parquet(folder)
+    return spark.read.parquet(files.literal_pattern(folder))
 
 
-def _with_parsed_time(transactions: DataFrame) -> DataFrame:
+def _with_parsed_time(transactions: DataFrame, style: CsvStyle) -> DataFrame:
     """Make a timestamp of a time column that was stored as text or as a date."""
-    if dict(transactions.dtypes).get(TIME) not in ("string", "date"):
+    stored_as = dict(transactions.dtypes).get(TIME)
+    if stored_as == "date":
+        return transactions.withColumn(TIME, F.col(TIME).cast("timestamp_ntz"))
+    if stored_as != "string":
         return transactions
-    text = unless_missing(F.col(TIME).cast("string"))
-    malformed = transactions.where(text.isNotNull() & parse_clock_time(text).isNull()).select(TIME).first()
+    text = unless_missing(F.col(TIME))
+    malformed = transactions.where(text.isNotNull() & style.parse_time(text).isNull()).select(TIME).first()
     if malformed:
         raise ValueError(f"{TIME} holds malformed times, such as {malformed[TIME]!r}")
-    return transactions.withColumn(TIME, parse_clock_time(text))
+    return transactions.withColumn(TIME, style.parse_time(text))

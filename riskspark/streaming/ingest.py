@@ -1,27 +1,39 @@
 """Loading CSV files as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskspark.operators.exports import CsvStyle
-from riskspark.plans.ingest import load_lines
-from riskspark.sources.lines import number_lines, with_origin
+from riskspark.plans.ingest import load_delivery
+from riskspark.sources import files
+from riskspark.sources.deliveries import check_csv_files, check_line_table
+from riskspark.sources.lines import LINE_SCHEMA, file_list
 from riskspark.sources.outputs import Edition
 from riskspark.streaming.runner import Landing, publish
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def follow_exports(
     spark: SparkSession, landing: Landing, output_path: str, style: CsvStyle = CsvStyle()
 ) -> StreamingQuery:
-    """Check and load each arriving file once, into the same tables as the batch load.
+    """Check and load each arriving file once, into the same tables and by the same steps as the batch load.
 
-    A micro-batch holds whole files, so each is judged whole. A refused file does not stop the stream.
+    The stream carries only the names of new files, so each is judged whole and a large one is read by many
+    tasks. A refused file does not stop the stream. A landing that holds Parquet is taken to get its CSV files
+    as line tables, and each micro-batch must then bring all the lines of its files.
     """
 
-    def load(scanned: DataFrame, edition: Edition) -> None:
-        load_lines(number_lines(scanned), edition, style)
+    def load_files(arrivals: DataFrame, edition: Edition) -> None:
+        # The landing's files_per_batch bounds this list.
+        if listed := arrivals.collect():
+            load_delivery(check_csv_files(spark, listed, style), edition, style)
+
+    def load_lines(lines: DataFrame, edition: Edition) -> None:
+        load_delivery(check_line_table(lines, style), edition, style)
 
-    text = replace(landing, file_format="text", schema=None).read(spark, "value string")
-    return publish(with_origin(text), landing, output_path, load, "append")
+    files.require_path(spark, landing.path)
+    if files.holds_parquet(spark, landing.path):
+        return publish(landing.read(spark, "parquet", LINE_SCHEMA), landing, output_path, load_lines, "append")
+    arrivals = file_list(landing.read(spark, "binaryFile", _LISTING_SCHEMA))
+    return publish(arrivals, landing, output_path, load_files, "append")

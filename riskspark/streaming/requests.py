@@ -10,8 +10,9 @@ from riskspark.models.registry import Registry
 from riskspark.models.scoring import RESPONSE_COLUMNS, decide
 from riskspark.operators.requests import is_valid, parse_requests, valid_requests
 from riskspark.plans.scoring import parsed_once, rejections, responses
-from riskspark.schema import CUSTOMER, PROBABILITY, REQUEST_SCHEMA, RFM
+from riskspark.schema import CUSTOMER, PROBABILITY, RFM
 from riskspark.sources.outputs import Edition
+from riskspark.streaming.inputs import arriving_requests
 from riskspark.streaming.runner import Landing, keep_table, publish
 
 
@@ -24,7 +25,7 @@ def answer_requests(spark: SparkSession, landing: Landing, registry: Registry, o
             edition.append("responses", responses(parsed, saved))
             edition.append("rejected", rejections(parsed))
 
-    return publish(landing.read(spark, REQUEST_SCHEMA), landing, output_path, answer, "append")
+    return publish(arriving_requests(spark, landing), landing, output_path, answer, "append")
 
 
 def follow_decisions(spark: SparkSession, landing: Landing, registry: Registry, output_path: str) -> StreamingQuery:
@@ -35,7 +36,7 @@ def follow_decisions(spark: SparkSession, landing: Landing, registry: Registry,
     """
     saved = registry.load()
     latest = (
-        valid_requests(landing.read(spark, REQUEST_SCHEMA), default_customer=None)
+        valid_requests(arriving_requests(spark, landing), default_customer=None)
         .where(F.col(CUSTOMER).isNotNull())
         .groupBy(CUSTOMER)
         .agg(F.max(F.struct("received_at", "request_id", *RFM)).alias("request"))
@@ -51,7 +52,7 @@ def follow_decisions(spark: SparkSession, landing: Landing, registry: Registry,
 
 def follow_health(spark: SparkSession, landing: Landing, registry: Registry, output_path: str) -> StreamingQuery:
     """Keep traffic, rejections and the share flagged per clock hour in ``health``, late requests included."""
-    scored = registry.load().model.score(parse_requests(landing.read(spark, REQUEST_SCHEMA)))
+    scored = registry.load().model.score(parse_requests(arriving_requests(spark, landing)))
     high_risk = F.count_if(is_flagged(F.col(PROBABILITY)))
     hours = scored.groupBy(hour_start(F.col("received_at")).alias("hour_start")).agg(
         F.count("*").alias("requests"),

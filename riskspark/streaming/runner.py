@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskspark.sources import files
 from riskspark.sources.outputs import Edition, Output
@@ -16,15 +17,16 @@ class Landing:
 
     Without an ``interval``, such as ``"1 minute"``, the stream catches up and then stops. A
     ``schema`` replaces the job's standard one, for files whose customer ids are text, say.
+    With ``files_per_batch`` set to ``None``, a micro-batch takes all new files.
     """
 
     path: str
     file_format: str = "parquet"
-    files_per_batch: int = 1000
+    files_per_batch: int | None = 1000
     interval: str | None = None
     schema: str | None = None
 
-    def read(self, spark: SparkSession, standard_schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, file_format: str, schema: StructType | str) -> DataFrame:
         """The arriving files as a stream with a fixed schema."""
         files.require_path(spark, self.path)
         pattern = files.literal_pattern(self.path)
@@ -33,8 +35,10 @@ class Landing:
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
         # By default Spark would pass over a file that is moved in a week after it was written.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-        return spark.readStream.load(pattern, self.file_format, self.schema or standard_schema, **options)
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        return spark.readStream.load(pattern, file_format, schema, **options)
 
 
 def publish(

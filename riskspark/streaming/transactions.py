@@ -7,15 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from riskspark.functions.risk import behaviour_terms
 from riskspark.functions.values import total
 from riskspark.operators.customers import activity_aggregates, known_customers, with_rfm
+from riskspark.operators.labels import BEHAVIOUR_COLUMNS
 from riskspark.operators.profile.fraud import daily_fraud
-from riskspark.schema import CUSTOMER, FRAUD, PRODUCT, PROVIDER, RFM, TIME, TRANSACTION_SCHEMA
-from riskspark.sources.outputs import Edition, Output
-from riskspark.streaming.runner import Landing, keep_table, publish
+from riskspark.schema import AMOUNT, CUSTOMER, FRAUD, PRODUCT, PROVIDER, REQUIRED_COLUMNS, RFM, TIME
+from riskspark.sources.outputs import Output
+from riskspark.streaming.inputs import arriving_transactions
+from riskspark.streaming.runner import Landing, keep_table
 
 
 def follow_activity(spark: SparkSession, landing: Landing, output_path: str) -> StreamingQuery:
     """Keep each customer's ``activity``: last time, rows and net amount. Read it with ``current_rfm``."""
-    transactions = landing.read(spark, TRANSACTION_SCHEMA)
+    transactions = arriving_transactions(spark, landing, REQUIRED_COLUMNS)
     activity = transactions.groupBy(CUSTOMER).agg(*activity_aggregates(transactions))
     return keep_table(activity, [CUSTOMER], landing, output_path, "activity")
 
@@ -31,34 +33,20 @@ def current_rfm(output: Output) -> DataFrame:
 def follow_behaviour(spark: SparkSession, landing: Landing, output_path: str) -> StreamingQuery:
     """Keep each customer's behaviour score and its terms in ``scores``.
 
-    A distinct count cannot be added up, and a set of products per customer could grow without
-    bound. So the state is a few sums per customer and product, mirrored in the table ``purchases``,
-    and each batch rolls up the customers that it touched.
+    A set of products per customer could grow without bound. So the stream remembers which pairs of customer
+    and product it has seen, and each new pair adds one to its customer's count. A micro-batch touches only
+    the state of its own customers, and reads no stored table.
     """
-    purchases = (
-        known_customers(landing.read(spark, TRANSACTION_SCHEMA))
-        .groupBy(CUSTOMER, PRODUCT)
-        .agg(
-            F.count("*").alias("rows"),
-            total(FRAUD).alias("frauds"),
-            F.sum(F.hour(TIME)).alias("hour_sum"),
-            F.count(TIME).alias("timed_rows"),
-        )
-    )
-
-    def rescore(changed: DataFrame, edition: Edition) -> None:
-        touched = edition.upsert("purchases", changed, [CUSTOMER, PRODUCT]).select(CUSTOMER)
-        terms = behaviour_terms(
-            F.sum("frauds") / F.sum("rows"), F.count(PRODUCT), F.try_divide(F.sum("hour_sum"), F.sum("timed_rows"))
-        )
-        stored = edition.output.read("purchases", including=edition)
-        customers = stored.join(touched, CUSTOMER, "left_semi").groupBy(CUSTOMER)
-        edition.upsert("scores", customers.agg(*(term.alias(name) for name, term in terms.items())), [CUSTOMER])
-
-    return publish(purchases, landing, output_path, rescore)
+    transactions = known_customers(arriving_transactions(spark, landing, BEHAVIOUR_COLUMNS))
+    activity = transactions.select(CUSTOMER, FRAUD, F.hour(TIME).alias("hour"), F.lit(1).alias("rows"))
+    new_products = transactions.select(CUSTOMER, PRODUCT).dropDuplicates([CUSTOMER, PRODUCT])
+    customers = activity.unionByName(new_products, allowMissingColumns=True).groupBy(CUSTOMER)
+    terms = behaviour_terms(total(FRAUD) / F.sum("rows"), F.count(PRODUCT), F.avg("hour"))
+    scores = customers.agg(*(term.alias(name) for name, term in terms.items()))
+    return keep_table(scores, [CUSTOMER], landing, output_path, "scores")
 
 
 def follow_fraud(spark: SparkSession, landing: Landing, output_path: str) -> StreamingQuery:
     """Keep volume and fraud per day and provider in ``daily_fraud``. A late row corrects its own day."""
-    days = daily_fraud(landing.read(spark, TRANSACTION_SCHEMA))
+    days = daily_fraud(arriving_transactions(spark, landing, (TIME, PROVIDER, AMOUNT, FRAUD)))
     return keep_table(days, ["transaction_date", PROVIDER], landing, output_path, "daily_fraud")

@@ -128,6 +128,17 @@ def test_monthly_deliveries_resume_at_the_first_unfinished_one(spark, tmp_path):
     assert_same_table(features.current_features(output), customers.customer_features(log))
 
 
+def test_a_month_may_come_in_parts_but_a_merged_day_may_not_change(spark, tmp_path):
+    def deliver(day):
+        rows = transactions(spark, (1, 2.0, day)).withColumn("load_date", F.col(TIME).cast("date"))
+        rows.write.mode("append").parquet(str(tmp_path / "log"))
+        return features.current_features(features.merge_monthly_deliveries(spark, tmp_path / "log", tmp_path / "out"))
+
+    assert [deliver(day).first().frequency for day in ("2024-01-01", "2024-01-20")] == [1, 2]
+    with pytest.raises(ValueError, match="2024-01-20 have changed"):
+        deliver("2024-01-20")
+
+
 HISTORY = [
     (1, 10.0, "2024-01-31 23:59:59"),
     (1, -30.0, "2024-04-01"),

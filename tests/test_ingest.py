@@ -1,6 +1,7 @@
 """Reading, checking and loading CSV files. All file contents here, broken ones included, are made up."""
 
 import csv
+import gzip
 import io
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskspark.functions.csv_fields import field_at, split_fields
-from riskspark.functions.times import parse_clock_time
+from riskspark.functions.times import parse_clock_time, parse_everyday_time
 from riskspark.functions.values import parse_number
 from riskspark.operators import exports, skew
 from riskspark.plans.features import prepare_features
@@ -19,9 +20,13 @@ from riskspark.plans.ingest import load_exports
 from riskspark.plans.labelling import label_by_behaviour
 from riskspark.queries import ingest
 from riskspark.schema import HEADERS, TIME
-from riskspark.sources.lines import LINE_SCHEMA, read_lines
+from riskspark.sources import deliveries
+from riskspark.sources.lines import LINE_SCHEMA, file_list, number_lines, scan_lines
+from riskspark.sources.outputs import Output
 from riskspark.sources.tables import read_table, small_table
 from riskspark.sources.transactions import read_transactions
+from riskspark.streaming.ingest import follow_exports
+from riskspark.streaming.runner import Landing
 from tests.support import assert_same_rows, assert_same_table, keyed, session_settings, write_files
 
 HEADER = "CustomerId,Amount,TransactionStartTime"
@@ -46,6 +51,14 @@ def test_times_keep_the_written_clock_and_impossible_ones_are_null(spark):
     assert applied(spark, parse_clock_time, [*expected, *bad]) == expected | dict.fromkeys(bad)
 
 
+def test_everyday_times_need_no_format(spark):
+    half_past_nine = ["2024-01-02 09:30", "2024/01/02 09:30", "01/02/2024T09:30+03:00", "01/02/2024 09:30:00.0Z"]
+    expected = dict.fromkeys(half_past_nine, datetime(2024, 1, 2, 9, 30)) | {"2024/02/29": datetime(2024, 2, 29)}
+    bad = ["13/01/2024", "2023/02/29", "1/2/2024", "2024/01-02"]
+    bad += ["2024-01-02 09", "2024-01-02 24:00", "2024-01-02 09:30.5"]
+    assert applied(spark, parse_everyday_time, [*expected, *bad]) == expected | dict.fromkeys(bad)
+
+
 def test_numbers_must_be_finite_decimals(spark):
     expected = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "3.": 3.0, "1E+3": 1000.0}
     bad = ["", "1,5", "1d", "0x10", "inf", "-Infinity", "nan", "1e999", "1 2", "--", "١"]
@@ -72,7 +85,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     lines = [f"line {number}" if number % 9 else "" for number in range(1, 2001)]
     write_files(tmp_path, {"big.csv": lines, "nested/small.csv": lines[:3]})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        table = read_lines(spark, tmp_path)
+        listed = file_list(spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True)).collect()
+        table = number_lines(scan_lines(spark, listed))
         assert table.rdd.getNumPartitions() > 10
     expected = [*enumerate(lines, start=1), *enumerate(lines[:3], start=1)]
     assert_same_rows(table.select("line_no", "line_text").collect(), expected)
@@ -140,8 +154,12 @@ def test_real_files_load_like_their_line_table(spark, small_data_dir, tmp_path):
     contents = {}
     for line in read_table(spark, small_data_dir, "export_lines").orderBy("line_no").collect():
         contents.setdefault(line.file_name, []).append(line.line_text)
-    loaded = load_exports(spark, write_files(tmp_path / "in", contents), tmp_path / "out").read("transactions")
-    assert_same_table(loaded.select(*HEADERS), ingest.load_transactions(spark, small_data_dir).select(*HEADERS))
+    source, expected = write_files(tmp_path / "in", contents), ingest.load_transactions(spark, small_data_dir)
+    load_exports(spark, source, tmp_path / "batch", exports.STANDARD_STYLE)
+    follow_exports(spark, Landing(str(source)), tmp_path / "stream", exports.STANDARD_STYLE).awaitTermination()
+    for name in ("batch", "stream"):
+        loaded = Output(spark, tmp_path / name).read("transactions")
+        assert_same_table(loaded.select(*HEADERS), expected.select(*HEADERS))
 
 
 def test_files_load_alike_when_their_headers_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
@@ -172,6 +190,49 @@ def test_customer_ids_may_be_text(spark, tmp_path):
         assert {key: row.amount for key, row in keyed(table).items()} == {"C1": 100.0, "C2": -50.0}
 
 
+def test_mixed_ids_lose_no_customer(spark, tmp_path):
+    ids = ["C1", "c1", "7", "007"]
+    source = write_files(tmp_path / "in", {"a.csv": [HEADER, *(f"{each},1,2024-01-01 10:00" for each in ids)]})
+    assert set(keyed(load_exports(spark, source, tmp_path / "loaded").read("transactions"))) == set(ids)
+    assert set(keyed(prepare_features(spark, source, tmp_path / "features").read("customer_features"))) == set(ids)
+    follow_exports(spark, Landing(str(source)), tmp_path / "followed").awaitTermination()
+    assert set(keyed(Output(spark, tmp_path / "followed").read("transactions"))) == set(ids)
+    numeric = prepare_features(spark, source, tmp_path / "numeric", style=exports.CsvStyle(text_ids=False))
+    assert "no plain numbers: 3 rows" in numeric.read_text("check.txt")
+
+
+def test_text_ids_that_come_to_a_numeric_table_are_reported_and_restored(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": [HEADER, "7,1,2024-01-01"]})
+    load_exports(spark, source, tmp_path / "out")
+    write_files(source, {"b.csv": [HEADER, "C1,1,2024-01-01", "007,1,2024-01-01", "NA,1,2024-01-01"]})
+    with pytest.raises(ValueError, match="customer_id:bigint.*customer_id:string"):
+        load_exports(spark, source, tmp_path / "out", exports.CsvStyle(text_ids=True))
+    assert set(keyed(read_transactions(spark, tmp_path / "out"))) == {7}
+
+    assert "no plain numbers: 2 rows" in load_exports(spark, source, tmp_path / "out").read_text("load.txt")
+    assert set(keyed(read_transactions(spark, tmp_path / "out"))) == {"7", "C1", "007", None}
+
+
+def test_good_files_load_a_few_at_a_time_without_being_numbered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "FILES_PER_DELIVERY", 2)
+    monkeypatch.setattr(deliveries, "number_lines", lambda _: pytest.fail("copied the lines of a good file"))
+    big = [HEADER, *(f"{customer},1,2024-01-01" for customer in range(300))]
+    source = write_files(tmp_path / "in", {"big.csv": big, "none.csv": []})
+    (source / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n300,1,2024-01-01".encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert set(keyed(load_exports(spark, source, tmp_path / "out").read("transactions"))) == set(range(301))
+        parsed_once = read_transactions(spark, source)
+    assert parsed_once.count() == 301 and all(name.endswith(".parquet") for name in parsed_once.inputFiles())
+
+
+def test_a_repeated_or_late_header_refuses_its_file(spark, tmp_path):
+    contents = {"twice.csv": [HEADER, "1,1,2024-01-01", HEADER], "late.csv": ["", HEADER, "2,1,2024-01-01"]}
+    output = load_exports(spark, write_files(tmp_path / "in", contents), tmp_path / "out")
+    verdicts = output.read("files").select("verdict", "first_bad_line").collect()
+    assert_same_rows(verdicts, [("bad_times", 3), ("missing_columns", None)])
+    assert output.read("transactions").isEmpty()
+
+
 def test_times_may_follow_a_given_format(spark, tmp_path):
     contents = {"a.csv": [HEADER, "1,1,01/02/2024 09:30"], "b.csv": [HEADER, "2,1,2024-02-01"]}
     style = exports.CsvStyle(time_format="dd/MM/yyyy HH:mm")
@@ -184,6 +245,8 @@ def test_parquet_may_use_the_csv_headers_and_text_times(spark, tmp_path):
     small_table(spark, [(1, 100, "2024-01-01"), (2, 200, "NA")], schema).write.parquet(str(tmp_path / "good"))
     expected = [(1, 100, datetime(2024, 1, 1)), (2, 200, None)]
     assert_same_rows(read_transactions(spark, tmp_path / "good").collect(), expected)
+    swapped = read_transactions(spark, tmp_path / "good", style=exports.CsvStyle(time_format="yyyy-dd-HH"))
+    assert keyed(swapped)[1][TIME] == datetime(2024, 1, 1, 1)
     small_table(spark, [(1, 100, "junk")], schema).write.parquet(str(tmp_path / "bad"))
     with pytest.raises(ValueError, match="junk"):
         read_transactions(spark, tmp_path / "bad")

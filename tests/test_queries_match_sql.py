@@ -87,6 +87,13 @@ QUERIES_WITH_SQL = {
     scoring.forest_score_reasons: scoring_sql.FOREST_REASONS,
     scoring.model_disagreement: scoring_sql.MODEL_DISAGREEMENT,
     scoring.request_drift: scoring_sql.REQUEST_DRIFT,
+    scoring.score_export_files: scoring_sql.EXPORTED_CUSTOMER_SCORES,
+    scoring.verify_request_file: scoring_sql.VERIFIED_REQUESTS,
+    scoring.replay_decisions: scoring_sql.REPLAYED_DECISIONS,
+    labels.proxy_label_outcomes: labels_sql.LABEL_OUTCOMES,
+    evaluation.model_gap_significance: evaluation_sql.AUC_GAPS,
+    encoding.cap_amounts: encoding_sql.CAPPED_AMOUNTS,
+    streams.ingest_stream: ingest_sql.FILE_TOTALS,
     streams.rfm_stream: features_sql.RFM,
     streams.behaviour_score_stream: labels_sql.BEHAVIOUR_SCORES,
     streams.fraud_daily_stream: streams_sql.DAILY_FRAUD,

@@ -9,32 +9,18 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.risk import decision
 from riskspark.models.logistic import LogisticModel
-from riskspark.models.registry import NoModelError, Registry
+from riskspark.models.registry import NoModelError
 from riskspark.models.scoring import EFFECT_COLUMNS, backtest
-from riskspark.models.trees import NODES_TYPE
 from riskspark.operators.requests import parse_requests
 from riskspark.plans import scoring
 from riskspark.schema import RFM
 from riskspark.sources.tables import small_table
-from tests.support import assert_same_rows, keyed, labelled_customers, request_log, transactions
+from tests.support import assert_same_rows, keyed, labelled_customers, registry, request_log, transactions, write_files
 
 SAMPLE = {"recency": 30, "frequency": 5, "monetary_total": 10000.0}
 FEATURES = '"frequency": 5, "monetary_total": 1'
 
 
-def registry(spark, *runs, forests=()):
-    """Saved models from (run id, type, day saved, intercept) tuples, and one stump for each id in ``forests``."""
-    schema = (
-        "run_id bigint, model_type string, saved_at timestamp_ntz, intercept double,"
-        " coef_recency double, coef_frequency double, coef_monetary double"
-    )
-    rows = [(run, kind, day and datetime(2024, 1, day), intercept, 0.0, 0.0, 0.0) for run, kind, day, intercept in runs]
-    stump = [("recency", 30.0, 1, 2, 0.5), (None, None, None, None, 0.25), (None, None, None, None, 0.75)]
-    tree_schema = f"tree_id bigint, run_id bigint, nodes {NODES_TYPE}"
-    trees = small_table(spark, [(run_id, run_id, stump) for run_id in forests], tree_schema)
-    return Registry(small_table(spark, rows, schema), trees)
-
-
 def errors(spark, bodies):
     return {row.body: row.error for row in parse_requests(request_log(spark, *bodies)).collect()}
 
@@ -73,7 +59,8 @@ def test_malformed_means_what_a_strict_json_parser_rejects(spark):
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text) + 1)
             text[at : at + chance.randint(0, 1)] = chance.choice(["", *"{}[]\",:'\\ \t0-+.e/#"])
-        bodies.add("".join(text))
+        # The long version of a body that Spark's parser rejects is read a second time.
+        bodies |= {"".join(text), "".join(text) + " " * 1000}
     found = errors(spark, bodies)
     assert {body for body in bodies if (found[body] != "malformed") != is_one_object(body)} == set()
 
@@ -96,6 +83,21 @@ def test_values_and_ids_of_valid_requests(spark):
     )
 
 
+def test_ids_come_back_as_they_were_written(spark):
+    ids = ["1.50", "1e3", "-0", "0", "1E999", "true", '[1.0, {"a" : 2}]', "9" * 1200]
+    bodies = (f'{{"customer_id": 1, "recency": 1, {FEATURES}, "customer_id": {each}}}' for each in ids)
+    log = request_log(spark, *bodies)
+    assert [row.customer_id for row in parse_requests(log).orderBy("request_id").collect()] == ids
+
+
+def test_other_keys_are_ignored_however_long_or_deep(spark):
+    extras = [f'"{"k" * 60_000}": 1', f'"n": {"7" * 1200}', f'"deep": {"[" * 50_000}{"]" * 50_000}']
+    whole = [f'{{{extra}, "recency": "2", {FEATURES}}}' for extra in extras]
+    broken = [*(body[:-1] for body in whole), *(f"{body}]" for body in whole)]
+    broken += [f"[{whole[0]}]", whole[2].replace("[]", "[,]")]
+    assert errors(spark, whole + broken) == dict.fromkeys(whole) | dict.fromkeys(broken, "malformed")
+
+
 def test_the_decision_is_taken_before_rounding_half_to_even(spark):
     table = small_table(spark, [(0.5,), (0.49996,), (0.03125,), (0.09375,)], "p double")
     assert_same_rows(
@@ -137,6 +139,16 @@ def test_a_json_lines_log_is_answered_and_its_rejections_kept(spark, tmp_path):
     assert_same_rows(checked.read("rejected").collect(), rejected)
 
 
+def test_plain_requests_are_scored_and_broken_lines_keep_their_text(spark, tmp_path):
+    cut = json.dumps({"request_id": 5, "body": json.dumps(SAMPLE)})[:-9]
+    lines = [json.dumps({**SAMPLE, "customer_id": "C1"}), json.dumps({**SAMPLE, "request_id": 3}), "", cut, "{}"]
+    models = registry(spark, (4, "random_forest", 1, None), forests=[4])
+    output = scoring.score_requests(spark, write_files(tmp_path / "in", {"a.jsonl": lines}), models, tmp_path / "out")
+    expected = [(None, "C1", 0, 0.25, "4"), (3, "CUSTOMER_001", 0, 0.25, "4")]
+    assert_same_rows(output.read("responses").collect(), expected)
+    assert dict(output.read("rejected").select("body", "error").collect()) == {cut: "malformed", "{}": "missing_field"}
+
+
 def test_rescoring_updates_customers_and_keeps_the_others(spark, tmp_path):
     everyone = transactions(spark, (1, 1.0, "2024-01-01"), (2, 1.0, "2024-01-01"), (3, 1.0, None))
     everyone.write.parquet(str(tmp_path / "a"))

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order, the batching and the restarts."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from riskspark.models.runs import open_registry
 from riskspark.queries import features_sql, labels_sql, scoring_sql, streams_sql
 from riskspark.sources.outputs import Output
-from riskspark.sources.tables import read_table
+from riskspark.sources.tables import read_table, small_table
 from riskspark.streaming import ingest, requests, transactions
 from riskspark.streaming.runner import Landing
 from tests.support import assert_matches_sql, assert_same_rows, keyed, request_log, write_files
@@ -123,3 +124,37 @@ def test_arriving_files_load_once_and_a_refused_one_does_not_stop_the_stream(spa
     assert set(keyed(output.read("transactions"))) == {1, 3}
     assert sorted(row.verdict for row in output.read("files").collect()) == ["bad_times", "ok", "ok"]
     assert output.read("refused").count() == 3
+
+
+def test_a_forest_is_loaded_once_for_three_batches_of_unusual_requests(spark, small_data_dir, tmp_path, monkeypatch):
+    # Made-up plain requests, with ids and keys that a JSON parser may alter or refuse.
+    extras = {"1.50": '"a": 1', "1e3": f'"{"k" * 60_000}": 1', "7": f'"n": {"7" * 1200}'}
+    features = '"recency": 1, "frequency": 1, "monetary_total": 1'
+    contents = {key: [f'{{"customer_id": {key}, {features}, {more}}}'] for key, more in extras.items()}
+    write_files(tmp_path / "in", contents)
+    landing, models = Landing(str(tmp_path / "in"), "json", files_per_batch=1), open_registry(spark, small_data_dir)
+    loads, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: loads.append(value) or broadcast(value))
+    requests.answer_requests(spark, landing, models, tmp_path / "out").awaitTermination()
+    output = Output(spark, tmp_path / "out")
+    assert output.is_done("batch-2") and len(loads) == 1
+    assert set(keyed(output.read("responses"))) == set(extras)
+
+
+def test_a_stream_takes_csv_header_names_and_stops_at_a_file_without_a_required_column(spark, tmp_path):
+    landing, time = Landing(str(tmp_path / "in")), datetime(2024, 1, 1)
+
+    def land(row, schema):
+        small_table(spark, [row], schema).write.mode("append").parquet(landing.path)
+
+    land((1, 5.0, time), "CustomerId bigint, Amount double, TransactionStartTime timestamp_ntz")
+    land((1, None, None), "customer_id bigint, amount double, transaction_start_time timestamp_ntz")
+    transactions.follow_activity(spark, landing, tmp_path / "out").awaitTermination()
+    land((1, time), "customer_id bigint, transaction_start_time timestamp_ntz")
+    with pytest.raises(StreamingQueryException, match="parquet lacks the required column amount"):
+        transactions.follow_activity(spark, landing, tmp_path / "out").awaitTermination()
+    assert transactions.current_rfm(Output(spark, tmp_path / "out")).collect() == [(1, 0, 2, 5.0)]
+
+    foreign = Landing(str(write_files(tmp_path / "json", {"a.json": ['{"CustomerId": 1}']})), "json")
+    with pytest.raises(StreamingQueryException, match="without any known column"):
+        transactions.follow_fraud(spark, foreign, tmp_path / "fraud").awaitTermination()

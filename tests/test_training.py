@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,25 @@ def test_every_row_names_the_model_with_the_higher_test_area(spark, small_data_d
     assert set(rows.best_model) == {"logistic_regression" if logistic > forest else "random_forest"}
 
 
+def test_the_matrix_model_is_the_optimum_of_the_train_vectors_and_reloads_whole(spark, data_dir, tmp_path):
+    store = training.train_on_matrix(spark, table_path(data_dir, "payments"), tmp_path)
+    run, matrix = store.read("model_runs").first(), store.read("matrix").toArrow().to_pandas()
+    model = store.load_model(run.run_id)
+    rows = matrix.join(pd.DataFrame(np.stack(matrix.features), columns=model.features))
+    train = rows[rows.subset == "train"]
+    np.testing.assert_allclose(train[model.features[:8]].mean(), 0, atol=1e-9)
+    np.testing.assert_allclose(train[model.features[:8]].std(ddof=0), 1)
+    assert train[model.features[8:]].any().all()
+
+    rows["optimum"] = logistic_probability(rows, newton_logistic(train, model.features), model.features)
+    rescored = model.score(read_table(spark, data_dir, "payments"), "rescored")
+    customers = store.read("predictions").join(rescored, "customer_id", "full").orderBy("customer_id").toPandas()
+    np.testing.assert_allclose(customers.probability, rows.groupby("customer_id").optimum.mean(), atol=0.0005)
+    np.testing.assert_allclose(customers.rescored, customers.probability)
+    test = customers[customers.subset == "test"]
+    assert run.roc_auc == pytest.approx(pairwise_auc(test.probability, test.is_high_risk))
+
+
 def test_every_kind_of_model_predicts_alike_after_reloading(spark, tmp_path):
     training.train_and_test(labelled_customers(spark, 400), tmp_path, EVERY_KIND)
     store = RunStore(spark, tmp_path)
@@ -223,6 +243,9 @@ def test_a_refresh_resumes_without_retraining_and_the_next_adds_files(spark, sma
     assert may.keys() == scores.keys() and may[1].frequency == 2
     assert {row.model_version for row in may.values()} == {str(last_past_id + 3)}
 
+    write_files(exports, {"c.csv": [header, "C1,10,2024-06-01,p"]})
+    assert set(keyed(refresh("june", trainers=[small_forest]).read("scores"))) == {"C1", *map(str, may)}
+
 
 def test_the_refresh_scores_the_customers_of_both_sources(spark, small_data_dir):
     from_files = ingest.load_transactions(spark, small_data_dir)
