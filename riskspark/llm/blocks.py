@@ -28,7 +28,7 @@ def block_count(spark: SparkSession, size: int, block_size: int) -> int:
 
 def block_of(blocks: int, *keys: Column | str) -> Column:
     """A block number below ``blocks``, by hash, so that a rerun task deals its rows the same way."""
-    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -47,7 +47,7 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
 
 
 def _span_blocks(links: DataFrame, blocks: int, *keys: str) -> DataFrame:
-    dealt = links.withColumn("block", block_of(blocks, *keys))
+    dealt = links.withColumn("block", block_of(blocks, *keys)).repartitionById(blocks, "block")
     return materialise(dealt.groupBy("block").applyInArrow(_stars, LINK_SCHEMA))
 
 

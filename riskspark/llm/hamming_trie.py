@@ -97,7 +97,7 @@ def _join_cells(members: DataFrame, blocks: int, bits: int, max_distance: int) -
         return pa.table({"node": fingerprints, "parent": fingerprints[roots]}).filter(roots != np.arange(len(roots)))
 
     dealt = members.select(block_of(blocks, "cell").alias("block"), "cell.*", "side", "path", "fingerprint")
-    return dealt.groupBy("block").applyInArrow(link, LINK_SCHEMA)
+    return dealt.repartitionById(blocks, "block").groupBy("block").applyInArrow(link, LINK_SCHEMA)
 
 
 def _close_pairs(paths: np.ndarray, cells: np.ndarray, bits: int, budget: int) -> Iterator[np.ndarray]:

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskspark.llm.arrays import as_matrix, expand_ranges
 from riskspark.llm.blocks import block_count, block_of
@@ -46,18 +47,18 @@ def top_k_by_inner_product(
     shards = block_count(spark, candidates.count(), shard_rows)
     batches = max(1, math.ceil(queries.count() / query_rows))
 
-    def dealt(rows: DataFrame, name: str, count: int, other_name: str, other_count: int):
-        every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_count - 1)))
-        own = block_of(count, "vec_id", "embedding")
-        return rows.select("*", own.alias(name), every_other.alias(other_name)).groupBy("shard", "batch")
+    def dealt(rows: DataFrame, first_task: Column, tasks: int, step: int) -> GroupedData:
+        """Task ``shard * batches + batch`` gets that shard of the candidates and that batch of the queries."""
+        task = F.explode(F.sequence(first_task, first_task + (tasks - 1) * step, F.lit(step)))
+        return rows.withColumn("task", task).repartitionById(shards * batches, "task").groupBy("task")
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_shard(asked, shard, k) if len(shard) else [], RESULT)
 
-    asked = dealt(queries.withColumn("variant", F.xxhash64("embedding")), "batch", batches, "shard", shards)
-    best_of_shards = asked.cogroup(dealt(candidates, "shard", shards, "batch", batches)).applyInArrow(
-        search, "query_id bigint, variant bigint, vec_id bigint, score bigint"
-    )
+    variants = queries.withColumn("variant", F.xxhash64("embedding"))
+    asked = dealt(variants, block_of(batches, "vec_id", "embedding"), shards, step=batches)
+    offered = dealt(candidates, block_of(shards, "vec_id", "embedding") * batches, batches, step=1)
+    best_of_shards = asked.cogroup(offered).applyInArrow(search, from_arrow_schema(RESULT))
     rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
