@@ -49,6 +49,12 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 32-bit keys. Sorting them with their positions is much faster than argsort."""
+    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    return np.sort(packed).astype(np.uint32).astype(np.int64)
+
+
 def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of marked places that cross none of the bounds."""
     continues = np.zeros(len(marked) + 1, bool)

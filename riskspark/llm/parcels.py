@@ -1,7 +1,8 @@
 """Shuffling many tiny records as a few rows.
 
 A Spark row costs more than a record of a few bytes does. A *parcel* is one row that holds all the
-records which one group sends to another, as a compressed NumPy array.
+records which one group sends to another, as a compressed NumPy array. Numbers are laid out byte plane by
+byte plane, which turns their high bytes into long runs.
 """
 
 from itertools import pairwise
@@ -9,38 +10,40 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from riskspark.llm.arrays import run_bounds
+from riskspark.llm.arrays import bounds_of, run_bounds, sorting_order
 
-PARCEL_SCHEMA = "receiver bigint, sender bigint, records bigint, contents binary"
+PARCEL_SCHEMA = "receiver int, sender int, records int, numbers binary, nested binary"
 CODEC = "zstd"
 
 
 def wrap(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """One parcel for each receiver, holding its records in their given order."""
-    order = np.argsort(receivers, kind="stable")
+    order = sorting_order(receivers)
     receivers, records = receivers.take(order), records.take(order)
-    bounds = run_bounds(receivers)
-    contents = [pa.compress(records[first:end].tobytes(), CODEC, asbytes=True) for first, end in pairwise(bounds)]
+    bounds, codec = run_bounds(receivers), pa.Codec(CODEC)
+    numbers, nested = _halves(records)
+    parts = [slice(first, end) for first, end in pairwise(bounds.tolist())]
     return pa.table(
         {
-            "receiver": receivers[bounds[:-1]].astype(np.int64),
-            "sender": np.full(len(contents), sender, np.int64),
-            "records": np.diff(bounds),
-            "contents": pa.array(contents, pa.binary()),
+            "receiver": receivers[bounds[:-1]].astype(np.int32),
+            "sender": np.full(len(parts), sender, np.int32),
+            "records": np.diff(bounds).astype(np.int32),
+            "numbers": pa.array([codec.compress(numbers[part].T.tobytes(), True) for part in parts], pa.binary()),
+            "nested": pa.array([codec.compress(nested[part].tobytes(), True) for part in parts], pa.binary()),
         }
     )
 
 
 def unwrap(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Each record's sender, and the records. They are ordered by sender, however the parcels arrived."""
-    senders, counts = parcels["sender"].to_numpy(), parcels["records"].to_numpy()
-    order = np.argsort(senders)
-    records, filled = np.empty(counts.sum() * dtype.itemsize, np.uint8), 0
-    for index, size in zip(order.tolist(), (counts[order] * dtype.itemsize).tolist()):
-        contents = pa.decompress(parcels["contents"][index].as_buffer(), size, CODEC)
-        records[filled : filled + size] = np.frombuffer(contents, np.uint8)
-        filled += size
-    return np.repeat(senders[order], counts[order]), records.view(dtype)
+    parcels = parcels.sort_by("sender")
+    counts, codec = parcels["records"].to_numpy(), pa.Codec(CODEC)
+    records = np.empty(counts.sum(), dtype)
+    numbers, nested = _halves(records)
+    for (first, end), *contents in zip(pairwise(bounds_of(counts).tolist()), parcels["numbers"], parcels["nested"]):
+        for target, packed in zip((numbers[first:end].T, nested[first:end]), contents):
+            target[:] = np.frombuffer(codec.decompress(packed.as_buffer(), target.size), np.uint8).reshape(target.shape)
+    return np.repeat(parcels["sender"].to_numpy().astype(np.int64), counts), records
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -49,3 +52,9 @@ def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     for name in dtype.names:
         records[name] = fields[name]
     return records
+
+
+def _halves(records: np.ndarray) -> list[np.ndarray]:
+    """Views of each record's bytes before its first nested field, and from there on."""
+    nested_from = (offset for field, offset in records.dtype.fields.values() if field.names)
+    return np.hsplit(records.view(np.uint8).reshape(-1, records.itemsize), [min(nested_from, default=records.itemsize)])

@@ -13,6 +13,7 @@ Hashes only decide where bytes travel; repeats are found by comparing the bytes.
 as one in a line that a third of the documents share, is split: each of its windows travels by its own hash.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +34,7 @@ from riskspark.llm.arrays import (
     lists_of,
     run_bounds,
     scramble,
+    sorting_order,
     split_bytes,
     structs_of,
 )
@@ -43,10 +45,14 @@ from riskspark.llm.suffix_array import find_repeats
 from riskspark.operators.validation import require_columns
 
 MIN_BYTES = 50
-BLOCK_BYTES = 6 * 2**20
 CROWDED = 10_000
-SEGMENTS_PER_ARRAY = 1024
-NO_ID = np.iinfo(np.int64).max
+SEGMENTS_PER_ARRAY = 2048
+BEFORE_ALL, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
+# Every block sends a parcel to every bucket. On a very large corpus blocks therefore grow, with the square
+# root of its size, so that a parcel still stands for this much text.
+BLOCK_BYTES = 8 * 2**20
+BYTES_PER_PARCEL = 512
 
 ANCHOR = np.dtype([("anchor", np.uint32), ("count", np.uint16)])
 SHARED_ANCHOR = np.dtype([("anchor", np.uint32), ("crowded", bool)])
@@ -58,7 +64,7 @@ OCCURRENCE_SCHEMA = "repeat_id bigint, length int, occurrences bigint, first_doc
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowded: int = CROWDED
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int = CROWDED
 ) -> DataFrame:
     """Cut out every byte covered by a ``min_bytes`` string that a document with a smaller id also holds.
 
@@ -67,8 +73,8 @@ def remove_repeats(
     columns of those names are replaced. Strings are judged on the input and never cross documents.
 
     A null text is empty. Rows with the same ``doc_id`` take nothing from each other, and a null id
-    counts as the largest. A task holds about ``block_bytes`` of text, or one text if that is longer; an
-    anchor with ``crowded`` or more segments is split. Neither setting changes the result.
+    counts as the largest. A task holds about ``block_bytes`` of text (by default 8 MB, and 230 MB at 100 TB),
+    or one text if that is longer. An anchor with ``crowded`` segments is split. Neither changes the result.
     """
     search, blocks = _deal(docs, min_bytes, block_bytes, crowded, FINDING)
     schema = StructType([blocks.schema["others"], *StructType.fromDDL(CUT_SCHEMA)])
@@ -88,7 +94,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES, crowded: int = CROWDED
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int = CROWDED
 ) -> DataFrame:
     """The repeats behind ``remove_repeats``, one row for each of their occurrences, within documents too.
 
@@ -101,9 +107,10 @@ def repeat_groups(
     return _run(search, blocks, search.list_occurrences, OCCURRENCE_SCHEMA)
 
 
-def _deal(docs: DataFrame, min_bytes: int, block_bytes: int, crowded: int, finding: np.dtype):
+def _deal(docs: DataFrame, min_bytes: int, block_bytes: int | None, crowded: int, finding: np.dtype):
     require_columns(docs, ["doc_id", "text"])
-    count = block_count(docs.sparkSession, text_bytes(docs), block_bytes)
+    size = text_bytes(docs)
+    count = block_count(docs.sparkSession, size, block_bytes or max(BLOCK_BYTES, math.isqrt(size * BYTES_PER_PARCEL)))
     blocks = docs.select(
         block_of(count, "doc_id", "text").alias("block"),
         F.col("doc_id").cast("bigint"),
@@ -116,19 +123,23 @@ def _deal(docs: DataFrame, min_bytes: int, block_bytes: int, crowded: int, findi
 def _run(search: "_Search", blocks: DataFrame, finish: Callable, schema: StructType | str) -> DataFrame:
     """The three steps as one plan, in which the texts are shuffled once and that shuffle is read three times."""
 
+    def dealt(rows: DataFrame, number: str = "receiver") -> DataFrame:
+        return rows.repartitionById(search.buckets, number)
+
     def in_buckets(parcels: DataFrame, step: Callable) -> DataFrame:
-        return parcels.groupBy("receiver").applyInArrow(lambda key, got: step(key[0].as_py(), got), PARCEL_SCHEMA)
+        buckets = dealt(parcels).groupBy("receiver")
+        return buckets.applyInArrow(lambda key, got: step(key[0].as_py(), got), PARCEL_SCHEMA)
 
     def in_blocks(parcels: DataFrame, step: Callable, returns: StructType | str) -> DataFrame:
-        with_texts = blocks.groupBy("block").cogroup(parcels.groupBy("receiver"))
+        with_texts = texts.cogroup(parcels.groupBy("receiver"))
         return with_texts.applyInArrow(lambda key, rows, got: step(key[0].as_py(), rows, got), returns)
 
-    texts = blocks.groupBy("block")
+    texts = dealt(blocks, "block").groupBy("block")
     anchors = texts.applyInArrow(lambda key, rows: search.send_anchors(key[0].as_py(), rows), PARCEL_SCHEMA)
-    shared = in_buckets(anchors, search.answer_anchors).repartition("receiver")
+    shared = dealt(in_buckets(anchors, search.answer_anchors))
     findings = in_buckets(in_blocks(shared, search.send_segments, PARCEL_SCHEMA), search.answer_segments)
     answers = shared.withColumn("is_finding", F.lit(False)).union(findings.withColumn("is_finding", F.lit(True)))
-    return in_blocks(answers, finish, schema)
+    return in_blocks(dealt(answers), finish, schema)
 
 
 class _Block:
@@ -181,7 +192,7 @@ class _Search:
 
     def answer_anchors(self, bucket: int, parcels: pa.Table) -> pa.Table:
         blocks, received = unwrap(parcels, ANCHOR)
-        order = _sorting_order(received["anchor"])
+        order = sorting_order(received["anchor"])
         anchors = received["anchor"][order]
         runs = run_bounds(anchors)
         counts = np.repeat(np.diff(bounds_of(received["count"][order])[runs]), np.diff(runs))
@@ -204,20 +215,25 @@ class _Search:
 
     def answer_segments(self, bucket: int, parcels: pa.Table) -> pa.Table:
         blocks, received = unwrap(parcels, self.segment)
-        order = _sorting_order(received["anchor"])
+        order = sorting_order(received["anchor"])
         anchor_bounds = run_bounds(received["anchor"][order])
         array_bounds = anchor_bounds[run_bounds(anchor_bounds[:-1] // SEGMENTS_PER_ARRAY)]
-        receivers, findings, next_repeat = [], [], bucket << 32
+        answered, findings, next_repeat = [], [], bucket << 32
         for first, end in pairwise(array_bounds):
             record, found = self._scan(received.take(order[first:end]), next_repeat)
-            receivers.append(blocks[order[first + record]])
-            findings.append(found)
             next_repeat += len(found)
-        return wrap(bucket, np.concatenate(receivers), np.concatenate(findings))
+            record = order[first + record]
+            if self.finding == FINDING:
+                record, found = _cuts(received, record, found)
+            answered.append(record)
+            findings.append(found)
+        answered = np.concatenate(answered)
+        as_asked = sorting_order(answered)
+        return wrap(bucket, blocks[answered[as_asked]], np.concatenate(findings).take(as_asked))
 
     def cut_texts(self, _: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block, segments, findings = self._read_answers(rows, answers)
-        findings, text, starts = segments.locate(_merge_findings(findings))
+        findings, text, starts = segments.locate(findings)
         later = block.ids[text] > findings["first_doc"]
         text, starts, ends = _merge_spans(text[later], starts[later], (starts + findings["length"])[later])
 
@@ -271,14 +287,14 @@ class _Search:
 
         contents = self.segmenter.contents(block.data, starts, lengths)
         example, segment = distinct_rows(contents)
-        order = _sorting_order(segment)
+        order = sorting_order(segment)
         copy_bounds = run_bounds(segment[order])
         return _Segments(addresses[example], contents.take(example), copy_bounds, text[order], starts[order])
 
     def _scan(self, records: np.ndarray, first_repeat: int) -> tuple[np.ndarray, np.ndarray]:
         """The findings among the records of some whole anchors, and the record that each one answers."""
         example, string = distinct_rows(records["contents"])
-        order = _sorting_order(string)
+        order = sorting_order(string)
         bounds = run_bounds(string[order])
         copies = np.add.reduceat(records["count"][order], bounds[:-1], dtype=np.int64)
         first_doc = np.minimum.reduceat(records["first_doc"][order], bounds[:-1])
@@ -304,12 +320,6 @@ class _Search:
         return block, segments, unwrap(answers.filter(is_finding), self.finding)[1]
 
 
-def _sorting_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of 32-bit keys. Sorting them with their positions is several times faster than argsort."""
-    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
-    return np.sort(packed).astype(np.uint32).astype(np.int64)
-
-
 def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     if len(starts):
@@ -319,19 +329,28 @@ def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
     return hashes
 
 
-def _merge_findings(findings: np.ndarray) -> np.ndarray:
-    """One finding per segment and first document. A segment is so short that all repeats in it overlap."""
-    findings = findings.take(np.lexsort([findings["first_doc"], findings["segment"]]))
-    groups = run_bounds(findings["segment"], findings["first_doc"])[:-1]
+def _cuts(segments: np.ndarray, record: np.ndarray, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest findings that cut the same bytes from the ``segments``, each with its record.
+
+    A segment with one copy in its block is judged here. And as a segment is so short that all repeats in it
+    overlap, its findings with the same first document become one.
+    """
+    is_single = segments["count"][record] == 1
+    cuts = np.flatnonzero(~is_single | (segments["first_doc"][record] > findings["first_doc"]))
+    findings["first_doc"][is_single] = BEFORE_ALL
+    cuts = cuts[np.lexsort([findings["first_doc"][cuts], record[cuts]])]
+    record, findings = record[cuts], findings.take(cuts)
+
+    groups = run_bounds(record, findings["first_doc"])[:-1]
     merged = findings.take(groups)
     merged["offset"] = np.minimum.reduceat(findings["offset"], groups)
     merged["length"] = np.maximum.reduceat(findings["offset"] + findings["length"], groups) - merged["offset"]
-    return merged
+    return record[groups], merged
 
 
 def _merge_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The maximal runs that some spans cover, never joined across texts."""
-    order = _sorting_order(starts)
+    order = sorting_order(starts)
     text, starts, reach = text[order], starts[order], np.maximum.accumulate(ends[order])
     opens = np.ones(len(starts) + 1, bool)
     opens[1:-1] = (starts[1:] > reach[:-1]) | (text[1:] != text[:-1])

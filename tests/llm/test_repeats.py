@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import defaultdict
 from itertools import groupby
 
@@ -61,6 +62,14 @@ def test_cuts_match_brute_force_on_two_letters(spark, window):
     assert_cut_right(spark, rows, window, block_bytes=700, crowded=40)
 
 
+def test_the_texts_are_shuffled_once(spark, small_data_dir, capsys):
+    cut = remove_repeats(read_table(spark, small_data_dir, "documents"), block_bytes=200_000)
+    cut.collect()
+    cut.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1 and len(re.findall(r"- Exchange \w+\(\w*\(?block#", executed)) == 1
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     long_text = prose(5, 150_000)
     assert_cut_right(spark, [(1, long_text[-80:]), (2, long_text), (3, long_text[400_000:400_100])])
@@ -72,7 +81,8 @@ def test_an_empty_table_and_a_table_without_repeats(spark):
 
 
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark):
-    docs = with_extras(texts_table(spark, [(1, "x" * 60), (2, "x" * 60 + "y")]), "block", "others", "kept", "a.b", "row")
+    docs = texts_table(spark, [(1, "x" * 60), (2, "x" * 60 + "y")])
+    docs = with_extras(docs, "block", "others", "kept", "a.b", "row")
     row = keyed(remove_repeats(docs), "doc_id")[2]
     assert (row.block, row.others, row["a.b"], bytes(row.kept)) == ("block", "others", "a.b", b"y")
     assert tuple(keyed(without_repeats(docs), "doc_id")[2]) == (2, "y", "block", "others", "kept", "a.b", "row")
@@ -124,9 +134,10 @@ def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor():
     data = b"".join(texts)
     bounds = bounds_of([len(text) for text in texts])
     _, starts, lengths, anchors = Segmenter(50).cut(np.frombuffer(data, np.uint8), bounds)
-    windows = [(at, anchor) for start, size, anchor in zip(starts, lengths, anchors) for at in range(start, start + size - 49)]
-    assert [at for at, _ in windows] == [at for first, end in zip(bounds, bounds[1:]) for at in range(first, end - 49)]
-    assert len({(data[at : at + 50], anchor) for at, anchor in windows}) == len({data[at : at + 50] for at, _ in windows})
+    places = [at for start, size in zip(starts, lengths) for at in range(start, start + size - 49)]
+    assert places == [at for first, end in zip(bounds, bounds[1:]) for at in range(first, end - 49)]
+    windows = [data[at : at + 50] for at in places]
+    assert len(set(zip(windows, np.repeat(anchors, lengths - 49)))) == len(set(windows))
 
 
 def test_the_query_matches_brute_force(spark, small_data_dir):
