@@ -19,7 +19,7 @@ from riskspark.llm.tokens import Tokenizer
 from riskspark.operators.validation import require_columns
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 12 * 2**20
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, capacity int, n_tokens int, "
@@ -59,9 +59,10 @@ def pack_documents(
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), rows, shared.value, costs)
 
-    shard = block_of(text_bytes(docs) // shard_bytes + 1, "doc_id", "text")
-    dealt = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    return dealt.groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
+    shards = text_bytes(docs) // shard_bytes + 1
+    shard, text = block_of(shards, "doc_id", "text"), F.make_valid_utf8("text")
+    dealt = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), text.alias("text"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int]]:
@@ -84,8 +85,8 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
 
 def _pack_shard(shard: int, rows: pa.Table, tokenizer: Tokenizer, costs: Mapping[int, float]) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = (text.decode(errors="replace") for text in rows["text"].fill_null(b"").to_pylist())
-    tokens = [np.append(tokenizer.encode(text), np.int32(tokenizer.end_of_text)) for text in texts]
+    end_of_text = np.int32(tokenizer.end_of_text)
+    tokens = [np.append(own.values.to_numpy(), end_of_text) for own in tokenizer.encode(rows["text"])]
     lengths = np.array([len(own) for own in tokens])
     doc, starts, ends = cut_ranges(np.zeros_like(lengths), lengths, max(costs))
 

@@ -5,7 +5,7 @@ is rendered and tokenised once. Each turn is written in ChatML and tokenised by
 tokens followed by a completion's are exactly the tokens of that whole conversation.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ SIDES = ("chosen", "rejected")
 TRAINED_ROLES = ("assistant",)
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 1024
-PAIRS_PER_BATCH = 256
+PAIRS_PER_BATCH = 1024
 
 # The ChatML markers.
 START_OF_TURN, END_OF_TURN = "<|im_start|>", "<|im_end|>"
@@ -70,29 +70,40 @@ def format_preferences(
         for batch in batches:
             for first in range(0, len(batch), PAIRS_PER_BATCH):
                 pairs = batch.slice(first, PAIRS_PER_BATCH)
-                examples = [_example(pair, shared.value, trained_roles) for pair in pairs.to_pylist()]
+                examples = _examples(pairs.to_pylist(), shared.value, trained_roles)
                 rendered = [pa.array(values, field.type) for values, field in zip(zip(*examples), rendered_fields)]
                 yield pa.record_batch([*pairs.select(keys).columns, *rendered], [*keys, *rendered_fields.names])
 
     return parts.mapInArrow(render_all, StructType([*parts.select(keys).schema, *rendered_schema]))
 
 
-def render(turns: Sequence[dict], tokenizer: Tokenizer, trained_roles: Collection[str] = TRAINED_ROLES) -> Rendered:
-    """Turns, each with a ``role`` and a ``text``, in ChatML."""
-    line_break, pieces, trained = tokenizer.encode("\n"), [np.empty(0, np.int32)], [False]
+def encode_turns(turns: Iterable[dict], tokenizer: Tokenizer) -> dict[str, np.ndarray]:
+    """The tokens of the line break and of every distinct role and text among some turns."""
+    texts = list({"\n", *(turn[field] for turn in turns for field in ("role", "text"))})
+    return {text: tokens.values.to_numpy() for text, tokens in zip(texts, tokenizer.encode(pa.array(texts)))}
+
+
+def render(
+    turns: Sequence[dict], tokenizer: Tokenizer, tokens: Mapping[str, np.ndarray], trained_roles: Collection[str]
+) -> Rendered:
+    """Turns, each with a ``role`` and a ``text``, in ChatML. ``tokens`` comes from ``encode_turns``."""
+    line_break, pieces, trained = tokens["\n"], [np.empty(0, np.int32)], [False]
     for turn in turns:
-        pieces += [[tokenizer.start_of_turn], tokenizer.encode(turn["role"]), line_break]
-        pieces += [tokenizer.encode(turn["text"]), [tokenizer.end_of_turn], line_break]
+        pieces += [[tokenizer.start_of_turn], tokens[turn["role"]], line_break]
+        pieces += [tokens[turn["text"]], [tokenizer.end_of_turn], line_break]
         is_trained = turn["role"] in trained_roles
         trained += [False, False, False, is_trained, is_trained, False]
     text = "".join(f"{START_OF_TURN}{turn['role']}\n{turn['text']}{END_OF_TURN}\n" for turn in turns)
     return Rendered(text, np.concatenate(pieces, dtype=np.int32), np.repeat(trained, [len(ids) for ids in pieces]))
 
 
-def _example(pair: dict, tokenizer: Tokenizer, trained_roles: Collection[str]) -> tuple:
-    """The values of ``RENDERED_SCHEMA``."""
-    texts, ids, masks = zip(*(render(pair[name], tokenizer, trained_roles) for name in ("prompt", *SIDES)))
-    return *texts, *ids, *masks[1:], all(mask.any() for mask in masks[1:])
+def _examples(pairs: Sequence[dict], tokenizer: Tokenizer, trained_roles: Collection[str]) -> Iterator[tuple]:
+    """Each pair's values of ``RENDERED_SCHEMA``."""
+    names = ("prompt", *SIDES)
+    tokens = encode_turns((turn for pair in pairs for name in names for turn in pair[name]), tokenizer)
+    for pair in pairs:
+        texts, ids, masks = zip(*(render(pair[name], tokenizer, tokens, trained_roles) for name in names))
+        yield *texts, *ids, *masks[1:], all(mask.any() for mask in masks[1:])
 
 
 def _split_at_fork(turns: DataFrame, turns_per_part: int) -> DataFrame:

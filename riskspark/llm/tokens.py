@@ -2,21 +2,28 @@
 
 import base64
 import os
-import re
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from riskspark.llm.arrays import bounds_of, cut_ranges, joined_bytes, lists_of, split_bytes
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # How these vocabularies split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern's engine gives up on very long runs, so texts are encoded in parts of at most this many characters.
-PART_CHARACTERS = 32_768
-LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
+# The pattern always splits where white space follows anything else, as it surely does after these bytes.
+ENDS_WORD = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
+# Stands between the words of one call to the encoder. It holds such a split, so no word can contain it.
+SEPARATOR = "\x01 \x02"
+
+# The pattern's engine gives up on very long runs, so a longer word than this is encoded in parts.
+LONGEST_WORD_BYTES = 32_768
 
 
 class Tokenizer:
@@ -28,22 +35,41 @@ class Tokenizer:
             raise ValueError(f"Give the path of a vocabulary, or set {FOLDER_VARIABLE}")
         with open(path or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         # Control tokens follow the vocabulary. No text encodes to them, whatever it spells.
-        self.end_of_text, self.start_of_turn, self.end_of_turn = (self.encoding.n_vocab + step for step in range(3))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The tokens of a whole text; none for null. Only a run of over ``PART_CHARACTERS`` is cut mid-word."""
-        parts = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text or "")]
-        return np.concatenate(parts).view(np.int32)
-
-
-def _parts(text: str) -> Iterator[str]:
-    """Cut where a word ends before white space, as the split pattern does anyway."""
-    start = 0
-    while len(text) - start > PART_CHARACTERS:
-        words = LAST_WORD_END.match(text, start, start + PART_CHARACTERS)
-        end = words.end() if words else start + PART_CHARACTERS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+        unused = max(ranks.values()) + 1
+        self.end_of_text, self.start_of_turn, self.end_of_turn, self._separator = range(unused, unused + 4)
+        self.encoding = tiktoken.Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SEPARATOR: self._separator}
+        )
+
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        """The tokens of each whole text, which must be valid UTF-8; none for null.
+
+        Most words repeat, so each distinct one is encoded once. The tokens are those of encoding text by text.
+        """
+        data, text_bounds = joined_bytes(texts)
+        word_bounds = _word_bounds(data, text_bounds)
+        words = split_bytes(data, word_bounds).dictionary_encode()
+        ended = pc.binary_join_element_wise(words.dictionary, b"", SEPARATOR.encode())
+        joined = joined_bytes(ended)[0].tobytes().decode()
+        tokens = self.encoding.encode_to_numpy(joined, allowed_special="all").view(np.int32)
+
+        is_separator = tokens == self._separator
+        counts = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
+        by_word = lists_of(bounds_of(counts), tokens[~is_separator]).take(words.indices)
+        return lists_of(by_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)], by_word.values)
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where each word starts, with the white space before it, followed by where the last ends."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    starts[spaces] = ENDS_WORD.take(data.take(spaces - 1))
+    starts[text_bounds] = True
+    bounds = np.flatnonzero(starts)
+
+    overlong = np.flatnonzero(np.diff(bounds) > LONGEST_WORD_BYTES)
+    _, cuts, _ = cut_ranges(bounds[overlong] + LONGEST_WORD_BYTES, bounds[overlong + 1], LONGEST_WORD_BYTES)
+    while (inside_character := data[cuts] >> 6 == 0b10).any():
+        cuts -= inside_character
+    return np.insert(bounds, np.searchsorted(bounds, cuts), cuts)

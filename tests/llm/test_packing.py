@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,11 +46,18 @@ def test_placement_matches_a_search_of_all_open_bins(sizes):
     assert best_fit(sizes, COSTS) == (expected, [min(length for length in COSTS if length >= load) for load in loads])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text(" \n\t\x01\x02\x1c\x85\xa0\u3000's1a.é客", max_size=30) | st.text(), max_size=6))
+def test_encoding_word_by_word_changes_no_token(tokenizer, texts):
+    expected = [tokenizer.encoding.encode_ordinary(text or "") for text in texts]
+    assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_long_texts_are_encoded_as_if_in_one_piece(tokenizer):
-    text = prose(1, 30_000, "bb").replace("pf ", "pf  \n\n ")
-    assert tokenizer.encode(text).tolist() == tokenizer.encoding.encode_ordinary(text)
-    for run in (" " * 2_000_000, "x" * 200_000):
-        assert tokenizer.encoding.decode(tokenizer.encode(run).tolist()) == run
+    text, runs = prose(1, 30_000, "bb").replace("pf ", "pf  \n\n "), [" " * 2_000_000, "x" * 200_000, "客" * 50_000]
+    tokens, *of_runs = tokenizer.encode(pa.array([text, *runs])).to_pylist()
+    assert tokens == tokenizer.encoding.encode_ordinary(text)
+    assert list(map(tokenizer.encoding.decode, of_runs)) == runs
 
 
 def test_odd_rows_keep_every_token(spark, tokenizer):
