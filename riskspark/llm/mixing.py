@@ -66,8 +66,10 @@ def mix_sources(
     sources = [(number, *quota) for number, quota in enumerate(quotas.items())]
     sources = F.broadcast(small_table(docs.sparkSession, sources, "number int, name string, quota bigint"))
 
+    # Renamed rather than nested, so that the columns which the caller does not select are never shuffled.
+    carried = {f"carried_{number}": name for number, name in enumerate(docs.drop(*SCHEDULE_COLUMNS).columns)}
     rows = docs.select(
-        F.struct(*map(column, docs.drop(*SCHEDULE_COLUMNS).columns)).alias("row"),
+        *(column(name).alias(stand_in) for stand_in, name in carried.items()),
         F.col("source").cast("string"),
         _size(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
@@ -87,7 +89,7 @@ def mix_sources(
         .withColumn("turn", F.expr("block % quota"))
     )
     scheduled = placed.join(turns, ["number", "turn"]).selectExpr(
-        "row.*",
+        *carried,
         "epoch",
         "block",
         f"(block * {period}) div quota AS release",
@@ -95,7 +97,7 @@ def mix_sources(
         f"(block div quota) * {period} + slot_in_period AS slot",
         f"start % {block_size} AS offset",
     )
-    return scheduled.where(F.col("slot") < slots)
+    return scheduled.where(F.col("slot") < slots).toDF(*carried.values(), *SCHEDULE_COLUMNS)
 
 
 def source_sizes(docs: DataFrame, size: Column | None = None) -> dict[str | None, int]:

@@ -88,4 +88,5 @@ def test_the_query_takes_its_share_of_every_source_once(spark, data_dir):
     budget = queries.MIXTURE_SHARE * sum(sizes.values())
     slack = 2 * mixing.BLOCK_SIZE + docs.agg(F.max(F.octet_length("text"))).first()[0]
     assert mixed.count() == mixed.select("doc_id").distinct().count() < docs.count()
-    assert all(abs(taken[name] - share * budget) < slack for name, share in tempered_weights(sizes, budget, 0.5).items())
+    for name, share in tempered_weights(sizes, budget, 0.5).items():
+        assert abs(taken[name] - share * budget) < slack
