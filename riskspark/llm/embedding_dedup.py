@@ -7,6 +7,9 @@ A window alone would miss links inside a crowd of close vectors. So a run of equ
 longer than the window is compared in full, one bounded tile against another. Two vectors therefore always
 meet in a pass in which their prefixes agree, and that fixes how many passes a wanted recall takes.
 
+The largest crowds are spared most of that. Vectors within half the threshold's angle of a crowd's centre all
+link with each other, so this *clique* is counted as a whole and compared only with the vectors outside it.
+
 Pairs are never listed. A pair counts in the first pass that compares it, and tasks return only each
 vector's number of new links and enough links to connect them.
 """
@@ -15,7 +18,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.llm.arrays import as_matrix, lists_of
@@ -33,6 +38,10 @@ TILE_ROWS = 2048
 SIGNATURE_BITS = 62
 ROWS_PER_PRODUCT = 128
 
+# Crowds beyond the largest so many get no clique, and are compared in full.
+MAX_CLIQUES = 256
+NO_CLIQUE = -1
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -52,7 +61,7 @@ def near_duplicate_vectors(
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Repeated rows count as separate vectors. Rows with a null id link like others but are never kept.
-    ``tile_rows`` bounds a task and changes no result.
+    A task compares two tiles of ``tile_rows`` vectors.
     """
     require_columns(vectors, ["vec_id", "embedding", *filter(None, [within])])
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 < window <= tile_rows):
@@ -68,9 +77,15 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),
     )
-    nodes = materialise(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialise(nodes.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")}))
     prefix_bits, passes = plan_passes(nodes.count(), min_cosine, recall, window)
-    found = materialise(_compare(nodes, _places(nodes, passes, prefix_bits, window, seed), min_cosine, tile_rows))
+    hashes = {
+        "signatures": _signatures(passes, seed),
+        "clique": _clique(nodes, prefix_bits, min_cosine, tile_rows, seed),
+    }
+    signed = materialise(nodes.withColumns(hashes).select("node", "label", "width", "copies", *hashes))
+    compared = _compare(nodes, _places(signed, prefix_bits, window), min_cosine, tile_rows)
+    found = materialise(compared.union(_links_within_cliques(signed)))
 
     classes = salted_lookup(rows.select("vec_id", "content"), _classes(nodes, found), "content", "vec_id")
     component = F.coalesce("component_id", "vec_id")
@@ -101,44 +116,83 @@ def _signatures(passes: int, seed: int) -> Column:
     return F.arrow_udf(sign, "array<bigint>")("embedding")
 
 
-def _places(nodes: DataFrame, passes: int, prefix_bits: int, window: int, seed: int) -> DataFrame:
-    """For each node, pass by pass: its ``rank``, and the ``first`` and ``last`` rank that it is compared with."""
-    signed = nodes.select("node", "label", F.size("embedding").alias("width"), _signatures(passes, seed).alias("all"))
-    signed = materialise(signed).select("node", "label", "width", F.posexplode("all").alias("pass", "signature"))
-    groups, order = ["pass", "width"], [F.col(name) for name in ("label", "signature", "node")]
-    run = F.struct(*groups, "label", F.shiftright("signature", SIGNATURE_BITS - prefix_bits).alias("prefix"))
-    ranked = running_totals(slice_by_order(signed, groups, order), groups, order, {"rank": F.lit(1)})
-    ranked = materialise(ranked.select("node", (F.col("rank") - 1).alias("rank"), run.alias("run")))
-
-    runs = ranked.groupBy("run").agg(F.min("rank").alias("run_first"), F.max("rank").alias("run_last"))
-    crowds = runs.where(F.col("run_last") - F.col("run_first") > window)
+def _clique(nodes: DataFrame, prefix_bits: int, min_cosine: float, tile_rows: int, seed: int) -> Column:
+    """The number of the largest crowd whose centre lies within half the threshold's angle of a vector."""
+    prefix = F.shiftright(_signatures(1, seed)[0], SIGNATURE_BITS - prefix_bits)
+    mean = Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>")))
+    runs = nodes.withColumn("prefix", prefix).groupBy("label", "width", "prefix")
+    sizes = runs.agg(F.count("*").alias("size"), mean.alias("centre")).where(F.col("size") > tile_rows)
+    crowds = sizes.orderBy(F.desc("size"), "label", "width", "prefix").take(MAX_CLIQUES)
+    centres = [(crowd.label, crowd.centre.toArray() / crowd.centre.norm(2)) for crowd in crowds]
+    # The margin keeps rounding from admitting a pair just under the threshold.
+    least_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
+
+    def assign(labels: pa.Array, embeddings: pa.Array) -> pa.Array:
+        points, widths = _directions(embeddings), embeddings.value_lengths().to_numpy()
+        labels, clique = labels.to_numpy(zero_copy_only=False), np.full(len(points), NO_CLIQUE, np.int32)
+        for number, (label, centre) in enumerate(centres):
+            if len(free := np.flatnonzero((clique == NO_CLIQUE) & (labels == label) & (widths == len(centre)))):
+                clique[free[points[free, : len(centre)] @ centre >= least_cosine]] = number
+        return pa.array(clique)
+
+    return F.arrow_udf(assign, "int")("label", "embedding")
+
+
+def _links_within_cliques(signed: DataFrame) -> DataFrame:
+    members = signed.where(F.col("clique") != NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "parent", "size - copies AS n_links")
+
+
+def _places(signed: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """For each node, pass by pass: its ``rank``, the ``first`` and ``last`` that it meets, and its clique's ranks."""
+    in_passes = signed.select("node", "label", "width", "clique", F.posexplode("signatures").alias("pass", "signature"))
+    in_passes = in_passes.withColumn("prefix", F.shiftright("signature", SIGNATURE_BITS - prefix_bits))
+    groups, order = ["pass", "width"], [F.col(name) for name in ("label", "prefix", "clique", "signature", "node")]
+    ranked = running_totals(slice_by_order(in_passes, groups, order), groups, order, {"rank": F.lit(1)})
+    part = F.struct(F.struct(*groups, "label", "prefix").alias("run"), "clique")
+    ranked = materialise(ranked.select("node", (F.col("rank") - 1).alias("rank"), part.alias("part")))
+
+    run = Window.partitionBy("part.run")
+    crowds = (
+        ranked.groupBy("part")
+        .agg(F.min("rank").alias("part_first"), F.max("rank").alias("part_last"))
+        .withColumns({"run_first": F.min("part_first").over(run), "run_last": F.max("part_last").over(run)})
+        .where(F.col("run_last") - F.col("run_first") > window)
+    )
     place = F.struct(
-        "run.pass",
+        "part.run.pass",
         "rank",
         F.greatest(F.least(F.col("rank") - window, "run_first"), F.lit(0)).alias("first"),
         F.greatest(F.col("rank") + window, "run_last").alias("last"),
+        F.when(F.col("part.clique") != NO_CLIQUE, F.struct("part_first", "part_last")).alias("mates"),
     )
-    placed = salted_lookup(ranked, crowds, "run", F.floor(F.col("rank") / window))
-    return placed.groupBy("node").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    placed = salted_lookup(ranked, crowds, "part", F.floor(F.col("rank") / window))
+    return placed.groupBy("node", "part.clique").agg(F.sort_array(F.collect_list(place)).alias("places"))
 
 
 def _compare(nodes: DataFrame, places: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Send each vector to its own tile of every pass, and to the pair of that and each tile within its reach."""
+    """In every pass, pair each vector's tile with each within its reach that holds more than its own clique."""
 
     def tile(rank: str) -> Column:
         return F.floor(F.col(rank) / tile_rows)
 
+    def tiles(first: Column, end: Column) -> Column:
+        return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+
     def link(rows: pa.Table) -> pa.Table:
         return _link_tiles(rows, min_cosine, tile_rows)
 
-    carried = ["node", "label", "copies", "embedding"]
+    first, end = tile("first"), tile("last") + 1
+    skip, resume = F.ceil(F.col("mates.part_first") / tile_rows), F.floor((F.col("mates.part_last") + 1) / tile_rows)
+    others = F.when(skip < resume, F.concat(tiles(first, skip), tiles(resume, end))).otherwise(tiles(first, end))
+    carried = ["node", "label", "width", "copies", "clique", "embedding"]
     in_passes = nodes.join(places, "node").select(*carried, "places", F.inline("places"))
-    in_pairs = in_passes.withColumn("other", F.explode(F.sequence(tile("first"), tile("last")))).select(
+    in_pairs = in_passes.withColumn("other", F.explode(others)).select(
         *carried,
         F.col("places.rank").alias("ranks"),
         F.col("places.last").alias("lasts"),
         "pass",
-        F.size("embedding").alias("width"),
         F.least(tile("rank"), "other").alias("low_tile"),
         F.greatest(tile("rank"), "other").alias("high_tile"),
     )
@@ -150,25 +204,41 @@ def _link_tiles(rows: pa.Table, min_cosine: float, tile_rows: int) -> pa.Table:
     """Check each row of the low tile against the later rows of the high tile that lie within its reach."""
     current, low_tile, high_tile = (rows[name][0].as_py() for name in ("pass", "low_tile", "high_tile"))
     rows = rows.take(np.argsort(as_matrix(rows["ranks"])[:, current]))
-    ranks, lasts = as_matrix(rows["ranks"]).T, as_matrix(rows["lasts"]).T
+    ranks, lasts = as_matrix(rows["ranks"]).T.copy(), as_matrix(rows["lasts"]).T.copy()
     points, copies, nodes = _directions(rows["embedding"]), rows["copies"].to_numpy(), rows["node"].to_numpy()
     labels = rows["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+    cliques = np.where(rows["clique"].to_numpy() == NO_CLIQUE, -1 - np.arange(len(nodes)), rows["clique"].to_numpy())
     low_end, high_start = np.searchsorted(ranks[current], [(low_tile + 1) * tile_rows, high_tile * tile_rows])
     reach = np.searchsorted(ranks[current], lasts[current], "right")
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for first in range(0, low_end, ROWS_PER_PRODUCT):
-        end, start = min(first + ROWS_PER_PRODUCT, low_end), max(first, high_start)
-        left, right = np.nonzero(points[first:end] @ points[start : reach[first:end].max()].T >= min_cosine)
-        pairs = np.stack([left + first, right + start])
-        pairs = pairs[:, (pairs[0] < pairs[1]) & (pairs[1] < reach[pairs[0]]) & (labels[pairs[0]] == labels[pairs[1]])]
-        for earlier in range(current):
-            pairs = pairs[:, ranks[earlier][pairs].max(axis=0) > lasts[earlier][pairs].min(axis=0)]
-        np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
-        roots = unite(roots, *pairs)
+        left = slice(first, min(first + ROWS_PER_PRODUCT, low_end))
+        right = slice(max(first, high_start), reach[left].max())
+        linked = (points[left] @ points[right].T >= min_cosine) & (ranks[current, right] > ranks[current, left, None])
+        linked &= (labels[right] == labels[left, None]) & (cliques[right] != cliques[left, None])
+        for number in reversed(range(current + 1)):
+            if not linked.any():
+                break
+            rank, last = ranks[number], lasts[number]
+            meet = (rank[right] <= last[left, None]) & (rank[left, None] <= last[right])
+            linked &= meet if number == current else ~meet
+        else:
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            roots = _connect(roots, left, right, linked)
     return pa.table({"node": nodes, "parent": nodes[roots], "n_links": links}).filter(links > 0)
 
 
+def _connect(roots: np.ndarray, left: slice, right: slice, linked: np.ndarray) -> np.ndarray:
+    """Merge the sets that a matrix of links joins, taking one link per row and per column at a time."""
+    while (apart := linked & (roots[left, None] != roots[right])).any():
+        rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        rows, columns = np.append(rows, apart.argmax(axis=0)[columns]), np.append(apart.argmax(axis=1)[rows], columns)
+        roots = unite(roots, left.start + rows, right.start + columns)
+    return roots
+
+
 def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """For each distinct vector: how many rows link with one of its copies, and its component's smallest id."""
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))

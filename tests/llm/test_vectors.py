@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from riskspark.llm import embedding_dedup as dedup
 from riskspark.llm import queries, queries_sql
 from riskspark.llm.embedding_dedup import near_duplicate_vectors, plan_passes
 from riskspark.llm.top_k import SortedLists, top_k_by_inner_product
@@ -57,8 +58,9 @@ def test_scores_that_could_overflow_fail_the_search(spark):
 
 def test_the_search_query_matches_sql(spark, data_dir, tmp_path):
     assert_matches_sql(queries.nearest_embeddings(spark, data_dir), queries_sql.NEAREST_EMBEDDINGS, data_dir)
-    rows = [(0, [0.5, -0.01]), (-20, [-1.0, 0.3]), (1, [0.2, 0.2]), (40, [math.nan, 1.0]), (2, [math.inf, 0.0]), (3, None)]
-    small_table(spark, rows, "vec_id bigint, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    rows = [(0, [0.5, -0.01]), (-20, [-1.0, 0.3]), (1, [0.2, 0.2]), (40, [math.nan, 1.0]), (2, [math.inf, 0.0])]
+    table = small_table(spark, [*rows, (3, None)], "vec_id bigint, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
     assert_matches_sql(queries.nearest_embeddings(spark, tmp_path), queries_sql.NEAREST_EMBEDDINGS, tmp_path)
 
 
@@ -87,6 +89,16 @@ def test_near_duplicates_match_brute_force(spark, tuning):
     assert_same_rows(near_duplicate_vectors(table, **tuning).collect(), expected)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared_in_full(spark, monkeypatch):
+    random, rows_sent, link_tiles = np.random.default_rng(0), spark.sparkContext.accumulator(0), dedup._link_tiles
+    monkeypatch.setattr(dedup, "_link_tiles", lambda rows, *rest: rows_sent.add(len(rows)) or link_tiles(rows, *rest))
+    points = np.concatenate([1 + random.normal(0, 0.02, (1000, 16)), random.normal(size=(500, 16))])
+    table = small_table(spark, [(number, point, 0) for number, point in enumerate(points.tolist())], LABELLED_VECTORS)
+    found = near_duplicate_vectors(table, window=8, tile_rows=64).select("vec_id", "n_links", "component_id")
+    assert sorted(found.collect()) == [(own, 999, 0) if own < 1000 else (own, 0, own) for own in range(1500)]
+    assert rows_sent.value < 3 * len(points) * plan_passes(len(points), 0.98, 0.999, 8)[1]
+
+
 def test_near_duplicates_on_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(alone * 2, 10)]
