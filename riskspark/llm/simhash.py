@@ -53,7 +53,8 @@ def near_duplicate_groups(
     """
     rows, groups = _group(docs, shingle_words, max_distance, cell_rows)
     labels = groups.select("fingerprint", F.col("keeper.doc_id").alias("component_id"))
-    return salted_lookup(rows, labels, "fingerprint", "identity").select("identity.doc_id", "fingerprint", "component_id")
+    labelled = salted_lookup(rows, labels, "fingerprint", "identity")
+    return labelled.select("identity.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -79,8 +79,8 @@ def write_archives(
     folder = qualified(spark, folder)
     if exists(spark, f"{folder}/index"):
         raise FileExistsError(f"There are archives in {folder} already")
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), payload)
     rows = rows.withColumns({"payload_bytes": F.length("payload"), "payload_digest": F.sha1("payload")})
 
     copied = rows.where(F.col("payload_bytes") >= revisit_min_bytes).groupBy("payload_digest")
@@ -116,8 +116,9 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of some index rows. Each distinct payload is fetched once."""
     responses = selected.sparkSession.read.parquet(f"{folder}/index").where(F.col("record_type") == RESPONSE)
     one_each = responses.groupBy("payload_digest").agg(F.min(F.struct("file", "offset", "length", "url")).alias("at"))
-    wanted = one_each.join(selected.select("payload_digest").distinct(), "payload_digest").select("payload_digest", "at.*")
-    payloads = read_records(wanted, folder).select("payload_digest", F.col("payload").cast("string").alias("html"))
+    wanted = one_each.join(selected.select("payload_digest").distinct(), "payload_digest")
+    records = read_records(wanted.select("payload_digest", "at.*"), folder)
+    payloads = records.select("payload_digest", F.col("payload").cast("string").alias("html"))
     pages = salted_lookup(selected.select("page_id", "url", "payload_digest"), payloads, "payload_digest", "page_id")
     return pages.select("page_id", "url", "html")
 

@@ -14,7 +14,8 @@ from tests.support import keyed
 
 def labelled(spark):
     rows = [(prose(seed, 60, language), language) for language in SYLLABLES for seed in range(30)]
-    return small_table(spark, [*rows, *rows[:5], (None, "aa"), ("123", "zz"), ("kari", None)], "text string, lang string")
+    rows += [*rows[:5], (None, "aa"), ("123", "zz"), ("kari", None)]
+    return small_table(spark, rows, "text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_learning_ignores_order_and_finds_that_languages_persist(spark, tagger):
 def test_a_code_switched_text_is_cut_where_it_switches(spark, tagger):
     parts = [prose(101, 30, "bb"), prose(102, 10, "aa"), prose(103, 20, "bb")]
     row = identify_languages(texts_table(spark, [(1, ". ".join(parts).upper())]), tagger).first()
-    assert [(lang, row.text[start:end].lower()) for lang, start, end in row.stretches] == list(zip(["bb", "aa", "bb"], parts))
+    assert [row.text[start:end].lower() for _, start, end in row.stretches] == parts
+    assert [stretch.lang for stretch in row.stretches] == ["bb", "aa", "bb"]
     assert (row.lang_pred, row.score) == ("bb", pytest.approx(5 / 6, abs=0.02))
 
 

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows
 def plain_simhash(text, shingle_words=3):
     words = (text or "").encode().lower().split()
     starts = range(max(len(words) - shingle_words + 1, 1) if words else 0)
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[at : at + shingle_words]), 42) for at in starts], "uint64")
+    shingles = (b" ".join(words[at : at + shingle_words]) for at in starts)
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], "uint64")
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
 
@@ -42,7 +43,8 @@ def test_the_trie_join_connects_what_all_close_pairs_do(spark, distance, cell_ro
     # Half of the prints share their first band, which makes a cell that Spark has to descend from.
     prints += [draw.getrandbits(48 if number % 2 else 64) for number in range(60)]
     while len(prints) < 700:
-        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, distance + 2))))
+        flipped = draw.sample(range(64), draw.randint(1, distance + 2))
+        prints.append(draw.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = sorted(set(map(signed, prints)))
     links = spanning_links(small_table(spark, zip(prints), "fingerprint bigint"), distance, cell_rows)
     expected = {own: prints[root] for own, root in zip(prints, smallest_reachable(prints, within(distance)))}
@@ -74,7 +76,8 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = with_extras(texts_table(spark, odd_rows()), "row", "copy", "identity")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.drop("text").collect(), [(doc_id, "row", "copy", "identity") for doc_id in (3, 4, 4, 6, None)])
+    expected = [(doc_id, "row", "copy", "identity") for doc_id in (3, 4, 4, 6, None)]
+    assert_same_rows(kept.drop("text").collect(), expected)
 
 
 def test_an_empty_table(spark):

@@ -48,7 +48,8 @@ def test_copies_revisit_the_largest_id(archived):
     for page_id, url, html in PAGES:
         payload, revisits = (html or "").encode(), html == COPIED and page_id != 7
         kind = ("revisit", 7) if revisits else ("response", None)
-        expected.append((page_id, url, *kind, len(payload), hashlib.sha1(payload).hexdigest(), None if revisits else payload))
+        digest = hashlib.sha1(payload).hexdigest()
+        expected.append((page_id, url, *kind, len(payload), digest, None if revisits else payload))
     assert_same_rows(read_records(index, str(folder)).collect(), expected)
     assert_same_rows(read_records(index, str(folder), max_gap_bytes=0, max_read_bytes=100).collect(), expected)
 
@@ -65,7 +66,8 @@ def test_the_files_can_be_read_front_to_back_without_the_index(archived):
         stream = io.BytesIO(gzip.decompress(path.read_bytes()))
         while version := stream.readline():
             records.append(BytesHeaderParser().parsebytes(b"".join(iter(stream.readline, b"\r\n"))))
-            assert version == b"WARC/1.1\r\n" and stream.read(int(records[-1]["Content-Length"]) + 4)[-4:] == b"\r\n" * 2
+            assert version == b"WARC/1.1\r\n"
+            assert stream.read(int(records[-1]["Content-Length"]) + 4)[-4:] == b"\r\n" * 2
     assert len(files) > 1 and len(records) == len(files) + len(PAGES)
     assert {record["WARC-Date"] for record in records} == {"2024-05-01T00:00:00Z"}
     referred = {record["WARC-Refers-To"] for record in records if record["WARC-Type"] == "revisit"}
@@ -82,9 +84,9 @@ def test_wrong_bytes_are_noticed(archived):
     index, folder = archived
     with pytest.raises(PythonException, match="does not match"):
         read_records(index.withColumn("payload_digest", F.lit("0" * 40)), str(folder)).collect()
-    page = {"page_id": 1, "url": None, "payload": b"a", "payload_bytes": 1, "payload_digest": "0" * 40, "original": None}
+    page = {"page_id": 1, "url": None, "payload": b"a", "payload_bytes": 1, "original": None}
     with pytest.raises(ValueError, match="does not have its digest"):
-        parse_record(page_record(page, "2024-05-01T00:00:00Z"))
+        parse_record(page_record({**page, "payload_digest": "0" * 40}, "2024-05-01T00:00:00Z"))
 
 
 def test_an_empty_table_and_a_used_folder(spark, tmp_path):
