@@ -113,7 +113,9 @@ def _best_centres(scaled: DataFrame, counts: Sequence[int], starts: int, seed: i
     vectors = points.select(feature_vector(_SCALED).alias("features"), "count").persist()
 
     def fit(k: int, start: int) -> KMeansModel:
-        return KMeans(k=k, weightCol="count", seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+        # MLlib's other solver fails when a start has fewer than k distinct centres.
+        estimator = KMeans(k=k, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+        return estimator.setSeed(seed + start).fit(vectors)
 
     def centres(k: int) -> Centres:
         best = min((models[k, start] for start in range(starts)), key=lambda model: model.summary.trainingCost)

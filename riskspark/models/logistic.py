@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskspark.functions.values import computed_once, double, feature_vector, number
+from riskspark.functions.values import array_literal, computed_once, double, feature_vector, number
 from riskspark.operators.fitted import Fitted
 from riskspark.operators.validation import complete_rows, count_labels, require_columns
 from riskspark.operators.woe import WoeEncoder
@@ -23,7 +23,7 @@ MAX_ITERATIONS = 1000
 # A fit has converged when a step would lower the objective by less than this.
 TOLERANCE = 1e-9
 
-MAX_HALVINGS = 60
+HALVINGS = tuple(2.0**-times for times in range(1, 41))
 
 
 @dataclass(frozen=True)
@@ -149,19 +149,18 @@ def _derivatives(weighted: DataFrame, inputs: Sequence[Column], weights: np.ndar
 def _downhill(
     weighted: DataFrame, inputs: Sequence[Column], weights: np.ndarray, step: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
-    """The weights after the whole step, which is halved only for as long as it would raise the objective."""
-
-    def objective(at: np.ndarray) -> Column:
-        z = _dot(at, inputs)
-        loss = F.greatest(z, F.lit(0.0)) - F.col(LABEL) * z + F.log1p(F.exp(-F.abs(z)))
-        return F.sum(F.col("count") * loss) + float(at @ ridge @ at / 2)
-
-    for _ in range(MAX_HALVINGS):
-        before, after = weighted.agg(objective(weights), objective(weights + step)).first()
-        if after <= before * (1 + TOLERANCE):
+    """The weights after the whole step. Only if that would raise the objective are its halvings tried, all at once."""
+    z = _dot(weights, inputs) + F.col("_fraction") * _dot(step, inputs)
+    loss = F.greatest(z, F.lit(0.0)) - F.col(LABEL) * z + F.log1p(F.exp(-F.abs(z)))
+    for fractions in ([1.0], HALVINGS):
+        reached = {fraction: weights + fraction * step for fraction in (0.0, *fractions)}
+        tried = weighted.withColumn("_fraction", F.explode(array_literal(reached, "double")))
+        losses = dict(tried.groupBy("_fraction").agg(F.sum(F.col("count") * loss)).collect())
+        objective = {fraction: losses[fraction] + at @ ridge @ at / 2 for fraction, at in reached.items()}
+        best = min(fractions, key=objective.get)
+        if objective[best] <= objective[0.0] * (1 + TOLERANCE):
             break
-        step = step / 2
-    return weights + step
+    return reached[best]
 
 
 def _dot(weights: np.ndarray, inputs: Sequence[Column]) -> Column:

@@ -12,9 +12,13 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 10
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once and return their results in order. They keep the caller's job group."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], heap_each: int = 1) -> list[Result]:
+    """Run the actions at once and return their results in order. They keep the caller's job group.
+
+    If each holds ``heap_each`` bytes in the session's JVM, only as many run together as fit half of its heap.
+    """
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    with ThreadPoolExecutor(min(MAX_CONCURRENT_JOBS, max(1, heap // (2 * heap_each)))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

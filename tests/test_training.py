@@ -37,7 +37,7 @@ small_forest = partial(training.forest, settings=ForestSettings(trees=10, max_de
 EVERY_KIND = (training.logistic_baseline, small_forest, training.scorecard, training.boosted_trees)
 
 
-def interrupt(*_):
+def interrupt(*_, **__):
     raise InterruptedError
 
 
