@@ -65,8 +65,8 @@ def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
 
 def distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct item of a structured array, and which of them every item equals."""
-    items = pa.Array.from_buffers(pa.binary(rows.itemsize), len(rows), [None, pa.py_buffer(rows.tobytes())])
-    encoded = items.dictionary_encode()
+    data = pa.py_buffer(np.ascontiguousarray(rows).view(np.uint8))
+    encoded = pa.Array.from_buffers(pa.binary(rows.itemsize), len(rows), [None, data]).dictionary_encode()
     which = encoded.indices.to_numpy()
     example = np.empty(len(encoded.dictionary), np.int64)
     example[which] = np.arange(len(which))

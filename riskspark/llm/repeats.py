@@ -17,6 +17,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,6 @@ from riskspark.llm.suffix_array import find_repeats
 from riskspark.operators.validation import require_columns
 
 MIN_BYTES = 50
-CROWDED = 10_000
 SEGMENTS_PER_ARRAY = 2048
 BEFORE_ALL, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -54,7 +54,10 @@ BEFORE_ALL, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 BLOCK_BYTES = 8 * 2**20
 BYTES_PER_PARCEL = 512
 
-ANCHOR = np.dtype([("anchor", np.uint32), ("count", np.uint16)])
+# An anchor is crowded once it has a segment for every so many bytes of a block: about 10,000 by default.
+BYTES_PER_CROWDED_SEGMENT = 800
+
+ANCHOR = np.dtype([("anchor", np.uint32), ("count", np.uint32)])
 SHARED_ANCHOR = np.dtype([("anchor", np.uint32), ("crowded", bool)])
 FINDING = np.dtype([("segment", np.int32), ("offset", np.uint16), ("length", np.uint16), ("first_doc", np.int64)])
 NAMED_FINDING = np.dtype([*FINDING.descr, ("repeat", np.int64), ("count", np.int64)])
@@ -64,7 +67,7 @@ OCCURRENCE_SCHEMA = "repeat_id bigint, length int, occurrences bigint, first_doc
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int = CROWDED
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int | None = None
 ) -> DataFrame:
     """Cut out every byte covered by a ``min_bytes`` string that a document with a smaller id also holds.
 
@@ -94,7 +97,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def repeat_groups(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int = CROWDED
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int | None = None
 ) -> DataFrame:
     """The repeats behind ``remove_repeats``, one row for each of their occurrences, within documents too.
 
@@ -107,17 +110,19 @@ def repeat_groups(
     return _run(search, blocks, search.list_occurrences, OCCURRENCE_SCHEMA)
 
 
-def _deal(docs: DataFrame, min_bytes: int, block_bytes: int | None, crowded: int, finding: np.dtype):
+def _deal(docs: DataFrame, min_bytes: int, block_bytes: int | None, crowded: int | None, finding: np.dtype):
     require_columns(docs, ["doc_id", "text"])
     size = text_bytes(docs)
-    count = block_count(docs.sparkSession, size, block_bytes or max(BLOCK_BYTES, math.isqrt(size * BYTES_PER_PARCEL)))
+    block_bytes = block_bytes or max(BLOCK_BYTES, math.isqrt(size * BYTES_PER_PARCEL))
+    crowded = crowded or max(block_bytes, BLOCK_BYTES) // BYTES_PER_CROWDED_SEGMENT
+    count = block_count(docs.sparkSession, size, block_bytes)
     blocks = docs.select(
         block_of(count, "doc_id", "text").alias("block"),
         F.col("doc_id").cast("bigint"),
         F.col("text").cast("binary"),
         F.struct(*(column(name) for name in docs.drop("text", "n_bytes", "removed", "kept").columns)).alias("others"),
     )
-    return _Search(Segmenter(min_bytes), count, min(crowded, np.iinfo(np.uint16).max), finding), blocks
+    return _Search(Segmenter(min_bytes), count, crowded, finding), blocks
 
 
 def _run(search: "_Search", blocks: DataFrame, finish: Callable, schema: StructType | str) -> DataFrame:
@@ -151,22 +156,37 @@ class _Block:
         self.data, self.bounds = joined_bytes(self.rows["text"])
 
 
-@dataclass(frozen=True)
-class _Segments:
-    """A block's distinct shared segments, and the text and position of their copies, ordered by segment."""
+class _Places(NamedTuple):
+    """Where the copies of some distinct strings stand, ordered by string: in which ``owner``, from which ``start``."""
 
-    addresses: np.ndarray
-    contents: np.ndarray
-    copy_bounds: np.ndarray
-    copy_text: np.ndarray
-    copy_start: np.ndarray
+    bounds: np.ndarray
+    owner: np.ndarray
+    start: np.ndarray
+
+    @classmethod
+    def of(cls, string: np.ndarray, owner: np.ndarray, start: np.ndarray) -> "_Places":
+        order = sorting_order(string)
+        return cls(run_bounds(string[order]), owner[order], start[order])
+
+    def combine(self, operation: np.ufunc, by_owner: np.ndarray) -> np.ndarray:
+        """For each string, a value combined over the owners of its copies."""
+        return operation.reduceat(by_owner[self.owner], self.bounds[:-1])
 
     def locate(self, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each finding once for every copy of its segment, with the text and position where it starts there."""
-        segment = findings["segment"]
-        finding, copy = expand_ranges(self.copy_bounds[segment], np.diff(self.copy_bounds)[segment])
+        """Each finding once for every copy of its string, with the owner and the position where it starts there."""
+        string = findings["segment"]
+        finding, copy = expand_ranges(self.bounds[string], np.diff(self.bounds)[string])
         findings = findings.take(finding)
-        return findings, self.copy_text[copy], self.copy_start[copy] + findings["offset"]
+        return findings, self.owner[copy], self.start[copy] + findings["offset"]
+
+
+class _Shipment(NamedTuple):
+    """The distinct strings that a block sends, where they stand ``in_segments``, and where those stand ``in_texts``."""
+
+    addresses: np.ndarray
+    contents: np.ndarray
+    in_segments: _Places
+    in_texts: _Places
 
 
 @dataclass(frozen=True)
@@ -187,7 +207,7 @@ class _Search:
         block = _Block(rows)
         addresses = np.sort(self._addresses(self.segmenter.cut(block.data, block.bounds)[-1]))
         runs = run_bounds(addresses)
-        addresses, counts = addresses[runs[:-1]], np.minimum(np.diff(runs), max(self.crowded, 2))
+        addresses, counts = addresses[runs[:-1]], np.diff(runs)
         return wrap(number, addresses >> 32, records_of(ANCHOR, anchor=addresses, count=counts))
 
     def answer_anchors(self, bucket: int, parcels: pa.Table) -> pa.Table:
@@ -202,16 +222,16 @@ class _Search:
 
     def send_segments(self, number: int, rows: pa.Table, shared: pa.Table) -> pa.Table:
         block = _Block(rows)
-        segments = self._shared_segments(block, shared)
+        addresses, contents, in_segments, in_texts = self._shipment(block, shared)
         records = records_of(
             self.segment,
-            anchor=segments.addresses,
-            segment=np.arange(len(segments.addresses)),
-            count=np.diff(segments.copy_bounds),
-            first_doc=block.ids[np.minimum.reduceat(segments.copy_text, segments.copy_bounds[:-1])],
-            contents=segments.contents,
+            anchor=addresses,
+            segment=np.arange(len(addresses)),
+            count=in_segments.combine(np.add, np.diff(in_texts.bounds)),
+            first_doc=in_segments.combine(np.minimum, in_texts.combine(np.minimum, block.ids)),
+            contents=contents,
         )
-        return wrap(number, segments.addresses >> 32, records)
+        return wrap(number, addresses >> 32, records)
 
     def answer_segments(self, bucket: int, parcels: pa.Table) -> pa.Table:
         blocks, received = unwrap(parcels, self.segment)
@@ -232,8 +252,8 @@ class _Search:
         return wrap(bucket, blocks[answered[as_asked]], np.concatenate(findings).take(as_asked))
 
     def cut_texts(self, _: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, segments, findings = self._read_answers(rows, answers)
-        findings, text, starts = segments.locate(findings)
+        block, in_texts, findings = self._read_answers(rows, answers)
+        findings, text, starts = in_texts.locate(_merge_findings(findings["segment"], findings)[1])
         later = block.ids[text] > findings["first_doc"]
         text, starts, ends = _merge_spans(text[later], starts[later], (starts + findings["length"])[later])
 
@@ -251,8 +271,8 @@ class _Search:
         )
 
     def list_occurrences(self, _: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, segments, findings = self._read_answers(rows, answers)
-        findings, text, starts = segments.locate(findings)
+        block, in_texts, findings = self._read_answers(rows, answers)
+        findings, text, starts = in_texts.locate(findings)
         return pa.table(
             {
                 "repeat_id": findings["repeat"].copy(),
@@ -268,28 +288,33 @@ class _Search:
         bucket = ((anchors >> np.uint64(32)) * np.uint64(self.buckets)) >> np.uint64(32)
         return bucket.astype(np.int64) << 32 | anchors.astype(np.uint32)
 
-    def _shared_segments(self, block: _Block, answers: pa.Table) -> _Segments:
-        """The block's segments whose anchor occurs again, those of crowded anchors as single windows."""
+    def _shipment(self, block: _Block, answers: pa.Table) -> _Shipment:
+        """The block's distinct segments whose anchor occurs again, those of crowded anchors as distinct windows."""
         buckets, shared = unwrap(answers, SHARED_ANCHOR)
         known = np.append(buckets << 32 | shared["anchor"], NO_ID)
         text, starts, lengths, anchors = self.segmenter.cut(block.data, block.bounds)
         addresses = self._addresses(anchors)
         answer = np.searchsorted(known, addresses)
         wanted = np.flatnonzero(known[answer] == addresses)
-        is_crowded = shared["crowded"][answer[wanted]]
-        whole, split = wanted[~is_crowded], wanted[is_crowded]
-
-        window = self.segmenter.window
-        parent, window_starts = expand_ranges(starts[split], lengths[split] - window + 1)
-        text, starts = np.append(text[whole], text[split[parent]]), np.append(starts[whole], window_starts)
-        lengths = np.append(lengths[whole], np.full(len(parent), window))
-        addresses = np.append(addresses[whole], self._addresses(_window_hashes(block.data, window_starts, window)))
-
-        contents = self.segmenter.contents(block.data, starts, lengths)
+        contents = self.segmenter.contents(block.data, starts[wanted], lengths[wanted])
         example, segment = distinct_rows(contents)
-        order = sorting_order(segment)
-        copy_bounds = run_bounds(segment[order])
-        return _Segments(addresses[example], contents.take(example), copy_bounds, text[order], starts[order])
+        in_texts, distinct = _Places.of(segment, text[wanted], starts[wanted]), wanted[example]
+
+        is_crowded, size = shared["crowded"][answer[distinct]], self.segmenter.window
+        whole, split = np.flatnonzero(~is_crowded), np.flatnonzero(is_crowded)
+        parent, offset = expand_ranges(0, lengths[distinct[split]] - size + 1)
+        window_starts = starts[distinct[split]][parent] + offset
+        windows = self.segmenter.contents(block.data, window_starts, size)
+        window_example, window = distinct_rows(windows)
+        window_addresses = self._addresses(_window_hashes(block.data, window_starts[window_example], size))
+
+        sent = np.append(np.arange(len(whole)), len(whole) + window)
+        return _Shipment(
+            np.append(addresses[distinct[whole]], window_addresses),
+            np.append(contents.take(example[whole]), windows.take(window_example)),
+            _Places.of(sent, np.append(whole, split[parent]), np.append(np.zeros_like(whole), offset)),
+            in_texts,
+        )
 
     def _scan(self, records: np.ndarray, first_repeat: int) -> tuple[np.ndarray, np.ndarray]:
         """The findings among the records of some whole anchors, and the record that each one answers."""
@@ -314,10 +339,13 @@ class _Search:
             count=np.add.reduceat(copies[found.string], groups)[repeat],
         )
 
-    def _read_answers(self, rows: pa.Table, answers: pa.Table) -> tuple[_Block, _Segments, np.ndarray]:
+    def _read_answers(self, rows: pa.Table, answers: pa.Table) -> tuple[_Block, _Places, np.ndarray]:
+        """The block, the places of its distinct segments, and the findings in those segments."""
         block, is_finding = _Block(rows), answers["is_finding"]
-        segments = self._shared_segments(block, answers.filter(pc.invert(is_finding)))
-        return block, segments, unwrap(answers.filter(is_finding), self.finding)[1]
+        _, _, in_segments, in_texts = self._shipment(block, answers.filter(pc.invert(is_finding)))
+        findings, segment, offset = in_segments.locate(unwrap(answers.filter(is_finding), self.finding)[1])
+        findings["segment"], findings["offset"] = segment, offset
+        return block, in_texts, findings
 
 
 def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -330,22 +358,22 @@ def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndar
 
 
 def _cuts(segments: np.ndarray, record: np.ndarray, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fewest findings that cut the same bytes from the ``segments``, each with its record.
-
-    A segment with one copy in its block is judged here. And as a segment is so short that all repeats in it
-    overlap, its findings with the same first document become one.
-    """
+    """The fewest findings that cut the same bytes from the ``segments``. One with a single copy is judged here."""
     is_single = segments["count"][record] == 1
-    cuts = np.flatnonzero(~is_single | (segments["first_doc"][record] > findings["first_doc"]))
+    cuts = ~is_single | (segments["first_doc"][record] > findings["first_doc"])
     findings["first_doc"][is_single] = BEFORE_ALL
-    cuts = cuts[np.lexsort([findings["first_doc"][cuts], record[cuts]])]
-    record, findings = record[cuts], findings.take(cuts)
+    return _merge_findings(record[cuts], findings.compress(cuts))
+
 
-    groups = run_bounds(record, findings["first_doc"])[:-1]
+def _merge_findings(segment: np.ndarray, findings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One finding per segment and first document. A segment is so short that all repeats in it overlap."""
+    order = np.lexsort([findings["first_doc"], segment])
+    segment, findings = segment[order], findings.take(order)
+    groups = run_bounds(segment, findings["first_doc"])[:-1]
     merged = findings.take(groups)
     merged["offset"] = np.minimum.reduceat(findings["offset"], groups)
     merged["length"] = np.maximum.reduceat(findings["offset"] + findings["length"], groups) - merged["offset"]
-    return record[groups], merged
+    return segment[groups], merged
 
 
 def _merge_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

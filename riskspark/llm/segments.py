@@ -55,13 +55,12 @@ class Segmenter:
         piece, starts, ends = cut_ranges(starts, ends, self.most_windows)
         return texts[text[piece]], starts, ends - starts + self.window - 1, anchors[run[piece]]
 
-    def contents(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def contents(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """The segments' bytes, as items of ``contents_type``."""
         contents = np.empty(len(starts), self.contents_type)
-        width = contents["bytes"].shape[1]
-        masks = np.tri(width + 1, width, -1, np.uint8)
-        contents["bytes"] = sliding_window_view(np.pad(data, (0, width)), width)[starts] * masks[lengths]
-        contents["length"] = lengths
+        contents["length"], width = lengths, contents["bytes"].shape[1]
+        contents["bytes"] = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+        contents["bytes"] *= np.arange(width, dtype=np.uint16) < contents["length"][:, None]
         return contents
 
     def _anchor_runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
