@@ -30,6 +30,7 @@ from riskspark.llm.vectors import is_finite
 from riskspark.operators.ranking import running_totals, slice_by_order
 from riskspark.operators.validation import require_columns
 from riskspark.sources.scratch import materialise
+from riskspark.sources.tables import small_table
 
 MIN_COSINE = 0.98
 RECALL = 0.999
@@ -81,7 +82,7 @@ def near_duplicate_vectors(
     prefix_bits, passes = plan_passes(nodes.count(), min_cosine, recall, window)
     hashes = {
         "signatures": _signatures(passes, seed),
-        "clique": _clique(nodes, prefix_bits, min_cosine, tile_rows, seed),
+        "clique": _clique(_crowd_centres(nodes, prefix_bits, tile_rows, seed), min_cosine),
     }
     signed = materialise(nodes.withColumns(hashes).select("node", "label", "width", "copies", *hashes))
     compared = _compare(nodes, _places(signed, prefix_bits, window), min_cosine, tile_rows)
@@ -116,14 +117,22 @@ def _signatures(passes: int, seed: int) -> Column:
     return F.arrow_udf(sign, "array<bigint>")("embedding")
 
 
-def _clique(nodes: DataFrame, prefix_bits: int, min_cosine: float, tile_rows: int, seed: int) -> Column:
-    """The number of the largest crowd whose centre lies within half the threshold's angle of a vector."""
-    prefix = F.shiftright(_signatures(1, seed)[0], SIGNATURE_BITS - prefix_bits)
-    mean = Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>")))
-    runs = nodes.withColumn("prefix", prefix).groupBy("label", "width", "prefix")
-    sizes = runs.agg(F.count("*").alias("size"), mean.alias("centre")).where(F.col("size") > tile_rows)
-    crowds = sizes.orderBy(F.desc("size"), "label", "width", "prefix").take(MAX_CLIQUES)
-    centres = [(crowd.label, crowd.centre.toArray() / crowd.centre.norm(2)) for crowd in crowds]
+def _crowd_centres(nodes: DataFrame, prefix_bits: int, least_size: int, seed: int) -> list[tuple[str, np.ndarray]]:
+    """The label and mean direction of the largest runs of one more pass, from the largest down."""
+    run = ["label", "width", "prefix"]
+    hashed = nodes.withColumn("prefix", F.shiftright(_signatures(1, seed)[0], SIGNATURE_BITS - prefix_bits))
+    large = hashed.groupBy(*run).count().where(F.col("count") > least_size)
+    crowds = large.orderBy(F.desc("count"), *run).take(MAX_CLIQUES)
+    if not crowds:
+        return []
+    members = hashed.join(F.broadcast(small_table(nodes.sparkSession, crowds, large.schema.toDDL())), run)
+    means = members.groupBy(*run).agg(Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>"))))
+    centres = {tuple(key): mean.toArray() / mean.norm(2) for *key, mean in means.collect()}
+    return [(crowd.label, centres[crowd[: len(run)]]) for crowd in crowds]
+
+
+def _clique(centres: list[tuple[str, np.ndarray]], min_cosine: float) -> Column:
+    """The number of the first centre that lies within half the threshold's angle of a vector."""
     # The margin keeps rounding from admitting a pair just under the threshold.
     least_cosine = math.cos(math.acos(min_cosine) / 2) + 1e-9
 
