@@ -62,7 +62,7 @@ def near_duplicate_vectors(
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Repeated rows count as separate vectors. Rows with a null id link like others but are never kept.
-    A task compares two tiles of ``tile_rows`` vectors.
+    Other columns are ignored, and an empty table gives no rows. A task compares two tiles of ``tile_rows`` vectors.
     """
     require_columns(vectors, ["vec_id", "embedding", *filter(None, [within])])
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 0 < window <= tile_rows):

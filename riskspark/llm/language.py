@@ -47,7 +47,8 @@ def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     The prediction is the language with the largest expected share of the words, and the score is that
     share; a tie goes to the first by name. The stretches are the runs of words with the same likeliest
     language, as half-open character ranges. A null text or one without a letter is ``und`` with score 0
-    and no stretches, as is every text if nothing was learned. Every row is returned, without a shuffle.
+    and no stretches, as is every text if nothing was learned. Every row, repeated or not, is returned with its
+    other columns and without a shuffle, so an empty table stays empty.
     """
     require_columns(docs, ["text"])
     # The weights take a megabyte for each of at most MAX_LANGUAGES.

@@ -50,6 +50,7 @@ def mix_sources(
     A source with more than its share loses a random rest. One with less starts over, up to ``max_epochs``
     passes in all, and then leaves its slots empty. Sources without a positive weight are left out; a null
     source goes by the key ``None``. Repeated rows count separately. Deadline ties go to the source that sorts first.
+    A null id is drawn like any other, a text longer than a block is taken whole, and an empty table gives no rows.
     """
     require_columns(docs, ["doc_id", "text", "source"])
     if block_size < 1 or max_epochs < 1:

@@ -45,7 +45,7 @@ def pack_documents(
     with the end-of-text token, which is all that a null or empty text has. Only a document longer than the
     longest sequence is cut, and no token is lost: each of the ``pieces`` names its ``doc_id``, its ``start``
     among that document's tokens and its ``length``. Repeated rows and null ids are packed like any others,
-    ties go by id and text, and other columns are ignored.
+    ties go by id and text, other columns are ignored, and an empty table gives no sequences.
 
     Documents are dealt by hash into shards of about ``shard_bytes``, each tokenised and packed by one task,
     so the texts are shuffled once and the result does not depend on the cluster.

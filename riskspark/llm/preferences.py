@@ -23,7 +23,7 @@ SIDES = ("chosen", "rejected")
 TRAINED_ROLES = ("assistant",)
 UNKNOWN_ROLE = "unknown"
 TURNS_PER_PART = 1024
-PAIRS_PER_BATCH = 1024
+PORTION_BYTES = 4 * 2**20
 
 # The ChatML markers.
 START_OF_TURN, END_OF_TURN = "<|im_start|>", "<|im_end|>"
@@ -57,6 +57,7 @@ def format_preferences(
 
     Turns go by number, null first, then by role and text. Repeated rows count once. A null role is ``unknown``
     and a null text empty. Rows without a pair or a valid side are left out, and other columns are ignored.
+    No text is truncated, and an empty table gives no rows.
 
     So that no row grows without bound, turn numbers from ``turns_per_part`` on continue in further parts, which
     are compared with each other. Joining a pair's parts in order gives its whole prompt and completions.
@@ -68,8 +69,9 @@ def format_preferences(
 
     def render_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), PAIRS_PER_BATCH):
-                pairs = batch.slice(first, PAIRS_PER_BATCH)
+            step = len(batch) * PORTION_BYTES // (batch.nbytes + 1) + 1
+            for first in range(0, len(batch), step):
+                pairs = batch.slice(first, step)
                 examples = _examples(pairs.to_pylist(), shared.value, trained_roles)
                 rendered = [pa.array(values, field.type) for values, field in zip(zip(*examples), rendered_fields)]
                 yield pa.record_batch([*pairs.select(keys).columns, *rendered], [*keys, *rendered_fields.names])

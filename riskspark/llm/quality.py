@@ -18,6 +18,7 @@ from riskspark.llm.arrays import as_matrix, bounds_of, lists_of, portions, run_b
 from riskspark.llm.characters import Characters
 from riskspark.operators.validation import require_columns
 
+THRESHOLD = 0.5
 POOLING = 0.02
 SHRINKAGE = 0.02
 PORTION_BYTES = 2**20
@@ -42,7 +43,10 @@ STATISTICS = ("log_length", "log_word_length", *CHARACTER_SHARES, *WORD_SHARES)
 
 
 def text_statistics(text: Column | str) -> Column:
-    """The ``STATISTICS`` of a whole text: logarithms of lengths and logits of shares. Null counts as empty."""
+    """The ``STATISTICS`` of a whole text, however long: logarithms of lengths and logits of shares.
+
+    A null text counts as empty, and an empty one looks like very short ordinary prose.
+    """
 
     def measure(texts: pa.Array) -> pa.Array:
         values = np.concatenate([_measure(part) for part in portions(texts, PORTION_BYTES)])
@@ -96,6 +100,15 @@ class QualityModel:
             classes.append(Gaussian(mean, np.linalg.inv(np.linalg.cholesky(regularised)), math.log(prior)))
         return cls(*classes)
 
+    def classify(self, docs: DataFrame, statistics: Column | str | None = None) -> DataFrame:
+        """Add ``score``, and ``predicted`` as 1 from a score of 0.5 up, replacing columns of those names.
+
+        Every row is returned with its other columns, without a shuffle, so an empty table stays empty. The
+        ``text`` is measured unless its ``statistics`` are given.
+        """
+        scored = docs.withColumn("score", self.score(text_statistics("text") if statistics is None else statistics))
+        return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
     def score(self, statistics: Column | str) -> Column:
         """The probability of label 1, given ``text_statistics``."""
         good, poor = self.good, self.poor

@@ -66,8 +66,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = materialise(measured)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     model = QualityModel.fit(measured.where(~F.col("held_out")).join(labels, "doc_id"))
-    scored = measured.select("doc_id", "held_out", model.score("statistics").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return model.classify(measured, "statistics").drop("statistics")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

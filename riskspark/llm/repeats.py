@@ -75,9 +75,11 @@ def remove_repeats(
     ``removed`` (the maximal runs cut, as half-open byte ranges) and ``kept`` (the other bytes). Input
     columns of those names are replaced. Strings are judged on the input and never cross documents.
 
-    A null text is empty. Rows with the same ``doc_id`` take nothing from each other, and a null id
-    counts as the largest. A task holds about ``block_bytes`` of text (by default 8 MB, and 230 MB at 100 TB),
-    or one text if that is longer. An anchor with ``crowded`` segments is split. Neither changes the result.
+    A null text is empty. Rows with the same ``doc_id``, repeated ones too, take nothing from each other, and a
+    null id counts as the largest. An empty table gives no rows.
+
+    A task holds about ``block_bytes`` of text (by default 8 MB, and 230 MB at 100 TB), or one text if that is
+    longer. An anchor with ``crowded`` segments is split. Neither setting changes the result.
     """
     search, blocks = _deal(docs, min_bytes, block_bytes, crowded, FINDING)
     schema = StructType([blocks.schema["others"], *StructType.fromDDL(CUT_SCHEMA)])

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits; 0 links like any other. Copies are
     searched once, however many there are. Repeated rows are all returned. Rows with a null id link like
-    others, and a component of only such rows has a null id. ``cell_rows`` bounds a task and changes no result.
+    others, and a component of only such rows has a null id. Texts are hashed whole, other columns are ignored,
+    and an empty table gives no rows. ``cell_rows`` bounds a task and changes no result.
     """
     rows, groups = _group(docs, shingle_words, max_distance, cell_rows)
     labels = groups.select("fingerprint", F.col("keeper.doc_id").alias("component_id"))

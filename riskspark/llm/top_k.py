@@ -38,6 +38,7 @@ def top_k_by_inner_product(
     query's own id are no candidates for it. Rows with a null id, vector or component take no part, and a
     short vector counts as padded with zeros. Repeated candidates each take a rank. A repeated query is
     answered once, and different vectors under one id once each. Scores that could overflow fail the job.
+    Other columns are ignored, and there are no rows if either table is empty.
 
     A task searches ``shard_rows`` candidates for ``query_rows`` queries; neither changes the result.
     """

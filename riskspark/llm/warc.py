@@ -7,10 +7,10 @@ Tasks open the archives with ``pyarrow.fs``, so the folder may be a shared mount
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -69,7 +69,8 @@ def write_archives(
     Of pages with equal payloads of ``revisit_min_bytes`` or more, that with the largest id is a response and
     the others revisit it. Null html is empty, a null address is ``about:blank`` in the record, and a null id
     counts as the smallest. Repeated rows each get a record, rows that tie for the largest id are all
-    responses, and other columns are ignored. Records are dated ``captured_at``, by default now.
+    responses, and other columns are ignored. Records are dated ``captured_at``, by default now. A page of any
+    length is one record, and an empty table gives an empty index.
 
     Every attempt of a task writes files of its own, and only finished attempts reach the index. So a lost
     executor can leave files that the index does not name, but never a wrong index. An existing index is an error.
@@ -137,14 +138,19 @@ def coalesce_ranges(entries: Iterable[dict], max_gap_bytes: int, max_read_bytes:
         yield group
 
 
-def _map_rows(table: DataFrame, transform: partial, schema: pa.Schema) -> DataFrame:
+def _map_rows(table: DataFrame, transform: Callable, schema: pa.Schema) -> DataFrame:
     """Stream each partition's rows through a generator, with Arrow batches on either side."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (part for batch in batches for part in pa.table(batch).to_batches(RECORDS_PER_BATCH))
-        results = transform(row for part in slices for row in part.to_pylist())
-        while rows := list(islice(results, RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        rows, size = [], 0
+        for result in transform(row for part in slices for row in part.to_pylist()):
+            rows.append(result)
+            size += len(result.get("payload") or b"")
+            if len(rows) == RECORDS_PER_BATCH or size >= MAX_READ_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     return table.mapInArrow(apply, from_arrow_schema(schema))
 

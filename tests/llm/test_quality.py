@@ -54,6 +54,19 @@ def test_classes_that_cannot_be_told_apart_score_their_smoothed_share(spark, lab
     assert scores(model, table.limit(0)).size == 0
 
 
+def test_odd_documents_are_all_classified(spark):
+    # Made-up prose, and the same with deliberate junk.
+    rows = [(prose(seed, 100).replace(" ", " " if seed % 2 else "### "), seed % 2) for seed in range(60)]
+    labelled = small_table(spark, [*rows, (None, None)], "text string, quality int")
+    model = QualityModel.fit(labelled.withColumn("statistics", text_statistics("text")))
+    docs = texts_table(spark, [(1, rows[0][0]), (2, prose(99, 100)), (2, prose(99, 100)), (None, None), (3, "")])
+    docs = with_extras(docs, "score", "predicted", "statistics")
+    junk, good, again, null, empty = model.classify(docs).collect()
+    assert (junk.predicted, good.predicted, good.statistics) == (0, 1, "statistics")
+    assert good.score == pytest.approx(again.score) and 0 <= null.score == pytest.approx(empty.score)
+    assert model.classify(docs.limit(0)).isEmpty()
+
+
 def test_held_out_accuracy(spark, data_dir):
     scored = queries.document_quality(spark, data_dir)
     rows = scored.where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id").toPandas()
