@@ -24,6 +24,18 @@ def split_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def out_of_characters(data: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
+    """Places in UTF-8 bytes, moved back (``step`` -1) or on (1) if they lie inside a character."""
+    for _ in range(3):
+        places = places + step * (data.take(places, mode="clip") >> 6 == 0b10)
+    return places
+
+
+def release_freed_memory() -> None:
+    """Hand back what Arrow has freed. A Python worker would otherwise keep its peak for all later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -102,6 +114,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray
 
 def portions(texts: pa.Array, portion_bytes: int) -> Iterator[pa.Array]:
     """Consecutive whole texts of about ``portion_bytes`` in all, which bounds a task's working memory."""
+    release_freed_memory()
     _, bounds = joined_bytes(texts)
     cuts = run_bounds(bounds[:-1] // portion_bytes).tolist()
     for first, end in zip(cuts, cuts[1:] or [0]):

@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.arrays import bounds_of, cut_ranges, lists_of, run_bounds, structs_of
+from riskspark.llm.arrays import bounds_of, cut_ranges, lists_of, release_freed_memory, run_bounds, structs_of
 from riskspark.llm.blocks import block_of, share_with_tasks, text_bytes
 from riskspark.llm.tokens import Tokenizer
 from riskspark.operators.validation import require_columns
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
-SHARD_BYTES = 12 * 2**20
+SHARD_BYTES = 4 * 2**20
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, capacity int, n_tokens int, "
@@ -87,6 +87,7 @@ def _pack_shard(shard: int, rows: pa.Table, tokenizer: Tokenizer, costs: Mapping
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     end_of_text = np.int32(tokenizer.end_of_text)
     tokens = [np.append(own.values.to_numpy(), end_of_text) for own in tokenizer.encode(rows["text"])]
+    release_freed_memory()
     lengths = np.array([len(own) for own in tokens])
     doc, starts, ends = cut_ranges(np.zeros_like(lengths), lengths, max(costs))
 

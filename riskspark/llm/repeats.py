@@ -16,6 +16,7 @@ as one in a line that a third of the documents share, is split: each of its wind
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ from riskspark.llm.arrays import (
     expand_ranges,
     joined_bytes,
     lists_of,
+    out_of_characters,
+    release_freed_memory,
     run_bounds,
     scramble,
     sorting_order,
@@ -67,13 +70,18 @@ OCCURRENCE_SCHEMA = "repeat_id bigint, length int, occurrences bigint, first_doc
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None, crowded: int | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    block_bytes: int | None = None,
+    crowded: int | None = None,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut out every byte covered by a ``min_bytes`` string that a document with a smaller id also holds.
 
     Returns the input's rows and columns, with ``text`` replaced by ``n_bytes`` (its size in UTF-8),
     ``removed`` (the maximal runs cut, as half-open byte ranges) and ``kept`` (the other bytes). Input
     columns of those names are replaced. Strings are judged on the input and never cross documents.
+    With ``whole_characters``, a cut that ends inside a character takes the rest of it too.
 
     A null text is empty. Rows with the same ``doc_id``, repeated ones too, take nothing from each other, and a
     null id counts as the largest. An empty table gives no rows.
@@ -83,7 +91,8 @@ def remove_repeats(
     """
     search, blocks = _deal(docs, min_bytes, block_bytes, crowded, FINDING)
     schema = StructType([blocks.schema["others"], *StructType.fromDDL(CUT_SCHEMA)])
-    return _run(search, blocks, search.cut_texts, schema).select("others.*", "n_bytes", "removed", "kept")
+    cut_texts = partial(search.cut_texts, whole_characters=whole_characters)
+    return _run(search, blocks, cut_texts, schema).select("others.*", "n_bytes", "removed", "kept")
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -92,10 +101,9 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A cut may split a character, whose remaining bytes then go too. Null texts become empty.
     """
     others = F.struct(*(column(name) for name in docs.columns if name != "text"))
-    cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")), min_bytes)
+    cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")), min_bytes, whole_characters=True)
     remaining = cut.where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    text = F.arrow_udf(_whole_characters, "string")("kept", "removed")
-    return remaining.select("row.*", text.alias("text")).select(*map(column, docs.columns))
+    return remaining.select("row.*", F.col("kept").cast("string").alias("text")).select(*map(column, docs.columns))
 
 
 def repeat_groups(
@@ -253,11 +261,15 @@ class _Search:
         as_asked = sorting_order(answered)
         return wrap(bucket, blocks[answered[as_asked]], np.concatenate(findings).take(as_asked))
 
-    def cut_texts(self, _: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def cut_texts(self, _: int, rows: pa.Table, answers: pa.Table, whole_characters: bool) -> pa.Table:
         block, in_texts, findings = self._read_answers(rows, answers)
         findings, text, starts = in_texts.locate(_merge_findings(findings["segment"], findings)[1])
         later = block.ids[text] > findings["first_doc"]
-        text, starts, ends = _merge_spans(text[later], starts[later], (starts + findings["length"])[later])
+        text, starts, ends = text[later], starts[later], (starts + findings["length"])[later]
+        if whole_characters:
+            starts = np.maximum(out_of_characters(block.data, starts, -1), block.bounds[text])
+            ends = np.minimum(out_of_characters(block.data, ends, 1), block.bounds[text + 1])
+        text, starts, ends = _merge_spans(text, starts, ends)
 
         span_bounds = np.searchsorted(text, np.arange(len(block.bounds)))
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
@@ -310,6 +322,7 @@ class _Search:
         window_example, window = distinct_rows(windows)
         window_addresses = self._addresses(_window_hashes(block.data, window_starts[window_example], size))
 
+        release_freed_memory()
         sent = np.append(np.arange(len(whole)), len(whole) + window)
         return _Shipment(
             np.append(addresses[distinct[whole]], window_addresses),
@@ -385,15 +398,3 @@ def _merge_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     opens = np.ones(len(starts) + 1, bool)
     opens[1:-1] = (starts[1:] > reach[:-1]) | (text[1:] != text[:-1])
     return text[opens[:-1]], starts[opens[:-1]], reach[opens[1:]]
-
-
-def _whole_characters(kept: pa.Array, removed: pa.Array) -> pa.Array:
-    """The kept bytes as text. Each piece is decoded alone, so the ends of two cut characters never make a third."""
-    texts = []
-    for data, spans in zip(kept.to_pylist(), removed.to_pylist()):
-        seams, gone = [0], 0
-        for span in spans:
-            seams.append(span["start"] - gone)
-            gone += span["end"] - span["start"]
-        texts.append("".join(data[first:end].decode(errors="ignore") for first, end in pairwise([*seams, len(data)])))
-    return pa.array(texts, pa.string())

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from riskspark.llm.arrays import bounds_of, cut_ranges, joined_bytes, lists_of, split_bytes
+from riskspark.llm.arrays import bounds_of, cut_ranges, joined_bytes, lists_of, out_of_characters, split_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -70,6 +70,4 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
     overlong = np.flatnonzero(np.diff(bounds) > LONGEST_WORD_BYTES)
     _, cuts, _ = cut_ranges(bounds[overlong] + LONGEST_WORD_BYTES, bounds[overlong + 1], LONGEST_WORD_BYTES)
-    while (inside_character := data[cuts] >> 6 == 0b10).any():
-        cuts -= inside_character
-    return np.insert(bounds, np.searchsorted(bounds, cuts), cuts)
+    return np.insert(bounds, np.searchsorted(bounds, cuts), out_of_characters(data, cuts, -1))

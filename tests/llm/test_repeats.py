@@ -92,6 +92,7 @@ def test_cleaned_texts_hold_whole_characters_and_emptied_documents_go(spark):
     # The first pair shares a character's last byte and the second its first, so the cut splits two characters.
     middle = prose(3, 20)
     docs = texts_table(spark, [(1, f"ĩ{middle}è"), (2, f"<é{middle}é>"), (3, middle), (4, None), (5, "")])
+    docs = docs.union(texts_table(spark, [(6, f"{middle}è")]))
     assert dict(without_repeats(docs).collect()) == {1: f"ĩ{middle}è", 2: "<>", 4: "", 5: ""}
 
 
