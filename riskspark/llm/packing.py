@@ -10,13 +10,18 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.functions.values import total
 from riskspark.llm.arrays import bounds_of, cut_ranges, lists_of, release_freed_memory, run_bounds, structs_of
 from riskspark.llm.blocks import block_of, share_with_tasks, text_bytes
 from riskspark.llm.tokens import Tokenizer
+from riskspark.operators.ranking import running_totals, slice_by_order
+from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
+from riskspark.sources.scratch import materialise
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 SHARD_BYTES = 4 * 2**20
@@ -37,7 +42,11 @@ def training_costs(lengths: Sequence[int] = LENGTHS, overhead: int = 128, model_
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] | None = None, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    costs: Mapping[int, float] | None = None,
+    shard_bytes: int = SHARD_BYTES,
+    keep_order: bool = False,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``capacity``, ``n_tokens``, ``pieces`` and unpadded ``input_ids``.
 
@@ -49,6 +58,11 @@ def pack_documents(
 
     Documents are dealt by hash into shards of about ``shard_bytes``, each tokenised and packed by one task,
     so the texts are shuffled once and the result does not depend on the cluster.
+
+    With ``keep_order``, shards are instead runs of consecutive rows of the table's Parquet files, taken by name,
+    and ``sequence_id`` ascends with the place of each sequence's first piece. A stored mixture or curriculum thus
+    reaches training, with no document moved beyond its shard. A table that is not read from Parquet has no such
+    order, and is dealt by hash.
     """
     require_columns(docs, ["doc_id", "text"])
     costs = dict(training_costs() if costs is None else costs)
@@ -59,9 +73,9 @@ def pack_documents(
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), rows, shared.value, costs)
 
-    shards = text_bytes(docs) // shard_bytes + 1
-    shard, text = block_of(shards, "doc_id", "text"), F.make_valid_utf8("text")
-    dealt = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), text.alias("text"))
+    deal = _deal_as_stored if keep_order and _has_stored_order(docs) else _deal_by_hash
+    dealt, shards = deal(docs, shard_bytes)
+    dealt = dealt.select("shard", "place", F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, SEQUENCE_SCHEMA)
 
 
@@ -83,8 +97,40 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
     return bins, [next(length for length in closing_order if length >= load) for load in loads]
 
 
+def _has_stored_order(docs: DataFrame) -> bool:
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return False
+    return True
+
+
+def _deal_by_hash(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with their ``shard``, all in the same ``place`` within it, and the number of shards."""
+    shards = text_bytes(docs) // shard_bytes + 1
+    shard = block_of(shards, "doc_id", "text")
+    return docs.select("doc_id", "text", shard.alias("shard"), F.lit(0).alias("place")), shards
+
+
+def _deal_as_stored(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """As ``_deal_by_hash``, but each file is cut into as many runs of equally many rows as its bytes need."""
+    stored = docs.metadataColumn("_metadata")
+    rows = docs.select("doc_id", "text", stored["file_path"].alias("path"), stored["row_index"].alias("place"))
+    runs = F.floor(total(F.octet_length("text")) / shard_bytes) + 1
+    files = materialise(rows.groupBy("path").agg((F.max("place") + 1).alias("places"), runs.alias("runs")))
+    # Shorter names go first, so that part 100000 follows part 99999.
+    by_name = [F.length("path"), F.col("path")]
+    files = running_totals(slice_by_order(files, [], by_name), [], by_name, {"end": F.col("runs")})
+    # Hashing the paths keeps the table small enough to broadcast for over a million files.
+    file = F.xxhash64("path").alias("file")
+    files = materialise(files.select(file, "places", "runs", "end"))
+    shard = F.expr("int(end - runs + place * runs div places)")
+    dealt = lookup_join(rows.select("doc_id", "text", "place", file), files, "file").withColumn("shard", shard)
+    return dealt, files.agg(F.max("end")).first()[0] or 1
+
+
 def _pack_shard(shard: int, rows: pa.Table, tokenizer: Tokenizer, costs: Mapping[int, float]) -> pa.Table:
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    rows = rows.sort_by([(name, "ascending") for name in ("place", "doc_id", "text")])
     end_of_text = np.int32(tokenizer.end_of_text)
     tokens = [np.append(own.values.to_numpy(), end_of_text) for own in tokenizer.encode(rows["text"])]
     release_freed_memory()
@@ -93,6 +139,9 @@ def _pack_shard(shard: int, rows: pa.Table, tokenizer: Tokenizer, costs: Mapping
 
     longest_first = np.argsort(starts - ends, kind="stable")
     bins, capacities = best_fit((ends - starts)[longest_first].tolist(), costs)
+    # Each bin takes the place of the piece that opened it, so that long documents do not all come first.
+    openers = longest_first[np.unique(bins, return_index=True)[1]]
+    bins, capacities = openers[bins], np.array(capacities, np.int32)[np.argsort(openers)]
     order = longest_first[np.argsort(bins, kind="stable")]
     doc, starts, ends = doc[order], starts[order], ends[order]
 
@@ -105,7 +154,7 @@ def _pack_shard(shard: int, rows: pa.Table, tokenizer: Tokenizer, costs: Mapping
     return pa.table(
         {
             "sequence_id": (shard << 32) + np.arange(len(capacities)),
-            "capacity": np.array(capacities, np.int32),
+            "capacity": capacities,
             "n_tokens": np.diff(token_bounds).astype(np.int32),
             "pieces": lists_of(piece_bounds, pieces),
             "input_ids": lists_of(token_bounds, input_ids),

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,6 +73,31 @@ def test_odd_rows_keep_every_token(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).isEmpty()
 
 
+def test_sequences_follow_the_stored_order(spark, tokenizer, tmp_path):
+    ids = [(37 * place) % 90 for place in range(90)]
+    for part, first in (("00002", 0), ("99999", 30), ("100000", 60)):
+        own = ids[first : first + 30]
+        table = pa.table({"doc_id": own, "text": [prose(n, 1 + n % 9) for n in own], "_metadata": own, "place": own})
+        pq.write_table(table, tmp_path / f"part-{part}.parquet", row_group_size=7)
+    docs = spark.read.parquet(str(tmp_path))
+    sequences = sorted(pack_documents(docs, tokenizer, COSTS, shard_bytes=400, keep_order=True).collect())
+    assert unpacked(sequences) == unpacked(pack_documents(docs, tokenizer, COSTS).collect())
+
+    openers = [(ids.index(row.pieces[0].doc_id), row.pieces[0].start) for row in sequences]
+    shards = {piece.doc_id: row.sequence_id >> 32 for row in sequences for piece in row.pieces}
+    assert openers == sorted(openers)
+    assert [shards[doc_id] for doc_id in ids] == sorted(shards.values()) and len(set(shards.values())) > 3
+
+
+def test_keeping_the_order_of_odd_empty_and_unstored_tables(spark, tokenizer, tmp_path):
+    docs = texts_table(spark, [(1, None), (2, ""), (None, "kari"), (5, prose(5, 300)), (6, "to"), (6, "to")])
+    docs.write.parquet(str(tmp_path / "docs"))
+    stored, expected = spark.read.parquet(str(tmp_path / "docs")), pack_documents(docs, tokenizer, COSTS)
+    assert unpacked(pack_documents(stored, tokenizer, COSTS, keep_order=True).collect()) == unpacked(expected.collect())
+    assert pack_documents(stored.where("doc_id < 0"), tokenizer, keep_order=True).isEmpty()
+    assert_same_table(pack_documents(docs, tokenizer, COSTS, keep_order=True), expected)
+
+
 def test_the_query_gives_back_every_text_with_little_padding(spark, data_dir, tokenizer):
     sequences = queries.packed_sequences(spark, data_dir).collect()
     texts = {doc_id: tokenizer.encoding.decode(tokens[:-1]) for doc_id, tokens in unpacked(sequences).items()}
