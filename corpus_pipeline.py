@@ -42,8 +42,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every document and pack all tokens into sequences of the permitted lengths."""
-    return pack_documents(docs, Tokenizer())
+    """Tokenise every document and pack all tokens into sequences of the permitted lengths, in the mixture's order."""
+    return pack_documents(docs, Tokenizer(), keep_order=True)
 
 
 STAGES = [
