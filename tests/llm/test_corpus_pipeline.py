@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from riskspark.llm.mixing import BLOCK_SIZE, source_sizes
+from riskspark.llm.queries import tempered_mixture
 from riskspark.sources.tables import small_table
 from tests.llm.support import SYLLABLES, prose, with_extras
 
@@ -37,6 +38,13 @@ def test_every_stage_takes_effect_and_spares_clean_documents(finished):
     assert {piece.doc_id for sequence in results[-1].collect() for piece in sequence.pieces} == set(mixed)
 
 
+def test_sequences_come_in_the_order_of_the_fair_schedule(finished):
+    *_, cut, _, sequences = finished[2]
+    schedule = {row.doc_id: (row.slot, row.offset) for row in tempered_mixture(cut).collect()}
+    openers = [schedule[row.pieces[0].doc_id] for row in sequences.orderBy("sequence_id").collect()]
+    assert openers == sorted(openers) and openers[0][0] < openers[-1][0]
+
+
 def test_a_stopped_run_repeats_only_its_unfinished_stage(spark, finished, monkeypatch):
     folder, _, results = finished
     (folder / "work" / "extra" / "0").mkdir(parents=True)
