@@ -133,6 +133,16 @@ def test_a_bounded_fit_learns_from_a_stratified_sample(spark):
     assert count_labels(stratified_sample(rare, 10)) == (9, 1)
 
 
+def test_a_sample_is_the_lowest_draws_of_each_label_even_if_all_draws_are_high(spark):
+    customers = labelled_customers(spark, 3000).withColumn("draw", F.xxhash64(F.lit("sample 42"), "customer_id"))
+    for table in (customers, customers.where("draw > 0")):
+        rows, sample = table.orderBy("draw").collect(), stratified_sample(table, 100).orderBy("draw").collect()
+        assert len(sample) == 100
+        for label in (0, 1):
+            drawn = [row for row in sample if row.is_high_risk == label]
+            assert drawn and drawn == [row for row in rows if row.is_high_risk == label][: len(drawn)]
+
+
 @pytest.mark.parametrize("max_rows", [5000, 400])
 def test_cross_validation_scores_the_very_forests_that_a_refit_gives(spark, max_rows):
     customers = labelled_customers(spark, 1500)
