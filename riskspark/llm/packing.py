@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.values import total
 from riskspark.llm.arrays import bounds_of, cut_ranges, lists_of, release_freed_memory, run_bounds, structs_of
-from riskspark.llm.blocks import block_of, share_with_tasks, text_bytes
+from riskspark.llm.blocks import share_with_tasks, shuffle_partitions
 from riskspark.llm.tokens import Tokenizer
 from riskspark.operators.ranking import running_totals, slice_by_order
 from riskspark.operators.skew import lookup_join
@@ -26,6 +26,9 @@ from riskspark.sources.scratch import materialise
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 SHARD_BYTES = 4 * 2**20
 
+# What even an empty text weighs when documents are dealt by hash, which bounds the rows of a shard.
+MIN_ROW_BYTES = 32
+
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, capacity int, n_tokens int, "
     "pieces array<struct<doc_id: bigint, start: bigint, length: int>>, input_ids array<int>"
@@ -57,7 +60,8 @@ def pack_documents(
     ties go by id and text, other columns are ignored, and an empty table gives no sequences.
 
     Documents are dealt by hash into shards of about ``shard_bytes``, each tokenised and packed by one task,
-    so the texts are shuffled once and the result does not depend on the cluster.
+    so the texts are shuffled once and the result does not depend on the cluster. Rows equal in id and text that
+    would overfill a shard are shared among all shards.
 
     With ``keep_order``, shards are instead runs of consecutive rows of the table's Parquet files, taken by name,
     and ``sequence_id`` ascends with the place of each sequence's first piece. A stored mixture or curriculum thus
@@ -107,9 +111,31 @@ def _has_stored_order(docs: DataFrame) -> bool:
 
 def _deal_by_hash(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
     """The documents with their ``shard``, all in the same ``place`` within it, and the number of shards."""
-    shards = text_bytes(docs) // shard_bytes + 1
-    shard = block_of(shards, "doc_id", "text")
-    return docs.select("doc_id", "text", shard.alias("shard"), F.lit(0).alias("place")), shards
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    weight = F.greatest(F.octet_length("text"), F.lit(MIN_ROW_BYTES))
+    sizes = rows.groupBy("draw").agg(F.count("*").alias("copies"), F.sum(weight).alias("size"))
+    is_crowd = (F.col("copies") > 1) & (F.col("size") > shard_bytes)
+    size, crowds = sizes.agg(total("size"), F.count_if(is_crowd)).first()
+    if crowds:
+        parts = F.ceil(F.col("size") / shard_bytes).alias("parts")
+        rows = _redraw_crowds(rows, materialise(sizes.where(is_crowd).select("draw", parts)))
+    shards = size // shard_bytes + 1
+    shard = F.pmod("draw", F.lit(shards)).cast("int")
+    return rows.select("doc_id", "text", shard.alias("shard"), F.lit(0).alias("place")), shards
+
+
+def _redraw_crowds(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row of the ``crowds`` a ``draw`` of its own, the same however the rows are stored.
+
+    Equal rows cannot be told apart, so they are counted and made anew with numbers, in so many ``parts``.
+    """
+    marked = lookup_join(rows, crowds, "draw")
+    counted = marked.where(F.col("parts").isNotNull()).groupBy(*marked.columns).agg(F.count("*").alias("copies"))
+    in_parts = counted.withColumn("part", F.expr("explode(sequence(0, least(parts, copies) - 1))"))
+    numbered = in_parts.repartition(shuffle_partitions(rows.sparkSession), "draw", "part")
+    numbered = numbered.withColumn("copy", F.expr("explode(sequence(part, copies - 1, parts))"))
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "copy"))
+    return marked.where(F.col("parts").isNull()).select(*rows.columns).union(redrawn.select(*rows.columns))
 
 
 def _deal_as_stored(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:

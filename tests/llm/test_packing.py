@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,6 +73,16 @@ def test_odd_rows_keep_every_token(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer).isEmpty()
 
 
+def test_a_crowd_of_equal_rows_is_shared_among_the_shards(spark, tokenizer):
+    rows = [(None, prose(1, 12))] * 600 + [(-1, None)] * 601 + [(n, prose(n, 12)) for n in range(300)]
+    docs = texts_table(spark, rows)
+    sequences = sorted(pack_documents(docs, tokenizer, shard_bytes=4000).collect())
+    pieces = [(row.sequence_id >> 32, piece.doc_id) for row in sequences for piece in row.pieces]
+    assert Counter(doc_id for _, doc_id in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(shard for shard, _ in pieces).values()) < 150
+    assert sorted(pack_documents(docs.repartition(3), tokenizer, shard_bytes=4000).collect()) == sequences
+
+
 def test_sequences_follow_the_stored_order(spark, tokenizer, tmp_path):
     ids = [(37 * place) % 90 for place in range(90)]
     for part, first in (("00002", 0), ("99999", 30), ("100000", 60)):
