@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.values import feature_vector
 from riskspark.models import forest as forests
+from riskspark.models import forest_training
 from riskspark.models.forest import Forest, forest_size
-from riskspark.models.forest_training import UNLIMITED, ForestSettings, GrownForest, fit_forest
+from riskspark.models.forest_training import BINS, UNLIMITED, ForestSettings, GrownForest, fit_forest
 from riskspark.models.runs import open_registry
 from riskspark.models.scoring import EFFECT_COLUMNS, feature_importance
 from riskspark.models.trees import LEAF, NODES_TYPE, Trees
@@ -122,6 +123,42 @@ def test_the_stored_forest_scores_as_mllib_does(spark, monkeypatch):
     assert unsplit.score(customers).select("probability").distinct().count() == 1
 
 
+def test_a_large_forest_is_grown_in_batches_that_add_up_to_it(spark, monkeypatch):
+    fitted, fit = {}, RandomForestClassifier.fit
+
+    def remembering_fit(estimator, rows):
+        model = fit(estimator, rows)
+        scored = model.transform(rows).select("probability").collect()
+        fitted[estimator.getSeed()] = (estimator.getNumTrees(), np.array([row.probability[1] for row in scored]))
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", remembering_fit)
+    monkeypatch.setattr(forest_training, "LEAVES_PER_BATCH", 3 * 2**8)
+    customers, settings = labelled_customers(spark, 12_000), ForestSettings(trees=8, max_depth=8)
+    forest = fit_forest(customers, settings)
+    trees = keyed(forest.trees, "tree_id")
+    assert [size for _, (size, _) in sorted(fitted.items())] == [3, 3, 2]
+    assert len({tuple(tree.nodes) for tree in trees.values()}) == 8
+    for name in RFM:
+        assert len({node.threshold for tree in trees.values() for node in tree.nodes if node.feature == name}) < BINS
+    expected = sum(size * votes for size, votes in fitted.values()) / 8
+    np.testing.assert_allclose(np.sort(forest.score(customers).toPandas().probability), np.sort(expected))
+
+    fitted.clear()
+    shuffled = customers.orderBy("monetary_total").repartition(5)
+    fewer = fit_forest(shuffled, ForestSettings(trees=4, max_depth=8), grid=[settings])
+    assert len(fitted) == 2 and keyed(fewer.trees, "tree_id") == {tree_id: trees[tree_id] for tree_id in range(4)}
+
+
+def test_batches_can_split_off_a_rare_value_beside_constant_features(spark, monkeypatch):
+    monkeypatch.setattr(forest_training, "LEAVES_PER_BATCH", 10 * 2**3)
+    is_rare = (F.col("customer_id") < 10).cast("int")
+    columns = {"recency": 7 * is_rare, "frequency": F.lit(1), "monetary_total": F.lit(0.0), "is_high_risk": is_rare}
+    forest = fit_forest(labelled_customers(spark, 1000).withColumns(columns), ForestSettings(trees=20, max_depth=3))
+    splits = {(node.feature, node.threshold) for tree in forest.trees.collect() for node in tree.nodes if node.feature}
+    assert splits == {("recency", 3.5)}
+
+
 def test_a_bounded_fit_learns_from_a_stratified_sample(spark):
     customers = labelled_customers(spark, 2000)
     sample = stratified_sample(customers, 500)
