@@ -13,8 +13,9 @@ from riskspark.models.forest import Forest, forest_size
 from riskspark.models.forest_training import BINS, UNLIMITED, ForestSettings, GrownForest, fit_forest
 from riskspark.models.runs import open_registry
 from riskspark.models.scoring import EFFECT_COLUMNS, feature_importance
-from riskspark.models.trees import LEAF, NODES_TYPE, Trees
+from riskspark.models.trees import LEAF, NODES_TYPE, LeafSums, Trees
 from riskspark.models.tuning import cross_validate
+from riskspark.operators import metrics
 from riskspark.operators.split import stratified_folds, stratified_sample
 from riskspark.operators.validation import count_labels
 from riskspark.schema import RFM
@@ -52,6 +53,24 @@ def test_cutting_back_stops_each_walk_where_the_limits_say(grown, limits):
     assert trees.stops(cut_back)[trees.leaves(points)[: settings.trees]].ravel().tolist() == expected
 
 
+def test_a_cell_is_walked_once_and_gives_the_sums_of_a_walk_per_point(grown, monkeypatch):
+    forest, points = grown
+    trees, walked, leaves = forest.trees, [], Trees.leaves
+    on_thresholds = np.column_stack([np.resize(trees.cuts(feature), 100) for feature in range(len(RFM))])
+    points = np.vstack([[np.nan] * 3, [np.inf] * 3, [-np.inf] * 3, on_thresholds, on_thresholds + 1e-6, points])
+    expected = trees.probability[trees.leaves(points)].sum(axis=0)
+
+    def counting_leaves(own, some):
+        walked.append(len(some))
+        return leaves(own, some)
+
+    monkeypatch.setattr(Trees, "leaves", counting_leaves)
+    sums = LeafSums(trees, [trees.probability], len(RFM))
+    np.testing.assert_array_equal(sums.at(points.repeat(5, axis=0)), [expected.repeat(5)])
+    np.testing.assert_array_equal(sums.at(points), [expected])
+    assert walked[0] <= len(points) and walked[1] == 0
+
+
 def test_trees_survive_storage(grown):
     forest, points = grown
     trees = forest.cut_back(ForestSettings(4, 7, 5))
@@ -194,6 +213,25 @@ def test_cross_validation_scores_the_very_forests_that_a_refit_gives(spark, max_
     assert tuning.best != grid[0]
 
 
+def test_cross_validation_ranks_customers_that_no_threshold_separates_as_one(spark, monkeypatch):
+    ranked, slice_by_value = [], metrics.slice_by_value
+
+    def counting_slices(tallies, column):
+        ranked.append(tallies.selectExpr("count(*)", "sum(positives + negatives)").first())
+        return slice_by_value(tallies, column)
+
+    monkeypatch.setattr(metrics, "slice_by_value", counting_slices)
+    monkeypatch.setattr(forest_training, "LEAVES_PER_BATCH", 2 * 2**2)
+    customers, settings = labelled_customers(spark, 3000), ForestSettings(trees=3, max_depth=2)
+    tuning = cross_validate(customers, [settings])
+    ((points, counted),) = ranked
+    # Nine splits cut three features into at most 4 x 4 x 4 groups in each fold.
+    assert points <= 3 * 4**3 and counted == 3000
+    folded = stratified_folds(customers, 3)
+    scored = fit_forest(folded.where("fold != 1"), settings).score(folded.where("fold = 1")).toPandas()
+    assert tuning.fold_aucs[settings][1] == pytest.approx(pairwise_auc(scored.probability, scored.is_high_risk))
+
+
 def test_held_out_labels_do_not_leak_into_cross_validation(spark):
     noise = labelled_customers(spark, 3000).withColumn("is_high_risk", F.pmod(F.hash("customer_id"), F.lit(2)))
     tuning = cross_validate(noise, [ForestSettings(20, UNLIMITED)])
