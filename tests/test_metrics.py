@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskspark.models.runs import compare_runs
 from riskspark.operators import metrics, skew
@@ -9,7 +10,7 @@ from riskspark.plans.training import compare_sessions, record_runs
 from riskspark.queries import evaluation
 from riskspark.sources.outputs import Output
 from riskspark.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, keyed, pairwise_auc
+from tests.support import assert_same_rows, assert_same_table, keyed, pairwise_auc
 
 
 def predictions(spark, runs):
@@ -45,6 +46,23 @@ def test_the_area_is_exact_and_its_estimate_close_even_for_crowded_probabilities
     assert estimates == pytest.approx([expected] * 2, abs=0.005)
 
 
+@pytest.mark.parametrize("rarely_tied", ["true", "run_id = 1", "nullif(run_id, 2) > 0"])
+def test_skipping_the_count_of_ties_changes_no_measure(spark, rarely_tied):
+    random = np.random.default_rng(5)
+    spread = np.round(random.random(1500), 3)
+    label = (random.random(1500) < spread).astype(int).tolist()
+    crowded = np.where(random.random(1500) < 0.3, 0.5, spread)
+    odd = [(None, 1), (float("nan"), 0), (0.7, None), (0.7, 2), (0.0, 1), (-0.0, 0), (0.2, 1), (0.2, 1), (0.2, 0)]
+    runs = {1: zip(spread.tolist(), label), 2: zip(crowded.tolist(), label), 3: odd, 4: [(0.3, 0)], 5: odd[:4]}
+    table = predictions(spark, runs)
+    measured = metrics.evaluate(table, rarely_tied=F.expr(rarely_tied))
+    assert_same_table(measured, metrics.evaluate(table))
+    areas = {run_id: row.roc_auc for run_id, row in keyed(measured, "run_id").items()}
+    expected = {1: pairwise_auc(spread, label), 2: pairwise_auc(crowded, label), 3: 7 / 12, 4: None}
+    assert areas == pytest.approx(expected, abs=1e-14)
+    assert metrics.evaluate(table.where("run_id = 5"), rarely_tied=F.expr(rarely_tied)).isEmpty()
+
+
 def test_estimated_areas_of_the_logged_runs(spark, data_dir):
     exact = keyed(evaluation.roc_auc(spark, data_dir), "run_id")
     estimated = keyed(evaluation.roc_auc_approx(spark, data_dir), "run_id")

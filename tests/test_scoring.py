@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.risk import decision
 from riskspark.models.logistic import LogisticModel
-from riskspark.models.registry import NoModelError
+from riskspark.models.registry import NoModelError, SavedModel
 from riskspark.models.scoring import EFFECT_COLUMNS, backtest
 from riskspark.operators.requests import parse_requests
 from riskspark.plans import scoring
 from riskspark.schema import RFM
 from riskspark.sources.tables import small_table
-from tests.support import assert_same_rows, keyed, labelled_customers, registry, request_log, transactions, write_files
+from tests.support import (
+    LABELLED_SCHEMA,
+    assert_same_rows,
+    keyed,
+    labelled_customers,
+    registry,
+    request_log,
+    transactions,
+    write_files,
+)
 
 SAMPLE = {"recency": 30, "frequency": 5, "monetary_total": 10000.0}
 FEATURES = '"frequency": 5, "monetary_total": 1'
@@ -127,6 +136,19 @@ def test_scoring_fails_without_a_model(spark, tmp_path):
     assert backtest(labelled_customers(spark, 10), registry(spark).load_all()).isEmpty()
 
 
+def test_a_backtest_counts_repeated_customers_and_skips_incomplete_ones(spark):
+    complete = [(1, 0, 1, 5.0, 0), (2, 1, 1, 5.0, 1), (2, 1, 1, 5.0, 1), (None, 2, 1, 5.0, 0), (3, 3, 1, 5.0, 1)]
+    incomplete = [(4, None, 1, 5.0, 1), (5, 4, 1, float("nan"), 0), (6, 5, 1, 5.0, None)]
+    customers = small_table(spark, complete + incomplete, LABELLED_SCHEMA)
+    models = [SavedModel(1, LogisticModel(-0.5, {"recency": 1.0})), SavedModel(2, LogisticModel(0.0, {"recency": 0.0}))]
+
+    def measured(table):
+        return backtest(table, models).select("run_id", "customers", "accuracy", "roc_auc").collect()
+
+    assert_same_rows(measured(customers), [(1, 5, 0.8, 2 / 3), (2, 5, 0.4, 0.5)])
+    assert_same_rows(measured(customers.limit(0)), [(1, 0, None, None), (2, 0, None, None)])
+
+
 def test_a_json_lines_log_is_answered_and_its_rejections_kept(spark, tmp_path):
     request_log(spark, SAMPLE, {**SAMPLE, "recency": 30.5}, "{").write.json(str(tmp_path / "log"))
     models = registry(spark, (4, "random_forest", 1, None), forests=[4])
