Pair runs in one shuffle in model_gap_significance

Symptom: model_gap_significance wrote 31 MB and read 44 MB of shuffle for 6 MB of holdout scores.
Evidence: Removing repeated scores shuffled 12 MB, which was read once per side, and joining the sides shuffled another 9 and 5 MB.
Fix: Scores get their pair's number first, and one aggregate per pair and customer removes repeats and conflicts and matches both runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 528 -> 238 s, shuffle 0.80 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 101 MB; at 6 GB of input CPU 1268 -> 505 s, shuffle 4.49 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 456 -> 243 s, shuffle 0.60 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -30,8 +30,9 @@ def auc_gaps(predictions: DataFrame, pairs: DataFrame, critical_value: float = C
     and ``is_significant``. A customer counts if both runs gave them one probability and the same label. Pairs with
     fewer than two customers of either label are left out.
     """
-    shared = materialise(_shared_customers(predictions, pairs))
-    points = shared.unpivot([*_PAIR, ACTUAL], list(_SIDES), "side", PROBABILITY)
+    numbered = materialise(pairs.select(*_PAIR).distinct().withColumn("pair", F.monotonically_increasing_id()))
+    shared = materialise(_shared_customers(predictions, numbered))
+    points = shared.unpivot(["pair", ACTUAL], list(_SIDES), "side", PROBABILITY)
     standings = materialise(_standings(points))
     for side in _SIDES:
         keyed = shared.withColumn("point", _point(F.lit(side), F.col(side)))
@@ -47,7 +48,7 @@ def auc_gaps(predictions: DataFrame, pairs: DataFrame, critical_value: float = C
         spread = F.var_samp(F.when(F.col(ACTUAL) == label, lead))
         return F.try_divide(spread, sizes[label] * (2.0 * sizes[1 - label]) ** 2)
 
-    gaps = shared.groupBy(*_PAIR).agg(
+    gaps = shared.groupBy("pair").agg(
         F.least(*sizes).alias("rarer"),
         F.count("*").alias("customers"),
         *(share(F.col(side)).alias(f"{side}_auc") for side in _SIDES),
@@ -55,28 +56,34 @@ def auc_gaps(predictions: DataFrame, pairs: DataFrame, critical_value: float = C
         F.sqrt(variance(0) + variance(1)).alias("std_error"),
     )
     is_significant = F.abs("auc_gap") > critical_value * F.col("std_error") + GAP_TOLERANCE
-    return pairs.join(gaps.where("rarer >= 2").drop("rarer"), list(_PAIR)).withColumn("is_significant", is_significant)
+    compared = numbered.join(gaps.where("rarer >= 2"), "pair").drop("pair", "rarer")
+    return pairs.join(compared, list(_PAIR)).withColumn("is_significant", is_significant)
 
 
 def _shared_customers(predictions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per pair and customer, with the label and the probability of either side."""
+    """One row per numbered ``pair`` and customer, with the label and the probability of either side.
+
+    Both runs' rows meet in one aggregate, which merges repeated rows and finds conflicting ones as it pairs them.
+    """
     require_columns(predictions, ["run_id", CUSTOMER, PROBABILITY, ACTUAL])
-    outcome = F.struct(PROBABILITY, ACTUAL)
-    usable = predictions.dropna(subset=[PROBABILITY]).where(F.col(ACTUAL).isin(0, 1))
-    logged = usable.groupBy("run_id", CUSTOMER).agg(F.min(outcome).alias("least"), F.max(outcome).alias("greatest"))
-    agreed = logged.where(F.col("least") == F.col("greatest"))
-    baseline, challenger = (
-        agreed.select("run_id", CUSTOMER, "least.*").toDF(f"{side}_run_id", CUSTOMER, side, ACTUAL) for side in _SIDES
-    )
-    rivals = pairs.groupBy("baseline_run_id").agg(F.collect_set("challenger_run_id").alias("rivals"))
-    matched = lookup_join(baseline, rivals, "baseline_run_id", "inner")
-    matched = matched.withColumn("challenger_run_id", F.explode("rivals"))
-    return matched.join(challenger, ["challenger_run_id", CUSTOMER, ACTUAL]).select(*_PAIR, ACTUAL, *_SIDES)
+    usable = predictions.select("run_id", CUSTOMER, PROBABILITY, ACTUAL).dropna().where(F.col(ACTUAL).isin(0, 1))
+    members = pairs.select("pair", F.posexplode(F.array(*_PAIR)).alias("side", "run_id"))
+    roles = members.groupBy("run_id").agg(F.collect_list(F.struct("pair", "side")).alias("roles"))
+    paired = lookup_join(usable, roles, "run_id", "inner").select(CUSTOMER, PROBABILITY, ACTUAL, F.inline("roles"))
+
+    def only_outcome(side: int) -> Column:
+        outcome = F.when(F.col("side") == side, F.struct(PROBABILITY, ACTUAL))
+        return F.when(F.min(outcome) == F.max(outcome), F.min(outcome))
+
+    outcomes = paired.groupBy("pair", CUSTOMER).agg(*map(only_outcome, (0, 1))).toDF("pair", CUSTOMER, *_SIDES)
+    label, other_label = (F.col(side)[ACTUAL] for side in _SIDES)
+    probabilities = (F.col(side)[PROBABILITY].alias(side) for side in _SIDES)
+    return outcomes.where(label == other_label).select("pair", label.alias(ACTUAL), *probabilities)
 
 
 def _standings(points: DataFrame) -> DataFrame:
     """For each probability of each side: twice the ``wins`` of a customer there with label 0, and with label 1."""
-    groups = [*_PAIR, "side"]
+    groups = ["pair", "side"]
     labels = F.sum(ACTUAL).alias("ones"), F.sum(1 - F.col(ACTUAL)).alias("zeros")
     tallies = points.groupBy(*groups, PROBABILITY).agg(*labels)
     amounts = {"ones_so_far": F.col("ones"), "zeros_so_far": F.col("zeros")}
@@ -87,4 +94,4 @@ def _standings(points: DataFrame) -> DataFrame:
 
 def _point(side: Column, probability: Column) -> Column:
     """One join key for a pair, side and probability. Adding zero turns -0.0 into 0.0."""
-    return F.concat_ws(" ", *_PAIR, side, probability + 0.0)
+    return F.concat_ws(" ", "pair", side, probability + 0.0)

@@ -5,6 +5,8 @@ import pytest
 from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import SavedModel
 from riskspark.models.scoring import backtest
+from riskspark.operators.significance import auc_gaps
+from riskspark.sources.tables import small_table
 
 CUSTOMERS = 20_000
 
@@ -30,3 +32,18 @@ def test_a_backtest_moves_distinct_scores_once_and_ties_as_counts(spark, recency
     )
     models = [SavedModel(1, LogisticModel(-1.0, {"recency": 1e-4}))]
     assert 0 < shuffled_rows(spark, lambda: backtest(customers, models)) <= most_per_customer * CUSTOMERS
+
+
+def gaps_between(spark, probability, customer="id div 3"):
+    """Compare runs 0 and 1 of a log that also holds a run 2."""
+    scores = spark.range(3 * CUSTOMERS).selectExpr("id", "id % 3 AS run_id", f"{customer} AS customer_id")
+    scores = scores.selectExpr("*", f"{probability} AS probability", "int(customer_id % 7 < 2) AS actual_label")
+    return auc_gaps(scores, small_table(spark, [(0, 1)], "baseline_run_id bigint, challenger_run_id bigint"))
+
+
+@pytest.mark.parametrize(
+    ("customer", "most_per_customer"), [("id div 3", 1.05), ("least(id div 3, 100)", 0.05)], ids=["even", "hot"]
+)
+def test_two_runs_are_paired_in_one_shuffle(spark, customer, most_per_customer):
+    moved = shuffled_rows(spark, lambda: gaps_between(spark, "customer_id % 10 / 10", customer))
+    assert 0 < moved <= most_per_customer * CUSTOMERS
