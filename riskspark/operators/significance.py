Keep the rank lookup of model_gap_significance small

Symptom: model_gap_significance joined back a table with a row per distinct probability, which grows with the customers and is shuffled repeatedly once it is too large to broadcast.
Evidence: On 643,000 scores that table was already a 57 MB broadcast, and the tasks that joined it peaked at 118 MB.
Fix: With over 100,000 distinct probabilities, customers are ranked within bands in one shuffle and only the bands' totals are joined back; very frequent values are counted where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 528 -> 238 s, shuffle 0.80 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 101 MB; at 6 GB of input CPU 1268 -> 505 s, shuffle 4.49 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 456 -> 243 s, shuffle 0.60 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -5,11 +5,11 @@ against them. The placements average to the ROC-AUC, and their spread gives its
 from running totals over the probabilities, so no two customers are ever paired.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskspark.operators.metrics import ACTUAL
-from riskspark.operators.ranking import running_totals, slice_by_value
+from riskspark.operators.ranking import ON_EDGE, SLICE, running_totals, slice_by_value
 from riskspark.operators.skew import lookup_join
 from riskspark.operators.validation import require_columns
 from riskspark.schema import CUSTOMER, PROBABILITY
@@ -19,6 +19,9 @@ from riskspark.sources.scratch import materialise
 CRITICAL_VALUE = 1.96
 GAP_TOLERANCE = 1e-9
 
+# A side with more distinct probabilities is looked up by band, so that the lookup does not grow with the customers.
+MAX_LOOKUP_POINTS = 100_000
+
 _PAIR = ("baseline_run_id", "challenger_run_id")
 _SIDES = ("baseline", "challenger")
 
@@ -32,11 +35,15 @@ def auc_gaps(predictions: DataFrame, pairs: DataFrame, critical_value: float = C
     """
     numbered = materialise(pairs.select(*_PAIR).distinct().withColumn("pair", F.monotonically_increasing_id()))
     shared = materialise(_shared_customers(predictions, numbered))
+    distinct = shared.agg(*(F.approx_count_distinct(F.xxhash64("pair", side)) for side in _SIDES)).first()
+    for side, count in zip(_SIDES, distinct):
+        shared = _banded(shared, side) if count > MAX_LOOKUP_POINTS else shared.withColumn(f"{side}_net", F.lit(0))
     points = shared.unpivot(["pair", ACTUAL], list(_SIDES), "side", PROBABILITY)
     standings = materialise(_standings(points))
     for side in _SIDES:
         keyed = shared.withColumn("point", _point(F.lit(side), F.col(side)))
-        shared = lookup_join(keyed, standings, "point").withColumn(side, F.col("wins")[F.col(ACTUAL)]).drop("wins")
+        wins = F.col("wins")[F.col(ACTUAL)] + F.col(f"{side}_net")
+        shared = lookup_join(keyed, standings, "point").withColumn(side, wins).drop("wins")
 
     lead = F.col("challenger") - F.col("baseline")
     sizes = [F.count_if(F.col(ACTUAL) == label) for label in (0, 1)]
@@ -81,6 +88,33 @@ def _shared_customers(predictions: DataFrame, pairs: DataFrame) -> DataFrame:
     return outcomes.where(label == other_label).select("pair", label.alias(ACTUAL), *probabilities)
 
 
+def _banded(shared: DataFrame, side: str) -> DataFrame:
+    """Replace a side's probabilities by the numbers of ascending bands, each of which then counts as one tie.
+
+    ``<side>_net`` restores the exact wins: the band's customers with the other label who are ordered rightly against
+    this one, minus those ordered wrongly. A very frequent probability is a band of its own, which is not shuffled.
+    """
+    sliced = slice_by_value(shared, side, mark_edges=True)
+    banded = sliced.withColumn("band", 2 * F.col(SLICE) + F.col(ON_EDGE).cast("int"))
+    label, band = F.col(ACTUAL), Window.partitionBy("pair", "band")
+
+    def others(window: WindowSpec) -> Column:
+        return F.when(label == 1, F.sum(1 - label).over(window)).otherwise(F.sum(label).over(window))
+
+    def equals(window: WindowSpec) -> Column:
+        return F.count("*").over(window) - F.rank().over(window) + 1
+
+    # The finer order comes first, so that one sort serves both.
+    mixed = banded.where(~F.col(ON_EDGE)).withColumn("alike", equals(band.orderBy(side, ACTUAL)))
+    so_far = band.orderBy(side)
+    below = others(so_far) - (equals(so_far) - F.col("alike"))
+    above = others(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - others(so_far)
+    ranked = mixed.withColumn(f"{side}_net", (2 * label - 1) * (below - above))
+    tied = banded.where(ON_EDGE).withColumn(f"{side}_net", F.lit(0))
+    both = ranked.drop("alike").unionByName(tied).withColumn(side, F.col("band").cast("double"))
+    return materialise(both.select(*shared.columns, f"{side}_net"))
+
+
 def _standings(points: DataFrame) -> DataFrame:
     """For each probability of each side: twice the ``wins`` of a customer there with label 0, and with label 1."""
     groups = ["pair", "side"]

@@ -5,6 +5,7 @@ import pytest
 from riskspark.models.logistic import LogisticModel
 from riskspark.models.registry import SavedModel
 from riskspark.models.scoring import backtest
+from riskspark.operators import significance, skew
 from riskspark.operators.significance import auc_gaps
 from riskspark.sources.tables import small_table
 
@@ -47,3 +48,15 @@ def gaps_between(spark, probability, customer="id div 3"):
 def test_two_runs_are_paired_in_one_shuffle(spark, customer, most_per_customer):
     moved = shuffled_rows(spark, lambda: gaps_between(spark, "customer_id % 10 / 10", customer))
     assert 0 < moved <= most_per_customer * CUSTOMERS
+
+
+@pytest.mark.parametrize(
+    ("probability", "most_per_customer"),
+    [("id / 1e5", 3.1), ("if(customer_id % 2 = 0, 0.25, id / 1e5)", 2.1)],
+    ids=["distinct", "one hot value"],
+)
+def test_many_distinct_scores_are_ranked_in_one_shuffle_a_side(spark, monkeypatch, probability, most_per_customer):
+    # Scaled down, so that a lookup with a row per customer would be too large to broadcast.
+    monkeypatch.setattr(significance, "MAX_LOOKUP_POINTS", CUSTOMERS // 20)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 4 * CUSTOMERS)
+    assert 0 < shuffled_rows(spark, lambda: gaps_between(spark, probability)) <= most_per_customer * CUSTOMERS

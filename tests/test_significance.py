@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskspark.operators import skew
+from riskspark.operators import significance, skew
 from riskspark.operators.significance import auc_gaps
 from riskspark.sources.tables import small_table
 from tests.support import assert_same_rows
@@ -51,8 +51,10 @@ def logged_scores():
     return rows + rows[::7] + conflicts + unusable + unmatched + zeros + too_few
 
 
-@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
-def test_gaps_are_exact_despite_ties_repeats_and_odd_rows(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("lookup_points", [significance.MAX_LOOKUP_POINTS, 0], ids=["by value", "by band"])
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_gaps_are_exact_despite_ties_repeats_and_odd_rows(spark, monkeypatch, broadcast_bytes, lookup_points):
+    monkeypatch.setattr(significance, "MAX_LOOKUP_POINTS", lookup_points)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = logged_scores()
     compared = [(1, 2), (1, 2), (1, 3), (3, 2), (2, 1), (4, 1), (3, 3)]
